@@ -1,0 +1,148 @@
+"""The training rows as they are held on the executors between passes.
+
+Training reads the same rows hundreds of times, so they are binned once and cached as NumPy
+blocks. This is the one place where the library uses an RDD, as MLlib's own trainers do: a
+DataFrame would be planned and converted anew for every pass.
+"""
+
+from __future__ import annotations
+
+import gc
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from claimcast.operators.splits import DRAW
+from claimcast.risk.bins import Bins
+from claimcast.risk.preprocessing import VECTOR_COLUMNS
+from claimcast.sources.workspace import shared_folder
+
+# Below the minimum a shard's histograms cost more to merge than to compute.
+MIN_SHARD_ROWS_SETTING = "spark.claimcast.minShardRows"
+MIN_SHARD_ROWS = 50_000
+MAX_SHARD_ROWS = 2_000_000
+BLOCK_ROWS = 30_000
+MERGE_FAN_IN = 128
+UPDATES_PER_CHECKPOINT = 10
+
+# Arrays over a few ten thousand rows: ``codes``, ``label``, ``fold``, ``draw``, and the
+# ``margins`` by model number. A plain dict unpickles on executors that lack this package.
+Block = dict
+
+
+class TrainingBlocks:
+    """Binned rows with every model's margin so far.
+
+    The rows are spread at random over shards of bounded size, so no key can crowd one. While there
+    are fewer shards than cores, each is copied to several teams that share out the models.
+    """
+
+    def __init__(self, rows: DataFrame, row_count: int, bins: Bins, models: int) -> None:
+        spark = rows.sparkSession
+        shared_folder(spark)
+        cores = spark.sparkContext.defaultParallelism
+        min_rows = int(spark.conf.get(MIN_SHARD_ROWS_SETTING, str(MIN_SHARD_ROWS)))
+        self._models = models
+        self._shards = max(min(cores, row_count // min_rows), math.ceil(row_count / MAX_SHARD_ROWS))
+        self._teams = min(models, max(cores // self._shards, 1))
+        self._blocks = self._pack(rows, bins).persist(StorageLevel.MEMORY_AND_DISK)
+        self._superseded: list[RDD] = []
+        self._updates = 0
+
+    def update(self, change: Callable[[Block], Block]) -> None:
+        """Replace every block. Regular checkpoints bound what a lost executor has to replay."""
+        self._superseded.append(self._blocks)
+        self._blocks = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        self._updates += 1
+        if self._updates % UPDATES_PER_CHECKPOINT == 0:
+            self._blocks.checkpoint()
+
+    def aggregate[Result](
+        self,
+        sum_shard: Callable[[Iterable[Block]], Iterable[tuple[int, np.ndarray]]],
+        conclude: Callable[[int, np.ndarray], Result],
+    ) -> dict[int, Result]:
+        """One pass: sum each shard by model, add the sums up, and collect only the conclusions."""
+        totals = self._add_up(self._blocks.mapPartitions(_settle_worker).mapPartitions(sum_shard))
+        results = totals.map(lambda total: (total[0], conclude(*total))).collectAsMap()
+        self._release_superseded()
+        return results
+
+    def close(self) -> None:
+        """Free the cache."""
+        self._superseded.append(self._blocks)
+        self._release_superseded()
+
+    def _release_superseded(self) -> None:
+        while self._superseded:
+            self._superseded.pop().unpersist()
+
+    def _pack(self, rows: DataFrame, bins: Bins) -> RDD:
+        shards, teams, models = self._shards, self._teams, self._models
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _joined(batches, BLOCK_ROWS):
+                own_models = range(batch["team"][0].as_py(), models, teams)
+                block = {
+                    "codes": bins.encode(*(batch[name] for name in VECTOR_COLUMNS)),
+                    "label": batch["label"].to_numpy().astype(bool),
+                    "fold": batch["fold"].to_numpy().astype(np.int16),
+                    "draw": batch[DRAW].to_numpy().view(np.uint64),
+                    "margins": {model: np.zeros(len(batch), np.float32) for model in own_models},
+                }
+                yield pa.record_batch({"block": [pickle.dumps(block)]})
+
+        fold = F.col("fold") if "fold" in rows.columns else F.lit(0).alias("fold")
+        shard = F.pmod(DRAW, F.lit(shards)).cast("int")
+        return (
+            rows.select(*VECTOR_COLUMNS, "label", fold, DRAW)
+            .withColumn("team", F.explode(F.sequence(F.lit(0), F.lit(teams - 1))))
+            .repartitionById(shards * teams, shard * teams + F.col("team"))
+            .mapInArrow(pack, "block binary")
+            .rdd.map(lambda row: pickle.loads(row.block))
+        )
+
+    def _add_up(self, sums: RDD) -> RDD:
+        """Add each model's sums in a tree of shuffles, so that no task merges more than a few."""
+        parts, teams, tasks = self._shards, self._teams, self._shards * self._teams
+        if parts == 1:
+            return sums
+        keyed = sums.mapPartitionsWithIndex(
+            lambda task, pairs: (((model, task // teams), part) for model, part in pairs)
+        )
+        while parts > 1:
+            parts = math.ceil(parts / MERGE_FAN_IN)
+            keyed = keyed.map(_to_next_level).reduceByKey(np.add, min(parts * self._models, tasks))
+        return keyed.map(lambda pair: (pair[0][0], pair[1]))
+
+
+def _settle_worker(blocks: Iterable[Block]) -> Iterable[Block]:
+    """Exempt the imported libraries from the full garbage collection that follows every task.
+
+    Walking them takes a Python worker longer than a short task itself.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+    return blocks
+
+
+def _to_next_level(pair: tuple[tuple[int, int], np.ndarray]) -> tuple[tuple[int, int], np.ndarray]:
+    (model, part), sums = pair
+    return (model, part // MERGE_FAN_IN), sums
+
+
+def _joined(batches: Iterable[pa.RecordBatch], min_rows: int) -> Iterator[pa.RecordBatch]:
+    waiting = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= min_rows:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
