@@ -8,13 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimcast.sources.errors import DuplicateKeyError
 from claimcast.sources.schemas import MASTER_KEYS, OWN_COLUMNS
 
 
-class DuplicateKeyError(ValueError):
-    """A master table lists a key twice, so a lookup would multiply claims."""
-
-
 def is_withdrawal() -> Column:
     """Whether a change removes its claim. Every other kind of change states the whole claim."""
     return F.col("change_kind") == "withdraw"

@@ -15,6 +15,7 @@ from claimcast.operators.features import (
 from claimcast.operators.history import HISTORY_COLUMNS, label_rows
 from claimcast.operators.sheet import type_sheet
 from claimcast.operators.sketches import estimate_clip_bounds
+from claimcast.risk.drift import measure_drift
 from claimcast.risk.levels import LevelEncoder, fit_levels
 from claimcast.risk.preprocessing import (
     NUMERIC_VALUES,
@@ -92,6 +93,13 @@ def saved_preprocessor_transform(
     )
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each feature of the sheet has moved from history, to time a retraining."""
+    history = _derived(spark, data_dir)
+    sheet = type_sheet(read_sheet(spark, data_dir, (*CATEGORY_COLUMNS, *MEASURE_COLUMNS)))
+    return measure_drift(history, derive_features(sheet), FeatureRoles.of(history.schema))
+
+
 def training_dataset_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -22,7 +22,8 @@ def _named(columns: dict[str, str]) -> str:
 def _numeric_cells(rows: str) -> str:
     return f"""(
     SELECT line, claim_id, unnest({list(_FEATURES)}) AS feature,
-           unnest(range({len(_FEATURES)})) AS place, unnest([{", ".join(_FEATURES.values())}]) AS value
+           unnest(range({len(_FEATURES)})) AS place,
+           unnest([{", ".join(_FEATURES.values())}]) AS value
     FROM {rows})"""
 
 
@@ -51,8 +52,10 @@ LEFT JOIN bounds USING (feature) LEFT JOIN cells USING (feature)
 GROUP BY feature, fill_value, lower_bound, upper_bound
 """
 
+_SCALED_COLUMNS = {name: f"max({_SCALED}) FILTER (feature = '{name}')" for name in _FEATURES}
+
 SCALED_FEATURES = f"""
-SELECT claim_id, {_named({name: f"max({_SCALED}) FILTER (feature = '{name}')" for name in _FEATURES})}
+SELECT claim_id, {_named(_SCALED_COLUMNS)}
 FROM {_CLAIM_CELLS} JOIN ({NUMERIC_STATISTICS}) USING (feature)
 GROUP BY line, claim_id
 """
@@ -104,3 +107,29 @@ SELECT claim_id, vehicle_id, claim_date, {month("claim_date")} AS claim_month,
 FROM {labelled(TYPED_SHEET, "claim_date, claim_id, total_claim_cost_inr")}
 WHERE vehicle_id IS NOT NULL AND claim_date IS NOT NULL
 """
+
+FEATURE_DRIFT = f"""
+WITH sides AS (SELECT *, 0 AS line FROM claims UNION ALL SELECT *, 1 FROM {TYPED_SHEET}),
+numbers AS {_numeric_cells("sides")},
+edges AS (
+    SELECT feature, [sorted[1 + step * (len(sorted) - 1) // 10] FOR step IN range(1, 10)] AS deciles
+    FROM (SELECT feature, list(value ORDER BY value) FILTER (line = 0 AND value NOTNULL) AS sorted
+          FROM numbers GROUP BY feature)),
+cells AS (
+    SELECT feature, line, CASE WHEN value NOTNULL
+           THEN CAST(coalesce(len([1 FOR edge IN deciles IF edge < value]), 0) AS TEXT) END AS level
+    FROM numbers JOIN edges USING (feature)
+    UNION ALL SELECT column_name, line, level FROM {category_cells("sides", "line")}),
+shares AS (
+    SELECT feature, level, sum(1 - line) AS old_rows, sum(line) AS new_rows,
+           (old_rows + 0.5) / sum(old_rows + 0.5) OVER (PARTITION BY feature) AS p,
+           (new_rows + 0.5) / sum(new_rows + 0.5) OVER (PARTITION BY feature) AS q
+    FROM cells GROUP BY feature, level)
+SELECT feature, count(*) AS "groups",
+       100 * sum(old_rows * (level ISNULL)::INT) / nullif(sum(old_rows), 0) AS history_missing_pct,
+       100 * sum(new_rows * (level ISNULL)::INT) / nullif(sum(new_rows), 0) AS fresh_missing_pct,
+       CASE WHEN sum(old_rows) > 0 AND sum(new_rows) > 0 THEN sum((q - p) * ln(q / p)) END AS psi,
+       CASE WHEN psi < 0.1 THEN 'stable' WHEN psi < 0.25 THEN 'watch'
+            WHEN psi >= 0.25 THEN 'shifted' END AS verdict
+FROM shares GROUP BY feature
+"""

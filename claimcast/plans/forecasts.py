@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimcast.forecasting import ensemble
+from claimcast.forecasting import ensemble, exposure
 from claimcast.forecasting.autoregressive import forecast_autoregressive, search_orders
 from claimcast.forecasting.demand import forecast_demand
 from claimcast.forecasting.fleet import forecast_from_fleet
@@ -79,3 +79,15 @@ def forecast_with_fleet_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def component_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast next quarter's claims per zone and component, so that spares can be placed."""
     return forecast_demand(read_table(spark, data_dir, "claims"))
+
+
+def first_claim_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, by variant and month of warranty, the share of vehicles that have not yet claimed."""
+    claims = read_table(spark, data_dir, "claims")
+    return exposure.survival_curves(claims, read_table(spark, data_dir, "vehicles"))
+
+
+def warranty_reserve_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate what each variant's running warranties will cost until the last of them ends."""
+    claims = read_table(spark, data_dir, "claims")
+    return exposure.estimate_reserve(claims, read_table(spark, data_dir, "vehicles"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimcast.functions.numbers import finite
 from claimcast.operators.quality import CostFences
 from claimcast.operators.sheet import type_sheet
+from claimcast.risk.boosting import Settings
 from claimcast.risk.model import RiskModel
 from claimcast.risk.training import fit_on_all_claims
 from claimcast.sources import run_outputs
@@ -65,7 +66,11 @@ def stream_next_claim_labels(
 
 
 def stream_risk_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Score incoming claims with a saved model, so that triage need not wait for a batch run.
 
@@ -77,7 +82,7 @@ def stream_risk_scoring(
         model_dir = f"{folder}/{run_outputs.MODEL}"
         if not RiskModel.is_saved(spark, model_dir):
             history = read_table(spark, data_dir, "claims", row_ids=True)
-            fit_on_all_claims(history).save(spark, model_dir)
+            fit_on_all_claims(history, settings).save(spark, model_dir)
     return feed.keep_risk_scores(
         stream_table(spark, data_dir, "claim_feed"),
         read_masters(spark, data_dir),

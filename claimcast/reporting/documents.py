@@ -5,9 +5,9 @@ from __future__ import annotations
 import json
 import math
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from claimcast.forecasting.errors import ERRORS
 from claimcast.functions.scores import CONFUSION_COUNTS, rates
@@ -38,7 +38,10 @@ def to_strict_json(text: str | None) -> str | None:
 
 
 def _with_document(runs: DataFrame) -> DataFrame:
-    strict = F.udf(to_strict_json, StringType(), useArrow=True)
+    @F.pandas_udf("string")
+    def strict(texts: pd.Series) -> pd.Series:
+        return texts.map(to_strict_json)
+
     return runs.withColumn("document", F.try_parse_json(strict("metrics_json")))
 
 

@@ -72,7 +72,7 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         text = spark.read.text(path, wholetext=True)
         rows = text.selectExpr("coalesce(max(value), '') AS metrics_json")
     else:
-        rows = read_csv(spark, path).withColumnRenamed("date", "forecast_date")
+        rows = read_csv(spark, path, schema).withColumnRenamed("date", "forecast_date")
     if "run_id" not in rows.columns:
         rows = rows.withColumn("run_id", F.lit(SINGLE_RUN_ID))
     return _conform(rows, schema)

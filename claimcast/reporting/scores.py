@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimcast.functions.cells import parse_number
 from claimcast.functions.numbers import finite, percent
-from claimcast.functions.scores import BANDS, HIGH_RISK_EDGE, risk_band
+from claimcast.functions.scores import BANDS, HIGH_RISK_EDGE, risk_band, riskiest_first
 from claimcast.operators.history import latest_claims
 from claimcast.operators.ordering import with_rank
 from claimcast.sources.workspace import materialize
@@ -21,11 +21,6 @@ def _typed(past_scores: DataFrame) -> DataFrame:
     return past_scores.withColumn("risk_score", parse_number("risk_score"))
 
 
-def riskiest_first() -> list[Column | str]:
-    """The ascending sort key of every risk ranking."""
-    return [F.negative("risk_score"), "vehicle_id"]
-
-
 def _first_per_run(rows: DataFrame, count: int, *order: Column) -> DataFrame:
     """Spark applies this limit in every input partition, so a huge run is never sorted whole."""
     position = F.row_number().over(Window.partitionBy("run_id").orderBy(*order))

@@ -1,9 +1,13 @@
-"""Questions about paths, answered by whichever file system the path names."""
+"""Path operations, on whichever file system the path names."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
+from claimcast.sources.errors import MissingTableError
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -16,9 +20,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def first_existing(spark: SparkSession, paths: Sequence[str]) -> str:
+    """The first of a table's possible paths that is there."""
+    for path in paths:
+        if exists(spark, path):
+            return path
+    raise MissingTableError(f"found no {' or '.join(paths)}")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, sorted; none if the folder is absent."""
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this application has just made removed when the application ends."""
+    file_system, location = _resolve(spark, own_folder)
+    file_system.deleteOnExit(location)

@@ -14,6 +14,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from claimcast.sources.errors import MissingColumnsError
+
 # The 40 columns of the merged claim table, by role and in table order.
 ID_COLUMNS = ("claim_id", "vehicle_id")
 NAME_COLUMNS = ("vin_number", "dealer_name", "supplier_code")
@@ -165,10 +167,6 @@ TABLES = {
 }
 
 
-class MissingColumnsError(ValueError):
-    """An input lacks columns that a job cannot do without."""
-
-
 def require_columns(present: Iterable[str], required: Iterable[str], source: str) -> None:
     """Stop, naming every required column that ``source`` lacks."""
     present = set(present)

@@ -13,11 +13,14 @@ from pyspark.sql.types import StructType
 from claimcast.sources import files
 from claimcast.sources.schemas import CLAIM_SHEET, MASTER_KEYS, TABLES, require_columns
 from claimcast.sources.sinks import CSV_DIALECT
+from claimcast.sources.workbooks import read_workbooks
 from claimcast.sources.workspace import materialize
 
 # Tells exact copies of a row apart, with the same value every time the row is computed.
 ROW_ID = "_row_id"
 
+SHEET_FORMATS = ("parquet", "csv", "xlsx")
+
 # With a null marker that never occurs, an empty cell is null and a quoted empty cell is ''.
 _CSV_READING = {**CSV_DIALECT, "multiLine": "true", "nullValue": "\0"}
 
@@ -39,7 +42,7 @@ def read_table(
     A declared column that the files lack would read as all null, so ``required`` columns are
     looked for in the files first. ``row_ids`` adds ``ROW_ID`` from each row's place in its file.
     """
-    path = table_path(data_dir, name)
+    path = files.first_existing(spark, [table_path(data_dir, name)])
     if required:
         require_columns(spark.read.parquet(path).columns, required, name)
     table = spark.read.schema(TABLES[name]).parquet(path)
@@ -51,32 +54,34 @@ def read_masters(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in MASTER_KEYS}
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files as text columns named by their header. Cells may span lines."""
-    return spark.read.options(**_CSV_READING).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read CSV files with a header, whose cells may span lines.
+
+    The header says which columns there are and in what order; ``schema`` says their types. A column
+    that it does not declare is text, and a cell that does not fit its type is null.
+    """
+    header = spark.read.options(**_CSV_READING).csv(path).schema
+    declared = [schema[field.name] if field.name in schema.names else field for field in header]
+    return spark.read.schema(StructType(declared)).options(**_CSV_READING).csv(path)
 
 
 def read_sheet(
     spark: SparkSession, data_dir: str, required: Iterable[str] = (), row_ids: bool = False
 ) -> DataFrame:
-    """Read ``claim_sheet.parquet``, or else ``claim_sheet.csv``, dates and measures still as text.
+    """Read ``claim_sheet`` in the first of the ``SHEET_FORMATS`` found, dates and measures as text.
 
-    Sheets are edited by hand, so columns are matched by name: those that are present get their
-    declared type, and columns of the sheet's own are kept.
+    Sheets are edited by hand, so the declared schema is matched by name: the columns that are
+    present get their declared type, and columns of the sheet's own are kept.
     """
-    parquet_path, csv_path = table_path(data_dir, "claim_sheet"), f"{data_dir}/claim_sheet.csv"
-    from_csv = not files.exists(spark, parquet_path) and files.exists(spark, csv_path)
-    sheet = read_csv(spark, csv_path) if from_csv else spark.read.parquet(parquet_path)
+    path = files.first_existing(spark, [f"{data_dir}/claim_sheet.{kind}" for kind in SHEET_FORMATS])
+    if path.endswith(".csv"):
+        sheet, identify = read_csv(spark, path, CLAIM_SHEET), with_row_ids
+    elif path.endswith(".xlsx"):
+        sheet, identify = read_workbooks(spark, path), _with_file_position
+    else:
+        sheet, identify = spark.read.parquet(path), _with_file_position
     require_columns(sheet.columns, required, "claim_sheet")
-    if row_ids:
-        sheet = with_row_ids(sheet) if from_csv else _with_file_position(sheet)
-    return sheet.withColumns(
-        {
-            field.name: F.col(field.name).try_cast(field.dataType)
-            for field in CLAIM_SHEET
-            if field.name in sheet.columns and sheet.schema[field.name].dataType != field.dataType
-        }
-    )
+    return _with_declared_types(identify(sheet) if row_ids else sheet, CLAIM_SHEET)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -96,5 +101,16 @@ def with_row_ids(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFram
     return materialize(rows.select(*(keep or ["*"]), F.monotonically_increasing_id().alias(ROW_ID)))
 
 
+def _with_declared_types(rows: DataFrame, schema: StructType) -> DataFrame:
+    stored = {field.name: field.dataType for field in rows.schema}
+    return rows.withColumns(
+        {
+            field.name: F.col(field.name).try_cast(field.dataType)
+            for field in schema
+            if stored.get(field.name, field.dataType) != field.dataType
+        }
+    )
+
+
 def _with_file_position(scan: DataFrame) -> DataFrame:
-    return scan.withColumn(ROW_ID, F.expr("xxhash64(_metadata.file_path, _metadata.row_index)"))
+    return scan.withColumn(ROW_ID, F.xxhash64("_metadata.file_path", "_metadata.row_index"))

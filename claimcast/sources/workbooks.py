@@ -1,0 +1,126 @@
+"""Excel workbooks as a source of text cells.
+
+Spark has no reader for them, and a workbook cannot be split. Each is therefore unpacked by one
+task, which the format bounds at 1,048,576 rows per sheet; a folder of workbooks is read in
+parallel. Typing is left to the same Spark expressions that type any other sheet.
+"""
+
+from __future__ import annotations
+
+import datetime
+import io
+import itertools
+import posixpath
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from claimcast.sources.schemas import DATE_COLUMNS
+from claimcast.sources.workspace import materialize
+
+SHEET_SETTING = "spark.claimcast.workbookSheet"
+
+# The tab that holds the merged claims. A workbook without such a tab is read from its first one.
+MERGED_SHEET = "Clean_merge_data"
+
+BATCH_ROWS = 10_000
+
+# A workbook stores a date as the days since one of two origins.
+_ORIGIN, _ORIGIN_1904 = datetime.datetime(1899, 12, 30), datetime.datetime(1904, 1, 1)
+_LINK = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+
+
+def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """Read one tab of a workbook, or of each in a folder, as text columns named by its header."""
+    sheet = spark.conf.get(SHEET_SETTING, MERGED_SHEET)
+    workbooks = spark.read.format("binaryFile").load(path).select("content")
+
+    @F.arrow_udf("array<string>")
+    def header(contents: pa.Array) -> pa.Array:
+        first_rows = (next(_rows(content.as_py(), sheet), {}) for content in contents)
+        return pa.array([list(row) for row in first_rows], pa.list_(pa.string()))
+
+    named = workbooks.select(F.posexplode(header("content")).alias("place", "name"))
+    places = named.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name")
+    names = [row.name for row in places.collect()]
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = pa.schema([(name, pa.string()) for name in names])
+        for content in itertools.chain.from_iterable(batch["content"] for batch in batches):
+            below_header = itertools.islice(_rows(content.as_py(), sheet), 1, None)
+            for rows in itertools.batched(below_header, BATCH_ROWS):
+                yield pa.RecordBatch.from_pylist(list(rows), columns)
+
+    schema = StructType([StructField(name, StringType()) for name in names])
+    return materialize(workbooks.mapInArrow(unpack, schema))
+
+
+def _rows(content: bytes, sheet: str) -> Iterator[dict[str, str]]:
+    """The filled cells of each row by column name, beginning with the header itself."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        member, origin = _locate(archive, sheet)
+        texts, names = _shared_texts(archive), {}
+        for _, row in ElementTree.iterparse(archive.open(member)):
+            if not row.tag.endswith("}row"):
+                continue
+            cells = dict(_cells(row, texts))
+            row.clear()
+            names = names or {column: str(value) for column, value in cells.items()}
+            if names:
+                yield {
+                    name: _as_text(cells[column], origin if name in DATE_COLUMNS else None)
+                    for column, name in names.items()
+                    if column in cells
+                }
+
+
+def _locate(archive: zipfile.ZipFile, sheet: str) -> tuple[str, datetime.datetime]:
+    """The archive member that holds the tab, and the origin of the workbook's dates."""
+    book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
+    tabs = book.findall("{*}sheets/{*}sheet")
+    tab = next((tab for tab in tabs if tab.get("name") == sheet), tabs[0])
+    links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
+    target = next(link.get("Target") for link in links if link.get("Id") == tab.get(_LINK))
+    from_1904 = any(p.get("date1904") in ("1", "true") for p in book.findall("{*}workbookPr"))
+    return posixpath.join("xl", target).lstrip("/"), _ORIGIN_1904 if from_1904 else _ORIGIN
+
+
+def _shared_texts(archive: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in archive.namelist():
+        return []
+    return [_text(item) for item in ElementTree.fromstring(archive.read("xl/sharedStrings.xml"))]
+
+
+def _text(item: ElementTree.Element) -> str:
+    return "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+
+
+def _cells(row: ElementTree.Element, texts: list[str]) -> Iterator[tuple[int, str | float]]:
+    """The column number and value of each filled cell. A cell may leave out its address."""
+    column = 0
+    for cell in row:
+        letters = cell.get("r", "").rstrip("0123456789")
+        addressed = sum(26**i * (ord(c) - ord("A") + 1) for i, c in enumerate(reversed(letters)))
+        column = addressed or column + 1
+        kind, value, inline = cell.get("t", "n"), cell.findtext("{*}v"), cell.find("{*}is")
+        if inline is not None:
+            yield column, _text(inline)
+        elif value and kind == "n":
+            yield column, int(value) if value.isdigit() else float(value)
+        elif value:
+            yield column, texts[int(value)] if kind == "s" else value
+
+
+def _as_text(value: str | float, date_origin: datetime.datetime | None) -> str:
+    """A cell as a CSV export would spell it. A number in a date column is a date."""
+    if isinstance(value, str) or date_origin is None:
+        return str(value)
+    try:
+        return str(date_origin + datetime.timedelta(seconds=round(value * 86_400)))
+    except OverflowError:
+        return str(value)

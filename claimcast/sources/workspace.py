@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimcast.sources.sinks import write_table
+from claimcast.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,10 +36,15 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
     return requested or fresh_folder(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and continue from a table in the shared folder.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and continue, in ``spark`` or their own session, from a stored table.
 
     Unlike a cache the table survives lost executors, and later passes get column pruning, cheap
-    counts and a true size for Spark's choice between broadcast and shuffle joins.
+    counts and a true size for Spark's choice between broadcast and shuffle joins. It lies in a
+    folder made here for it alone, which is removed when the application ends.
     """
-    return write_table(rows, fresh_folder(rows.sparkSession, "stage"))
+    spark = spark or rows.sparkSession
+    stage = fresh_folder(spark, "stage")
+    rows.write.parquet(stage, mode="errorifexists")
+    files.remove_at_exit(spark, stage)
+    return spark.read.schema(rows.schema).parquet(stage)

@@ -9,9 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from claimcast.sources import files
 from claimcast.sources.keyed_table import KeyedTable
 from claimcast.sources.schemas import TABLES
-from claimcast.sources.workspace import fresh_folder
+from claimcast.sources.tables import table_path
+from claimcast.sources.workspace import materialize
 
 BATCH_BYTES_SETTING = "spark.claimcast.streamBatchBytes"
 BATCH_BYTES_PER_CORE = 256 * 2**20
@@ -19,6 +21,7 @@ BATCH_BYTES_PER_CORE = 256 * 2**20
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table's files as a stream with its declared schema, in batches sized to the cluster."""
+    files.first_existing(spark, [table_path(data_dir, name)])
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(TABLES[name]).options(
         maxBytesPerTrigger=spark.conf.get(BATCH_BYTES_SETTING, str(batch_bytes)),
@@ -63,9 +66,7 @@ def merge_into_table(
             table.upsert(batch, batch_id)
         else:
             # Staged, the batch can be read many times, and with adaptive execution switched on.
-            staged = fresh_folder(spark, "batch")
-            batch.write.parquet(staged)
-            table.upsert(revise(spark.read.schema(batch.schema).parquet(staged)), batch_id)
+            table.upsert(revise(materialize(batch, spark)), batch_id)
 
     _drain(stream.writeStream.outputMode("update").foreachBatch(merge), table.path)
     return table.read()
