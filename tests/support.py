@@ -1,21 +1,36 @@
 """Helpers for building input folders and comparing results."""
 
+import csv
 import datetime
+import json
 import math
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from claimcast.operators.ordering import MIN_BLOCK_ROWS_SETTING
+from claimcast.risk.boosting import Settings
 from claimcast.sources.schemas import TABLES
 
 # Makes the ordered operators cut even small groups into blocks.
 TINY_BLOCKS = {MIN_BLOCK_ROWS_SETTING: "3"}
 
+# Small tables planned as large ones would be, in a time zone with daylight saving.
+AS_IF_LARGE = {
+    **TINY_BLOCKS,
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
+# For tests of what a job reads and writes. Tests of a model's quality use the defaults.
+FEW_TREES = Settings(rounds=6)
+SMALL_GRID = (Settings(max_depth=2, rounds=5), Settings(3, 0.05, 0.8, 0.8, rounds=5))
+
 
 def day(number, **extra):
     """A time counted in days from 1 January 2021."""
@@ -44,6 +59,28 @@ def frame(spark, name, rows):
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
+def csv_rows(folder):
+    """The rows of a folder of CSV files, in the order of the file names."""
+    rows = []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
+def json_rows(folder):
+    """The documents in a folder of JSON lines."""
+    texts = (path.read_text(encoding="utf-8") for path in sorted(Path(folder).glob("*.json")))
+    return [json.loads(line) for text in texts for line in text.split("\n") if line]
+
+
+def pairwise_auc(labels, scores):
+    """The AUC by its definition, comparing every positive with every negative."""
+    labels, scores = np.array(labels, bool), np.array(scores)
+    signs = np.sign(scores[labels][:, None] - scores[~labels])
+    return (signs.mean() + 1) / 2 if signs.size else None
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for a block."""
