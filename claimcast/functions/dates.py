@@ -44,7 +44,7 @@ def fractional_days(earlier: Column | str, later: Column | str) -> Column:
 def epoch_micros(time: Column | str) -> Column:
     """Microseconds since 1970 on the wall clock."""
     since_epoch = elapsed(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time)
-    return (since_epoch.cast("decimal(20, 6)") * 1_000_000).cast("bigint")
+    return F.call_function("div", since_epoch, F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def within_horizon(

@@ -14,8 +14,12 @@ def as_column(value: Column | str) -> Column:
 
 
 def finite(value: Column | str) -> Column:
-    """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < math.inf, as_column(value))
+    """The value, or null if it is NaN or infinite.
+
+    The remainder by infinity keeps a finite number and turns an infinite one into NaN. Unlike a
+    condition it evaluates ``value`` only once, which matters when that parses text.
+    """
+    return F.nanvl(as_column(value) % math.inf, F.lit(None))
 
 
 def finite_sum(value: Column | str) -> Column:

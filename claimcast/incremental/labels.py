@@ -22,7 +22,7 @@ class LabelTable:
     def start(self, claims: DataFrame) -> None:
         """Label each claim once, unless an earlier run has done so."""
         if not self._ledger.is_started:
-            self._ledger.start(label_claims(claims.select(*HISTORY_COLUMNS)))
+            self._ledger.start(label_claims(claims))
 
     def apply(self, feed: DataFrame) -> None:
         """Relabel the vehicles that a changed claim leaves or joins, and write what differs."""
@@ -40,8 +40,9 @@ class LabelTable:
         arrivals = changes.drop("stored").withColumn(
             "vehicle_id", F.expr("IF(withdrawn, NULL, vehicle_id)")
         )
-        histories = materialize(neighbours.unionByName(arrivals, allowMissingColumns=True))
-        self._ledger.upsert(label_claims(histories).where("label IS DISTINCT FROM stored_label"))
+        histories = neighbours.unionByName(arrivals, allowMissingColumns=True)
+        relabelled = label_claims(histories, keep=["change_id", "withdrawn", "stored_label"])
+        self._ledger.upsert(relabelled.where("label IS DISTINCT FROM stored_label"))
 
     def read(self) -> DataFrame:
         """The labels as they stand; ``change_id`` is null for a claim that never changed."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimcast.functions.dates import HORIZON_DAYS, whole_days, within_horizon
 from claimcast.functions.numbers import finite_sum
-from claimcast.operators.ordering import OrderedGroups
+from claimcast.operators.ordering import OrderedGroups, following, position, running_sum
 from claimcast.sources.schemas import COST
 from claimcast.sources.tables import ROW_ID, with_row_ids
 
@@ -23,6 +23,16 @@ FINGERPRINT = "_fingerprint"
 # A claim without vehicle or date belongs to no history: it has no neighbour and is nobody's.
 _HISTORY = "IF(claim_date IS NOT NULL, vehicle_id, NULL)"
 
+_CHAIN_COLUMNS = (
+    "first_claim_id",
+    "vehicle_id",
+    "started",
+    "ended",
+    "claim_count",
+    "components",
+    "total_cost",
+)
+
 
 def with_fingerprint(claims: DataFrame) -> DataFrame:
     """Add a hash of each row's content, to settle ties between sheet rows that share an id."""
@@ -43,37 +53,53 @@ def label_rows(
     """
     order = ["claim_date", *_nulls_last("claim_id", *tiebreak), ROW_ID]
     rows = with_row_ids(claims).withColumn("_history", F.expr(_HISTORY))
-    histories = OrderedGroups.of(rows, ["_history"], order)
+    windows = {"next_claim_date": following("claim_date")}
     if row_key:
-        histories = histories.with_position("_place")
-    labelled = _label(histories, {"next_claim_date": "claim_date"}, horizon_days).drop(ROW_ID)
-    return labelled if row_key else labelled.drop("_history")
+        windows["_place"] = position()
+    linked = OrderedGroups.of(rows, ["_history"], order).with_columns(**windows).rows()
+    labelled = _with_label(_blank_outside_histories(linked, "next_claim_date"), horizon_days)
+    return labelled.drop(ROW_ID) if row_key else labelled.drop(ROW_ID, "_history")
+
+
+def label_claims(
+    claims: DataFrame, keep: Sequence[str] = (), horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
+    """Like :func:`label_rows`, but copies count once, and ``next_claim_id`` is added too.
+
+    Only the ``HISTORY_COLUMNS`` and the ``keep`` columns are carried along.
+    """
+    rows = with_row_ids(claims, [*HISTORY_COLUMNS, *keep]).withColumn("_history", F.expr(_HISTORY))
+    linked = _link(rows, ["_history"], "next").rows().where(_is_last_copy("next"))
+    linked = _blank_outside_histories(linked, "next_claim_id", "next_claim_date")
+    return _with_label(linked, horizon_days).drop(ROW_ID, "_history")
 
 
-def label_claims(claims: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Like :func:`label_rows`, but copies count once, and ``next_claim_id`` is added too."""
-    rows = claims.withColumn("_history", F.expr(_HISTORY))
-    histories = OrderedGroups.of(rows, ["_history"], ["claim_date", "claim_id"]).distinct()
-    following = {"next_claim_id": "claim_id", "next_claim_date": "claim_date"}
-    return _label(histories, following, horizon_days).drop("_history")
+def _link(rows: DataFrame, by: Sequence[str], side: str) -> OrderedGroups:
+    """Add the ``claim_id`` and ``claim_date`` of the 'next' or the 'previous' row of each group."""
+    order = ["claim_date", "claim_id", ROW_ID]
+    neighbour = {f"{side}_{name}": following(name) for name in ("claim_id", "claim_date")}
+    return OrderedGroups.of(rows, by, order, side == "previous").with_columns(**neighbour)
 
 
-def _label(histories: OrderedGroups, following: dict[str, str], horizon_days: int) -> DataFrame:
-    rows = _blank_outside_histories(histories.with_next(**following).rows(), *following)
+def _is_last_copy(side: str) -> Column:
+    """Copies are neighbours once sorted, so keeping the last takes no shuffle of its own."""
+    return ~F.col("claim_id").eqNullSafe(F.col(f"{side}_claim_id"))
+
+
+def _with_label(rows: DataFrame, horizon_days: int) -> DataFrame:
     comes_back = within_horizon("claim_date", "next_claim_date", horizon_days)
     return rows.withColumn("label", comes_back.cast("int"))
 
 
 def _blank_outside_histories(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.withColumns(
-        {name: F.expr(f"IF(_history IS NOT NULL, {name}, NULL)") for name in columns}
-    )
+    in_history = F.isnotnull("_history")
+    return rows.withColumns({name: F.when(in_history, F.col(name)) for name in columns})
 
 
 def censor_labels(claims: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Label distinct claims, leaving undecided those whose horizon runs past the last claim."""
     cut_off = claims.agg(F.max("claim_date")).scalar()
-    labelled = label_claims(claims.select(*HISTORY_COLUMNS).dropna(), horizon_days)
+    labelled = label_claims(claims.dropna(subset=HISTORY_COLUMNS), horizon_days=horizon_days)
     still_open = within_horizon("claim_date", "cut_off", horizon_days)
     return labelled.withColumn("cut_off", cut_off).select(
         "claim_id",
@@ -116,39 +142,35 @@ def _nulls_last(*keys: Column | str) -> list[Column | str]:
 
 def detect_repeats(claims: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Link each distinct claim to the one before it for the same vehicle and component."""
-    rows = claims.selectExpr(
-        *HISTORY_COLUMNS,
-        "component_id",
-        f"IF(component_id IS NOT NULL, {_HISTORY}, NULL) AS _history",
-    )
-    linked = (
-        OrderedGroups.of(rows, ["_history", "component_id"], ["claim_date", "claim_id"])
-        .distinct()
-        .with_previous(previous_claim_id="claim_id", previous_date="claim_date")
-        .rows()
-    )
-    return _blank_outside_histories(linked, "previous_claim_id", "previous_date").select(
+    rows = with_row_ids(claims, [*HISTORY_COLUMNS, "component_id"])
+    rows = rows.withColumn("_history", F.when(F.isnotnull("component_id"), F.expr(_HISTORY)))
+    linked = _link(rows, ["_history", "component_id"], "previous").rows()
+    linked = linked.where(_is_last_copy("previous"))
+    return _blank_outside_histories(linked, "previous_claim_id", "previous_claim_date").select(
         "claim_id",
         "previous_claim_id",
-        whole_days("previous_date", "claim_date").alias("days_since"),
-        within_horizon("previous_date", "claim_date", horizon_days).alias("is_repeat"),
+        whole_days("previous_claim_date", "claim_date").alias("days_since"),
+        within_horizon("previous_claim_date", "claim_date", horizon_days).alias("is_repeat"),
     )
 
 
 def find_chains(claims: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Summarise each run of two or more claims that follow each other within the horizon."""
-    rows = claims.select(*HISTORY_COLUMNS, "component_id", COST).dropna(subset=HISTORY_COLUMNS)
-    continues = within_horizon("previous_date", "claim_date", horizon_days)
+    dated = claims.dropna(subset=HISTORY_COLUMNS)
+    rows = with_row_ids(dated, [*HISTORY_COLUMNS, "component_id", COST])
+    starts_chain = ~within_horizon("previous_claim_date", "claim_date", horizon_days)
+    # Going back in time, a chain's number is that of the chains that began after it.
     chained = (
-        OrderedGroups.of(rows, ["vehicle_id"], ["claim_date", "claim_id"])
-        .distinct()
-        .with_previous(previous_date="claim_date")
-        .with_running("start", F.max, F.when(~continues, F.struct("claim_date", "claim_id")))
+        _link(rows, ["vehicle_id"], "previous")
+        .with_columns(starts=running_sum(starts_chain.cast("int")))
         .rows()
+        .withColumn("chain", F.col("starts") - starts_chain.cast("int"))
+        .where(_is_last_copy("previous"))
     )
     return (
-        chained.groupBy(F.col("start.claim_id").alias("first_claim_id"), "vehicle_id")
+        chained.groupBy("vehicle_id", "chain")
         .agg(
+            F.max(F.when(starts_chain, F.col("claim_id"))).alias("first_claim_id"),
             F.min("claim_date").alias("started"),
             F.max("claim_date").alias("ended"),
             F.count("*").alias("claim_count"),
@@ -156,4 +178,5 @@ def find_chains(claims: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFram
             finite_sum(COST).alias("total_cost"),
         )
         .where("claim_count > 1")
+        .select(*_CHAIN_COLUMNS)
     )

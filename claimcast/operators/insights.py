@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from claimcast.functions.dates import month_start
 from claimcast.functions.numbers import finite, finite_sum, percent
 from claimcast.operators.features import SEASON_POINTS
-from claimcast.operators.history import HISTORY_COLUMNS, label_claims
-from claimcast.operators.ordering import OrderedGroups, with_rank
+from claimcast.operators.history import label_claims
+from claimcast.operators.ordering import OrderedGroups, group_total, position, with_rank
 from claimcast.operators.quality import CostFences
 from claimcast.operators.quantiles import exact_quantiles
 from claimcast.sources.schemas import COST
@@ -61,8 +61,7 @@ def _with_share_and_rank(groups: DataFrame, key: str) -> DataFrame:
     order = [F.isnull(key), F.negative("claim_rows"), key]
     ranked = OrderedGroups.of(materialize(groups), [], order)
     return (
-        ranked.with_position("volume_rank")
-        .with_total("all_rows", "claim_rows")
+        ranked.with_columns(volume_rank=position(), all_rows=group_total("claim_rows"))
         .rows()
         .where(F.isnotnull(key))
         .withColumn("share_pct", percent("claim_rows", "all_rows"))
@@ -140,12 +139,9 @@ def root_causes(claims: DataFrame, top: int = TOP_CAUSES) -> DataFrame:
 
 def score_dealers(claims: DataFrame, dealers: DataFrame) -> DataFrame:
     """Volume, repair time, cost and comebacks of every listed dealer."""
-    facts = claims.select(*HISTORY_COLUMNS, "dealer_id", "repair_duration_days", COST)
-    repairs = materialize(
-        label_claims(facts)
-        .where("dealer_id IS NOT NULL")
-        .select("dealer_id", "repair_duration_days", COST, "label")
-    )
+    facts = ["dealer_id", "repair_duration_days", COST]
+    labelled = label_claims(claims, keep=facts)
+    repairs = materialize(labelled.where("dealer_id IS NOT NULL").select(*facts, "label"))
     totals = repairs.groupBy("dealer_id").agg(
         F.count("*").alias("claim_count"),
         F.avg(finite(COST)).alias("mean_cost"),

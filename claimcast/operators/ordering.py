@@ -4,10 +4,13 @@ A plain window sorts each group in one task. That fails for the pool account on
 book unregistered vehicles, for a scoring run over the whole fleet, and for any global rank.
 Here a sample of the sort keys cuts large groups into consecutive blocks, the window runs per
 block, and what a block needs from its neighbours arrives in a small broadcast table. Groups of
-ordinary size stay whole, and the rows are shuffled once.
+ordinary size stay whole, and the rows are shuffled once::
 
-The number of cuts follows the session's shuffle partitions and never the data, which bounds
-everything that is collected or broadcast here. The sample affects balance only, not results.
+    histories = OrderedGroups.of(claims, ["vehicle_id"], ["claim_date", "claim_id"])
+    histories.with_columns(visit=position(), next_date=following("claim_date")).rows()
+
+There are about ``MAX_BLOCKS`` cuts at most, however many rows there are, which bounds everything
+that is collected or broadcast here. The sample affects balance only, never a result.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from claimcast.functions.numbers import as_column
 
@@ -28,137 +32,166 @@ MAX_BLOCKS = 100_000
 SAMPLES_PER_BLOCK = 16
 
 _KEY, _CUTS, _BLOCK, _NEXT_CUT = "_sort_key", "_cuts", "_block", "_next_cut"
+_UP_TO_HERE = Window.unboundedPreceding, Window.currentRow
+_BEFORE_HERE = Window.unboundedPreceding, -1
+_ALL = Window.unboundedPreceding, Window.unboundedFollowing
+
+
+@dataclass(frozen=True)
+class BlockWindow:
+    """A window function, as its ``value`` from a block's own window and what is carried to it.
+
+    What is carried is the aggregate ``combine`` of ``source`` over the group's ``blocks``, a frame
+    around the block itself. It is null in a group that is not cut.
+    """
+
+    value: Callable[[WindowSpec, Column], Column]
+    combine: Callable[[Column], Column] | None = None
+    source: Column | None = None
+    blocks: tuple[int, int] = _BEFORE_HERE
+
+
+def following(order_column: str) -> BlockWindow:
+    """One of the ``order`` columns in the next row, null in a group's last row.
+
+    Nothing is carried: every cut is the key of a real row, the one after a block's last.
+    """
+    next_cut = F.col(_NEXT_CUT)[order_column]
+    lead = F.call_function("lead", F.col(order_column), F.lit(1), next_cut)
+    return BlockWindow(lambda block, _: lead.over(block))
+
+
+def position() -> BlockWindow:
+    """The row's number within its group, from 1, as a ``bigint``."""
+
+    def value(block: WindowSpec, earlier_rows: Column) -> Column:
+        return F.row_number().over(block).cast("bigint") + F.coalesce(earlier_rows, F.lit(0))
+
+    return BlockWindow(value, F.sum, F.lit(1))
+
+
+def running_sum(source: Column | str) -> BlockWindow:
+    """The sum up to and including the row, null until there is a value."""
+
+    def value(block: WindowSpec, earlier: Column) -> Column:
+        own = F.sum(source).over(block.rowsBetween(*_UP_TO_HERE))
+        return F.coalesce(own + earlier, own, earlier)
+
+    return BlockWindow(value, F.sum, as_column(source))
 
-# An aggregate that can be applied to its own results: ``F.sum``, ``F.min`` or ``F.max``.
-Combiner = Callable[[Column], Column]
+
+def running_min(source: Column | str) -> BlockWindow:
+    """The least value up to and including the row."""
+
+    def value(block: WindowSpec, earlier: Column) -> Column:
+        return F.least(F.min(source).over(block.rowsBetween(*_UP_TO_HERE)), earlier)
+
+    return BlockWindow(value, F.min, as_column(source))
+
+
+def group_total(source: Column | str) -> BlockWindow:
+    """The sum over the row's whole group."""
+
+    def value(block: WindowSpec, of_all_blocks: Column) -> Column:
+        return F.coalesce(of_all_blocks, F.sum(source).over(block.rowsBetween(*_ALL)))
+
+    return BlockWindow(value, F.sum, as_column(source), _ALL)
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in groups, each group in order. Chain the ``with_`` methods, then call :meth:`rows`."""
+    """Rows in groups, each group in order. Call :meth:`with_columns`, then :meth:`rows`."""
 
     frame: DataFrame
     by: tuple[str, ...]
+    within_block: WindowSpec
     any_cut: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
-        """Group ``rows`` and sort them by ``order``, ascending with nulls first.
+    def of(
+        cls,
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Sequence[Column | str],
+        descending: bool = False,
+    ) -> OrderedGroups:
+        """Group ``rows`` and sort them by ``order``, in which null is the least value.
 
         ``rows`` is read more than once, so it should be a scan or a materialized result. Rows
         with equal sort keys share a block: where a row can have very many copies, end ``order``
         with a row id.
         """
         keyed = rows.withColumn(_KEY, F.struct(*order))
-        cuts, most_cuts = _sample_cuts(keyed.select(*by, _KEY), by)
-        if by:
-            keyed = _attach(keyed, cuts, by)
-        else:
-            keyed = keyed.withColumn(_CUTS, cuts.scalar())
-        located = with_rank_among(keyed, _KEY, _CUTS, most_cuts, _BLOCK).withColumns(
-            {
-                _NEXT_CUT: F.expr(f"get({_CUTS}, {_BLOCK})"),
-                _BLOCK: F.expr(f"IF({_CUTS} IS NOT NULL, {_BLOCK}, NULL)"),
-            }
+        cuts, most_cuts = _sample_cuts(keyed.select(*by, _KEY), by, descending)
+        keyed = _attach(keyed, cuts, by) if by else keyed.withColumn(_CUTS, cuts.scalar())
+        located = with_rank_among(keyed, _KEY, _CUTS, most_cuts, _BLOCK, descending).withColumns(
+            {_NEXT_CUT: F.get(_CUTS, _BLOCK), _BLOCK: F.when(F.isnotnull(_CUTS), F.col(_BLOCK))}
         )
-        return cls(located.drop(_CUTS), tuple(by), most_cuts > 0)
+        direction = F.desc if descending else F.asc
+        within_block = Window.partitionBy(*by, _BLOCK).orderBy(*map(direction, order))
+        return cls(located.drop(_KEY, _CUTS), tuple(by), within_block, most_cuts > 0)
+
+    def with_columns(self, **windows: BlockWindow) -> OrderedGroups:
+        """Add a column for each window function. Those of one call share one carried table."""
+        carrying = {
+            f"_carried_{name}": window
+            for name, window in windows.items()
+            if self.any_cut and window.combine
+        }
+        frame = self.frame
+        if carrying:
+            frame = _attach(frame, self._carried(carrying), [*self.by, _BLOCK])
+        values = {}
+        for name, window in windows.items():
+            carried = F.col(f"_carried_{name}") if f"_carried_{name}" in carrying else F.lit(None)
+            values[name] = window.value(self.within_block, carried)
+        return replace(self, frame=frame.withColumns(values).drop(*carrying))
 
     def rows(self) -> DataFrame:
         """The rows with every column that was added."""
-        return self.frame.drop(_KEY, _BLOCK, _NEXT_CUT)
-
-    def distinct(self) -> OrderedGroups:
-        """Keep one of each set of equal rows."""
-        return replace(self, frame=self.frame.distinct())
-
-    def with_next(self, **columns: str) -> OrderedGroups:
-        """Add ``order`` columns of the following row, null in a group's last row.
-
-        Every cut is the key of a real row, so the row after a block's last is its upper cut.
-        """
-        following = F.coalesce(F.lead(_KEY).over(self._within_block()), _NEXT_CUT)
-        return self._with_fields(self.frame, following, columns)
-
-    def with_previous(self, **columns: str) -> OrderedGroups:
-        """Add ``order`` columns of the preceding row, null in a group's first row."""
-        frame, carried = self._carry(F.max, F.col(_KEY), last_block=-1)
-        preceding = F.coalesce(F.lag(_KEY).over(self._within_block()), carried)
-        return self._with_fields(frame, preceding, columns)
-
-    def with_position(self, name: str) -> OrderedGroups:
-        """Number each group's rows from 1, as a ``bigint``."""
-        frame, carried = self._carry(F.sum, F.lit(1), last_block=-1)
-        in_block = F.row_number().over(self._within_block()).cast("bigint")
-        return self._with(frame, name, in_block + F.coalesce(carried, F.lit(0)))
-
-    def with_running(self, name: str, combine: Combiner, value: Column | str) -> OrderedGroups:
-        """Add the sum, minimum or maximum of ``value`` up to and including each row."""
-        value = as_column(value)
-        frame, carried = self._carry(combine, value, last_block=-1)
-        so_far = self._within_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        frame = frame.withColumn(name, combine(value).over(so_far))
-        pairwise = {F.sum: _add_skipping_nulls, F.min: F.least, F.max: F.greatest}[combine]
-        return self._with(frame, name, pairwise(F.col(name), carried))
-
-    def with_total(self, name: str, value: Column | str) -> OrderedGroups:
-        """Add the sum of ``value`` over the whole group."""
-        value = as_column(value)
-        frame, carried = self._carry(F.sum, value, last_block=Window.unboundedFollowing)
-        block = self._within_block().rowsBetween(
-            Window.unboundedPreceding, Window.unboundedFollowing
-        )
-        return self._with(frame, name, F.coalesce(carried, F.sum(value).over(block)))
-
-    def _within_block(self) -> WindowSpec:
-        return Window.partitionBy(*self.by, _BLOCK).orderBy(_KEY)
-
-    def _carry(self, combine: Combiner, value: Column, last_block: int) -> tuple[DataFrame, Column]:
-        """Bring to each block of a cut group the aggregate over its blocks up to an offset."""
-        if not self.any_cut:
-            return self.frame, F.lit(None)
-        keys = [*self.by, _BLOCK]
-        blocks = (
-            Window.partitionBy(*self.by)
-            .orderBy(_BLOCK)
-            .rowsBetween(Window.unboundedPreceding, last_block)
-        )
-        carried = (
+        return self.frame.drop(_BLOCK, _NEXT_CUT)
+
+    def _carried(self, windows: dict[str, BlockWindow]) -> DataFrame:
+        """One row for each block of a cut group."""
+        in_order = Window.partitionBy(*self.by).orderBy(_BLOCK)
+        across_blocks = {
+            name: window.combine(F.col(name)).over(in_order.rowsBetween(*window.blocks))
+            for name, window in windows.items()
+        }
+        return (
             self.frame.where(F.isnotnull(_BLOCK))
-            .groupBy(*keys)
-            .agg(combine(value).alias("_carried"))
-            .withColumn("_carried", combine(F.col("_carried")).over(blocks))
+            .groupBy(*self.by, _BLOCK)
+            .agg(*(window.combine(window.source).alias(name) for name, window in windows.items()))
+            .withColumns(across_blocks)
         )
-        return _attach(self.frame, carried, keys), F.col("_carried")
-
-    def _with(self, frame: DataFrame, name: str, value: Column) -> OrderedGroups:
-        return replace(self, frame=frame.withColumn(name, value).drop("_carried"))
-
-    def _with_fields(self, frame: DataFrame, key: Column, columns: dict[str, str]) -> OrderedGroups:
-        fields = {name: F.col(f"_neighbour.{source}") for name, source in columns.items()}
-        frame = frame.withColumn("_neighbour", key).withColumns(fields)
-        return replace(self, frame=frame.drop("_neighbour", "_carried"))
 
 
 def with_rank(
     rows: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Number ``rows`` from 1 in ascending ``order``, over all of them or within groups."""
-    return OrderedGroups.of(rows, by, order).with_position(name).rows()
+    return OrderedGroups.of(rows, by, order).with_columns(**{name: position()}).rows()
 
 
 def with_rank_among(
-    rows: DataFrame, value: str, sorted_array: str, max_length: int, name: str
+    rows: DataFrame,
+    value: str,
+    sorted_array: str,
+    max_length: int,
+    name: str,
+    descending: bool = False,
 ) -> DataFrame:
-    """Add how many entries of a sorted array column are at most ``value``, by binary search."""
+    """Add how many entries of a sorted array do not come after ``value``, by binary search."""
+    reached = ">=" if descending else "<="
     rows = rows.withColumn(name, F.lit(0))
-    for power in reversed(range(max(max_length, 1).bit_length())):
+    for power in reversed(range(max_length.bit_length())):
         step = 1 << power
         probe = f"get({sorted_array}, {name} + {step - 1})"
-        rows = rows.withColumn(name, F.expr(f"{name} + IF({probe} <= {value}, {step}, 0)"))
+        rows = rows.withColumn(name, F.expr(f"{name} + IF({probe} {reached} {value}, {step}, 0)"))
     return rows
 
 
-def _sample_cuts(keys: DataFrame, by: Sequence[str]) -> tuple[DataFrame, int]:
+def _sample_cuts(keys: DataFrame, by: Sequence[str], descending: bool) -> tuple[DataFrame, int]:
     """The sorted cuts of each group that exceeds a block, and the length of the longest list."""
     spark = keys.sparkSession
     row_count = keys.count()
@@ -167,21 +200,17 @@ def _sample_cuts(keys: DataFrame, by: Sequence[str]) -> tuple[DataFrame, int]:
         int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS))),
         math.ceil(row_count / min(partitions * BLOCKS_PER_PARTITION, MAX_BLOCKS)),
     )
-    if row_count <= block_rows:
-        return keys.select(*by, F.array(_KEY).alias(_CUTS)).limit(0), 0
     stride = min(SAMPLES_PER_BLOCK, block_rows)
-    sampled = f"sort_array(collect_list({_KEY}))"
-    spaced = f"array_distinct(filter({sampled}, (key, i) -> i > 0 AND i % {stride} = 0))"
+    sampled = f"sort_array(collect_list({_KEY}), {not descending})"
+    spaced = f"filter({sampled}, (key, i) -> i > 0 AND i % {stride} = 0)"
     cuts = (
         keys.sample(stride / block_rows, seed=0)
         .groupBy(*by)
         .agg(F.expr(spaced).alias(_CUTS))
-        .where(f"size({_CUTS}) > 0")
+        .where(F.size(_CUTS) > 0)
     )
-    collected = cuts.toArrow()
-    if collected.num_rows == 0:
-        return cuts.limit(0), 0
-    return spark.createDataFrame(collected, cuts.schema), max(map(len, collected[_CUTS]))
+    found = cuts.toArrow() if row_count > block_rows else to_arrow_schema(cuts.schema).empty_table()
+    return spark.createDataFrame(found, cuts.schema), max(map(len, found[_CUTS]), default=0)
 
 
 def _attach(rows: DataFrame, per_block: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -190,7 +219,3 @@ def _attach(rows: DataFrame, per_block: DataFrame, keys: Sequence[str]) -> DataF
     matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     lookup = F.broadcast(per_block.withColumnsRenamed(aliases))
     return rows.join(lookup, matches, "left").drop(*aliases.values())
-
-
-def _add_skipping_nulls(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)

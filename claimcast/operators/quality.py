@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimcast.functions.dates import fractional_days
 from claimcast.functions.numbers import finite, percent
-from claimcast.operators.ordering import OrderedGroups
+from claimcast.operators.ordering import OrderedGroups, following
 from claimcast.operators.quantiles import exact_quantiles
 from claimcast.sources.schemas import COST, MEASURE_COLUMNS
 from claimcast.sources.tables import ROW_ID, with_row_ids
@@ -139,8 +139,8 @@ def with_audit_reasons(claims: DataFrame) -> DataFrame:
     }
     reasons = F.array_compact(F.array(*(F.when(failed[name], name) for name in AUDIT_CHECKS)))
     copies = OrderedGroups.of(with_row_ids(claims), ["claim_id"], [ROW_ID])
-    audited = copies.with_next(_next_copy=ROW_ID).rows().withColumn("reasons", reasons)
-    return audited.drop(ROW_ID, "_next_copy")
+    linked = copies.with_columns(_next_copy=following(ROW_ID)).rows()
+    return linked.withColumn("reasons", reasons).drop(ROW_ID, "_next_copy")
 
 
 def summarise_audit(audited: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.functions.numbers import finite
-from claimcast.operators.ordering import OrderedGroups
+from claimcast.operators.ordering import OrderedGroups, running_sum
 from claimcast.sources.workspace import materialize
 
 # The sketch errs by at most one step of its grid; brackets reach two steps to either side.
@@ -88,7 +88,7 @@ def values_at_ranks(values: DataFrame, by: Sequence[str], ranks: Mapping[str, st
     )
     counted = (
         OrderedGroups.of(materialize(cells), by, ["cell", "is_value"])
-        .with_running("rows_so_far", F.sum, "cell_rows")
+        .with_columns(rows_so_far=running_sum("cell_rows"))
         .rows()
     )
     checked = "IF(is_value, cell, raise_error('a rank fell outside its bracket'))"

@@ -62,7 +62,7 @@ def label_refresh_after_changes(
 ) -> DataFrame:
     """Merge the feed into the stored labels, and list the claims whose label flipped."""
     table = LabelTable(spark, f"{output_folder(spark, output_dir)}/current_labels")
-    table.start(read_table(spark, data_dir, "claims"))
+    table.start(read_table(spark, data_dir, "claims", row_ids=True))
     before = table.read().selectExpr("claim_id", "label AS label_before")
     table.apply(read_table(spark, data_dir, "claim_feed"))
     return (

@@ -10,9 +10,13 @@ from claimcast.operators.features import TARGET
 from claimcast.sources.tables import ROW_ID, read_table
 
 
+def _claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "claims", row_ids=True)
+
+
 def _labelled(spark: SparkSession, data_dir: str, row_key: bool = False) -> DataFrame:
-    claims = read_table(spark, data_dir, "claims", row_ids=True)
-    return history.label_rows(claims.select(*history.HISTORY_COLUMNS, ROW_ID), row_key=row_key)
+    claims = _claims(spark, data_dir).select(*history.HISTORY_COLUMNS, ROW_ID)
+    return history.label_rows(claims, row_key=row_key)
 
 
 def _shuffled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +31,7 @@ def next_claim_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def censored_claim_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label claims without counting recent ones as negatives while their 90 days still run."""
-    return history.censor_labels(read_table(spark, data_dir, "claims"))
+    return history.censor_labels(_claims(spark, data_dir))
 
 
 def class_balance_weight(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +58,9 @@ def latest_claim_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_claim_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag claims for a component that had failed on the same vehicle within 90 whole days."""
-    return history.detect_repeats(read_table(spark, data_dir, "claims"))
+    return history.detect_repeats(_claims(spark, data_dir))
 
 
 def repeat_claim_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the vehicles that kept coming back: runs of claims at most 90 whole days apart."""
-    return history.find_chains(read_table(spark, data_dir, "claims"))
+    return history.find_chains(_claims(spark, data_dir))

@@ -13,7 +13,7 @@ from claimcast.functions.cells import parse_date, parse_number
 from claimcast.functions.dates import month_start
 from claimcast.functions.formatting import month_text
 from claimcast.functions.numbers import finite, money, percent
-from claimcast.operators.ordering import OrderedGroups
+from claimcast.operators.ordering import OrderedGroups, group_total, position
 from claimcast.sources.schemas import BOUND_COLUMNS
 from claimcast.sources.workspace import materialize
 
@@ -93,8 +93,7 @@ def project_by_variant(past_forecasts: DataFrame) -> DataFrame:
     dearest_first = [F.negative("projected_cost"), "model_variant"]
     return (
         OrderedGroups.of(materialize(projected), ["run_id"], dearest_first)
-        .with_position("cost_rank")
-        .with_total("run_cost", "projected_cost")
+        .with_columns(cost_rank=position(), run_cost=group_total("projected_cost"))
         .rows()
         .select(
             "run_id",

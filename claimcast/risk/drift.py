@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.functions.numbers import finite, percent
+from claimcast.functions.numbers import as_column, finite, percent
 from claimcast.operators.features import FeatureRoles
 from claimcast.operators.quantiles import stack_columns, values_at_ranks
 
@@ -26,7 +26,7 @@ def measure_drift(history: DataFrame, fresh: DataFrame, roles: FeatureRoles) ->
     """
     edges = _decile_edges(history, roles)
     both = _groups(history, roles, edges, False).union(_groups(fresh, roles, edges, True))
-    counts = both.groupBy("feature", "group").agg(
+    counts = both.groupBy("place", "group").agg(
         F.count_if(~F.col("is_fresh")).alias("old"), F.count_if("is_fresh").alias("new")
     )
     # With shares p = a / sum(a) and q = b / sum(b), the index sum((q - p) * log(q / p)) is the
@@ -41,7 +41,7 @@ def measure_drift(history: DataFrame, fresh: DataFrame, roles: FeatureRoles) ->
     psi = F.col("psi")
     verdict = F.when(psi >= SHIFTED_FROM, "shifted").when(psi >= WATCH_FROM, "watch")
     return (
-        counts.groupBy("feature")
+        counts.groupBy(F.get(F.lit(list(roles.columns)), "place").alias("feature"))
         .agg(
             F.count("*").alias("groups"),
             missing_pct("old").alias("history_missing_pct"),
@@ -67,10 +67,11 @@ def _decile_edges(history: DataFrame, roles: FeatureRoles) -> dict[str, set[floa
 def _groups(
     rows: DataFrame, roles: FeatureRoles, edges: dict[str, set[float]], is_fresh: bool
 ) -> DataFrame:
-    """One row per cell with its ``feature`` and ``group``: the level, or the edges it exceeds."""
-    groups = {name: F.col(name) for name in roles.categorical}
+    """One row per cell with its column's ``place`` and its ``group``: a decile or the level."""
+    groups = []
     for name in roles.numeric:
         exceeded = " + ".join(f"int(`{name}` > {edge!r}D)" for edge in edges.get(name, ()))
-        groups[name] = F.when(F.isnotnull(finite(name)), F.expr(exceeded or "0"))
-    texts = rows.select(*(group.cast("string").alias(name) for name, group in groups.items()))
-    return texts.unpivot(F.lit(is_fresh).alias("is_fresh"), list(groups), "feature", "group")
+        groups.append(F.when(F.isnotnull(finite(name)), F.expr(exceeded or "0")))
+    cells = F.array(*(as_column(group).cast("string") for group in [*groups, *roles.categorical]))
+    stacked = rows.select(F.posexplode(cells).alias("place", "group"))
+    return stacked.withColumn("is_fresh", F.lit(is_fresh))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.operators.ordering import OrderedGroups
+from claimcast.operators.ordering import OrderedGroups, running_sum
 from claimcast.sources.workspace import materialize
 
 # One entry per category column: its level's slot, or one of these two when it sets no feature.
@@ -43,7 +43,7 @@ def fit_levels(rows: DataFrame, columns: Sequence[str], first_slot: int) -> Data
     column_name = F.get(F.lit(list(columns)).cast("array<string>"), "column_index")
     return (
         OrderedGroups.of(levels, [], ["column_index", "level"])
-        .with_running("kept_so_far", F.sum, kept.cast("int"))
+        .with_columns(kept_so_far=running_sum(kept.cast("int")))
         .rows()
         .select(
             column_name.alias("column_name"),

@@ -16,7 +16,7 @@ from claimcast.functions.cells import parse_number
 from claimcast.functions.dates import HORIZON_DAYS, SECONDS_PER_DAY, epoch_micros, within_horizon
 from claimcast.functions.numbers import finite, finite_sum
 from claimcast.functions.scores import risk_band
-from claimcast.operators.ordering import OrderedGroups
+from claimcast.operators.ordering import OrderedGroups, running_min, running_sum
 from claimcast.sources.schemas import COST
 from claimcast.sources.tables import ROW_ID, with_row_ids
 from claimcast.sources.workspace import materialize
@@ -37,11 +37,11 @@ def label_scores(
         with_row_ids(dated, keep=["vehicle_id", "claim_date"]), allowMissingColumns=True
     )
     # Newest first and, at equal times, scores first: a score has passed only later claims.
-    newest_first = F.negative(epoch_micros(F.coalesce("scored_at", "claim_date")))
+    order = [F.coalesce("scored_at", "claim_date"), F.isnotnull("scored_at"), ROW_ID]
     claimed = within_horizon("scored_at", "next_claim_date", horizon_days)
     return (
-        OrderedGroups.of(time_line, ["vehicle_id"], [newest_first, F.isnull("scored_at"), ROW_ID])
-        .with_running("next_claim_date", F.min, "claim_date")
+        OrderedGroups.of(time_line, ["vehicle_id"], order, descending=True)
+        .with_columns(next_claim_date=running_min("claim_date"))
         .rows()
         .where("scored_at IS NOT NULL")
         .withColumn("label", claimed.cast("int"))
@@ -78,8 +78,9 @@ def _with_claims_in_horizon(scores: DataFrame, claims: DataFrame, horizon_days:
     facts = [name for name in scores.columns if name != ROW_ID]
     distinct_claims = (
         claims.dropna(subset=["vehicle_id", "claim_date"])
-        .select(F.col("claim_id").alias(ROW_ID), "vehicle_id", "claim_date", finite(COST).alias(COST))
+        .select("claim_id", "vehicle_id", "claim_date", finite(COST).alias(COST))
         .distinct()
+        .withColumnRenamed("claim_id", ROW_ID)
     )
     time_line = (
         scores.unionByName(materialize(distinct_claims), allowMissingColumns=True)
@@ -95,8 +96,7 @@ def _with_claims_in_horizon(scores: DataFrame, claims: DataFrame, horizon_days:
     order = [F.expr("direction * into_period"), "is_claim", ROW_ID]
     return (
         OrderedGroups.of(time_line, ["vehicle_id", "period", "direction"], order)
-        .with_running("claims", F.sum, F.expr("int(is_claim)"))
-        .with_running("cost", F.sum, COST)
+        .with_columns(claims=running_sum(F.col("is_claim").cast("int")), cost=running_sum(COST))
         .rows()
         .where("NOT is_claim")
         .groupBy(*facts)

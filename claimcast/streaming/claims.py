@@ -64,15 +64,17 @@ def keep_labels(claims: DataFrame, path: str) -> DataFrame:
     def revise(arrivals: DataFrame) -> DataFrame:
         if table.version < 0:
             return label_claims(arrivals)
-        touched = materialize(arrivals.groupBy("vehicle_id").agg(F.min("claim_date").alias("since")))
+        earliest = F.min("claim_date").alias("since")
+        touched = materialize(arrivals.groupBy("vehicle_id").agg(earliest))
         reopened = (
             table.read(among=touched.select("vehicle_id"))
             .join(touched, "vehicle_id")
             .where("next_claim_date IS NULL OR next_claim_date >= since")
             .select(*HISTORY_COLUMNS, F.struct("next_claim_id").alias("stored"))
         )
-        histories = materialize(reopened.unionByName(arrivals, allowMissingColumns=True))
-        return label_claims(histories).where("stored IS DISTINCT FROM struct(next_claim_id)")
+        histories = reopened.unionByName(arrivals, allowMissingColumns=True)
+        relabelled = label_claims(histories, keep=["stored"])
+        return relabelled.where("stored IS DISTINCT FROM struct(next_claim_id)")
 
     dated = first_deliveries(claims.select(*HISTORY_COLUMNS).dropna(), "claim_id")
     return merge_into_table(dated, table, revise)
