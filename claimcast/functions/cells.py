@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimcast.functions.numbers import finite
-
 # Spark's casts alone are too forgiving: they read '1.0d' as a number and '44927' as a year.
 DATE_PATTERN = r"^ *+(?!0000)\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *+\z"
 NUMBER_PATTERN = r"^ *+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
@@ -23,4 +23,6 @@ def parse_date(name: str) -> Column:
 
 def parse_number(name: str) -> Column:
     """Read a decimal or scientific number as a finite double."""
-    return finite(_cast_matching(name, NUMBER_PATTERN, "DOUBLE"))
+    # The remainder keeps a finite number and makes NaN of an overflow such as '1e999'. A condition
+    # on the value would have Spark parse the cell twice.
+    return F.nanvl(_cast_matching(name, NUMBER_PATTERN, "DOUBLE") % math.inf, F.lit(None))

@@ -28,10 +28,10 @@ def sketch_grid(value: str, steps: int, accuracy: int) -> Column:
     return F.expr(f"percentile_approx({value}, array({shares}), {accuracy})")
 
 
-def stack_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def stack_columns(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: the ``column_index`` and the ``value``, null unless it is finite."""
     cells = F.array(*columns).cast("array<double>")
-    stacked = rows.select(F.posexplode(cells).alias("column_index", "value"))
+    stacked = rows.select(*keep, F.posexplode(cells).alias("column_index", "value"))
     return stacked.withColumn("value", finite("value"))
 
 

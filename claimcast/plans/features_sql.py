@@ -117,7 +117,7 @@ edges AS (
           FROM numbers GROUP BY feature)),
 cells AS (
     SELECT feature, line, CASE WHEN value NOTNULL
-           THEN CAST(coalesce(len([1 FOR edge IN deciles IF edge < value]), 0) AS TEXT) END AS level
+           THEN coalesce(len([1 FOR edge IN deciles IF edge <= value]), 0)::TEXT END AS level
     FROM numbers JOIN edges USING (feature)
     UNION ALL SELECT column_name, line, level FROM {category_cells("sides", "line")}),
 shares AS (

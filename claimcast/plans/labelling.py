@@ -19,9 +19,9 @@ def _labelled(spark: SparkSession, data_dir: str, row_key: bool = False) -> Data
     return history.label_rows(claims, row_key=row_key)
 
 
-def _shuffled(spark: SparkSession, data_dir: str) -> DataFrame:
+def _split(spark: SparkSession, data_dir: str, test_share: float) -> DataFrame:
     rows = _labelled(spark, data_dir, row_key=True).select("claim_id", "label", *history.ROW_KEY)
-    return splits.shuffle_classes(rows, history.ROW_KEY)
+    return splits.with_splits(rows, history.ROW_KEY, test_share)
 
 
 def next_claim_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +41,14 @@ def class_balance_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the labelled rows into train, validation and test sets of equal class balance."""
-    return _shuffled(spark, data_dir).select("claim_id", "label", splits.holdout().alias("split"))
+    rows = _split(spark, data_dir, splits.TEST_SHARE)
+    return rows.select("claim_id", "label", F.col(splits.SPLIT).alias("split"))
 
 
 def stratified_cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the labelled rows into five shuffled folds of equal size and class balance."""
-    return _shuffled(spark, data_dir).select("claim_id", "label", splits.fold().alias("fold"))
+    rows = _split(spark, data_dir, test_share=0.0)
+    return rows.select("claim_id", "label", F.col(splits.FOLD).alias("fold"))
 
 
 def latest_claim_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.functions.numbers import as_column, finite, percent
+from claimcast.functions.numbers import percent
 from claimcast.operators.features import FeatureRoles
+from claimcast.operators.ordering import with_rank_among
 from claimcast.operators.quantiles import stack_columns, values_at_ranks
 
 NUMERIC_GROUPS = 10
@@ -24,11 +27,13 @@ def measure_drift(history: DataFrame, fresh: DataFrame, roles: FeatureRoles) ->
     Numbers are grouped by the history's deciles, categories by level, and missing values form a
     group of their own.
     """
-    edges = _decile_edges(history, roles)
-    both = _groups(history, roles, edges, False).union(_groups(fresh, roles, edges, True))
-    counts = both.groupBy("place", "group").agg(
-        F.count_if(~F.col("is_fresh")).alias("old"), F.count_if("is_fresh").alias("new")
+    both = history.select(*roles.columns, F.lit(False).alias("is_fresh")).union(
+        fresh.select(*roles.columns, F.lit(True))
     )
+    deciles = _decile_cells(both, roles.numeric, _decile_edges(history, roles.numeric))
+    levels = F.array(*(F.col(name).cast("string") for name in roles.categorical))
+    level_cells = both.select("is_fresh", F.posexplode(levels).alias("column_index", "group"))
+    counts = _count(deciles, roles.numeric).union(_count(level_cells, roles.categorical))
     # With shares p = a / sum(a) and q = b / sum(b), the index sum((q - p) * log(q / p)) is the
     # mean of log(b / a) under q less its mean under p. So no total has to be joined back.
     old, new = F.col("old") + SMOOTHING_ROWS, F.col("new") + SMOOTHING_ROWS
@@ -41,7 +46,7 @@ def measure_drift(history: DataFrame, fresh: DataFrame, roles: FeatureRoles) ->
     psi = F.col("psi")
     verdict = F.when(psi >= SHIFTED_FROM, "shifted").when(psi >= WATCH_FROM, "watch")
     return (
-        counts.groupBy(F.get(F.lit(list(roles.columns)), "place").alias("feature"))
+        counts.groupBy("feature")
         .agg(
             F.count("*").alias("groups"),
             missing_pct("old").alias("history_missing_pct"),
@@ -52,26 +57,28 @@ def measure_drift(history: DataFrame, fresh: DataFrame, roles: FeatureRoles) ->
     )
 
 
-def _decile_edges(history: DataFrame, roles: FeatureRoles) -> dict[str, set[float]]:
+def _decile_edges(history: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column that has a value, with the ascending ``edges`` between its deciles."""
     ranks = {
         f"edge_{step}": f"{step} * (present - 1) DIV {NUMERIC_GROUPS}"
         for step in range(1, NUMERIC_GROUPS)
     }
-    found = values_at_ranks(stack_columns(history, roles.numeric), ["column_index"], ranks)
-    return {
-        roles.numeric[index]: set(edges)
-        for index, *edges in found.select("column_index", *ranks).collect()
-    }
+    found = values_at_ranks(stack_columns(history, columns), ["column_index"], ranks)
+    return found.select("column_index", F.array(*ranks).alias("edges"))
+
 
+def _decile_cells(rows: DataFrame, columns: Sequence[str], edges: DataFrame) -> DataFrame:
+    cells = stack_columns(rows, columns, keep=["is_fresh"])
+    cells = cells.join(F.broadcast(edges), "column_index", "left")
+    located = with_rank_among(cells, "value", "edges", NUMERIC_GROUPS - 1, "decile")
+    return located.withColumn("group", F.when(F.isnotnull("value"), F.col("decile")))
 
-def _groups(
-    rows: DataFrame, roles: FeatureRoles, edges: dict[str, set[float]], is_fresh: bool
-) -> DataFrame:
-    """One row per cell with its column's ``place`` and its ``group``: a decile or the level."""
-    groups = []
-    for name in roles.numeric:
-        exceeded = " + ".join(f"int(`{name}` > {edge!r}D)" for edge in edges.get(name, ()))
-        groups.append(F.when(F.isnotnull(finite(name)), F.expr(exceeded or "0")))
-    cells = F.array(*(as_column(group).cast("string") for group in [*groups, *roles.categorical]))
-    stacked = rows.select(F.posexplode(cells).alias("place", "group"))
-    return stacked.withColumn("is_fresh", F.lit(is_fresh))
+
+def _count(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``old`` and ``new`` cells of each ``feature`` and ``group``."""
+    feature = F.get(F.lit(list(columns)), "column_index").alias("feature")
+    return (
+        cells.groupBy("column_index", "group")
+        .agg(F.count_if(~F.col("is_fresh")).alias("old"), F.count_if("is_fresh").alias("new"))
+        .select(feature, F.col("group").cast("string"), "old", "new")
+    )

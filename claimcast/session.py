@@ -18,8 +18,6 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # The JVM never compiles longer methods, and projections of 40 columns come near this size.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Training supersedes its checkpoints as it goes; Spark may drop the old ones.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes wide plans slow to build.
