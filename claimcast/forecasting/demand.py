@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.functions.dates import MONTHS_PER_YEAR, month_start, months_apart
 from claimcast.sources.workspace import materialize
 
+PAIR = ("zone", "component_id")
 DEMAND_MONTHS = 3
 MONTHLY_DISCOUNT = 0.5 ** (1 / MONTHS_PER_YEAR)
 
@@ -24,44 +25,55 @@ def forecast_demand(claims: DataFrame, steps: int = DEMAND_MONTHS) -> DataFrame:
     towards 1 where claims are few. Empty months enter through the closed-form sum of the weights,
     so the many sparse series are never filled out.
     """
-    pair = ["zone", "component_id"]
+    months, total, place = F.col("months"), F.col("total"), F.col("place")
+    mean = total / months
+    level = F.col("discounted") * (1 - MONTHLY_DISCOUNT) / (1 - MONTHLY_DISCOUNT**months)
+    due_without_season = mean * F.floor((months + place) / MONTHS_PER_YEAR)
+    season = (F.col("seen") + SEASON_PRIOR_CLAIMS) / (due_without_season + SEASON_PRIOR_CLAIMS)
+    variance_to_mean = F.greatest(F.col("squares") / total - mean, F.lit(1))
+    return (
+        _summarise_pairs(claims, steps)
+        .select("*", F.posexplode("in_same_month").alias("place", "seen"))
+        .select(
+            *PAIR,
+            F.add_months("latest", place + 1).alias("month"),
+            "last_12m_claims",
+            (level * season).alias("forecast_claims"),
+            _upper_bound(level * season, variance_to_mean).alias("upper_95"),
+        )
+    )
+
+
+def _summarise_pairs(claims: DataFrame, steps: int) -> DataFrame:
+    """One row of sums per pair, with its past claims ``in_same_month`` of the year as each step."""
     counts = materialize(
-        claims.dropna(subset=[*pair, "claim_date"])
-        .select("claim_id", *pair, month_start("claim_date").alias("month"))
+        claims.dropna(subset=[*PAIR, "claim_date"])
+        .select("claim_id", *PAIR, month_start("claim_date").alias("month"))
         .distinct()
-        .groupBy(*pair, "month")
-        .agg(F.count("*").alias("claims"))
+        .groupBy(*PAIR, "month")
+        .count()
     )
-    same_month = [
-        f"sum(IF((age + {step}) % {MONTHS_PER_YEAR} = 0, claims, 0))" for step in range(1, steps + 1)
-    ]
-    summaries = (
+    count, age = F.col("count"), months_apart("month", "latest")
+
+    def claims_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, count).otherwise(0))
+
+    in_same_month = [claims_where((age + n + 1) % MONTHS_PER_YEAR == 0) for n in range(steps)]
+    return (
         counts.withColumn("latest", counts.agg(F.max("month")).scalar())
-        .withColumn("age", months_apart("month", "latest"))
-        .groupBy(*pair, "latest")
+        .groupBy(*PAIR, "latest")
         .agg(
-            F.expr("max(age) + 1 AS months"),
-            F.expr("sum(claims) AS total"),
-            F.expr("sum(pow(claims, 2)) AS squares"),
-            F.expr(f"sum(claims * pow({MONTHLY_DISCOUNT}D, age)) AS discounted"),
-            F.expr(f"sum(IF(age < {MONTHS_PER_YEAR}, claims, 0)) AS last_12m_claims"),
-            F.expr(f"array({', '.join(same_month)}) AS same_month"),
-        )
-    )
-    # A normal bound on an overdispersed Poisson count, with the Cornish-Fisher term for its skew.
-    skew_term = (ONE_SIDED_Z_95**2 - 1) / 6
-    return (
-        summaries.selectExpr("*", "posexplode(same_month) AS (place, seen)")
-        .selectExpr(
-            "*",
-            "add_months(latest, place + 1) AS month",
-            f"discounted * {1 - MONTHLY_DISCOUNT}D / (1 - pow({MONTHLY_DISCOUNT}D, months)) AS level",
-            f"total / months * ((months + place) DIV {MONTHS_PER_YEAR}) AS due",
-            f"level * (seen + {SEASON_PRIOR_CLAIMS}) / (due + {SEASON_PRIOR_CLAIMS}) AS expected",
-            "greatest(squares / total - total / months, 1) AS spread",
-            f"expected + {ONE_SIDED_Z_95}D * sqrt(spread * expected) + {skew_term}D * spread AS upper",
-        )
-        .selectExpr(
-            *pair, "month", "last_12m_claims", "expected AS forecast_claims", "upper AS upper_95"
+            (F.max(age) + 1).alias("months"),
+            F.sum(count).alias("total"),
+            F.sum(count**2).alias("squares"),
+            F.sum(count * MONTHLY_DISCOUNT**age).alias("discounted"),
+            claims_where(age < MONTHS_PER_YEAR).alias("last_12m_claims"),
+            F.array(*in_same_month).alias("in_same_month"),
         )
     )
+
+
+def _upper_bound(expected: Column, variance_to_mean: Column) -> Column:
+    """A normal bound on an overdispersed Poisson count, plus the Cornish-Fisher term for skew."""
+    skew_term = (ONE_SIDED_Z_95**2 - 1) / 6 * variance_to_mean
+    return expected + ONE_SIDED_Z_95 * F.sqrt(variance_to_mean * expected) + skew_term

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimcast.forecasting.intervals import FORECAST_MONTHS
@@ -47,10 +47,10 @@ def forecast_from_fleet(
     variant = Window.partitionBy("model_variant")
     season = Window.partitionBy("model_variant", F.month("month"))
 
-    def past_sum(value: str, window=variant):
+    def past_sum(value: str, window: WindowSpec = variant) -> Column:
         return F.coalesce(F.sum(F.expr(f"IF(step <= 0, {value}, NULL)")).over(window), F.lit(0.0))
 
-    def expected(weight: str):
+    def expected(weight: str) -> Column:
         uncovered = f"IF(covered_vehicles = 0, {weight}, 0)"
         baseline = ratio_or_zero(past_sum(f"{uncovered} * cost"), past_sum(uncovered))
         above_baseline = past_sum(f"{weight} * cost") - baseline * past_sum(weight)
@@ -65,10 +65,9 @@ def forecast_from_fleet(
             {"usual": expected("1D"), "recent": expected(f"pow(2D, step / {HALF_LIFE_MONTHS})")}
         )
         .withColumn("factor", F.greatest(F.coalesce(factor, F.lit(1.0)), F.lit(0.0)))
+        .withColumn("forecasted_cost", F.col("recent") * F.col("factor"))
         .where("step > 0")
-        .selectExpr(
-            "model_variant", "step", "month", "covered_vehicles", "recent * factor AS forecasted_cost"
-        )
+        .select("model_variant", "step", "month", "covered_vehicles", "forecasted_cost")
     )
 
 

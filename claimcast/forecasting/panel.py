@@ -19,7 +19,8 @@ CELL = ("model_variant", "month")
 
 def cell_columns() -> list[Column]:
     """A claim's ``model_variant``, ``month`` and finite ``cost``; it counts if it has all three."""
-    return [F.col("model_variant"), month_start("claim_date").alias("month"), finite(COST).alias("cost")]
+    month, cost = month_start("claim_date"), finite(COST)
+    return [F.col("model_variant"), month.alias("month"), cost.alias("cost")]
 
 
 def sum_cells(costs: DataFrame) -> DataFrame:

@@ -13,6 +13,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name. A sheet's own columns may have dots or blanks in theirs."""
+    return F.col(f"`{name}`")
+
+
 def finite(value: Column | str) -> Column:
     """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
     return F.when(F.abs(value) < math.inf, as_column(value))

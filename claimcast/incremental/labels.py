@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimcast.functions.dates import within_horizon
 from claimcast.incremental.ledger import ClaimLedger
 from claimcast.operators.history import HISTORY_COLUMNS, label_claims
 from claimcast.sources.workspace import materialize
@@ -25,14 +26,20 @@ class LabelTable:
             self._ledger.start(label_claims(claims))
 
     def apply(self, feed: DataFrame) -> None:
-        """Relabel the vehicles that a changed claim leaves or joins, and write what differs."""
-        changes = materialize(self._ledger.pending(feed, HISTORY_COLUMNS, remember=["vehicle_id"]))
+        """Relabel the histories that a changed claim leaves or joins, and write what differs.
+
+        A history is reopened from one horizon before its earliest change; older labels stand.
+        """
+        place = ["vehicle_id", "claim_date"]
+        changes = materialize(self._ledger.pending(feed, HISTORY_COLUMNS, remember=place))
         if changes.isEmpty():
             return
-        vehicles = changes.selectExpr("explode(array(vehicle_id, stored.vehicle_id)) AS vehicle_id")
+        moves = changes.select(*place).union(changes.select(*(f"stored.{name}" for name in place)))
+        touched = moves.dropna().groupBy("vehicle_id").agg(F.min("claim_date").alias("since"))
         neighbours = (
             self._ledger.live()
-            .join(materialize(vehicles.distinct()), "vehicle_id", "left_semi")
+            .join(materialize(touched), "vehicle_id")
+            .where(within_horizon("claim_date", "since"))
             .join(changes, "claim_id", "left_anti")
             .withColumnRenamed("label", "stored_label")
         )

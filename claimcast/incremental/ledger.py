@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from claimcast.operators.changes import latest_changes
 from claimcast.sources.keyed_table import KeyedTable
+from claimcast.sources.workspace import materialize
 
 
 class ClaimLedger(KeyedTable):
@@ -38,10 +39,11 @@ class ClaimLedger(KeyedTable):
         """The ``columns`` of each claim's latest change, where that is newer than its stored row.
 
         The struct ``stored`` holds that row's ``remember`` columns, and is null for a new claim.
+        The ledger is first narrowed to the changed claims, so a small feed never shuffles it.
         """
-        stored = self.read().select("claim_id", F.struct("change_id", *remember).alias("stored"))
-        return (
-            latest_changes(feed, columns)
-            .join(stored, "claim_id", "left")
-            .where("stored.change_id IS NULL OR change_id > stored.change_id")
+        changes = materialize(latest_changes(feed, columns))
+        stored = self.read(among=changes.select("claim_id")).select(
+            "claim_id", F.struct("change_id", *remember).alias("stored")
         )
+        is_newer = "stored.change_id IS NULL OR change_id > stored.change_id"
+        return changes.join(stored, "claim_id", "left").where(is_newer)

@@ -121,7 +121,7 @@ def class_balance(labelled: DataFrame) -> DataFrame:
 
 
 def latest_claims(
-    claims: DataFrame, columns: Sequence[str], *extra: Column, tiebreak: Sequence[str] = ()
+    claims: DataFrame, columns: Sequence[Column | str], *extra: Column, tiebreak: Sequence[str] = ()
 ) -> DataFrame:
     """One row per vehicle: ``columns`` of its latest claim, beside any ``extra`` aggregates.
 

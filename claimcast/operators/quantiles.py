@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.functions.numbers import finite
+from claimcast.functions.numbers import finite, named
 from claimcast.operators.ordering import OrderedGroups, running_sum
 from claimcast.sources.workspace import materialize
 
@@ -30,7 +30,7 @@ def sketch_grid(value: str, steps: int, accuracy: int) -> Column:
 
 def stack_columns(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: the ``column_index`` and the ``value``, null unless it is finite."""
-    cells = F.array(*columns).cast("array<double>")
+    cells = F.array(*(named(name).cast("double") for name in columns)).cast("array<double>")
     stacked = rows.select(*keep, F.posexplode(cells).alias("column_index", "value"))
     return stacked.withColumn("value", finite("value"))
 

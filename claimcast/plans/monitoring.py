@@ -40,7 +40,8 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the pooled ROC AUC of each run scope from score histograms."""
     scopes = read_table(spark, data_dir, "model_runs").select("run_id", "run_scope")
     scores = _scores(spark, data_dir).join(scopes, "run_id")
-    return metrics.estimate_auc(_judged(spark, data_dir).join(scopes, "run_id"), ["run_scope"], scores)
+    judged = _judged(spark, data_dir).join(scopes, "run_id")
+    return metrics.estimate_auc(judged, ["run_scope"], scores)
 
 
 def threshold_tuning_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def threshold_tuning_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_band_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how often, and how dearly, each run's high, medium and low bands went on to claim."""
-    return band_outcomes(_scores(spark, data_dir), read_table(spark, data_dir, "claims"), ["run_id"])
+    claims = read_table(spark, data_dir, "claims")
+    return band_outcomes(_scores(spark, data_dir), claims, ["run_id"])
 
 
 def forecast_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ CELL_OUTCOMES = " UNION ALL ".join(
 
 COMPLETENESS = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, count(*) AS total_rows,
-               count(*) - count({finite(name) if name in MEASURE_COLUMNS else name}) AS missing_rows,
+               count(*) - count({finite(name) if name in MEASURE_COLUMNS else name})
+                   AS missing_rows,
                100 * (total_rows - missing_rows) / nullif(total_rows, 0) AS complete_pct
         FROM claims"""
     for name in CLAIMS.names

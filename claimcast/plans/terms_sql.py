@@ -118,7 +118,7 @@ def panel(rows: str) -> str:
         GROUP BY ALL),
     calendar AS (
         SELECT model_variant,
-               CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month
+               unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
         FROM cells GROUP BY model_variant)
     SELECT model_variant, month, coalesce(n, 0) AS claim_rows, coalesce(total, 0) AS cost
     FROM calendar LEFT JOIN cells USING (model_variant, month))"""

@@ -49,7 +49,8 @@ def reported_months(past_forecasts: DataFrame) -> DataFrame:
 def monthly_trend(months: DataFrame) -> DataFrame:
     """The :func:`reported_months` with the change from each to the next."""
     in_order = Window.partitionBy("run_id").orderBy("month")
-    trend = "CASE WHEN delta > 0 THEN 'up' WHEN delta < 0 THEN 'down' WHEN delta = 0 THEN 'flat' END"
+    delta = F.col("delta")
+    trend = F.when(delta > 0, "up").when(delta < 0, "down").when(delta == 0, "flat")
     return (
         months.select(
             "run_id",
@@ -58,7 +59,7 @@ def monthly_trend(months: DataFrame) -> DataFrame:
             money("forecast").alias("total_cost"),
         )
         .withColumn("delta", money(F.col("total_cost") - F.lag("total_cost").over(in_order)))
-        .withColumn("trend", F.expr(trend))
+        .withColumn("trend", trend)
     )
 
 
@@ -135,7 +136,9 @@ def errors_by_run(past_forecasts: DataFrame) -> DataFrame:
     return (
         _errors_per_series(past_forecasts)
         .groupBy("run_id")
-        .agg(F.count("mae").alias("variants"), F.count("mape").alias("mape_variants"), *mean_errors())
+        .agg(
+            F.count("mae").alias("variants"), F.count("mape").alias("mape_variants"), *mean_errors()
+        )
         .select("run_id", "variants", "rmse", "mae", "mape_variants", "mape")
     )
 

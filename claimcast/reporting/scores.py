@@ -103,13 +103,11 @@ def triage_queues(past_scores: DataFrame, claims: DataFrame, dealers: DataFrame)
         .agg(F.max("risk_score").alias("risk_score"))
     )
     visit = ["dealer_id", "claim_date"]
-    waiting = high_risk.join(latest_claims(claims.dropna(subset=visit), visit), "vehicle_id", "left")
-    named = waiting.join(dealers, "dealer_id", "left").selectExpr(
-        "run_id",
-        "vehicle_id",
-        "risk_score",
-        "dealer_id",
-        "dealer_name",
-        "claim_date AS last_claim_date",
+    last_visits = latest_claims(claims.dropna(subset=visit), visit)
+    waiting = materialize(
+        high_risk.join(last_visits, "vehicle_id", "left")
+        .join(dealers, "dealer_id", "left")
+        .withColumnRenamed("claim_date", "last_claim_date")
+        .select("run_id", "vehicle_id", "risk_score", "dealer_id", "dealer_name", "last_claim_date")
     )
-    return with_rank(materialize(named), "queue_position", riskiest_first(), ["run_id", "dealer_id"])
+    return with_rank(waiting, "queue_position", riskiest_first(), by=["run_id", "dealer_id"])

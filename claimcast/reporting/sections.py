@@ -65,14 +65,15 @@ class Report:
             "forecast": "forecast_rows IS NULL",
             "importance": "importance_rows IS NULL",
         }
-        missing = ", ".join(f"IF({condition}, '{kind}', NULL)" for kind, condition in absent.items())
+        missing = F.array(*(F.when(F.expr(condition), kind) for kind, condition in absent.items()))
         figures = self._metrics
         for per_run in (self._scores, forecast, total, importance):
             figures = figures.join(per_run, "run_id", "left")
-        return figures.selectExpr(
+        is_complete = F.size("missing_inputs") == 0
+        return figures.withColumn("missing_inputs", F.array_compact(missing)).select(
             "run_id",
-            f"array_compact(array({missing})) AS missing_inputs",
-            *(f"IF(size(missing_inputs) = 0, {name}, NULL) AS {name}" for name in _HEADLINE_FIGURES),
+            "missing_inputs",
+            *(F.when(is_complete, F.col(name)).alias(name) for name in _HEADLINE_FIGURES),
         )
 
     def lines(self) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +36,20 @@ UPDATES_PER_CHECKPOINT = 10
 Block = dict
 
 
+class PickledOnce:
+    """A function that is sent with hundreds of jobs, and would be serialised anew for each."""
+
+    def __init__(self, function: Callable) -> None:
+        self._function = function
+        self._pickled = cloudpickle.dumps(function)
+
+    def __call__(self, *arguments):
+        return self._function(*arguments)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
 class TrainingBlocks:
     """Binned rows with every model's margin so far.
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimcast.functions.numbers import named
 from claimcast.operators.ordering import OrderedGroups, running_sum
 from claimcast.sources.workspace import materialize
 
@@ -19,6 +20,10 @@ LEVEL_SLOTS = "level_slots"
 DROPPED_LEVEL = -1
 UNKNOWN_LEVEL = -2
 
+# A column's levels are broadcast up to this size, counting each as its text plus a fixed overhead.
+MAX_BROADCAST_BYTES = 4 * 2**20
+LOOKUP_ROW_BYTES = 64
+
 
 def level_feature_name(column_name: Column, level: Column) -> Column:
     """The name of the feature that a level sets."""
@@ -27,7 +32,7 @@ def level_feature_name(column_name: Column, level: Column) -> Column:
 
 def fit_levels(rows: DataFrame, columns: Sequence[str], first_slot: int) -> DataFrame:
     """One row per column and level, in one scan; kept levels are numbered from ``first_slot``."""
-    cells = F.expr(f"array({', '.join(f'string(`{name}`)' for name in columns)})::array<string>")
+    cells = F.array(*(named(name).cast("string") for name in columns)).cast("array<string>")
     counts = materialize(
         rows.select(F.posexplode(cells).alias("column_index", "level"))
         .groupBy("column_index", "level")
@@ -62,19 +67,23 @@ class LevelEncoder:
     def __init__(self, columns: Sequence[str], levels: DataFrame) -> None:
         self.columns = tuple(columns)
         self.levels = levels
-        self._fills = dict(levels.where("is_fill").select("column_name", "level").collect())
+        fill = F.max(F.when(F.col("is_fill"), F.col("level"))).alias("fill")
+        size = F.sum(F.octet_length("level") + LOOKUP_ROW_BYTES).alias("size")
+        summaries = levels.groupBy("column_name").agg(fill, size).collect()
+        self._fills = {row.column_name: row.fill for row in summaries}
+        self._large = [row.column_name for row in summaries if row.size > MAX_BROADCAST_BYTES]
 
     def with_slots(self, rows: DataFrame) -> DataFrame:
         """Add ``LEVEL_SLOTS``.
 
-        Every column probes the same lookup, so Spark builds it once: as a broadcast while the
-        stored table is small, and as a shuffle beyond that.
+        The columns whose levels were measured to be small all probe one broadcast lookup. Only a
+        column with very many levels costs a shuffle.
         """
-        lookup = self.levels.selectExpr(
-            "concat(column_name, '=', level)", f"coalesce(slot, {DROPPED_LEVEL})"
-        )
+        column_name = F.col("column_name")
+        shared = F.broadcast(self._lookup(~column_name.isin(self._large)))
         matched = rows
         for index, name in enumerate(self.columns):
+            lookup = self._lookup(column_name == name) if name in self._large else shared
             key = F.concat(F.lit(f"{name}="), self._filled(name))
             renamed = lookup.toDF(f"_level_{index}", f"_slot_{index}")
             matched = matched.join(renamed, key == F.col(f"_level_{index}"), "left")
@@ -95,5 +104,9 @@ class LevelEncoder:
         }
         return self.with_slots(rows).withColumns(described).drop(LEVEL_SLOTS)
 
+    def _lookup(self, wanted: Column) -> DataFrame:
+        key = F.concat("column_name", F.lit("="), "level")
+        return self.levels.where(wanted).select(key, F.coalesce("slot", F.lit(DROPPED_LEVEL)))
+
     def _filled(self, name: str) -> Column:
-        return F.coalesce(F.expr(f"string(`{name}`)"), F.lit(self._fills.get(name)))
+        return F.coalesce(named(name).cast("string"), F.lit(self._fills.get(name)))

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimcast.functions.numbers import finite, named
 from claimcast.operators.quantiles import interpolate, stack_columns, values_at_ranks
 from claimcast.sources.tables import local_frame
 
@@ -30,17 +31,16 @@ class NumericStatistics(NamedTuple):
     mean: float | None = None
     scale: float | None = None
 
-    def clipped_sql(self) -> str:
+    def clipped(self) -> Column:
         """The feature, filled and clipped."""
-        value = f"double(`{self.feature}`)"
-        filled = f"IF(abs({value}) < double('inf'), {value}, {self.fill_value!r}D)"
-        return f"least(greatest({filled}, {self.lower_bound!r}D), {self.upper_bound!r}D)"
+        filled = F.coalesce(finite(named(self.feature).cast("double")), F.lit(self.fill_value))
+        return F.least(F.greatest(filled, F.lit(self.lower_bound)), F.lit(self.upper_bound))
 
     def scaled(self) -> Column:
         """The feature as the model sees it; all null without statistics."""
         if self.fill_value is None:
-            return F.expr("double(NULL)")
-        return F.expr(f"({self.clipped_sql()} - {self.mean!r}D) / {self.scale!r}D")
+            return F.lit(None).cast("double")
+        return (self.clipped() - self.mean) / self.scale
 
 
 def fit_statistics(
@@ -51,10 +51,9 @@ def fit_statistics(
         features[index]: NumericStatistics(features[index], *found)
         for index, *found in _fills_and_bounds(rows, features, clip_quantiles).collect()
     }
-    row_count, *moments = rows.selectExpr(
-        "count(*)",
-        *(f"array(avg({s.clipped_sql()}), stddev_pop({s.clipped_sql()}))" for s in bounded.values()),
-    ).first()
+    clipped = [found.clipped() for found in bounded.values()]
+    aggregates = [F.array(F.avg(value), F.stddev_pop(value)) for value in clipped]
+    row_count, *moments = rows.agg(F.count("*"), *aggregates).first()
     fitted = {}
     for (name, found), (mean, deviation) in zip(bounded.items(), moments, strict=True):
         if found.lower_bound == found.upper_bound:

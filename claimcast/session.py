@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Training supersedes its checkpoints as it goes; Spark may drop the old ones.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One application is one user. Isolation would look up every generated class remotely first.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ class KeyedTable:
     An upsert writes only its own rows, so its cost follows the change and not the table. A folder
     counts once Spark has marked it ``_SUCCESS``: a write that was stopped half way is invisible
     and is redone by the next attempt. Finished folders are never touched again, so a frame from
-    :meth:`read` keeps showing the table as it was. One writer at a time is assumed.
+    :meth:`read` keeps showing the table as it was; those before the newest snapshot may be deleted
+    once nothing reads them. One writer at a time is assumed.
     """
 
     def __init__(
@@ -34,7 +36,7 @@ class KeyedTable:
     @property
     def version(self) -> int:
         """The number of the last finished write, -1 before the first."""
-        return max(self._versions("snapshots") + self._versions("upserts"), default=-1)
+        return max(chain(*self._live_versions()), default=-1)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or only of those matching ``among``'s key columns."""
@@ -70,14 +72,18 @@ class KeyedTable:
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}/version={version}"
 
-    def _versions(self, kind: str) -> list[int]:
+    def _finished(self, kind: str, after: int = -1) -> Iterator[int]:
+        """The finished writes of a kind, newest first. Each is looked at only when asked for."""
         names = files.child_names(self.spark, f"{self.path}/{kind}")
-        numbers = sorted(int(name.removeprefix("version=")) for name in names)
-        return [n for n in numbers if files.exists(self.spark, f"{self._folder(kind, n)}/_SUCCESS")]
+        for version in sorted((int(name.removeprefix("version=")) for name in names), reverse=True):
+            marker = f"{self._folder(kind, version)}/_SUCCESS"
+            if version > after and files.exists(self.spark, marker):
+                yield version
 
     def _live_versions(self) -> tuple[list[int], list[int]]:
-        snapshot = self._versions("snapshots")[-1:]
-        return snapshot, [n for n in self._versions("upserts") if n > max(snapshot, default=-1)]
+        """The newest snapshot, if there is one, and the upserts since."""
+        snapshot = list(islice(self._finished("snapshots"), 1))
+        return snapshot, list(self._finished("upserts", after=max(snapshot, default=-1)))
 
     def _scan(self, kind: str, versions: list[int]) -> DataFrame:
         if not versions:

@@ -57,6 +57,7 @@ def keep_labels(claims: DataFrame, path: str) -> DataFrame:
 
     A vehicle's history can be too long for one state row, so it lives in the table. A batch reads
     back only the end of each history it touches, from the claim before its earliest arrival.
+    That includes the stored row of a redelivered claim, so the stream needs no state of its own.
     """
     schema = StructType.fromDDL(_LABELS_SCHEMA)
     table = KeyedTable(claims.sparkSession, path, ["vehicle_id", "claim_id"], schema)
@@ -76,5 +77,4 @@ def keep_labels(claims: DataFrame, path: str) -> DataFrame:
         relabelled = label_claims(histories, keep=["stored"])
         return relabelled.where("stored IS DISTINCT FROM struct(next_claim_id)")
 
-    dated = first_deliveries(claims.select(*HISTORY_COLUMNS).dropna(), "claim_id")
-    return merge_into_table(dated, table, revise)
+    return merge_into_table(claims.select(*HISTORY_COLUMNS).dropna(), table, revise)

@@ -175,8 +175,7 @@ def _forecasts(maker):
         rows.append({**row, "forecasted_cost": maker.cell(maker.number(), NUMBER_CELLS)})
     exactly_500_percent = {"model_variant": "a", "forecasted_cost": "60", "booked_cost": 10.0}
     rows.append({"run_id": 9, **exactly_500_percent})
-    rows += [
-        {"run_id": 10, "model_variant": name, "forecast_date": "2021-01-01", "forecasted_cost": cost}
-        for name, cost in (("a", "0.1"), ("b", "0.2"), ("c", "-0.3"))
-    ]
+    adding_up_to_zero = {"run_id": 10, "forecast_date": "2021-01-01"}
+    for name, cost in (("a", "0.1"), ("b", "0.2"), ("c", "-0.3")):
+        rows.append({**adding_up_to_zero, "model_variant": name, "forecasted_cost": cost})
     return maker.with_copies(rows, rows[0])

@@ -52,7 +52,7 @@ def test_each_dealers_queue_can_be_read_alone(spark, awkward_dir, tmp_path):
 
 
 @pytest.mark.parametrize(("run_day", "first_month"), [(1, 3), (2, 4)])
-def test_the_forecast_is_dated_from_the_run_date(spark, awkward_dir, tmp_path, run_day, first_month):
+def test_forecasts_start_from_the_run_date(spark, awkward_dir, tmp_path, run_day, first_month):
     run_date = datetime.date(2030, 3, run_day)
     forecast = runs.cost_forecast_job(spark, awkward_dir, str(tmp_path), run_date).collect()
     dates = sorted({row.date for row in forecast})

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from claimcast.plans import features, forecasts, insights, labelling, monitoring, quality, reports
-from tests.support import AS_IF_LARGE, settings
+from claimcast.plans.features_sql import ONE_HOT_FEATURES
+from claimcast.risk import levels
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
 
 @pytest.fixture
@@ -58,10 +60,19 @@ def test_scores_are_never_joined_to_the_claims_of_their_vehicle(plan_of):
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
 
 
+def test_levels_are_broadcast_only_below_their_size_limit(spark, awkward_dir, plan_of, monkeypatch):
+    assert shuffles(plan_of(features.one_hot_features)) == 0
+    monkeypatch.setattr(levels, "MAX_BROADCAST_BYTES", 700)
+    plan = plan_of(features.one_hot_features)
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (3, 13)
+    with settings(spark, AS_IF_LARGE):
+        encoded = features.one_hot_features(spark, awkward_dir)
+        assert_matches_sql(encoded, ONE_HOT_FEATURES, awkward_dir)
+
+
 @pytest.mark.parametrize(
     "job",
     [
-        features.one_hot_features,
         forecasts.first_claim_survival,
         forecasts.trend_seasonal_forecast,
         insights.zone_service_load,

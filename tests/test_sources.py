@@ -101,13 +101,18 @@ def test_a_repeated_master_key_stops_the_merge(spark, tmp_path):
 def cluster_session(configured):
     chosen = [None]
     context = SimpleNamespace(
-        master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+        master="yarn",
+        getCheckpointDir=lambda: chosen[-1],
+        setCheckpointDir=lambda folder: chosen.append(f"{folder}/{len(chosen)}"),
     )
     return SimpleNamespace(sparkContext=context, conf=configured)
 
 
 def test_a_cluster_uses_its_own_shared_folder_and_never_a_local_one():
     configured = cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
-    assert workspace.fresh_folder(configured, "stage").startswith("hdfs:///shared/stage-")
+    assert workspace.fresh_folder(configured, "stage").startswith("hdfs:///shared/1/stage-")
+    assert workspace.shared_folder(configured) == "hdfs:///shared/1"
+    configured.conf["spark.checkpoint.dir"] = "hdfs:///moved"
+    assert workspace.shared_folder(configured).startswith("hdfs:///moved/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster_session({}))
