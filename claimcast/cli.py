@@ -5,14 +5,17 @@ from __future__ import annotations
 import argparse
 import datetime
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimcast.forecasting.intervals import FORECAST_MONTHS
+from claimcast.functions.dates import HORIZON_DAYS
 from claimcast.plans import runs
-from claimcast.plans.catalog import JOBS, purpose
+from claimcast.plans.catalog import JOBS, Job, purpose
 from claimcast.reporting.text import render_run
 from claimcast.session import build_session
 from claimcast.sources import run_outputs
@@ -24,6 +27,14 @@ SHOWN_ROWS = 20
 
 _ALIASES = {runs.full_batch_run: ["run"], runs.analysis_report_job: ["report"]}
 
+
+def positive_integer(text: str) -> int:
+    """Read an option's value."""
+    if int(text) < 1:
+        raise ValueError(text)
+    return int(text)
+
+
 # A job gets the option for each of these parameters that it has.
 _OPTIONS = {
     "run_date": {
@@ -32,6 +43,18 @@ _OPTIONS = {
         "metavar": "YYYY-MM-DD",
         "help": "forecast the month starts from this day on (default: today)",
     },
+    "forecast_months": {
+        "type": positive_integer,
+        "default": FORECAST_MONTHS,
+        "metavar": "N",
+        "help": "how many months to forecast (default: %(default)s)",
+    },
+    "horizon_days": {
+        "type": positive_integer,
+        "default": HORIZON_DAYS,
+        "metavar": "N",
+        "help": "predict another claim within this many whole days (default: %(default)s)",
+    },
     "model_dir": {
         "metavar": "FOLDER",
         "help": "a saved model to score with (default: fit one on the claim history)",
@@ -71,6 +94,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. Returns 1, after a one-line message, if its input is not fit for it."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("claimcast").setLevel(logging.INFO)
     try:
         _run(build_session(arguments.master), arguments)
     except InputError as error:
@@ -79,7 +104,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _options_of(job) -> list[str]:
+def _options_of(job: Job) -> list[str]:
     return [name for name in inspect.signature(job).parameters if name in _OPTIONS]
 
 

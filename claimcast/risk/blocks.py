@@ -23,9 +23,13 @@ from claimcast.risk.bins import Bins
 from claimcast.risk.preprocessing import VECTOR_COLUMNS
 from claimcast.sources.workspace import shared_folder
 
-# Below the minimum a shard's histograms cost more to merge than to compute.
+# Below the minimum a shard's histograms cost more to merge than to compute. Merging them in a
+# shuffle costs several times as much as collecting them, which only a few may be.
 MIN_SHARD_ROWS_SETTING = "spark.claimcast.minShardRows"
-MIN_SHARD_ROWS = 50_000
+MIN_SHARD_ROWS = 10_000
+SHUFFLE_COST = 4
+MAX_COLLECTED_SUMS = 16
+
 MAX_SHARD_ROWS = 2_000_000
 BLOCK_ROWS = 30_000
 MERGE_FAN_IN = 128
@@ -36,6 +40,16 @@ UPDATES_PER_CHECKPOINT = 10
 Block = dict
 
 
+def plan_tasks(row_count: int, models: int, cores: int, min_rows: int) -> tuple[int, int]:
+    """Into how many shards to cut the rows, and over how many teams to share out the models."""
+    shards = min(cores, row_count // min_rows)
+    if shards * models > MAX_COLLECTED_SUMS:
+        shards = min(cores, row_count // (min_rows * SHUFFLE_COST))
+    shards = max(shards, math.ceil(row_count / MAX_SHARD_ROWS))
+    teams = max(cores // shards, 1)
+    return (shards, models) if models < teams else (max(shards, cores // teams), teams)
+
+
 class PickledOnce:
     """A function that is sent with hundreds of jobs, and would be serialised anew for each."""
 
@@ -63,8 +77,7 @@ class TrainingBlocks:
         cores = spark.sparkContext.defaultParallelism
         min_rows = int(spark.conf.get(MIN_SHARD_ROWS_SETTING, str(MIN_SHARD_ROWS)))
         self._models = models
-        self._shards = max(min(cores, row_count // min_rows), math.ceil(row_count / MAX_SHARD_ROWS))
-        self._teams = min(models, max(cores // self._shards, 1))
+        self._shards, self._teams = plan_tasks(row_count, models, cores, min_rows)
         self._blocks = self._pack(rows, bins).persist(StorageLevel.MEMORY_AND_DISK)
         self._superseded: list[RDD] = []
         self._updates = 0
@@ -82,9 +95,13 @@ class TrainingBlocks:
         sum_shard: Callable[[Iterable[Block]], Iterable[tuple[int, np.ndarray]]],
         conclude: Callable[[int, np.ndarray], Result],
     ) -> dict[int, Result]:
-        """One pass: sum each shard by model, add the sums up, and collect only the conclusions."""
-        totals = self._add_up(self._blocks.mapPartitions(_settle_worker).mapPartitions(sum_shard))
-        results = totals.map(lambda total: (total[0], conclude(*total))).collectAsMap()
+        """One pass: sum each shard by model, add the sums up, and conclude from each total."""
+        sums = self._blocks.mapPartitions(_settle_worker).mapPartitions(sum_shard)
+        if 1 < self._shards <= MAX_COLLECTED_SUMS // self._models:
+            totals = sums.reduceByKeyLocally(np.add)
+            results = {model: conclude(model, total) for model, total in totals.items()}
+        else:
+            results = self._add_up(sums).map(lambda pair: (pair[0], conclude(*pair))).collectAsMap()
         self._release_superseded()
         return results
 

@@ -13,14 +13,11 @@ from pyspark.sql.types import StructType
 from claimcast.sources import files
 from claimcast.sources.schemas import CLAIM_SHEET, MASTER_KEYS, TABLES, require_columns
 from claimcast.sources.sinks import CSV_DIALECT
-from claimcast.sources.workbooks import read_workbooks
 from claimcast.sources.workspace import materialize
 
 # Tells exact copies of a row apart, with the same value every time the row is computed.
 ROW_ID = "_row_id"
 
-SHEET_FORMATS = ("parquet", "csv", "xlsx")
-
 # With a null marker that never occurs, an empty cell is null and a quoted empty cell is ''.
 _CSV_READING = {**CSV_DIALECT, "multiLine": "true", "nullValue": "\0"}
 
@@ -68,16 +65,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def read_sheet(
     spark: SparkSession, data_dir: str, required: Iterable[str] = (), row_ids: bool = False
 ) -> DataFrame:
-    """Read ``claim_sheet`` in the first of the ``SHEET_FORMATS`` found, dates and measures as text.
+    """Read ``claim_sheet.parquet``, or else ``claim_sheet.csv``, dates and measures still as text.
 
     Sheets are edited by hand, so the declared schema is matched by name: the columns that are
     present get their declared type, and columns of the sheet's own are kept.
     """
-    path = files.first_existing(spark, [f"{data_dir}/claim_sheet.{kind}" for kind in SHEET_FORMATS])
+    paths = [table_path(data_dir, "claim_sheet"), f"{data_dir}/claim_sheet.csv"]
+    path = files.first_existing(spark, paths)
     if path.endswith(".csv"):
         sheet, identify = read_csv(spark, path, CLAIM_SHEET), with_row_ids
-    elif path.endswith(".xlsx"):
-        sheet, identify = read_workbooks(spark, path), _with_file_position
     else:
         sheet, identify = spark.read.parquet(path), _with_file_position
     require_columns(sheet.columns, required, "claim_sheet")

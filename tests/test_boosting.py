@@ -111,7 +111,7 @@ SAMPLING_FITS = [
 
 def test_trees_do_not_depend_on_sharding_or_on_other_models(spark, rows, monkeypatch):
     alone = [model for fit in SAMPLING_FITS for model in train(rows, ROLES, [fit])]
-    with settings(spark, {blocks.MIN_SHARD_ROWS_SETTING: "1000"}):
+    with settings(spark, {blocks.MIN_SHARD_ROWS_SETTING: "700"}):
         assert_same_trees(train(rows.repartition(5), ROLES, SAMPLING_FITS), alone)
     monkeypatch.setattr(blocks, "MAX_SHARD_ROWS", 300)
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 100)
@@ -120,6 +120,15 @@ def test_trees_do_not_depend_on_sharding_or_on_other_models(spark, rows, monkeyp
         assert_same_trees(train(rows, ROLES, SAMPLING_FITS), alone)
 
 
+@pytest.mark.parametrize("models", [1, 2, 80])
+@pytest.mark.parametrize("row_count", [1, 130_000, 10**7, 10**12])
+def test_tasks_are_bounded_and_large_tables_are_never_copied(row_count, models):
+    for cores in (1, 8, 4000):
+        shards, teams = blocks.plan_tasks(row_count, models, cores, blocks.MIN_SHARD_ROWS)
+        assert row_count / shards <= blocks.MAX_SHARD_ROWS and 1 <= teams <= models
+        assert teams == 1 or shards * teams <= cores
+
+
 def test_training_survives_the_loss_of_every_cached_block(rows, monkeypatch):
     monkeypatch.setattr(boosting, "PASSES_PER_UPDATE", 2)
     monkeypatch.setattr(blocks, "UPDATES_PER_CHECKPOINT", 3)

@@ -51,12 +51,12 @@ def test_each_dealers_queue_can_be_read_alone(spark, awkward_dir, tmp_path):
         assert_same_rows(own, [row for row in queues if row.dealer_id == own[0].dealer_id])
 
 
-@pytest.mark.parametrize(("run_day", "first_month"), [(1, 3), (2, 4)])
-def test_forecasts_start_from_the_run_date(spark, awkward_dir, tmp_path, run_day, first_month):
-    run_date = datetime.date(2030, 3, run_day)
-    forecast = runs.cost_forecast_job(spark, awkward_dir, str(tmp_path), run_date).collect()
+@pytest.mark.parametrize(("day", "first", "months"), [(1, 3, 12), (2, 4, 18)])
+def test_forecasts_start_from_the_run_date(spark, awkward_dir, tmp_path, day, first, months):
+    run_date = datetime.date(2030, 3, day)
+    forecast = runs.cost_forecast_job(spark, awkward_dir, str(tmp_path), run_date, months).collect()
     dates = sorted({row.date for row in forecast})
-    assert (dates[0], len(dates)) == (datetime.date(2030, first_month, 1), 12)
+    assert (dates[0], len(dates)) == (datetime.date(2030, first, 1), months)
     assert len(csv_rows(tmp_path / "cost_forecast.csv")) == len(forecast)
 
     (document,) = json_rows(tmp_path / "metrics.json")

@@ -1,48 +1,24 @@
 """Readers, writers and the shared folder."""
 
 import datetime
-import zipfile
 from types import SimpleNamespace
 
 import pytest
 
-from claimcast.operators.sheet import type_sheet
-from claimcast.plans import features, ingest, ingest_sql, quality
+from claimcast.plans import features, features_sql, ingest, ingest_sql, quality
 from claimcast.sources import workspace
 from claimcast.sources.errors import DuplicateKeyError, MissingColumnsError, MissingTableError
 from claimcast.sources.sinks import write_csv
-from claimcast.sources.tables import ROW_ID, read_sheet, read_table
-from claimcast.sources.workbooks import MERGED_SHEET, SHEET_SETTING
-from tests.support import assert_matches_sql, settings, write_tables
-
-
-def write_workbook(path, tabs, texts=(), properties=""):
-    """The parts of a workbook that hold its cells; ``tabs`` maps names to lists of row XML."""
-    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    link = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-    sheets = "".join(f'<sheet name="{name}" r:id="{name}"/>' for name in tabs)
-    links = "".join(f'<Relationship Id="{name}" Target="tabs/{name}.xml"/>' for name in tabs)
-    with zipfile.ZipFile(path, "w") as archive:
-        book = f"<workbook {main} {link}>{properties}<sheets>{sheets}</sheets></workbook>"
-        archive.writestr("xl/workbook.xml", book)
-        archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
-        if texts:
-            items = "".join(f"<si>{text}</si>" for text in texts)
-            archive.writestr("xl/sharedStrings.xml", f"<sst {main}>{items}</sst>")
-        for name, rows in tabs.items():
-            data = "".join(f"<row>{cells}</row>" for cells in rows)
-            tab = f"<worksheet {main}><sheetData>{data}</sheetData></worksheet>"
-            archive.writestr(f"xl/tabs/{name}.xml", tab)
-
-
-def inline(*texts):
-    return "".join(f'<c t="inlineStr"><is><t>{text}</t></is></c>' for text in texts)
+from claimcast.sources.tables import read_sheet, read_table
+from tests.support import assert_matches_sql, write_tables
 
 
 def test_a_sheet_survives_the_round_trip_through_csv(spark, awkward_dir, tmp_path):
     write_csv(read_sheet(spark, awkward_dir), f"{tmp_path}/claim_sheet.csv")
     typed = ingest.claim_sheet_ingest(spark, str(tmp_path))
     assert_matches_sql(typed, ingest_sql.TYPED_CLAIM_SHEET, awkward_dir)
+    labelled = features.training_dataset_job(spark, str(tmp_path))
+    assert_matches_sql(labelled, features_sql.TRAINING_ROWS, awkward_dir)
 
 
 def test_only_the_columns_that_are_present_are_typed(spark, tmp_path):
@@ -55,34 +31,6 @@ def test_only_the_columns_that_are_present_are_typed(spark, tmp_path):
         features.training_dataset_job(spark, str(tmp_path))
 
 
-def test_a_folder_of_workbooks_is_one_sheet(spark, tmp_path):
-    folder = tmp_path / "claim_sheet.xlsx"
-    folder.mkdir()
-    rows = [
-        "",
-        inline("claim_id", "claim_date", "city") + '<c r="AB2" t="s"><v>0</v></c>',
-        '<c><v>5000000001</v></c><c><v>44927.75</v></c><c t="s"><v>1</v></c>'
-        '<c r="AB3"><v>-1.5E-1</v></c>',
-        '<c r="B4" t="str"><v>2021-03-04</v></c><c r="AB4" t="e"><v>#REF!</v></c>',
-        '<c r="A5" s="1"/><c r="B5"><v>1E+30</v></c><c r="F5"><v>9</v></c>',
-    ]
-    texts = ["<t>avg_daily_km</t>", "<r><t>Zür</t></r><r><t>ich &amp; </t></r>"]
-    write_workbook(folder / "a.xlsx", {"notes": [inline("other")], MERGED_SHEET: rows}, texts)
-    swapped = [inline("claim_date", "claim_id"), "<c><v>1</v></c><c><v>2</v></c>"]
-    write_workbook(folder / "b.xlsx", {"first": swapped}, properties='<workbookPr date1904="1"/>')
-
-    typed = type_sheet(read_sheet(spark, str(tmp_path), row_ids=True))
-    assert typed.select(ROW_ID).distinct().count() == 4
-    assert set(typed.select("claim_id", "claim_date", "city", "avg_daily_km").collect()) == {
-        (5_000_000_001, datetime.datetime(2023, 1, 1, 18), "Zürich & ", -0.15),
-        (None, datetime.datetime(2021, 3, 4), None, None),
-        (None, None, None, None),
-        (2, datetime.datetime(1904, 1, 2), None, None),
-    }
-    with settings(spark, {SHEET_SETTING: "notes"}):
-        assert "other" in read_sheet(spark, str(tmp_path)).columns
-
-
 def test_a_missing_table_or_column_is_named(spark, awkward_dir, tmp_path):
     with pytest.raises(MissingTableError, match="claims.parquet"):
         quality.data_quality_audit(spark, str(tmp_path))
