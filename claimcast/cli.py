@@ -18,9 +18,8 @@ from claimcast.plans import runs
 from claimcast.plans.catalog import JOBS, Job, purpose
 from claimcast.reporting.text import render_run
 from claimcast.session import build_session
-from claimcast.sources import run_outputs
+from claimcast.sources import files, run_outputs
 from claimcast.sources.errors import InputError
-from claimcast.sources.sinks import write_table
 from claimcast.sources.workspace import output_folder
 
 SHOWN_ROWS = 20
@@ -77,12 +76,14 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(job=job)
         command.add_argument("--input", required=True, metavar="FOLDER", help="where to read")
-        command.add_argument(
-            "--output",
-            required=job is runs.full_batch_run,
-            metavar="FOLDER",
-            help="where to write the job's outputs, and its whole result under results/",
-        )
+        if _writes(job):
+            command.add_argument(
+                "--output",
+                required=job is not runs.analysis_report_job,
+                metavar="FOLDER",
+                help="where the job keeps its outputs",
+            )
+        command.add_argument("--result", metavar="FOLDER", help="a new table for the whole result")
         command.add_argument("--master", help="the Spark master; leave out under spark-submit")
         for parameter in _options_of(job):
             command.add_argument(f"--{parameter.replace('_', '-')}", **_OPTIONS[parameter])
@@ -108,16 +109,23 @@ def _options_of(job: Job) -> list[str]:
     return [name for name in inspect.signature(job).parameters if name in _OPTIONS]
 
 
+def _writes(job: Job) -> bool:
+    return "output_dir" in inspect.signature(job).parameters
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job, folder = arguments.job, output_folder(spark, arguments.output)
+    job = arguments.job
+    if arguments.result and files.exists(spark, arguments.result):
+        raise InputError(f"{arguments.result} exists already; name a new folder for the result")
     options = {name: getattr(arguments, name) for name in _options_of(job)}
-    if "output_dir" in inspect.signature(job).parameters:
-        options["output_dir"] = folder
+    if _writes(job):
+        options["output_dir"] = output_folder(spark, arguments.output)
     result = job(spark, arguments.input, **options)
-    if arguments.output:
-        result = write_table(result, f"{folder}/results/{job.__name__}")
+    if arguments.result:
+        result.write.parquet(arguments.result, mode="errorifexists")
+        result = spark.read.schema(result.schema).parquet(arguments.result)
     if job is runs.analysis_report_job:
-        _print_report(result, folder, arguments.run_id)
+        _print_report(result, options["output_dir"], arguments.run_id)
     else:
         result.show(SHOWN_ROWS, vertical=job is runs.full_batch_run)
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimcast.functions.columns import as_column
 from claimcast.functions.dates import month_start, months_apart
-from claimcast.functions.numbers import as_column, finite
+from claimcast.functions.numbers import finite
 from claimcast.sources.schemas import COST
 
 PANEL_INPUTS = ("model_variant", "claim_date", COST)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimcast.functions.numbers import as_column
+from claimcast.functions.columns import as_column
 
 DAYS_PER_MONTH = 30
 MONTHS_PER_YEAR = 12

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimcast.functions.numbers import as_column, finite
+from claimcast.functions.columns import as_column
+from claimcast.functions.numbers import finite
 
 NOT_AVAILABLE = "N/A"
 RUPEE = "₹"

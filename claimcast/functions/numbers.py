@@ -7,15 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def as_column(value: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
-def named(name: str) -> Column:
-    """The column of exactly this name. A sheet's own columns may have dots or blanks in theirs."""
-    return F.col(f"`{name}`")
+from claimcast.functions.columns import as_column
 
 
 def finite(value: Column | str) -> Column:

@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from claimcast.functions.numbers import as_column
+from claimcast.functions.columns import as_column
+from claimcast.session import shuffle_partitions
 
 MIN_BLOCK_ROWS_SETTING = "spark.claimcast.minBlockRows"
 MIN_BLOCK_ROWS = 10_000
@@ -195,7 +196,7 @@ def _sample_cuts(keys: DataFrame, by: Sequence[str], descending: bool) -> tuple[
     """The sorted cuts of each group that exceeds a block, and the length of the longest list."""
     spark = keys.sparkSession
     row_count = keys.count()
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(spark)
     block_rows = max(
         int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS))),
         math.ceil(row_count / min(partitions * BLOCKS_PER_PARTITION, MAX_BLOCKS)),

@@ -13,8 +13,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.functions.numbers import finite, named
+from claimcast.functions.columns import named
+from claimcast.functions.numbers import finite
 from claimcast.operators.ordering import OrderedGroups, running_sum
+from claimcast.session import shuffle_partitions
 from claimcast.sources.workspace import materialize
 
 # The sketch errs by at most one step of its grid; brackets reach two steps to either side.
@@ -28,6 +30,12 @@ def sketch_grid(value: str, steps: int, accuracy: int) -> Column:
     return F.expr(f"percentile_approx({value}, array({shares}), {accuracy})")
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Let tasks read several splits each, so that more data makes no more sketches to merge."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def stack_columns(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: the ``column_index`` and the ``value``, null unless it is finite."""
     cells = F.array(*(named(name).cast("double") for name in columns)).cast("array<double>")
@@ -73,6 +81,7 @@ def values_at_ranks(values: DataFrame, by: Sequence[str], ranks: Mapping[str, st
     else:
         present = present.withColumn("bracket", brackets.scalar())
 
+    # A value in a gap counts under the start of the next bracket, and sorts just before it.
     inside = " OR ".join(f"value BETWEEN bracket.{n}_low AND bracket.{n}_high" for n in ranks)
     lows_above = ", ".join(f"IF(bracket.{n}_low > value, bracket.{n}_low, NULL)" for n in ranks)
     cells = (
@@ -103,11 +112,10 @@ def values_at_ranks(values: DataFrame, by: Sequence[str], ranks: Mapping[str, st
 
 
 def _brackets(values: DataFrame, by: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
-    sketches = values.groupBy(*by).agg(
-        F.count("*").alias("total"),
-        F.count("value").alias("present"),
-        sketch_grid("value", SKETCH_STEPS, SKETCH_STEPS).alias("grid"),
-    )
+    """Per group, the counts and a ``low`` and a ``high`` value around each rank."""
+    counts = F.count("*").alias("total"), F.count("value").alias("present")
+    grid = sketch_grid("value", SKETCH_STEPS, SKETCH_STEPS).alias("grid")
+    sketches = for_sketching(values).groupBy(*by).agg(*counts, grid)
     ends = []
     for name, rank in ranks.items():
         step = f"int(({rank}) / present * {SKETCH_STEPS})"

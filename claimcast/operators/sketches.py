@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimcast.functions.dates import month_start
 from claimcast.functions.numbers import finite
+from claimcast.operators.quantiles import for_sketching
 
 # Quantiles err by at most 1/2000 in rank; vehicle counts have a standard error of 0.8%.
 QUANTILE_ACCURACY = 2000
@@ -28,7 +29,8 @@ def estimate_clip_bounds(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             )
         )
     return (
-        rows.agg(F.array(*summaries).alias("summaries"))
+        for_sketching(rows)
+        .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
         .selectExpr("column_name", "finite_rows", "at[0] AS p01", "at[1] AS p50", "at[2] AS p99")
     )

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.functions.numbers import named
+from claimcast.functions.columns import named
 from claimcast.operators.ordering import OrderedGroups, running_sum
 from claimcast.sources.workspace import materialize
 

@@ -32,7 +32,7 @@ def label_scores(
     scores: DataFrame, claims: DataFrame, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Add ``label``: 1 if the vehicle claimed strictly after ``scored_at``, within the horizon."""
-    dated = claims.dropna(subset=["vehicle_id", "claim_date"])
+    dated = _in_scored_period(claims, scores, horizon_days)
     time_line = with_row_ids(scores).unionByName(
         with_row_ids(dated, keep=["vehicle_id", "claim_date"]), allowMissingColumns=True
     )
@@ -67,6 +67,16 @@ def band_outcomes(
     )
 
 
+def _in_scored_period(claims: DataFrame, scores: DataFrame, horizon_days: int) -> DataFrame:
+    """The claims that can follow any score. The bounds are literals, so that the scan can skip."""
+    first, last = scores.agg(F.min("scored_at"), F.max("scored_at")).first()
+    if first is None:
+        return claims.limit(0)
+    end = f"TIMESTAMP_NTZ '{last}' + INTERVAL {horizon_days + 1} DAYS"
+    in_period = f"claim_date > TIMESTAMP_NTZ '{first}' AND claim_date < {end}"
+    return claims.where("vehicle_id IS NOT NULL").where(in_period)
+
+
 def _with_claims_in_horizon(scores: DataFrame, claims: DataFrame, horizon_days: int) -> DataFrame:
     """Each distinct score row with its ``copies``, and the ``claims`` and ``cost`` they all saw.
 
@@ -77,7 +87,7 @@ def _with_claims_in_horizon(scores: DataFrame, claims: DataFrame, horizon_days:
     span = (horizon_days + 1) * SECONDS_PER_DAY * 1_000_000
     facts = [name for name in scores.columns if name != ROW_ID]
     distinct_claims = (
-        claims.dropna(subset=["vehicle_id", "claim_date"])
+        _in_scored_period(claims, scores, horizon_days)
         .select("claim_id", "vehicle_id", "claim_date", finite(COST).alias(COST))
         .distinct()
         .withColumnRenamed("claim_id", ROW_ID)

@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimcast.functions.numbers import finite, named
+from claimcast.functions.columns import named
+from claimcast.functions.numbers import finite
 from claimcast.operators.quantiles import interpolate, stack_columns, values_at_ranks
 from claimcast.sources.tables import local_frame
 

@@ -1,4 +1,4 @@
-"""The Spark settings that the jobs run best with."""
+"""The Spark settings that the jobs run best with. No result depends on any of them."""
 
 from __future__ import annotations
 
@@ -6,8 +6,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These can only be chosen before the application starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Training supersedes its checkpoints as it goes; Spark may drop the old ones.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One application is one user. Isolation would look up every generated class remotely first.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to whatever the cluster or ``spark-submit`` sets.
+DEFAULT_SETTINGS = {
     # Master-data lookups rely on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -18,12 +29,6 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Training supersedes its checkpoints as it goes; Spark may drop the old ones.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # One application is one user. Isolation would look up every generated class remotely first.
-    "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python call site of every expression makes wide plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -31,7 +36,17 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("claimcast").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("claimcast")
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in DEFAULT_SETTINGS.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session means large work to be cut."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -102,6 +102,7 @@ def test_the_members_are_the_forecasts_of_their_own_jobs(spark, series_dir, path
 def test_series_with_a_known_future(paths, model):
     for name in ("one month", "three months", "constant", "zero"):
         np.testing.assert_array_equal(paths[name, model], SERIES[name][-1])
+    assert np.ptp(paths["line", "autoregressive"], axis=0).max() == 0
     np.testing.assert_allclose(paths["line", model][0], 500 + 12.5 * MONTHS[24:36])
     np.testing.assert_allclose(paths["falling line", model][0], 100 - 7.0 * MONTHS[40:52])
     seasonal_future = 1000 + 8 * MONTHS[48:60] + PATTERN

@@ -58,6 +58,7 @@ def test_top_vehicles_are_cut_down_before_the_shuffle(plan_of):
 def test_scores_are_never_joined_to_the_claims_of_their_vehicle(plan_of):
     plan = plan_of(monitoring.classification_metrics)
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert "GreaterThan(claim_date," in plan and "LessThan(claim_date," in plan
 
 
 def test_levels_are_broadcast_only_below_their_size_limit(spark, awkward_dir, plan_of, monkeypatch):

@@ -7,7 +7,7 @@ import shutil
 import pytest
 
 from claimcast import cli
-from claimcast.plans import reports, runs
+from claimcast.plans import labelling_sql, reports, runs
 from claimcast.plans.catalog import JOBS
 from claimcast.plans.terms_sql import TYPED_SHEET
 from claimcast.sources import run_outputs
@@ -43,6 +43,17 @@ def test_the_summary_describes_the_written_outputs(finished, small_dir):
     assert_describes(summary, small_dir, folder)
 
 
+def test_the_fully_tuned_model_ranks_every_vehicle_on_its_latest_claim(spark, sample_dir, tmp_path):
+    ranks = runs.claim_risk_job(spark, sample_dir, str(tmp_path)).orderBy("risk_rank").collect()
+    assert ranks == sorted(ranks, key=lambda row: (-row.risk_score, row.vehicle_id))
+    assert [row.risk_rank for row in ranks] == list(range(1, len(ranks) + 1))
+    latest = run_sql(labelling_sql.LATEST_CLAIMS, sample_dir).sort_by("vehicle_id").to_pylist()
+    expected = [(row["vehicle_id"], row["model_variant"]) for row in latest]
+    assert sorted(row[:2] for row in ranks) == expected
+    figures = json_rows(tmp_path / run_outputs.METRICS)[0]["claim_prediction"]
+    assert 0.7 < figures["auc_roc"] < 0.95 and 0.7 < figures["cv_best_auc"] < 0.95
+
+
 def test_an_empty_sheet_gives_empty_outputs(spark, empty_dir, tmp_path):
     summary = runs.full_batch_run(spark, empty_dir, str(tmp_path)).first()
     assert_describes(summary, empty_dir, tmp_path)
@@ -108,13 +119,15 @@ def test_scoring_from_a_saved_model_needs_nothing_but_the_sheet(finished, small_
     assert csv_rows(tmp_path / "out" / run_outputs.SCORES) == csv_rows(folder / run_outputs.SCORES)
 
 
-def test_any_job_shows_and_stores_its_result(spark, small_dir, tmp_path, capsys):
-    assert cli.main(["column_completeness", "--input", small_dir, "--output", str(tmp_path)]) == 0
+def test_a_result_is_shown_and_stored_in_a_new_folder(spark, small_dir, tmp_path, capsys):
+    command = ["column_completeness", "--input", small_dir, "--result"]
+    assert cli.main([*command, f"{tmp_path}/result"]) == 0
     assert "claim_id" in capsys.readouterr().out
-    assert spark.read.parquet(f"{tmp_path}/results/column_completeness").count() == 40
+    assert cli.main([*command, str(tmp_path)]) == 1
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 40
 
 
-@pytest.mark.parametrize("command", ["run", "report", "claims_by_zone", "stream_monthly_cost"])
+@pytest.mark.parametrize("command", ["run", "report", "claims_upsert", "stream_monthly_cost"])
 def test_a_folder_without_input_ends_with_one_line(spark, tmp_path, capsys, command):
     assert cli.main([command, "--input", str(tmp_path), "--output", f"{tmp_path}/out"]) == 1
     assert capsys.readouterr().err.startswith("claimcast: found no ")
@@ -124,6 +137,7 @@ def test_every_job_is_a_command():
     parser = cli.build_parser()
     for name, job in JOBS.items():
         assert list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
-        assert parser.parse_args([name, "--input", "in", "--output", "out"]).job is job
+        output = ["--output", "out"] if "output_dir" in inspect.signature(job).parameters else []
+        assert parser.parse_args([name, "--input", "in", *output]).job is job
     dated = parser.parse_args(["run", "--input", "i", "--output", "o", "--run-date", "2030-01-02"])
     assert dated.run_date == datetime.date(2030, 1, 2)
