@@ -1,4 +1,4 @@
-"""Jobs that judge stored scores and forecasts by what happened afterwards."""
+"""Jobs that evaluate stored scores and forecasts by what happened afterwards."""
 
 from __future__ import annotations
 
@@ -8,15 +8,15 @@ from claimcast.functions.scores import rates
 from claimcast.reporting import forecasts
 from claimcast.reporting.inputs import read_fleet_runs
 from claimcast.risk import metrics
-from claimcast.risk.outcomes import band_outcomes, judgeable, label_scores
+from claimcast.risk.outcomes import band_outcomes, usable_scores, label_scores
 from claimcast.sources.tables import read_table
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judgeable(read_table(spark, data_dir, "past_scores", row_ids=True))
+    return usable_scores(read_table(spark, data_dir, "past_scores", row_ids=True))
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     claims = read_table(spark, data_dir, "claims", row_ids=True)
     return label_scores(_scores(spark, data_dir), claims)
 
@@ -25,13 +25,13 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each scoring run's confusion matrix against the claims that followed, with its rates."""
     headline = rates("accuracy", "precision", "recall", "f1")
     diagnostic = rates("specificity", "false_positive_rate", "false_negative_rate")
-    counts = metrics.confusion_counts(_judged(spark, data_dir), ["run_id"])
+    counts = metrics.confusion_counts(_labelled(spark, data_dir), ["run_id"])
     return counts.select("*", *headline, *diagnostic)
 
 
 def roc_auc_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each scoring run's exact ROC AUC against the claims that followed."""
-    return metrics.evaluate(_judged(spark, data_dir), ["run_id"]).selectExpr(
+    return metrics.evaluate(_labelled(spark, data_dir), ["run_id"]).selectExpr(
         "run_id", "fn + tp AS positives", "tn + fp AS negatives", "auc_roc"
     )
 
@@ -40,13 +40,13 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the pooled ROC AUC of each run scope from score histograms."""
     scopes = read_table(spark, data_dir, "model_runs").select("run_id", "run_scope")
     scores = _scores(spark, data_dir).join(scopes, "run_id")
-    judged = _judged(spark, data_dir).join(scopes, "run_id")
-    return metrics.estimate_auc(judged, ["run_scope"], scores)
+    labelled = _labelled(spark, data_dir).join(scopes, "run_id")
+    return metrics.estimate_auc(labelled, ["run_scope"], scores)
 
 
 def threshold_tuning_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade precision against recall in each scoring run, marking the threshold of best F1."""
-    return metrics.sweep_thresholds(_judged(spark, data_dir), ["run_id"])
+    return metrics.sweep_thresholds(_labelled(spark, data_dir), ["run_id"])
 
 
 def risk_band_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ _LATER_CLAIMS = f"""
     WHERE c.vehicle_id = s.vehicle_id
       AND c.claim_date > s.scored_at AND c.claim_date < s.scored_at + INTERVAL 91 DAY"""
 
-_JUDGED = f"""(
+_LABELLED = f"""(
     SELECT run_id, risk_score, EXISTS (SELECT 1 {_LATER_CLAIMS}) AS positive,
            (SELECT sum({COST}) {_LATER_CLAIMS}) AS later_cost
     FROM {TYPED_SCORES} s
@@ -36,7 +36,7 @@ SELECT run_id,
        tn / nullif(tn + fp, 0) AS specificity,
        fp / nullif(tn + fp, 0) AS false_positive_rate,
        fn / nullif(fn + tp, 0) AS false_negative_rate
-FROM {_JUDGED} GROUP BY run_id
+FROM {_LABELLED} GROUP BY run_id
 """
 
 
@@ -53,8 +53,8 @@ GROUP BY {key}
 """
 
 
-AUC_BY_RUN = _rank_sum_auc(_JUDGED, "run_id")
-AUC_BY_SCOPE = _rank_sum_auc(f"{_JUDGED} JOIN model_runs USING (run_id)", "run_scope")
+AUC_BY_RUN = _rank_sum_auc(_LABELLED, "run_id")
+AUC_BY_SCOPE = _rank_sum_auc(f"{_LABELLED} JOIN model_runs USING (run_id)", "run_scope")
 
 THRESHOLD_SWEEP = f"""
 SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, threshold_pct) = 1 AS is_best
@@ -65,7 +65,7 @@ FROM (
            coalesce(tp / nullif(flagged, 0), 0) AS "precision",
            coalesce(tp / nullif(count(*) FILTER (positive), 0), 0) AS recall,
            coalesce(2 * tp / nullif(flagged + count(*) FILTER (positive), 0), 0) AS f1
-    FROM (SELECT *, unnest(range(5, 100, 5)) AS pct FROM {_JUDGED})
+    FROM (SELECT *, unnest(range(5, 100, 5)) AS pct FROM {_LABELLED})
     GROUP BY run_id, pct)
 """
 
@@ -73,7 +73,7 @@ BAND_OUTCOMES = f"""
 SELECT run_id, {band("risk_score")} AS band, count(*) AS scored,
        count(*) FILTER (positive) AS claimed, claimed / scored AS claim_rate,
        avg(risk_score) AS mean_score, coalesce(sum(later_cost), 0) AS claim_cost
-FROM {_JUDGED} GROUP BY 1, 2
+FROM {_LABELLED} GROUP BY 1, 2
 """
 
 ERRORS_BY_VARIANT = f"""

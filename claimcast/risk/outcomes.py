@@ -22,7 +22,7 @@ from claimcast.sources.tables import ROW_ID, with_row_ids
 from claimcast.sources.workspace import materialize
 
 
-def judgeable(past_scores: DataFrame) -> DataFrame:
+def usable_scores(past_scores: DataFrame) -> DataFrame:
     """The stored scores that name a vehicle, a time and a valid score, the score as a number."""
     typed = past_scores.withColumn("risk_score", parse_number("risk_score"))
     return typed.dropna(subset=["vehicle_id", "scored_at", "risk_score"])

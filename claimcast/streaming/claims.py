@@ -25,11 +25,11 @@ def sort_sheet_rows(sheet: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     reason = F.when(F.isnull("vehicle_id"), "no_vehicle").when(
         F.isnull(parse_date("claim_date")), "no_date"
     )
-    judged = sheet.withColumn("reason", reason)
-    accepted = type_sheet(judged.where("reason IS NULL").drop("reason"))
+    checked = sheet.withColumn("reason", reason)
+    accepted = type_sheet(checked.where("reason IS NULL").drop("reason"))
     return (
         append_to_table(accepted, f"{path}/accepted"),
-        append_to_table(judged.where("reason IS NOT NULL"), f"{path}/rejected"),
+        append_to_table(checked.where("reason IS NOT NULL"), f"{path}/rejected"),
     )
 
 

@@ -37,7 +37,8 @@ def test_both_band_edges_are_medium(spark):
 
 def test_display_forms(spark):
     assert_maps(spark, formatting.percent_text, "double", {0.125: "12.50%", None: "N/A"})
-    assert_maps(spark, formatting.rupee_text, "double", {1234567.6: "₹1,234,568", math.nan: "N/A"})
+    amounts = {1234567.6: "₹1,234,568", math.nan: "N/A"}
+    assert_maps(spark, formatting.rupee_text, "double", amounts)
     changes = {80.2: "+₹80", -1500.0: "-₹1,500", 0.0: "₹0", None: "N/A"}
     assert_maps(spark, formatting.rupee_change_text, "double", changes)
     months = {datetime.date(2025, 3, 1): "Mar 2025", None: "N/A"}
