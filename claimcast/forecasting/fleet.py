@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcast.forecasting.intervals import FORECAST_MONTHS
@@ -44,33 +44,36 @@ def forecast_from_fleet(
     The baseline is what the variant costs in months without a covered vehicle. Rate and baseline
     favour recent months; the seasonal factors use the whole series.
     """
-    variant = Window.partitionBy("model_variant")
-    season = Window.partitionBy("model_variant", F.month("month"))
-
-    def past_sum(value: str, window: WindowSpec = variant) -> Column:
-        return F.coalesce(F.sum(F.expr(f"IF(step <= 0, {value}, NULL)")).over(window), F.lit(0.0))
-
-    def expected(weight: str) -> Column:
-        uncovered = f"IF(covered_vehicles = 0, {weight}, 0)"
-        baseline = ratio_or_zero(past_sum(f"{uncovered} * cost"), past_sum(uncovered))
-        above_baseline = past_sum(f"{weight} * cost") - baseline * past_sum(weight)
-        rate = ratio_or_zero(above_baseline, past_sum(f"{weight} * covered_vehicles"))
-        return F.greatest(baseline + rate * F.col("covered_vehicles"), F.lit(0.0))
-
-    prior = SEASON_PRIOR_MONTHS * past_sum("usual") / past_sum("1")
-    factor = F.try_divide(past_sum("cost", season) + prior, past_sum("usual", season) + prior)
+    # A season's factor is its cost against what the fleet's size alone would usually bring.
+    prior = SEASON_PRIOR_MONTHS * _past_sum(F.col("usual")) / _past_sum(F.lit(1))
+    spent, usual = (_past_sum(F.col(name), F.month("month")) + prior for name in ("cost", "usual"))
+    factor = F.greatest(F.coalesce(F.try_divide(spent, usual), F.lit(1.0)), F.lit(0.0))
+    recency = 2.0 ** (F.col("step") / HALF_LIFE_MONTHS)
     return (
         _with_covered_vehicles(series, vehicles, steps)
-        .withColumns(
-            {"usual": expected("1D"), "recent": expected(f"pow(2D, step / {HALF_LIFE_MONTHS})")}
-        )
-        .withColumn("factor", F.greatest(F.coalesce(factor, F.lit(1.0)), F.lit(0.0)))
-        .withColumn("forecasted_cost", F.col("recent") * F.col("factor"))
+        .withColumns({"usual": _cost_of_fleet(F.lit(1.0)), "recent": _cost_of_fleet(recency)})
+        .withColumn("forecasted_cost", F.col("recent") * factor)
         .where("step > 0")
         .select("model_variant", "step", "month", "covered_vehicles", "forecasted_cost")
     )
 
 
+def _past_sum(value: Column, *within: Column) -> Column:
+    """The sum over the variant's past months, or over those that are alike in ``within``."""
+    months = Window.partitionBy("model_variant", *within)
+    return F.sum(F.when(F.col("step") <= 0, value).otherwise(0.0)).over(months)
+
+
+def _cost_of_fleet(weight: Column) -> Column:
+    """What a month's covered vehicles cost, going by the past months with these weights."""
+    cost, covered = F.col("cost"), F.col("covered_vehicles")
+    without_fleet = F.when(covered == 0, weight).otherwise(0.0)
+    baseline = ratio_or_zero(_past_sum(without_fleet * cost), _past_sum(without_fleet))
+    above_baseline = _past_sum(weight * cost) - baseline * _past_sum(weight)
+    rate = ratio_or_zero(above_baseline, _past_sum(weight * covered))
+    return F.greatest(baseline + rate * covered, F.lit(0.0))
+
+
 def _with_covered_vehicles(series: DataFrame, vehicles: DataFrame, steps: int) -> DataFrame:
     """The past months (``step`` up to 0) and coming months of each series, with the count."""
     months = series.selectExpr(

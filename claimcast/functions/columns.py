@@ -1,7 +1,9 @@
-"""Ways to refer to a column."""
+"""Ways to refer to columns and to lay them out."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,9 @@ def as_column(value: Column | str) -> Column:
 def named(name: str) -> Column:
     """The column of exactly this name. A sheet's own columns may have dots or blanks in theirs."""
     return F.col(f"`{name}`")
+
+
+def one_row_each(values: Mapping[str, Column], name: str, value: str) -> Column:
+    """Generator: a row for each of ``values``, in two columns called ``name`` and ``value``."""
+    entries = F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
+    return F.explode(entries).alias(name, value)

@@ -96,13 +96,13 @@ def zone_volumes(claims: DataFrame) -> DataFrame:
 
 def season_shares(claims: DataFrame) -> DataFrame:
     """Claims per season, with padded, unknown and missing seasons as 'other'."""
-    counts = {season: f"count_if(season = '{season}')" for season in SEASON_POINTS}
-    counts["other"] = f"count(*) - {' - '.join(counts.values())}"
-    entries = ", ".join(f"'{season}', {count}" for season, count in counts.items())
+    spelled = F.lower("season")
+    season = F.when(spelled.isin(*SEASON_POINTS), spelled).otherwise("other")
+    names = [*SEASON_POINTS, "other"]
+    counts = [F.count_if(season == name).alias(name) for name in names]
     return (
-        claims.selectExpr("lower(season) AS season")
-        .selectExpr("count(*) AS all_rows", f"map({entries}) AS seasons")
-        .select("all_rows", F.explode("seasons").alias("season", "claim_rows"))
+        claims.agg(F.count("*").alias("all_rows"), *counts)
+        .unpivot("all_rows", names, "season", "claim_rows")
         .select("season", "claim_rows", percent("claim_rows", "all_rows").alias("share_pct"))
     )
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimcast.functions.columns import one_row_each
 from claimcast.functions.dates import fractional_days
 from claimcast.functions.numbers import finite, percent
 from claimcast.operators.ordering import OrderedGroups, following
@@ -81,12 +82,13 @@ def flag_cost_outliers(claims: DataFrame) -> DataFrame:
 
 def measure_completeness(claims: DataFrame) -> DataFrame:
     """One row per column with its missing cells; in measures NaN and infinities are missing."""
-    present = []
-    for name in claims.columns:
-        present += [F.lit(name), F.count(finite(name) if name in MEASURE_COLUMNS else name)]
+    present = [
+        F.count(finite(name) if name in MEASURE_COLUMNS else name).alias(name)
+        for name in claims.columns
+    ]
     return (
-        claims.agg(F.count("*").alias("total_rows"), F.create_map(*present).alias("present"))
-        .select("total_rows", F.explode("present").alias("column_name", "present_rows"))
+        claims.agg(F.count("*").alias("total_rows"), *present)
+        .unpivot("total_rows", claims.columns, "column_name", "present_rows")
         .select(
             "column_name",
             "total_rows",
@@ -115,12 +117,10 @@ def find_double_filings(claims: DataFrame) -> DataFrame:
 
 def find_date_violations(claims: DataFrame) -> DataFrame:
     """One row per distinct claim and date rule that it breaks."""
-    days_off = []
-    for rule, (first, second) in DATE_RULES.items():
-        days_off += [F.lit(rule), fractional_days(second, first)]
+    days_off = {rule: fractional_days(*reversed(dates)) for rule, dates in DATE_RULES.items()}
     return (
         claims.where(_BREAKS_A_DATE_RULE)
-        .select("claim_id", F.explode(F.create_map(*days_off)).alias("rule_name", "days_off"))
+        .select("claim_id", one_row_each(days_off, "rule_name", "days_off"))
         .where("days_off > 0")
         .distinct()
     )
@@ -145,10 +145,11 @@ def with_audit_reasons(claims: DataFrame) -> DataFrame:
 
 def summarise_audit(audited: DataFrame) -> DataFrame:
     """Count the rows that fail each check, and those that fail 'any'."""
-    counts = [f"'{name}', count_if(array_contains(reasons, '{name}'))" for name in AUDIT_CHECKS]
-    counts.append("'any', count_if(size(reasons) > 0)")
+    failed = {name: F.array_contains("reasons", name) for name in AUDIT_CHECKS}
+    failed["any"] = F.size("reasons") > 0
+    counts = [F.count_if(condition).alias(name) for name, condition in failed.items()]
     return (
-        audited.selectExpr("count(*) AS all_rows", f"map({', '.join(counts)}) AS failures")
-        .select("all_rows", F.explode("failures").alias("check_name", "failed_rows"))
+        audited.agg(F.count("*").alias("all_rows"), *counts)
+        .unpivot("all_rows", list(failed), "check_name", "failed_rows")
         .select("check_name", "failed_rows", percent("failed_rows", "all_rows").alias("failed_pct"))
     )

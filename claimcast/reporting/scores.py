@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcast.functions.cells import parse_number
+from claimcast.functions.columns import one_row_each
 from claimcast.functions.numbers import finite, percent
 from claimcast.functions.scores import BANDS, HIGH_RISK_EDGE, risk_band, riskiest_first
 from claimcast.operators.history import latest_claims
@@ -54,18 +55,17 @@ def top_vehicles(past_scores: DataFrame, count: int = TOP_VEHICLES) -> DataFrame
 
 def band_counts(past_scores: DataFrame, *extra: Column) -> DataFrame:
     """Per run: its rows in each band as ``high_risk`` and so on, and any ``extra`` aggregates."""
-    counts = [F.expr(f"count_if(band = '{band}') AS {band}_risk") for band in BANDS]
+    counts = [F.count_if(F.col("band") == band).alias(f"{band}_risk") for band in BANDS]
     banded = _typed(past_scores).withColumn("band", risk_band("risk_score"))
     return banded.groupBy("run_id").agg(*extra, *counts)
 
 
 def band_shares(counts: DataFrame) -> DataFrame:
     """Three rows for each of :func:`band_counts`: a band's size and share of the banded rows."""
-    entries = ", ".join(f"'{band}', {band}_risk" for band in BANDS)
-    share = percent("band_rows", F.expr(" + ".join(f"{band}_risk" for band in BANDS)))
-    return counts.selectExpr("*", f"explode(map({entries})) AS (band, band_rows)").select(
-        "run_id", "band", F.col("band_rows").alias("vehicles"), share.alias("share_pct")
-    )
+    sizes = {band: F.col(f"{band}_risk") for band in BANDS}
+    banded = sum(sizes.values()).alias("banded")
+    bands = counts.select("run_id", banded, one_row_each(sizes, "band", "vehicles"))
+    return bands.withColumn("share_pct", percent("vehicles", "banded")).drop("banded")
 
 
 def top_factors(past_importances: DataFrame, count: int = TOP_FACTORS) -> DataFrame:

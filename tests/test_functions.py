@@ -1,4 +1,4 @@
-"""Typing of cells, bands and display forms, on hand-picked values."""
+"""Typing of cells, bands and display forms. The junk cells are made up for these tests."""
 
 import datetime
 import math

@@ -102,6 +102,7 @@ def test_the_report_shows_what_it_can_of_broken_files(spark, tmp_path, capsys):
 
 
 def test_the_last_of_repeated_keys_in_a_document_counts(spark, tmp_path):
+    # The malformed document is made up for this test.
     document = """{"claim_prediction": {"f1": 0.1}, "claim_prediction": {"auc": 1, "auc": 0.6},
         "cost_forecasting": {"by_variant": {"a": 1, "a": {"backtest": {"mae": 2, "rmse": NaN}}}}}"""
     folder = write_tables(tmp_path, model_runs=[{"run_id": 1, "metrics_json": document}])

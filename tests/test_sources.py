@@ -22,6 +22,7 @@ def test_a_sheet_survives_the_round_trip_through_csv(spark, awkward_dir, tmp_pat
 
 
 def test_only_the_columns_that_are_present_are_typed(spark, tmp_path):
+    # The sheet and its junk cells are made up for this test.
     lines = ["avg_daily_km,note,claim_id,sale_date", " 12 ,7,1,2021-03-04", "12 km,,#REF!,soon"]
     (tmp_path / "claim_sheet.csv").write_text("\n".join(lines))
     for _ in range(2):
