@@ -37,6 +37,7 @@ class StoredRuns(NamedTuple):
     scores: DataFrame
     forecast: DataFrame
     importance: DataFrame
+    scores_name_vehicles: bool
 
 
 def read_stored_runs(spark: SparkSession, folder: str) -> StoredRuns:
@@ -51,11 +52,11 @@ def read_stored_runs(spark: SparkSession, folder: str) -> StoredRuns:
         else:
             found[kind] = _read(spark, f"{folder}/{name}", _SCHEMAS[kind])
     if found and "metrics" not in found:
-        run_ids = reduce(DataFrame.union, (rows.select("run_id") for rows in found.values()))
-        found["metrics"] = _conform(run_ids.distinct(), schemas.MODEL_RUNS)
-    for kind in _SCHEMAS.keys() - found.keys():
-        found[kind] = _conform(spark.range(0), _SCHEMAS[kind])
-    return StoredRuns(**found)
+        run_ids = (rows.select("run_id") for rows in found.values())
+        found["metrics"] = reduce(DataFrame.union, run_ids).distinct()
+    found = {**dict.fromkeys(_SCHEMAS, spark.range(0)), **found}
+    conformed = {kind: _conform(rows, _SCHEMAS[kind]) for kind, rows in found.items()}
+    return StoredRuns(**conformed, scores_name_vehicles="vehicle_id" in found["scores"].columns)
 
 
 def read_fleet_runs(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -73,9 +74,7 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         rows = text.selectExpr("coalesce(max(value), '') AS metrics_json")
     else:
         rows = read_csv(spark, path, schema).withColumnRenamed("date", "forecast_date")
-    if "run_id" not in rows.columns:
-        rows = rows.withColumn("run_id", F.lit(SINGLE_RUN_ID))
-    return _conform(rows, schema)
+    return rows if "run_id" in rows.columns else rows.withColumn("run_id", F.lit(SINGLE_RUN_ID))
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:

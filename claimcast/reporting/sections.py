@@ -45,7 +45,9 @@ class Report:
 
     def __init__(self, runs: StoredRuns) -> None:
         self._runs = runs
-        counts = F.count("*").alias("records"), F.count_distinct("vehicle_id").alias("vehicles")
+        # In a score file without an id column, every row is taken to be another vehicle.
+        vehicles = F.count_distinct("vehicle_id") if runs.scores_name_vehicles else F.count("*")
+        counts = F.count("*").alias("records"), vehicles.alias("vehicles")
         self._metrics = materialize(run_metrics(runs.metrics))
         self._scores = materialize(band_counts(runs.scores, *counts))
         self._months = materialize(reported_months(runs.forecast))

@@ -31,7 +31,7 @@ SHUFFLE_COST = 4
 MAX_COLLECTED_SUMS = 16
 
 MAX_SHARD_ROWS = 2_000_000
-BLOCK_ROWS = 30_000
+BLOCK_ROWS = 60_000
 MERGE_FAN_IN = 128
 UPDATES_PER_CHECKPOINT = 10
 

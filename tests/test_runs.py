@@ -101,6 +101,14 @@ def test_the_report_shows_what_it_can_of_broken_files(spark, tmp_path, capsys):
     assert lines.count("Nothing to show.") == 4
 
 
+def test_scores_alone_and_without_ids_count_a_vehicle_per_row(spark, tmp_path, capsys):
+    (tmp_path / run_outputs.SCORES).write_text("risk_score\n0.9\n0.9\n0.1\n")
+    assert cli.main(["report", "--input", str(tmp_path)]) == 1
+    printed = capsys.readouterr()
+    assert "lacks these inputs: metrics, forecast, importance" in printed.err
+    assert "Vehicles  3" in printed.out
+
+
 def test_the_last_of_repeated_keys_in_a_document_counts(spark, tmp_path):
     # The malformed document is made up for this test.
     document = """{"claim_prediction": {"f1": 0.1}, "claim_prediction": {"auc": 1, "auc": 0.6},
