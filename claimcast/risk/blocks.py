@@ -11,6 +11,7 @@ import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ UPDATES_PER_CHECKPOINT = 10
 # ``margins`` by model number. A plain dict unpickles on executors that lack this package.
 Block = dict
 
+Result = TypeVar("Result")
+
 
 def plan_tasks(row_count: int, models: int, cores: int, min_rows: int) -> tuple[int, int]:
     """Into how many shards to cut the rows, and over how many teams to share out the models."""
@@ -90,7 +93,7 @@ class TrainingBlocks:
         if self._updates % UPDATES_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()
 
-    def aggregate[Result](
+    def aggregate(
         self,
         sum_shard: Callable[[Iterable[Block]], Iterable[tuple[int, np.ndarray]]],
         conclude: Callable[[int, np.ndarray], Result],

@@ -18,8 +18,11 @@ from claimcast.sources.workspace import materialize
 # Tells exact copies of a row apart, with the same value every time the row is computed.
 ROW_ID = "_row_id"
 
+# A CSV file whose cells may span lines is read by one task. Set to false, Spark splits large files.
+CSV_MULTILINE_SETTING = "spark.claimcast.csvMultiLine"
+
 # With a null marker that never occurs, an empty cell is null and a quoted empty cell is ''.
-_CSV_READING = {**CSV_DIALECT, "multiLine": "true", "nullValue": "\0"}
+_CSV_READING = {**CSV_DIALECT, "nullValue": "\0"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -52,14 +55,15 @@ def read_masters(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files with a header, whose cells may span lines.
+    """Read CSV files with a header.
 
     The header says which columns there are and in what order; ``schema`` says their types. A column
     that it does not declare is text, and a cell that does not fit its type is null.
     """
-    header = spark.read.options(**_CSV_READING).csv(path).schema
+    options = {**_CSV_READING, "multiLine": spark.conf.get(CSV_MULTILINE_SETTING, "true")}
+    header = spark.read.options(**options).csv(path).schema
     declared = [schema[field.name] if field.name in schema.names else field for field in header]
-    return spark.read.schema(StructType(declared)).options(**_CSV_READING).csv(path)
+    return spark.read.schema(StructType(declared)).options(**options).csv(path)
 
 
 def read_sheet(
