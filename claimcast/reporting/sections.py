@@ -23,6 +23,7 @@ from claimcast.reporting.documents import run_metrics
 from claimcast.reporting.forecasts import monthly_trend, reported_months, summarise_months
 from claimcast.reporting.inputs import StoredRuns
 from claimcast.reporting.scores import band_counts, band_shares, top_factors, top_vehicles
+from claimcast.session import side_by_side
 from claimcast.sources.workspace import materialize
 
 SECTION_TITLES = {
@@ -48,9 +49,12 @@ class Report:
         # In a score file without an id column, every row is taken to be another vehicle.
         vehicles = F.count_distinct("vehicle_id") if runs.scores_name_vehicles else F.count("*")
         counts = F.count("*").alias("records"), vehicles.alias("vehicles")
-        self._metrics = materialize(run_metrics(runs.metrics))
-        self._scores = materialize(band_counts(runs.scores, *counts))
-        self._months = materialize(reported_months(runs.forecast))
+        self._metrics, self._scores, self._months = side_by_side(
+            runs.metrics.sparkSession,
+            lambda: materialize(run_metrics(runs.metrics)),
+            lambda: materialize(band_counts(runs.scores, *counts)),
+            lambda: materialize(reported_months(runs.forecast)),
+        )
 
     def headlines(self) -> DataFrame:
         """One row per run. A run that lacks any input names it and has no figures."""

@@ -1,9 +1,12 @@
-"""The Spark settings that the jobs run best with. No result depends on any of them."""
+"""How the jobs use a session: its settings, and steps side by side. No result depends on either."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import os
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # These can only be chosen before the application starts.
@@ -13,13 +16,19 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One application is one user. Isolation would look up every generated class remotely first.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A run generates several hundred classes, which the default cache of 100 would compile again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Domain sockets cut the latency of every Python task, and training runs hundreds in a row. A
+# cluster's working folders can be too deep for a socket path, so there it is the operator's choice.
+SINGLE_MACHINE_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix")}
+
 # These give way to whatever the cluster or ``spark-submit`` sets.
 DEFAULT_SETTINGS = {
-    # Master-data lookups rely on adaptive execution to split the partition of a hot key.
+    # Lookups salt their own hot keys; adaptive execution evens out the remaining joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -33,6 +42,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+MAX_CONCURRENT_STEPS = 6
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -41,6 +52,8 @@ def build_session(
     builder = SparkSession.builder.appName("claimcast")
     if master:
         builder = builder.master(master)
+        if is_single_machine(master):
+            builder = builder.config(map=SINGLE_MACHINE_SETTINGS)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     given = spark.sparkContext.getConf()
     for key, value in DEFAULT_SETTINGS.items():
@@ -49,6 +62,22 @@ def build_session(
     return spark
 
 
+def is_single_machine(master: str) -> bool:
+    """Whether a master URL runs everything in one process."""
+    return master.partition("[")[0] == "local"
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps as concurrent Spark jobs, and return their results in order.
+
+    One step's narrow stages then leave no executor idle. Each step gets its own copy of the
+    caller's job group and scheduler pool. A failure is raised only after all steps have ended.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many tasks the session means large work to be cut."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

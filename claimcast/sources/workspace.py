@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimcast.session import is_single_machine
 from claimcast.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         if in_use is None or f"{posixpath.normpath(urlparse(configured).path)}/" not in in_use:
             context.setCheckpointDir(configured)
     elif in_use is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="claimcast-"))
     return context.getCheckpointDir()
