@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from claimcast.functions.dates import within_horizon
 from claimcast.incremental.ledger import ClaimLedger
 from claimcast.operators.history import HISTORY_COLUMNS, label_claims
+from claimcast.operators.lookups import look_up
 from claimcast.sources.workspace import materialize
 
 _LABELS_SCHEMA = "claim_id bigint, vehicle_id bigint, claim_date timestamp_ntz, label int"
@@ -37,8 +38,7 @@ class LabelTable:
         moves = changes.select(*place).union(changes.select(*(f"stored.{name}" for name in place)))
         touched = moves.dropna().groupBy("vehicle_id").agg(F.min("claim_date").alias("since"))
         neighbours = (
-            self._ledger.live()
-            .join(materialize(touched), "vehicle_id")
+            look_up(self._ledger.live(), materialize(touched), ["vehicle_id"], "inner", "claim_id")
             .where(within_horizon("claim_date", "since"))
             .join(changes, "claim_id", "left_anti")
             .withColumnRenamed("label", "stored_label")

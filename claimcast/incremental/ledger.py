@@ -42,7 +42,7 @@ class ClaimLedger(KeyedTable):
         The ledger is first narrowed to the changed claims, so a small feed never shuffles it.
         """
         changes = materialize(latest_changes(feed, columns))
-        stored = self.read(among=changes.select("claim_id")).select(
+        stored = self.read(lambda rows: rows.join(changes, "claim_id", "left_semi")).select(
             "claim_id", F.struct("change_id", *remember).alias("stored")
         )
         is_newer = "stored.change_id IS NULL OR change_id > stored.change_id"

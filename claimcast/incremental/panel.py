@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from claimcast.forecasting.panel import CELL, cell_columns, fill_gaps, sum_cells
 from claimcast.incremental.ledger import ClaimLedger
 from claimcast.operators.changes import attach_masters
+from claimcast.operators.lookups import look_up
 from claimcast.sources.keyed_table import KeyedTable
 from claimcast.sources.schemas import COST
 from claimcast.sources.workspace import materialize
@@ -47,11 +48,8 @@ class PanelTable:
             return
         left = changes.select(*(f"stored.{name}" for name in CELL))
         touched = materialize(changes.select(*CELL).union(left).distinct())
-        staying = (
-            self._ledger.live()
-            .join(touched, list(CELL), "left_semi")
-            .join(changes, "claim_id", "left_anti")
-        )
+        in_touched = look_up(self._ledger.live(), touched, CELL, "left_semi", "claim_id")
+        staying = in_touched.join(changes, "claim_id", "left_anti")
         resummed = sum_cells(staying.unionByName(changes.where("NOT withdrawn").drop("stored")))
         untouched = self.read().where("claim_rows > 0").join(touched, list(CELL), "left_anti")
         self._panel.replace(fill_gaps(untouched.unionByName(resummed)))

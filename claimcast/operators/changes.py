@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimcast.operators.lookups import look_up
 from claimcast.sources.errors import DuplicateKeyError
 from claimcast.sources.schemas import MASTER_KEYS, OWN_COLUMNS
 
@@ -33,11 +34,11 @@ def latest_changes(
 def attach_masters(claims: DataFrame, masters: Mapping[str, DataFrame]) -> DataFrame:
     """Add the masters' columns by exact key; a null or unlisted key leaves them null.
 
-    There are no broadcast hints: the vehicle master grows with the fleet. Spark broadcasts a
-    master whose files are small, and otherwise shuffles and splits the partitions of hot keys.
+    The vehicle master grows with the fleet. Once it is too large to broadcast, the claims of the
+    pool account and those without a vehicle are spread over many tasks.
     """
     for name, master in masters.items():
-        claims = claims.join(master, MASTER_KEYS[name], "left")
+        claims = look_up(claims, master, [MASTER_KEYS[name]])
     return claims
 
 

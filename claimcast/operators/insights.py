@@ -9,6 +9,7 @@ from claimcast.functions.dates import month_start
 from claimcast.functions.numbers import finite, finite_sum, percent
 from claimcast.operators.features import SEASON_POINTS
 from claimcast.operators.history import label_claims
+from claimcast.operators.lookups import look_up
 from claimcast.operators.ordering import OrderedGroups, group_total, position, with_rank
 from claimcast.operators.quality import CostFences
 from claimcast.operators.quantiles import exact_quantiles
@@ -200,7 +201,7 @@ def early_failures(claims: DataFrame, components: DataFrame) -> DataFrame:
     )
     is_early = F.col(km) < finite("expected_life_km")
     counts = (
-        readings.join(components, "component_id")
+        look_up(readings, components, ["component_id"], "inner")
         .groupBy("component_id")
         .agg(
             F.count("*").alias("failures"),

@@ -19,7 +19,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -192,15 +192,18 @@ def with_rank_among(
     return rows
 
 
+def rows_per_block(spark: SparkSession, row_count: int) -> int:
+    """The size above which a group is cut: a fraction of what an even shuffle gives one task."""
+    blocks = min(shuffle_partitions(spark) * BLOCKS_PER_PARTITION, MAX_BLOCKS)
+    least = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
+    return max(least, math.ceil(row_count / blocks))
+
+
 def _sample_cuts(keys: DataFrame, by: Sequence[str], descending: bool) -> tuple[DataFrame, int]:
     """The sorted cuts of each group that exceeds a block, and the length of the longest list."""
     spark = keys.sparkSession
     row_count = keys.count()
-    partitions = shuffle_partitions(spark)
-    block_rows = max(
-        int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS))),
-        math.ceil(row_count / min(partitions * BLOCKS_PER_PARTITION, MAX_BLOCKS)),
-    )
+    block_rows = rows_per_block(spark, row_count)
     stride = min(SAMPLES_PER_BLOCK, block_rows)
     sampled = f"sort_array(collect_list({_KEY}), {not descending})"
     spaced = f"filter({sampled}, (key, i) -> i > 0 AND i % {stride} = 0)"

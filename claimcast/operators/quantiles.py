@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from claimcast.functions.columns import named
 from claimcast.functions.numbers import finite
+from claimcast.operators.lookups import look_up
 from claimcast.operators.ordering import OrderedGroups, running_sum
 from claimcast.session import shuffle_partitions
 from claimcast.sources.workspace import materialize
@@ -77,7 +78,7 @@ def values_at_ranks(values: DataFrame, by: Sequence[str], ranks: Mapping[str, st
     brackets = materialize(_brackets(values, by, ranks))
     present = values.where("value IS NOT NULL")
     if by:
-        present = present.join(brackets, list(by))
+        present = look_up(present, brackets, by, "inner")
     else:
         present = present.withColumn("bracket", brackets.scalar())
 

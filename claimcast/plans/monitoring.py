@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimcast.functions.scores import rates
+from claimcast.operators.lookups import look_up
 from claimcast.reporting import forecasts
 from claimcast.reporting.inputs import read_fleet_runs
 from claimcast.risk import metrics
-from claimcast.risk.outcomes import band_outcomes, usable_scores, label_scores
+from claimcast.risk.outcomes import band_outcomes, label_scores, usable_scores
 from claimcast.sources.tables import read_table
+from claimcast.sources.workspace import materialize
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +41,9 @@ def roc_auc_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the pooled ROC AUC of each run scope from score histograms."""
     scopes = read_table(spark, data_dir, "model_runs").select("run_id", "run_scope")
-    scores = _scores(spark, data_dir).join(scopes, "run_id")
-    labelled = _labelled(spark, data_dir).join(scopes, "run_id")
+    pooled = look_up(_scores(spark, data_dir), scopes, ["run_id"], "inner")
+    scores = materialize(pooled.drop("run_id", "model_variant"))
+    labelled = label_scores(scores, read_table(spark, data_dir, "claims", row_ids=True))
     return metrics.estimate_auc(labelled, ["run_scope"], scores)
 
 

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimcast.operators.lookups import look_up
 from claimcast.sources import files, schemas
 from claimcast.sources.run_outputs import ACCEPTED_NAMES, check_published
-from claimcast.sources.tables import read_csv, read_table
+from claimcast.sources.tables import ROW_ID, read_csv, read_table
+from claimcast.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -61,8 +63,11 @@ def read_stored_runs(spark: SparkSession, folder: str) -> StoredRuns:
 
 def read_fleet_runs(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The rows of an archive table that belong to runs over the whole fleet."""
-    fleet_runs = read_table(spark, data_dir, "model_runs").where("run_scope = 'fleet'")
-    return read_table(spark, data_dir, table).join(fleet_runs, "run_id", "left_semi")
+    runs = read_table(spark, data_dir, "model_runs")
+    # Stored apart from the metrics documents, the ids are measured at their own small size.
+    fleet_runs = materialize(runs.where("run_scope = 'fleet'").select("run_id"))
+    rows = read_table(spark, data_dir, table, row_ids=True)
+    return look_up(rows, fleet_runs, ["run_id"], "left_semi").drop(ROW_ID)
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -10,6 +10,7 @@ from claimcast.functions.columns import one_row_each
 from claimcast.functions.numbers import finite, percent
 from claimcast.functions.scores import BANDS, HIGH_RISK_EDGE, risk_band, riskiest_first
 from claimcast.operators.history import latest_claims
+from claimcast.operators.lookups import look_up
 from claimcast.operators.ordering import with_rank
 from claimcast.sources.workspace import materialize
 
@@ -105,8 +106,7 @@ def triage_queues(past_scores: DataFrame, claims: DataFrame, dealers: DataFrame)
     visit = ["dealer_id", "claim_date"]
     last_visits = latest_claims(claims.dropna(subset=visit), visit)
     waiting = materialize(
-        high_risk.join(last_visits, "vehicle_id", "left")
-        .join(dealers, "dealer_id", "left")
+        look_up(high_risk.join(last_visits, "vehicle_id", "left"), dealers, ["dealer_id"])
         .withColumnRenamed("claim_date", "last_claim_date")
         .select("run_id", "vehicle_id", "risk_score", "dealer_id", "dealer_name", "last_claim_date")
     )

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.functions.columns import named
+from claimcast.operators.lookups import salted_join
 from claimcast.operators.ordering import OrderedGroups, running_sum
+from claimcast.sources.tables import with_row_ids
 from claimcast.sources.workspace import materialize
 
 # One entry per category column: its level's slot, or one of these two when it sets no feature.
@@ -77,16 +79,21 @@ class LevelEncoder:
         """Add ``LEVEL_SLOTS``.
 
         The columns whose levels were measured to be small all probe one broadcast lookup. Only a
-        column with very many levels costs a shuffle.
+        column with very many levels costs a shuffle, in which its commonest levels are salted.
         """
         column_name = F.col("column_name")
         shared = F.broadcast(self._lookup(~column_name.isin(self._large)))
-        matched = rows
+        matched = unmatched = with_row_ids(rows) if self._large else rows
         for index, name in enumerate(self.columns):
-            lookup = self._lookup(column_name == name) if name in self._large else shared
             key = F.concat(F.lit(f"{name}="), self._filled(name))
-            renamed = lookup.toDF(f"_level_{index}", f"_slot_{index}")
-            matched = matched.join(renamed, key == F.col(f"_level_{index}"), "left")
+            level, slot = f"_level_{index}", f"_slot_{index}"
+            if name in self._large:
+                lookup = self._lookup(column_name == name).toDF(level, slot)
+                keyed, keys = matched.withColumn(level, key), unmatched.select(key.alias(level))
+                matched = salted_join(keyed, lookup, [level], same_keys=keys)
+            else:
+                matched = matched.join(shared.toDF(level, slot), key == F.col(level), "left")
+            matched = matched.drop(level)
         slots = ", ".join(f"coalesce(_slot_{i}, {UNKNOWN_LEVEL})" for i in range(len(self.columns)))
         own_columns = (f"`{name}`" for name in rows.columns)
         return matched.selectExpr(*own_columns, f"array({slots})::array<int> AS {LEVEL_SLOTS}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,12 +38,12 @@ class KeyedTable:
         """The number of the last finished write, -1 before the first."""
         return max(chain(*self._live_versions()), default=-1)
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or only of those matching ``among``'s key columns."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current row of every key. ``narrow`` picks rows by key before versions are merged."""
         snapshot, upserts = self._live_versions()
         older, newer = self._scan("snapshots", snapshot), self._scan("upserts", upserts)
-        if among is not None:
-            older, newer = (part.join(among, among.columns, "left_semi") for part in (older, newer))
+        if narrow is not None:
+            older, newer = narrow(older), narrow(newer)
         untouched = older.join(newer.select(*self.key), self.key, "left_anti")
         if len(upserts) > 1:
             values = F.struct(*(name for name in self.schema.names if name not in self.key))

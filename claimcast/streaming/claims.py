@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,6 +11,7 @@ from pyspark.sql.types import StructType
 from claimcast.forecasting.panel import CELL, cell_columns
 from claimcast.functions.cells import parse_date
 from claimcast.operators.history import HISTORY_COLUMNS, label_claims, latest_claims
+from claimcast.operators.lookups import look_up
 from claimcast.operators.sheet import type_sheet
 from claimcast.sources.keyed_table import KeyedTable
 from claimcast.sources.workspace import materialize
@@ -67,9 +70,10 @@ def keep_labels(claims: DataFrame, path: str) -> DataFrame:
             return label_claims(arrivals)
         earliest = F.min("claim_date").alias("since")
         touched = materialize(arrivals.groupBy("vehicle_id").agg(earliest))
+        match_touched = partial(look_up, table=touched, keys=["vehicle_id"], row_id="claim_id")
+        stored = table.read(partial(match_touched, how="left_semi"))
         reopened = (
-            table.read(among=touched.select("vehicle_id"))
-            .join(touched, "vehicle_id")
+            match_touched(stored, how="inner")
             .where("next_claim_date IS NULL OR next_claim_date >= since")
             .select(*HISTORY_COLUMNS, F.struct("next_claim_id").alias("stored"))
         )

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from claimcast.operators.lookups import MAX_LOOKUP_BYTES_SETTING
 from claimcast.operators.ordering import MIN_BLOCK_ROWS_SETTING
 from claimcast.risk.boosting import Settings
 from claimcast.sources.schemas import TABLES
@@ -23,6 +24,7 @@ TINY_BLOCKS = {MIN_BLOCK_ROWS_SETTING: "3"}
 # Small tables planned as large ones would be, in a time zone with daylight saving.
 AS_IF_LARGE = {
     **TINY_BLOCKS,
+    MAX_LOOKUP_BYTES_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/New_York",
 }
