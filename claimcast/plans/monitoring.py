@@ -52,6 +52,11 @@ def threshold_tuning_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.sweep_thresholds(_labelled(spark, data_dir), ["run_id"])
 
 
+def risk_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what share of later claimants each tenth of a run's ranking holds, to size outreach."""
+    return metrics.decile_lift(_labelled(spark, data_dir), ["run_id"])
+
+
 def risk_band_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how often, and how dearly, each run's high, medium and low bands went on to claim."""
     claims = read_table(spark, data_dir, "claims")

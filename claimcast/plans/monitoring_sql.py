@@ -69,6 +69,23 @@ FROM (
     GROUP BY run_id, pct)
 """
 
+DECILE_LIFT = f"""
+SELECT *, claimed / scored AS claim_rate,
+       claim_rate / nullif(sum(claimed) OVER run / sum(scored) OVER run, 0) AS lift,
+       100 * sum(claimed) OVER (run ORDER BY decile)
+           / nullif(sum(claimed) OVER run, 0) AS captured_pct
+FROM (
+    SELECT run_id, CAST(10 * riskier // total + 1 AS INTEGER) AS decile, count(*) AS scored,
+           count(*) FILTER (positive) AS claimed, min(risk_score) AS lowest_score,
+           avg(risk_score) AS mean_score
+    FROM (
+        SELECT *, rank() OVER (PARTITION BY run_id ORDER BY risk_score DESC) - 1 AS riskier,
+               count(*) OVER (PARTITION BY run_id) AS total
+        FROM {_LABELLED})
+    GROUP BY run_id, decile)
+WINDOW run AS (PARTITION BY run_id)
+"""
+
 BAND_OUTCOMES = f"""
 SELECT run_id, {band("risk_score")} AS band, count(*) AS scored,
        count(*) FILTER (positive) AS claimed, claimed / scored AS claim_rate,
