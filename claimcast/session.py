@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -22,10 +21,6 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Domain sockets cut the latency of every Python task, and training runs hundreds in a row. A
-# cluster's working folders can be too deep for a socket path, so there it is the operator's choice.
-SINGLE_MACHINE_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix")}
-
 # These give way to whatever the cluster or ``spark-submit`` sets.
 DEFAULT_SETTINGS = {
     # Lookups salt their own hot keys; adaptive execution evens out the remaining joins.
@@ -52,8 +47,6 @@ def build_session(
     builder = SparkSession.builder.appName("claimcast")
     if master:
         builder = builder.master(master)
-        if is_single_machine(master):
-            builder = builder.config(map=SINGLE_MACHINE_SETTINGS)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     given = spark.sparkContext.getConf()
     for key, value in DEFAULT_SETTINGS.items():
@@ -62,11 +55,6 @@ def build_session(
     return spark
 
 
-def is_single_machine(master: str) -> bool:
-    """Whether a master URL runs everything in one process."""
-    return master.partition("[")[0] == "local"
-
-
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps as concurrent Spark jobs, and return their results in order.
 
