@@ -29,6 +29,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A sheet with many columns of its own should still run in generated code.
     "spark.sql.codegen.maxFields": "400",
+    # Lower-cased text is only compared with ASCII words, and ICU's case tables are slow to load.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Streams accept claims however late they are, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
