@@ -35,17 +35,18 @@ def look_up(
     keys: Sequence[str],
     how: JoinKind = "left",
     row_id: str | None = None,
+    same_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Like ``rows.join(table, keys, how)``, for a stored ``table`` with one row per key.
 
     ``row_id`` names a column that tells the rows apart. Salts are drawn from it, so a retried task
     sends every row where it went before. Rows that have neither it nor a ``ROW_ID`` are stored
-    with ids first if the table is large.
+    with ids first if the table is large. For ``same_keys`` see :func:`salted_join`.
     """
     if _is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
     if row_id or ROW_ID in rows.columns:
-        return salted_join(rows, table, keys, how, row_id or ROW_ID)
+        return salted_join(rows, table, keys, how, row_id or ROW_ID, same_keys)
     return salted_join(with_row_ids(rows), table, keys, how).drop(ROW_ID)
 
 

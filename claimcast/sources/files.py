@@ -47,3 +47,10 @@ def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a folder that this application has just made removed when the application ends."""
     file_system, location = _resolve(spark, own_folder)
     file_system.deleteOnExit(location)
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this application has made."""
+    file_system, location = _resolve(spark, own_folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)

@@ -5,7 +5,10 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,9 @@ from claimcast.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder that ``materialize`` made for each frame it returned. Nothing else is ever released.
+_STAGES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -47,10 +53,32 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
     Unlike a cache the table survives lost executors, and later passes get column pruning, cheap
     counts and a true size for Spark's choice between broadcast and shuffle joins. It lies in a
-    folder made here for it alone, which is removed when the application ends.
+    folder made here for it alone, which is removed by ``release`` or when the application ends.
     """
     spark = spark or rows.sparkSession
     stage = fresh_folder(spark, "stage")
     rows.write.parquet(stage, mode="errorifexists")
     files.remove_at_exit(spark, stage)
-    return spark.read.schema(rows.schema).parquet(stage)
+    stored = spark.read.schema(rows.schema).parquet(stage)
+    _STAGES[stored] = stage
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free tables that ``materialize`` returned, once nothing will read them again.
+
+    Any other frame, also one derived from such a table, is left alone.
+    """
+    for frame in frames:
+        if stage := _STAGES.pop(frame, None):
+            files.remove(frame.sparkSession, stage)
+
+
+@contextmanager
+def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block."""
+    stored = materialize(rows, spark)
+    try:
+        yield stored
+    finally:
+        release(stored)
