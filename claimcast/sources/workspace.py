@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 from weakref import WeakKeyDictionary
 
@@ -18,6 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The folder that ``materialize`` made for each frame it returned. Nothing else is ever released.
 _STAGES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCRATCH: ContextVar[list[DataFrame] | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,6 +63,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     files.remove_at_exit(spark, stage)
     stored = spark.read.schema(rows.schema).parquet(stage)
     _STAGES[stored] = stage
+    if (made := _SCRATCH.get()) is not None:
+        made.append(stored)
     return stored
 
 
@@ -82,3 +86,18 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
         yield stored
     finally:
         release(stored)
+
+
+@contextmanager
+def scratch() -> Iterator[list[DataFrame]]:
+    """Free all that this thread materializes within a block, for work that ends in a write.
+
+    A table that is taken off the yielded list outlives the block.
+    """
+    made: list[DataFrame] = []
+    token = _SCRATCH.set(made)
+    try:
+        yield made
+    finally:
+        _SCRATCH.reset(token)
+        release(*made)

@@ -6,6 +6,7 @@ import json
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
@@ -17,6 +18,7 @@ from claimcast.operators.lookups import MAX_LOOKUP_BYTES_SETTING
 from claimcast.operators.ordering import MIN_BLOCK_ROWS_SETTING
 from claimcast.risk.boosting import Settings
 from claimcast.sources.schemas import TABLES
+from claimcast.sources.workspace import shared_folder
 
 # Makes the ordered operators cut even small groups into blocks.
 TINY_BLOCKS = {MIN_BLOCK_ROWS_SETTING: "3"}
@@ -76,6 +78,16 @@ def json_rows(folder):
     return [json.loads(line) for text in texts for line in text.split("\n") if line]
 
 
+def json_document(folder):
+    """The one document that the part files of a folder spell together."""
+    return json.loads(b"".join(path.read_bytes() for path in sorted(Path(folder).glob("part-*"))))
+
+
+def staged_tables(spark):
+    """The intermediate tables that are in the shared folder now."""
+    return set(Path(urlparse(shared_folder(spark)).path).glob("stage-*"))
+
+
 def pairwise_auc(labels, scores):
     """The AUC by its definition, comparing every positive with every negative."""
     labels, scores = np.array(labels, bool), np.array(scores)
@@ -102,11 +114,9 @@ def settings(spark, values):
 def run_sql(statement, folder):
     """Run DuckDB SQL over an input folder, giving an Arrow table."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                pattern = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(pattern)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(pattern)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
