@@ -21,7 +21,7 @@ def _labelled(spark: SparkSession, data_dir: str, row_key: bool = False) -> Data
 
 def _split(spark: SparkSession, data_dir: str, test_share: float) -> DataFrame:
     rows = _labelled(spark, data_dir, row_key=True).select("claim_id", "label", *history.ROW_KEY)
-    return splits.with_splits(rows, history.ROW_KEY, test_share)
+    return splits.with_splits(rows, history.ROW_KEY, test_share=test_share)
 
 
 def next_claim_labels(spark: SparkSession, data_dir: str) -> DataFrame:

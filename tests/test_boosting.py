@@ -10,8 +10,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from claimcast.operators.features import FeatureRoles
-from claimcast.operators.splits import with_draw
-from claimcast.risk import blocks, boosting
+from claimcast.operators.splits import DRAW, stratified_sample, with_draw
+from claimcast.risk import boosting, shards, trees
 from claimcast.risk.bins import NO_SPLIT, Bins
 from claimcast.risk.boosting import Fit, Settings, train
 from claimcast.risk.classifier import BoostedTreesModel, held_out_scores
@@ -54,20 +54,22 @@ def assert_same_trees(first, second):
         np.testing.assert_array_equal(one.leaves, other.leaves)
 
 
-def boost_by_brute_force(tests, labels, shape):
-    """Try every yes/no test on the very rows of every leaf, without any histogram."""
+def boost_by_brute_force(tests, labels, draws, shape):
+    """Try every yes/no test on the very rows of every leaf, one whole tree after the other."""
     weights = np.where(labels, (1 - labels).sum() / labels.sum(), 1.0)
-    margins = [np.zeros(len(labels))]
+    margin = np.zeros(len(labels))
     for tree in range(shape.rounds):
+        predicted = 1 / (1 + np.exp(-margin))
+        sampled = weights * boosting.drawn(draws, shape.row_share, shape.seed, tree)
+        slope, curvature = sampled * (predicted - labels), sampled * predicted * (1 - predicted)
+        features = boosting.drawn(np.arange(6), shape.column_share, shape.seed, tree)
+        allowed = [test for slot, test in tests if features[slot]]
         leaves = [np.ones(len(labels), bool)]
-        for level in range(shape.max_depth):
-            finished = max(tree + level - shape.max_depth + 1, 0)
-            predicted = 1 / (1 + np.exp(-margins[finished]))
-            slope, curvature = weights * (predicted - labels), weights * predicted * (1 - predicted)
-            leaves = [part for leaf in leaves for part in split(leaf, tests, slope, curvature)]
+        for _ in range(shape.max_depth):
+            leaves = [part for leaf in leaves for part in split(leaf, allowed, slope, curvature)]
         steps = sum(leaf * -(leaf @ slope) / (leaf @ curvature + 1) for leaf in leaves)
-        margins.append(margins[-1] + shape.learning_rate * steps)
-    return 1 / (1 + np.exp(-margins[-1]))
+        margin += shape.learning_rate * steps
+    return 1 / (1 + np.exp(-margin))
 
 
 def split(leaf, tests, slope, curvature):
@@ -82,12 +84,14 @@ def split(leaf, tests, slope, curvature):
 def test_scores_equal_those_of_a_brute_force_booster(rows, sample):
     numbers, slots, labels = sample
     shapes = [Settings(1, 0.3, rounds=14), Settings(3, 0.1, rounds=14), Settings(5, 0.1, rounds=7)]
+    shapes += [Settings(3, 0.3, 0.6, 1.0, rounds=10), Settings(2, 0.3, 0.8, 0.6, rounds=10)]
     models = train(rows, ROLES, [Fit(shape) for shape in shapes])
-    thresholds = models[0].bins.thresholds
-    tests = [values >= edge for values, edges in zip(numbers.T, thresholds) for edge in edges]
-    tests += [slots == level for level in LEVELS]
+    draws = rows.orderBy("id").toArrow()[DRAW].to_numpy()
+    thresholds = enumerate(models[0].bins.thresholds)
+    tests = [(slot, numbers[:, slot] >= edge) for slot, edges in thresholds for edge in edges]
+    tests += [(level, slots == level) for level in LEVELS]
     for model, shape in zip(models, shapes, strict=True):
-        expected = boost_by_brute_force(tests, labels, shape)
+        expected = boost_by_brute_force(tests, labels, draws, shape)
         np.testing.assert_allclose(scores_of(model, rows), expected, atol=1e-5)
 
 
@@ -111,11 +115,11 @@ SAMPLING_FITS = [
 
 def test_trees_do_not_depend_on_sharding_or_on_other_models(spark, rows, monkeypatch):
     alone = [model for fit in SAMPLING_FITS for model in train(rows, ROLES, [fit])]
-    with settings(spark, {blocks.MIN_SHARD_ROWS_SETTING: "700"}):
+    with settings(spark, {shards.MIN_SHARD_ROWS_SETTING: "700"}):
         assert_same_trees(train(rows.repartition(5), ROLES, SAMPLING_FITS), alone)
-    monkeypatch.setattr(blocks, "MAX_SHARD_ROWS", 300)
-    monkeypatch.setattr(blocks, "BLOCK_ROWS", 100)
-    monkeypatch.setattr(blocks, "MERGE_FAN_IN", 4)
+    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 400)
+    monkeypatch.setattr(shards, "MERGE_FAN_IN", 4)
+    monkeypatch.setattr(trees, "LEVELS_PER_RANGE", 1)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
         assert_same_trees(train(rows, ROLES, SAMPLING_FITS), alone)
 
@@ -124,28 +128,60 @@ def test_trees_do_not_depend_on_sharding_or_on_other_models(spark, rows, monkeyp
 @pytest.mark.parametrize("row_count", [1, 130_000, 10**7, 10**12])
 def test_tasks_are_bounded_and_large_tables_are_never_copied(row_count, models):
     for cores in (1, 8, 4000):
-        shards, teams = blocks.plan_tasks(row_count, models, cores, blocks.MIN_SHARD_ROWS)
-        assert row_count / shards <= blocks.MAX_SHARD_ROWS and 1 <= teams <= models
-        assert teams == 1 or shards * teams <= cores
+        count, teams = shards.plan_tasks(row_count, models, cores, shards.MIN_SHARD_ROWS)
+        assert row_count / count <= shards.MAX_SHARD_ROWS and 1 <= teams <= models
+        assert teams == 1 or count * teams <= cores
 
 
-def test_training_survives_the_loss_of_every_cached_block(rows, monkeypatch):
-    monkeypatch.setattr(boosting, "PASSES_PER_UPDATE", 2)
-    monkeypatch.setattr(blocks, "UPDATES_PER_CHECKPOINT", 3)
+def test_training_survives_the_loss_of_every_cached_shard(rows, monkeypatch):
     undisturbed = train(rows, ROLES, SAMPLING_FITS)
-    aggregate, checkpointed = blocks.TrainingBlocks.aggregate, []
+    monkeypatch.setattr(boosting, "ROUNDS_PER_UPDATE", 2)
+    monkeypatch.setattr(shards, "UPDATES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", ROW_COUNT // 2)
+    release, checkpointed = shards.TrainingShards.release_superseded, []
 
-    def aggregate_and_lose_the_cache(self, *arguments):
-        results = aggregate(self, *arguments)
-        checkpointed.append(self._blocks.isCheckpointed())
-        self._blocks.unpersist(blocking=True)
-        return results
+    def lose_the_cache_after_each_pass(self):
+        release(self)
+        checkpointed.append(self.rdd.isCheckpointed())
+        self.rdd.unpersist(blocking=True)
 
-    monkeypatch.setattr(blocks.TrainingBlocks, "aggregate", aggregate_and_lose_the_cache)
+    monkeypatch.setattr(shards.TrainingShards, "release_superseded", lose_the_cache_after_each_pass)
     assert_same_trees(train(rows, ROLES, SAMPLING_FITS), undisturbed)
     assert any(checkpointed)
 
 
+def test_a_telling_level_is_split_on_however_rare_and_among_however_many(spark):
+    rare_slot = 110_000
+    slot = f"int(IF(id < 20, {rare_slot}, 1 + id % 120000))"
+    rows = spark.range(300_000).selectExpr(
+        "id",
+        "array(0D) AS numeric_values",
+        f"array({slot}) AS level_slots",
+        "int(id < 20 OR id % 97 = 0) AS label",
+    )
+    fit = Fit(Settings(max_depth=1, rounds=1), balanced=False)
+    (model,) = train(with_draw(rows, ["id"]), FeatureRoles(("a",), ("kind",)), [fit])
+    assert model.gain_shares() == {rare_slot: 1}
+    assert model.bins.levels.tolist() == [[1, 120_000]]
+
+
+def test_a_bounded_fit_uses_a_stratified_sample_and_still_scores_every_row(rows, sample):
+    labels = sample[2]
+    sizes = dict(stratified_sample(rows, 0.25).groupBy("label").count().collect())
+    assert sizes == {0: (1 - labels).sum() // 4, 1: labels.sum() // 4}
+    shapes = [Settings(rounds=10, max_fit_rows=bound) for bound in (None, ROW_COUNT, 750)]
+    whole, roomy, bounded = (train(rows, ROLES, [Fit(shape)])[0] for shape in shapes)
+    assert_same_trees([whole], [roomy])
+    assert bounded.covers[0].sum() == pytest.approx(whole.covers[0].sum() / 4, rel=0.01)
+    assert bounded.positive_weight == whole.positive_weight
+    assert pairwise_auc(labels, scores_of(bounded, rows)) > 0.72
+
+
+def test_the_number_of_bins_is_a_setting(rows):
+    (model,) = train(rows, ROLES, [Fit(Settings(rounds=1, numeric_bins=4))])
+    assert list(map(len, model.bins.thresholds)) == [3, 3, 3]
+
+
 def test_a_held_out_fold_is_never_learned_from_and_gets_its_own_scores(rows):
     fits = [Fit(Settings(rounds=4), balanced=False, held_out_fold=fold) for fold in range(3)]
     models = train(rows, ROLES, fits)
@@ -185,6 +221,6 @@ def test_saving_staging_and_gains(spark, rows, sample, tmp_path):
 
 
 def test_a_value_on_a_threshold_goes_right_and_an_unknown_level_nowhere():
-    bins = Bins([[0.0, 1.0]], [[7, 9]])
-    numbers, slots = pa.array([[-0.1], [0.0], [1.0]]), pa.array([[7], [8], [9]])
+    bins = Bins([[0.0, 1.0]], [[7, 2]])
+    numbers, slots = pa.array([[-0.1], [0.0], [1.0]]), pa.array([[7], [9], [8]])
     assert bins.encode(numbers, slots).tolist() == [[1, 2, 3], [4, NO_SPLIT, 5]]
