@@ -130,12 +130,20 @@ def latest_claims(
     runs on a stream.
     """
     age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - claim_date")
-    latest_first = F.struct(age, *_nulls_last(F.bitwise_not("claim_id"), *tiebreak))
+    latest_first = F.struct(age, *_nulls_last(_greatest_id_first(claims), *tiebreak))
     latest = F.min_by(F.struct(*columns), latest_first).alias("latest")
     vehicles = claims.where("vehicle_id IS NOT NULL").groupBy("vehicle_id").agg(latest, *extra)
     return vehicles.select("vehicle_id", "latest.*", *vehicles.columns[2:])
 
 
+def _greatest_id_first(claims: DataFrame) -> Column:
+    """The complement of the claim id. That of a text ends in a mark above all digits."""
+    if dict(claims.dtypes)["claim_id"] != "string":
+        return F.bitwise_not("claim_id")
+    digits = "0123456789ABCDEF"
+    return F.concat(F.translate(F.hex("claim_id"), digits, digits[::-1]), F.lit("G"))
+
+
 def _nulls_last(*keys: Column | str) -> list[Column | str]:
     return [part for key in keys for part in (F.isnull(key), key)]
 

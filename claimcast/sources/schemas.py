@@ -152,6 +152,12 @@ PAST_FORECASTS = StructType(
     + _fields(StringType(), "forecast_date", "model_variant", "forecasted_cost")
     + _fields(DoubleType(), *BOUND_COLUMNS, "booked_cost")
 )
+OUTREACH_CONTACTS = StructType(
+    _fields(LongType(), "contact_id", "run_id", "vehicle_id")
+    + _fields(StringType(), "dealer_id")
+    + _fields(TimestampNTZType(), "contacted_at")
+    + _fields(StringType(), "action")
+)
 
 TABLES = {
     "claims": CLAIMS,
@@ -164,6 +170,7 @@ TABLES = {
     "past_scores": PAST_SCORES,
     "past_importances": PAST_IMPORTANCES,
     "past_forecasts": PAST_FORECASTS,
+    "outreach_contacts": OUTREACH_CONTACTS,
 }
 
 

@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from claimcast.sources import files
-from claimcast.sources.schemas import CLAIM_SHEET, MASTER_KEYS, TABLES, require_columns
+from claimcast.sources.schemas import COST, ID_COLUMNS, MASTER_KEYS, TABLES, require_columns
 from claimcast.sources.sinks import CSV_DIALECT
 from claimcast.sources.workspace import materialize
 
 # Tells exact copies of a row apart, with the same value every time the row is computed.
 ROW_ID = "_row_id"
 
-# A CSV file whose cells may span lines is read by one task. Set to false, Spark splits large files.
+# Says whether CSV cells span lines, which saves the parallel pass that would find it out.
 CSV_MULTILINE_SETTING = "spark.claimcast.csvMultiLine"
 
+# Some finished cells, and then a quoted one that is still open at the end of the line.
+_QUOTED = '"(?:[^"]++|"")*+'
+_OPEN_QUOTE = rf'^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+
 # With a null marker that never occurs, an empty cell is null and a quoted empty cell is ''.
 _CSV_READING = {**CSV_DIALECT, "nullValue": "\0"}
 
@@ -40,12 +45,15 @@ def read_table(
     """Read a table with its declared schema.
 
     A declared column that the files lack would read as all null, so ``required`` columns are
-    looked for in the files first. ``row_ids`` adds ``ROW_ID`` from each row's place in its file.
+    looked for in the files first. The ids of ``claims`` may be stored as text, and then stay text.
+    ``row_ids`` adds ``ROW_ID`` from each row's place in its file.
     """
-    path = files.first_existing(spark, [table_path(data_dir, name)])
-    if required:
-        require_columns(spark.read.parquet(path).columns, required, name)
-    table = spark.read.schema(TABLES[name]).parquet(path)
+    path, schema = files.first_existing(spark, [table_path(data_dir, name)]), TABLES[name]
+    if required or name == "claims":
+        stored = spark.read.parquet(path).schema
+        require_columns(stored.names, required, name)
+        schema = with_stored_ids(schema, stored)
+    table = spark.read.schema(schema).parquet(path)
     return _with_file_position(table) if row_ids else table
 
 
@@ -58,30 +66,58 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files with a header.
 
     The header says which columns there are and in what order; ``schema`` says their types. A column
-    that it does not declare is text, and a cell that does not fit its type is null.
+    that it does not declare is text, and a cell that does not fit its type is null. Only ids are
+    never lost: unless all cells of an id column spell plain integers, it stays text.
+
+    Large files are split over tasks, unless some quoted cell holds a line break. Reading fails if
+    the files of a folder differ in their headers.
     """
-    options = {**_CSV_READING, "multiLine": spark.conf.get(CSV_MULTILINE_SETTING, "true")}
-    header = spark.read.options(**options).csv(path).schema
-    declared = [schema[field.name] if field.name in schema.names else field for field in header]
+    multi_line = spark.conf.get(CSV_MULTILINE_SETTING, None)
+    lines = spark.read.text(path)
+    if multi_line is None:
+        multi_line = not lines.where(F.col("value").rlike(_OPEN_QUOTE)).isEmpty()
+    options = {
+        **_CSV_READING, "multiLine": multi_line, "enforceSchema": len(lines.inputFiles()) < 2
+    }
+    cells = spark.read.options(**options).csv(path)
+    typed = set(schema.names) - _text_ids(cells)
+    declared = [schema[field.name] if field.name in typed else field for field in cells.schema]
     return spark.read.schema(StructType(declared)).options(**options).csv(path)
 
 
 def read_sheet(
-    spark: SparkSession, data_dir: str, required: Iterable[str] = (), row_ids: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    required: Iterable[str] = (),
+    row_ids: bool = False,
+    name: str = "claim_sheet",
 ) -> DataFrame:
     """Read ``claim_sheet.parquet``, or else ``claim_sheet.csv``, dates and measures still as text.
 
     Sheets are edited by hand, so the declared schema is matched by name: the columns that are
-    present get their declared type, and columns of the sheet's own are kept.
+    present get their declared type, but for text ids, and columns of the sheet's own are kept.
     """
-    paths = [table_path(data_dir, "claim_sheet"), f"{data_dir}/claim_sheet.csv"]
-    path = files.first_existing(spark, paths)
+    path = files.first_existing(spark, [table_path(data_dir, name), f"{data_dir}/{name}.csv"])
     if path.endswith(".csv"):
-        sheet, identify = read_csv(spark, path, CLAIM_SHEET), with_row_ids
+        sheet, identify = read_csv(spark, path, TABLES[name]), with_row_ids
     else:
         sheet, identify = spark.read.parquet(path), _with_file_position
-    require_columns(sheet.columns, required, "claim_sheet")
-    return _with_declared_types(identify(sheet) if row_ids else sheet, CLAIM_SHEET)
+    require_columns(sheet.columns, required, name)
+    declared = with_stored_ids(TABLES[name], sheet.schema)
+    return _with_declared_types(identify(sheet) if row_ids else sheet, declared)
+
+
+def read_channels(
+    spark: SparkSession, data_dir: str, required: Iterable[str] = (*ID_COLUMNS, "claim_date", COST)
+) -> list[DataFrame]:
+    """The claim table and the sheet, each from Parquet or CSV."""
+    return [read_sheet(spark, data_dir, required, name=name) for name in ("claims", "claim_sheet")]
+
+
+def with_stored_ids(declared: StructType, stored: StructType) -> StructType:
+    """A declared schema in which the id columns that are stored as text are text."""
+    text = {f.name: f for f in stored if f.name in ID_COLUMNS and f.dataType == StringType()}
+    return StructType([text.get(field.name, field) for field in declared])
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -101,6 +137,13 @@ def with_row_ids(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFram
     return materialize(rows.select(*(keep or ["*"]), F.monotonically_increasing_id().alias(ROW_ID)))
 
 
+def _text_ids(cells: DataFrame) -> set[str]:
+    """The id columns with a cell that no integer is spelt like, such as 'VH-1' or '007'."""
+    names = [name for name in ID_COLUMNS if name in cells.columns]
+    checks = [f"any(string(try_cast({name} AS bigint)) IS DISTINCT FROM {name})" for name in names]
+    return set(compress(names, cells.selectExpr(*checks).first())) if names else set()
+
+
 def _with_declared_types(rows: DataFrame, schema: StructType) -> DataFrame:
     stored = {field.name: field.dataType for field in rows.schema}
     return rows.withColumns(

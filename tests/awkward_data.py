@@ -21,6 +21,7 @@ TEXTS = ["a", "a", "b", "b", "A", "a ", "", " ", "é", "é", "𝒳", "￮", "it
 CATEGORY_TEXTS = {
     "season": ["spring", "SUMMER", "Monsoon", "autumn", "winter", "winter ", "rainy", ""],
     "repeat_claim_flag": ["Y", "y", " Yes", "1", "TRUE ", "N", "0", "?", "", "y\t"],
+    "action": ["call", "no_answer", " No_Answer ", "no_answer\t", ""],
 }
 ODD_NUMBERS = [0.0, -99.0, 999999.0, math.nan, math.inf, -math.inf]
 NUMBER_CELLS = [" 12 ", "+.5", "7.", "1e3", "", "  ", "1,250.00", "1.0d", "0x10", "inf", "NaN"]
@@ -85,6 +86,7 @@ def awkward_tables(seed=1):
         "past_scores": _scores(maker),
         "past_importances": _importances(maker),
         "past_forecasts": _forecasts(maker),
+        "outreach_contacts": _contacts(maker),
     }
 
 
@@ -179,3 +181,11 @@ def _forecasts(maker):
     for name, cost in (("a", "0.1"), ("b", "0.2"), ("c", "-0.3")):
         rows.append({**adding_up_to_zero, "model_variant": name, "forecasted_cost": cost})
     return maker.with_copies(rows, rows[0])
+
+
+def _contacts(maker):
+    rows = [
+        maker.row("outreach_contacts", contact_id=n, run_id=maker.run(), vehicle_id=maker.vehicle())
+        for n in range(3000)
+    ]
+    return maker.with_copies(rows, rows[0])

@@ -9,8 +9,8 @@ from claimcast.plans import features, features_sql, ingest, ingest_sql, quality
 from claimcast.sources import workspace
 from claimcast.sources.errors import DuplicateKeyError, MissingColumnsError, MissingTableError
 from claimcast.sources.sinks import write_csv
-from claimcast.sources.tables import CSV_MULTILINE_SETTING, read_sheet, read_table
-from tests.support import assert_matches_sql, settings, write_tables
+from claimcast.sources.tables import read_sheet, read_table
+from tests.support import assert_matches_sql, settings, staged_tables, write_tables
 
 
 def test_a_sheet_survives_the_round_trip_through_csv(spark, awkward_dir, tmp_path):
@@ -27,18 +27,29 @@ def test_only_the_columns_that_are_present_are_typed(spark, tmp_path):
     (tmp_path / "claim_sheet.csv").write_text("\n".join(lines))
     for _ in range(2):
         typed = ingest.claim_sheet_ingest(spark, str(tmp_path), f"{tmp_path}/out").collect()
-        assert typed == [(12.0, "7", 1, datetime.datetime(2021, 3, 4)), (None,) * 4]
+        assert typed == [
+            (12.0, "7", "1", datetime.datetime(2021, 3, 4)), (None, None, "#REF!", None)
+        ]
     with pytest.raises(MissingColumnsError, match="vehicle_id, claim_date, season"):
         features.training_dataset_job(spark, str(tmp_path))
 
 
-def test_one_large_csv_file_can_be_read_by_many_tasks(spark, tmp_path):
-    (tmp_path / "claim_sheet.csv").write_text("\n".join(["claim_id", *map(str, range(5_000))]))
-    in_splits = {CSV_MULTILINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "4096"}
-    with settings(spark, in_splits):
+def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    lines = ["claim_id,city,zone", *(f'{n},"a,""b""",5" wheel' for n in range(5_000))]
+    (tmp_path / "claim_sheet.csv").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16384"}):
         sheet = read_sheet(spark, str(tmp_path))
         assert sheet.selectExpr("spark_partition_id()").distinct().count() > 4
-        assert sorted(row.claim_id for row in sheet.collect()) == list(range(5_000))
+        assert sorted(sheet.collect()) == [(n, 'a,"b"', '5" wheel') for n in range(5_000)]
+
+
+def test_only_staged_tables_are_released(spark, awkward_dir):
+    before, claims = staged_tables(spark), read_table(spark, awkward_dir, "claims")
+    with workspace.scratch():
+        stored = workspace.materialize(claims)
+        workspace.release(claims, stored.select("*"))
+        assert stored.count() == claims.count() > 0
+    assert staged_tables(spark) == before
 
 
 def test_a_missing_table_or_column_is_named(spark, awkward_dir, tmp_path):
