@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from claimcast.incremental.ledger import ClaimLedger
 from claimcast.operators.changes import attach_masters
 from claimcast.sources.schemas import CLAIMS, OWN_COLUMNS
+from claimcast.sources.workspace import scratch
 
 
 class ClaimTable:
@@ -24,6 +25,7 @@ class ClaimTable:
         if not self._ledger.is_started:
             self._ledger.start(claims.distinct().withColumn("origin", F.lit("kept")))
 
+    @scratch()
     def apply(self, feed: DataFrame, masters: Mapping[str, DataFrame]) -> None:
         """Merge changes in one write. A change replaces its whole claim, master data included."""
         changes = self._ledger.pending(feed, OWN_COLUMNS, remember=["origin"])

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimcast.functions.dates import within_horizon
+from claimcast.functions.dates import HORIZON_DAYS, within_horizon
 from claimcast.incremental.ledger import ClaimLedger
 from claimcast.operators.history import HISTORY_COLUMNS, label_claims
 from claimcast.operators.lookups import look_up
-from claimcast.sources.workspace import materialize
+from claimcast.sources.workspace import materialize, scratch
 
 _LABELS_SCHEMA = "claim_id bigint, vehicle_id bigint, claim_date timestamp_ntz, label int"
 
@@ -19,13 +19,14 @@ class LabelTable:
     """Every claim's ``label``. A change can flip its own label and those of its neighbours."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._ledger = ClaimLedger(spark, path, StructType.fromDDL(_LABELS_SCHEMA))
+        self._ledger = ClaimLedger(spark, path, StructType.fromDDL(_LABELS_SCHEMA), ["claim_date"])
 
     def start(self, claims: DataFrame) -> None:
         """Label each claim once, unless an earlier run has done so."""
         if not self._ledger.is_started:
             self._ledger.start(label_claims(claims))
 
+    @scratch()
     def apply(self, feed: DataFrame) -> None:
         """Relabel the histories that a changed claim leaves or joins, and write what differs.
 
@@ -37,8 +38,14 @@ class LabelTable:
             return
         moves = changes.select(*place).union(changes.select(*(f"stored.{name}" for name in place)))
         touched = moves.dropna().groupBy("vehicle_id").agg(F.min("claim_date").alias("since"))
+        touched = materialize(touched)
+        # As a literal, the bound lets the scan skip the files of older claims.
+        (spelt,) = touched.agg(F.min("since").cast("string")).first()
+        earliest = F.lit(spelt).cast("timestamp_ntz")
+        reach = F.expr(f"INTERVAL {HORIZON_DAYS + 1} DAYS")
+        recent = self._ledger.live().where(F.col("claim_date") > earliest - reach)
         neighbours = (
-            look_up(self._ledger.live(), materialize(touched), ["vehicle_id"], "inner", "claim_id")
+            look_up(recent, touched, ["vehicle_id"], "inner", "claim_id")
             .where(within_horizon("claim_date", "since"))
             .join(changes, "claim_id", "left_anti")
             .withColumnRenamed("label", "stored_label")

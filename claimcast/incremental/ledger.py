@@ -16,9 +16,11 @@ from claimcast.sources.workspace import materialize
 class ClaimLedger(KeyedTable):
     """One row per claim with its ``change_id``; a ``withdrawn`` claim stays as a tombstone."""
 
-    def __init__(self, spark: SparkSession, path: str, facts: StructType) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, facts: StructType, cluster_by: Sequence[str] = ()
+    ) -> None:
         schema = StructType(list(facts)).add("change_id", "long").add("withdrawn", "boolean")
-        super().__init__(spark, path, ["claim_id"], schema)
+        super().__init__(spark, path, ["claim_id"], schema, cluster_by)
 
     @property
     def is_started(self) -> bool:
@@ -39,10 +41,10 @@ class ClaimLedger(KeyedTable):
         """The ``columns`` of each claim's latest change, where that is newer than its stored row.
 
         The struct ``stored`` holds that row's ``remember`` columns, and is null for a new claim.
-        The ledger is first narrowed to the changed claims, so a small feed never shuffles it.
+        Only the files that can hold a changed claim are read.
         """
         changes = materialize(latest_changes(feed, columns))
-        stored = self.read(lambda rows: rows.join(changes, "claim_id", "left_semi")).select(
+        stored = self.read(among=changes).select(
             "claim_id", F.struct("change_id", *remember).alias("stored")
         )
         is_newer = "stored.change_id IS NULL OR change_id > stored.change_id"

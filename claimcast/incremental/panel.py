@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimcast.forecasting.panel import CELL, cell_columns, fill_gaps, sum_cells
@@ -11,7 +12,7 @@ from claimcast.operators.changes import attach_masters
 from claimcast.operators.lookups import look_up
 from claimcast.sources.keyed_table import KeyedTable
 from claimcast.sources.schemas import COST
-from claimcast.sources.workspace import materialize
+from claimcast.sources.workspace import materialize, scratch
 
 _CELL_SCHEMA = "model_variant string, month date"
 
@@ -22,7 +23,7 @@ class PanelTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         contributions = StructType.fromDDL(f"claim_id bigint, {_CELL_SCHEMA}, cost double")
         panel = StructType.fromDDL(f"{_CELL_SCHEMA}, claim_rows bigint, cost double")
-        self._ledger = ClaimLedger(spark, f"{path}/ledger", contributions)
+        self._ledger = ClaimLedger(spark, f"{path}/ledger", contributions, ["month"])
         self._panel = KeyedTable(spark, f"{path}/panel", CELL, panel)
 
     def start(self, claims: DataFrame) -> None:
@@ -32,6 +33,7 @@ class PanelTable:
         if self._panel.version < 0:
             self._panel.replace(fill_gaps(sum_cells(self._ledger.live())))
 
+    @scratch()
     def apply(self, feed: DataFrame, vehicles: DataFrame) -> None:
         """Sum anew the cells that a changed claim leaves or enters, and keep all others.
 
@@ -48,7 +50,10 @@ class PanelTable:
             return
         left = changes.select(*(f"stored.{name}" for name in CELL))
         touched = materialize(changes.select(*CELL).union(left).distinct())
-        in_touched = look_up(self._ledger.live(), touched, CELL, "left_semi", "claim_id")
+        # The calendar bounds this list. As literals, the months let the scan skip all other files.
+        months = [row.month for row in touched.select("month").dropna().distinct().collect()]
+        in_months = self._ledger.live().where(F.col("month").isin(months))
+        in_touched = look_up(in_months, touched, CELL, "left_semi", "claim_id")
         staying = in_touched.join(changes, "claim_id", "left_anti")
         resummed = sum_cells(staying.unionByName(changes.where("NOT withdrawn").drop("stored")))
         untouched = self.read().where("claim_rows > 0").join(touched, list(CELL), "left_anti")

@@ -2,58 +2,71 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimcast.operators.lookups import look_up
+from claimcast.operators.ordering import with_rank_among
 from claimcast.sources import files
+from claimcast.sources.sinks import write_table
+from claimcast.sources.tables import local_frame
 
-# Readers merge at most this many upserts; the next one folds them into a new snapshot.
+# Readers merge at most this many upserts and upserted rows; one more folds them into a snapshot.
 UPSERTS_PER_SNAPSHOT = 32
+UPSERTED_ROWS_PER_SNAPSHOT = 1_000_000
 
 
 class KeyedTable:
-    """Numbered folders of full snapshots, and of the rows upserted since.
+    """A snapshot whose files each hold a range of the rows, and the few rows upserted since.
 
-    An upsert writes only its own rows, so its cost follows the change and not the table. A folder
-    counts once Spark has marked it ``_SUCCESS``: a write that was stopped half way is invisible
-    and is redone by the next attempt. Finished folders are never touched again, so a frame from
-    :meth:`read` keeps showing the table as it was; those before the newest snapshot may be deleted
-    once nothing reads them. One writer at a time is assumed.
+    The files are cut and sorted by ``cluster_by``, if given, and then by the key. A snapshot is a
+    list of them with the least and greatest first key column of each. Looking up some keys opens
+    only the files that can hold them, a filter on ``cluster_by`` skips by Parquet's statistics, and
+    folding the upserts in rewrites only the files that they touch. The upserts stay small enough to
+    broadcast, so reading never shuffles the snapshot.
+
+    A folder counts once Spark has marked it ``_SUCCESS``: a write that was stopped half way is
+    invisible and is redone by the next attempt. Finished folders are never touched again, so a
+    frame from :meth:`read` keeps showing the table as it was. One writer at a time is assumed.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        schema: StructType,
+        cluster_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.schema = schema
+        self._order = [*cluster_by, *key]
+        kind = schema[key[0]].dataType.simpleString()
+        self._listing_schema = f"file string, low {kind}, high {kind}"
 
     @property
     def version(self) -> int:
         """The number of the last finished write, -1 before the first."""
         return max(chain(*self._live_versions()), default=-1)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current row of every key. ``narrow`` picks rows by key before versions are merged."""
-        snapshot, upserts = self._live_versions()
-        older, newer = self._scan("snapshots", snapshot), self._scan("upserts", upserts)
-        if narrow is not None:
-            older, newer = narrow(older), narrow(newer)
-        untouched = older.join(newer.select(*self.key), self.key, "left_anti")
-        if len(upserts) > 1:
-            values = F.struct(*(name for name in self.schema.names if name not in self.key))
-            newest = newer.groupBy(*self.key).agg(F.max_by(values, "version").alias("row"))
-            newer = newest.select(*self.key, "row.*")
-        return untouched.select(*self.schema.names).union(newer.select(*self.schema.names))
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of those whose first column ``among`` holds."""
+        listed, newer = self._listing(), self._upserts()
+        if among is None:
+            return self._merged(listed, newer)
+        rows = self._merged(self._touched(listed, among), newer)
+        return look_up(rows, among.select(self.key[0]), self.key[:1], "left_semi", self.key[-1])
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, "snapshots", self.version + 1)
+        self._write_snapshot(rows, [], self.version + 1)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace ``rows``, which hold each key once.
@@ -65,9 +78,77 @@ class KeyedTable:
             version = current + 1
         if version <= current:
             return
-        self._write(rows, "upserts", version)
-        if len(self._live_versions()[1]) > UPSERTS_PER_SNAPSHOT:
-            self._write(self.read(), "snapshots", version)
+        write_table(rows.select(*self.schema.names), self._folder("upserts", version))
+        newer, count = self._upserts(), len(self._live_versions()[1])
+        if count > UPSERTS_PER_SNAPSHOT or newer.count() > UPSERTED_ROWS_PER_SNAPSHOT:
+            listed = self._listing()
+            touched = self._touched(listed, newer)
+            self._write_snapshot(self._merged(touched, newer), {*listed} - {*touched}, version)
+
+    def live_paths(self) -> list[str]:
+        """What the current version reads. The owner may delete others once nothing reads them."""
+        snapshot, upserts = self._live_versions()
+        return [
+            *(self._folder("snapshots", version) for version in snapshot),
+            *(self._folder("upserts", version) for version in upserts),
+            *(f"{self.path}/{entry.file}" for entry in self._listing()),
+        ]
+
+    def _merged(self, listed: Sequence[Row], newer: DataFrame) -> DataFrame:
+        older = self._scan([f"{self.path}/{entry.file}" for entry in listed], "rows")
+        replaced = newer.select(*self.key)
+        if listed and newer.count() <= UPSERTED_ROWS_PER_SNAPSHOT:
+            replaced = F.broadcast(replaced)
+        if len(self._live_versions()[1]) > 1:
+            values = F.struct(*(name for name in self.schema.names if name not in self.key))
+            newest = newer.groupBy(*self.key).agg(F.max_by(values, "version").alias("row"))
+            newer = newest.select(*self.key, "row.*")
+        untouched = older.join(replaced, self.key, "left_anti")
+        return untouched.select(*self.schema.names).union(newer.select(*self.schema.names))
+
+    def _touched(self, listed: Sequence[Row], keys: DataFrame) -> list[Row]:
+        """The files whose range holds one of the keys.
+
+        Keys are placed among the ends of all ranges, on an end or between two, and only the places
+        in use are collected: at most four per file.
+        """
+        ends = sorted({end for entry in listed for end in (entry.low, entry.high)})
+        if not ends:
+            return []
+        column = self.schema[self.key[0]]
+        of_ends = local_frame(
+            self.spark, [(ends,)], f"ends array<{column.dataType.simpleString()}>"
+        )
+        wanted = keys.select(F.col(column.name).alias("key"), of_ends.scalar().alias("ends"))
+        ranked = with_rank_among(wanted, "key", "ends", len(ends), "passed")
+        place = F.expr("2 * passed - IF(get(ends, passed - 1) = key, 1, 0)")
+        used = sorted(row[0] for row in ranked.select(place).distinct().collect())
+        at = {end: 2 * number + 1 for number, end in enumerate(ends)}
+        return [e for e in listed if bisect_left(used, at[e.low]) < bisect_right(used, at[e.high])]
+
+    def _write_snapshot(self, rows: DataFrame, kept: Iterable[Row], version: int) -> None:
+        ranges = rows.select(*self.schema.names).repartitionByRange(*self._order)
+        stored = write_table(
+            ranges.sortWithinPartitions(*self._order), self._folder("rows", version)
+        )
+        file = F.concat(F.lit(f"rows/version={version}/"), "_metadata.file_name")
+        written = stored.groupBy(file).agg(F.min(self.key[0]), F.max(self.key[0]))
+        listing = local_frame(self.spark, kept, self._listing_schema).union(written)
+        write_table(listing, self._folder("snapshots", version))
+
+    def _listing(self) -> list[Row]:
+        folders = [self._folder("snapshots", version) for version in self._live_versions()[0]]
+        reader = self.spark.read.schema(self._listing_schema)
+        return reader.parquet(*folders).collect() if folders else []
+
+    def _upserts(self) -> DataFrame:
+        return self._scan([self._folder("upserts", n) for n in self._live_versions()[1]], "upserts")
+
+    def _scan(self, paths: Sequence[str], kind: str) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/{kind}")
+        return reader.parquet(*paths)
 
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}/version={version}"
@@ -84,12 +165,3 @@ class KeyedTable:
         """The newest snapshot, if there is one, and the upserts since."""
         snapshot = list(islice(self._finished("snapshots"), 1))
         return snapshot, list(self._finished("upserts", after=max(snapshot, default=-1)))
-
-    def _scan(self, kind: str, versions: list[int]) -> DataFrame:
-        if not versions:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*(self._folder(kind, version) for version in versions))
-
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        rows.select(*self.schema.names).write.parquet(self._folder(kind, version), mode="overwrite")

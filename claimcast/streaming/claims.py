@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -70,10 +68,8 @@ def keep_labels(claims: DataFrame, path: str) -> DataFrame:
             return label_claims(arrivals)
         earliest = F.min("claim_date").alias("since")
         touched = materialize(arrivals.groupBy("vehicle_id").agg(earliest))
-        match_touched = partial(look_up, table=touched, keys=["vehicle_id"], row_id="claim_id")
-        stored = table.read(partial(match_touched, how="left_semi"))
         reopened = (
-            match_touched(stored, how="inner")
+            look_up(table.read(among=touched), touched, ["vehicle_id"], "inner", "claim_id")
             .where("next_claim_date IS NULL OR next_claim_date >= since")
             .select(*HISTORY_COLUMNS, F.struct("next_claim_id").alias("stored"))
         )

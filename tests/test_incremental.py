@@ -9,7 +9,7 @@ from claimcast.incremental.panel import PanelTable
 from claimcast.sources import keyed_table
 from claimcast.sources.keyed_table import KeyedTable
 from claimcast.sources.tables import local_frame, read_masters, read_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings, staged_tables
 
 SCHEMA = "key int, value string"
 
@@ -47,6 +47,27 @@ def test_an_unfinished_write_is_invisible_and_a_finished_one_is_not_redone(spark
     assert table.read().collect() == [(1, "second")]
 
 
+def test_a_small_change_reads_and_rewrites_only_its_own_files(spark, table, monkeypatch, capsys):
+    as_if_large = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    change = local_frame(spark, [(5, "new"), (7999, "new"), (9000, "new")], SCHEMA)
+    with settings(spark, as_if_large):
+        table.replace(spark.range(8000).selectExpr("int(id * 7 % 8000) AS key", "'old' AS value"))
+        first_files = set(table.read().inputFiles())
+        assert (len(first_files), len(table.read(among=change).inputFiles())) == (8, 2)
+        table.upsert(change)
+        assert sorted(table.read(among=change).collect()) == change.collect()
+        table.read().explain()
+        assert "Exchange hashpartitioning" not in capsys.readouterr().out
+        monkeypatch.setattr(keyed_table, "UPSERTED_ROWS_PER_SNAPSHOT", 3)
+        table.upsert(local_frame(spark, [(6, "new")], SCHEMA))
+    assert len(first_files & set(table.read().inputFiles())) == 6
+    assert not any("/upserts/" in path for path in table.live_paths())
+    assert dict(table.read().groupBy("value").count().collect()) == {"old": 7997, "new": 4}
+
+
 @pytest.mark.parametrize("kind", [ClaimTable, LabelTable, PanelTable], ids=lambda k: k.__name__)
 def test_batches_in_any_order_with_a_stop_equal_one_merge(
     spark, awkward_dir, tmp_path, monkeypatch, kind
@@ -58,7 +79,9 @@ def test_batches_in_any_order_with_a_stop_equal_one_merge(
     def merge(folder, changes):
         table = kind(spark, str(tmp_path / folder))
         table.start(claims)
+        before = staged_tables(spark)
         table.apply(changes, *lookups)
+        assert staged_tables(spark) == before
         return table.read().collect()
 
     at_once = merge("at_once", feed)
