@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from claimcast.sources import files
 from claimcast.sources.keyed_table import KeyedTable
 from claimcast.sources.schemas import TABLES
 from claimcast.sources.tables import table_path
-from claimcast.sources.workspace import materialize
+from claimcast.sources.workspace import materialize, scratch
 
 BATCH_BYTES_SETTING = "spark.claimcast.streamBatchBytes"
 BATCH_BYTES_PER_CORE = 256 * 2**20
@@ -33,17 +32,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Pass each value of the non-null integer ``key`` once, however far apart its copies arrive.
+    """Pass each value of the non-null ``key`` once, however far apart its copies arrive.
 
-    Streaming deduplication does not combine before its shuffle, so copies within an Arrow batch
-    are removed first; a record redelivered in bulk then cannot flood one state partition.
+    Streaming deduplication does not combine before its shuffle, so the copies within each input
+    split are removed first, apart from those of other splits. A record redelivered in bulk then
+    cannot flood one state partition.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    by_split = stream.withColumn("_split", F.spark_partition_id()).dropDuplicates([key, "_split"])
+    return by_split.drop("_split").dropDuplicates([key])
 
 
 def append_to_table(stream: DataFrame, path: str) -> DataFrame:
@@ -66,7 +62,8 @@ def merge_into_table(
             table.upsert(batch, batch_id)
         else:
             # Staged, the batch can be read many times, and with adaptive execution switched on.
-            table.upsert(revise(materialize(batch, spark)), batch_id)
+            with scratch():
+                table.upsert(revise(materialize(batch, spark)), batch_id)
 
     _drain(stream.writeStream.outputMode("update").foreachBatch(merge), table.path)
     return table.read()
