@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from claimcast.functions.columns import one_row_each
 from claimcast.functions.dates import fractional_days
-from claimcast.functions.numbers import finite, percent
-from claimcast.operators.ordering import OrderedGroups, following
+from claimcast.functions.numbers import finite, finite_sum, percent
+from claimcast.operators.lookups import look_up
 from claimcast.operators.quantiles import exact_quantiles
 from claimcast.sources.schemas import COST, MEASURE_COLUMNS
 from claimcast.sources.tables import ROW_ID, with_row_ids
+from claimcast.sources.workspace import materialize
 
 FENCE_REACH = 1.5
 
@@ -101,18 +102,17 @@ def measure_completeness(claims: DataFrame) -> DataFrame:
 def find_double_filings(claims: DataFrame) -> DataFrame:
     """Repairs filed under several claim ids, and what all filings but the first cost."""
     repair = ["vehicle_id", "component_id", "failure_date"]
-    return (
-        claims.dropna(subset=repair)
-        .select(*repair, "claim_id", F.coalesce(finite(COST), F.lit(0.0)).alias("cost"))
-        .distinct()
-        .groupBy(*repair)
+    filings = claims.dropna(subset=repair).select(*repair, "claim_id", COST)
+    groups = materialize(
+        filings.groupBy(*repair)
         .agg(
-            F.count("*").alias("claim_count"),
+            F.count_distinct("claim_id").alias("claim_count"),
             F.min("claim_id").alias("first_claim_id"),
-            F.expr("sum(cost) - min_by(cost, claim_id) AS extra_cost"),
         )
         .where("claim_count > 1")
     )
+    later = look_up(filings, groups, repair, "inner", "claim_id").where("claim_id > first_claim_id")
+    return later.distinct().groupBy(*groups.columns).agg(finite_sum(COST).alias("extra_cost"))
 
 
 def find_date_violations(claims: DataFrame) -> DataFrame:
@@ -133,14 +133,18 @@ def with_audit_reasons(claims: DataFrame) -> DataFrame:
         "missing_date": F.isnull("claim_date"),
         "missing_variant": F.isnull("model_variant"),
         "missing_cost": F.isnull(finite(COST)),
-        "repeated_row": F.isnotnull("_next_copy"),
+        "repeated_row": F.col(ROW_ID) != F.col("_passing_copy"),
         "date_order": F.expr(_BREAKS_A_DATE_RULE),
         "cost_outlier": CostFences.fit(claims).is_outlier(),
     }
     reasons = F.array_compact(F.array(*(F.when(failed[name], name) for name in AUDIT_CHECKS)))
-    copies = OrderedGroups.of(with_row_ids(claims), ["claim_id"], [ROW_ID])
-    linked = copies.with_columns(_next_copy=following(ROW_ID)).rows()
-    return linked.withColumn("reasons", reasons).drop(ROW_ID, "_next_copy")
+    # Repeated ids are found from the id column alone, so the other columns need no shuffle for it.
+    rows = with_row_ids(claims)
+    by_id = rows.groupBy("claim_id").agg(
+        F.count("*").alias("n"), F.max(ROW_ID).alias("_passing_copy")
+    )
+    marked = look_up(rows, materialize(by_id.where("n > 1").drop("n")), ["claim_id"])
+    return marked.withColumn("reasons", reasons).drop(ROW_ID, "_passing_copy")
 
 
 def summarise_audit(audited: DataFrame) -> DataFrame:
