@@ -129,7 +129,9 @@ SELECT feature, count(*) AS "groups",
        100 * sum(old_rows * (level ISNULL)::INT) / nullif(sum(old_rows), 0) AS history_missing_pct,
        100 * sum(new_rows * (level ISNULL)::INT) / nullif(sum(new_rows), 0) AS fresh_missing_pct,
        CASE WHEN sum(old_rows) > 0 AND sum(new_rows) > 0 THEN sum((q - p) * ln(q / p)) END AS psi,
-       CASE WHEN psi < 0.1 THEN 'stable' WHEN psi < 0.25 THEN 'watch'
-            WHEN psi >= 0.25 THEN 'shifted' END AS verdict
+       (1 / nullif(sum(old_rows), 0) + 1 / nullif(sum(new_rows), 0))
+           * (count(*) - 1 + 2 * sqrt(2 * (count(*) - 1))) AS chance_psi,
+       CASE WHEN psi < chance_psi + 0.1 THEN 'stable' WHEN psi < chance_psi + 0.25 THEN 'watch'
+            WHEN psi >= chance_psi + 0.25 THEN 'shifted' END AS verdict
 FROM shares GROUP BY feature
 """

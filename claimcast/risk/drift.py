@@ -25,7 +25,9 @@ def measure_drift(history: DataFrame, fresh: DataFrame, roles: FeatureRoles) ->
     """Each feature's population stability index; null unless both sides have rows.
 
     Numbers are grouped by the history's deciles, categories by level, and missing values form a
-    group of their own.
+    group of their own. Two samples of one population already differ by chance, the more so the more
+    groups and the fewer rows they have. ``chance_psi`` is the mean of that index plus two standard
+    deviations, and the verdict reads only what lies above it.
     """
     both = history.select(*roles.columns, F.lit(False).alias("is_fresh")).union(
         fresh.select(*roles.columns, F.lit(True))
@@ -43,7 +45,11 @@ def measure_drift(history: DataFrame, fresh: DataFrame, roles: FeatureRoles) ->
     def missing_pct(side: str) -> Column:
         return percent(F.sum(F.when(F.isnull("group"), F.col(side)).otherwise(0)), F.sum(side))
 
-    psi = F.col("psi")
+    # By chance the index is (1/n + 1/m) times a chi-square with one degree less than there are
+    # groups.
+    degrees = F.count("*") - 1
+    per_degree = F.try_divide(F.lit(1), F.sum("old")) + F.try_divide(F.lit(1), F.sum("new"))
+    psi = F.col("psi") - F.col("chance_psi")
     verdict = F.when(psi >= SHIFTED_FROM, "shifted").when(psi >= WATCH_FROM, "watch")
     return (
         counts.groupBy("feature")
@@ -52,6 +58,7 @@ def measure_drift(history: DataFrame, fresh: DataFrame, roles: FeatureRoles) ->
             missing_pct("old").alias("history_missing_pct"),
             missing_pct("new").alias("fresh_missing_pct"),
             F.when((F.sum("old") > 0) & (F.sum("new") > 0), index).alias("psi"),
+            (per_degree * (degrees + 2 * F.sqrt(2 * degrees))).alias("chance_psi"),
         )
         .withColumn("verdict", verdict.when(psi < WATCH_FROM, "stable"))
     )
