@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.forecasting.errors import ERRORS
+from claimcast.functions.numbers import finite
 from claimcast.functions.scores import CONFUSION_COUNTS, rates
 
 STORED_RATES = ("precision", "recall", "f1", "cv_best_auc")
@@ -18,36 +19,54 @@ MATRIX_RATES = ("sensitivity", "specificity", "false_positive_rate", "false_nega
 _CLAIMS = "$.claim_prediction"
 _COSTS = "$.cost_forecasting"
 
+# Everything up to the next NaN that stands outside a string.
+_UP_TO_BARE_NAN = r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"N]++)*+)NaN'
 
-def _finite_or_none(digits: str) -> float | None:
-    number = float(digits)
-    return number if math.isfinite(number) else None
 
+def without_repeated_keys(text: str) -> str | None:
+    """Rewrite a JSON text so that the last of repeated keys counts; an invalid one gives None."""
 
-def to_strict_json(text: str | None) -> str | None:
-    """Rewrite one JSON object so that Spark can parse it; anything else gives None.
+    def refuse(word: str) -> None:
+        raise ValueError(word)
+
+    def finite_or_none(digits: str) -> float | None:
+        return float(digits) if math.isfinite(float(digits)) else None
 
-    Spark's parser refuses bare NaN and repeated keys, yet overlooks text after the object. Here
-    NaN becomes null, the last of repeated keys counts and trailing text is an error.
-    """
     try:
-        document = json.loads(text, parse_constant=_finite_or_none, parse_float=_finite_or_none)
-    except (TypeError, ValueError, RecursionError):
+        return json.dumps(json.loads(text, parse_constant=refuse, parse_float=finite_or_none))
+    except (ValueError, RecursionError):
         return None
-    return json.dumps(document) if isinstance(document, dict) else None
 
 
 def _with_document(runs: DataFrame) -> DataFrame:
-    @F.pandas_udf("string")
-    def strict(texts: pd.Series) -> pd.Series:
-        return texts.map(to_strict_json)
+    """Add ``document``, null unless ``metrics_json`` is one JSON object. Bare NaN reads as null.
 
-    return runs.withColumn("document", F.try_parse_json(strict("metrics_json")))
+    Spark's parser overlooks text after the first value. So the text is parsed as the first element
+    of a list, which must go on with the text's own digest. The parser also refuses repeated keys;
+    only the objects that it has rejected get a second try in Python.
+    """
+
+    @F.pandas_udf("string")
+    def repaired(texts: pd.Series) -> pd.Series:
+        return texts.map(without_repeated_keys)
+
+    text = F.regexp_replace("metrics_json", _UP_TO_BARE_NAN, "$1null")
+    digest = F.sha2("metrics_json", 256)
+    is_object = F.coalesce(F.col("metrics_json").rlike(r"^\s*\{"), F.lit(False))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    is_whole = is_object & (F.try_variant_get("document", "$[1]", "string") == digest)
+    parsed = runs.withColumn("document", listed)
+    parsed = parsed.withColumn(
+        "document", F.when(is_whole, F.expr("variant_get(document, '$[0]')"))
+    )
+    rejected = is_object & F.isnull("document")
+    second_try = F.try_parse_json(repaired.asNondeterministic()(text))
+    return parsed.where(~rejected).union(parsed.where(rejected).withColumn("document", second_try))
 
 
 def _number(path: str, source: str = "document") -> Column:
     """The JSON number at a path. Going through JSON text keeps '"0.5"' and 'true' out."""
-    return F.expr(f"try_cast(to_json(variant_get({source}, '{path}')) AS DOUBLE)")
+    return finite(F.expr(f"try_cast(to_json(variant_get({source}, '{path}')) AS DOUBLE)"))
 
 
 def _is_pair(path: str) -> str:

@@ -6,9 +6,12 @@ A folder may hold an archive of many runs as Parquet tables, or the files of one
 from __future__ import annotations
 
 import logging
+import re
 from functools import reduce
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,7 +19,7 @@ from pyspark.sql.types import StructType
 from claimcast.operators.lookups import look_up
 from claimcast.sources import files, schemas
 from claimcast.sources.run_outputs import ACCEPTED_NAMES, check_published
-from claimcast.sources.tables import ROW_ID, read_csv, read_table
+from claimcast.sources.tables import ROW_ID, read_csv, read_table, with_stored_ids
 from claimcast.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -24,6 +27,9 @@ logger = logging.getLogger(__name__)
 # The run id of files that hold one run and do not name it.
 SINGLE_RUN_ID = 0
 
+# The conditions by which Spark blames a file, as opposed to the cluster.
+_BROKEN_FILE = re.compile("FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER")
+
 _SCHEMAS = {
     "metrics": schemas.MODEL_RUNS,
     "scores": schemas.PAST_SCORES,
@@ -51,8 +57,8 @@ def read_stored_runs(spark: SparkSession, folder: str) -> StoredRuns:
         name = next((name for name in names if name in present), None)
         if name is None:
             logger.warning("%s has no %s input; looked for %s", folder, kind, ", ".join(names))
-        else:
-            found[kind] = _read(spark, f"{folder}/{name}", _SCHEMAS[kind])
+        elif (rows := _read_whole(spark, f"{folder}/{name}", _SCHEMAS[kind])) is not None:
+            found[kind] = rows
     if found and "metrics" not in found:
         run_ids = (rows.select("run_id") for rows in found.values())
         found["metrics"] = reduce(DataFrame.union, run_ids).distinct()
@@ -70,20 +76,37 @@ def read_fleet_runs(spark: SparkSession, data_dir: str, table: str) -> DataFrame
     return look_up(rows, fleet_runs, ["run_id"], "left_semi").drop(ROW_ID)
 
 
+def _read_whole(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """An input, or None if any of its files is unreadable: a part would pass for the whole."""
+    try:
+        rows = _read(spark, path, schema)
+        rows.write.format("noop").mode("overwrite").save()
+    except (Py4JJavaError, PySparkException) as error:
+        if not _BROKEN_FILE.search(str(error)):
+            raise
+        logger.warning("%s has a file that cannot be read, and counts as empty", path)
+        return None
+    return rows
+
+
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if path.endswith(".parquet"):
-        return spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(path)
+        return spark.read.schema(schema).option("ignoreCorruptFiles", False).parquet(path)
     if path.endswith(".json"):
-        # A folder written by Spark can hold empty part files beside the one document.
+        parts = "sort_array(collect_list(struct(_metadata.file_name, value))).value"
         text = spark.read.text(path, wholetext=True)
-        rows = text.selectExpr("coalesce(max(value), '') AS metrics_json")
+        rows = text.selectExpr(f"array_join({parts}, '') AS metrics_json")
     else:
         rows = read_csv(spark, path, schema).withColumnRenamed("date", "forecast_date")
     return rows if "run_id" in rows.columns else rows.withColumn("run_id", F.lit(SINGLE_RUN_ID))
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Give ``rows`` the schema by column name. Absent columns and unfit cells are null."""
+    """Give ``rows`` the schema by column name. Absent columns and unfit cells are null.
+
+    Ids keep the type that they were read with, which may be text.
+    """
     absent = {name: F.lit(None) for name in schema.names if name not in rows.columns}
-    typed = [F.col(field.name).try_cast(field.dataType) for field in schema]
+    wanted = with_stored_ids(schema, rows.schema)
+    typed = [F.col(field.name).try_cast(field.dataType) for field in wanted]
     return rows.withColumns(absent).select(*typed)
