@@ -10,10 +10,11 @@ from claimcast.incremental.claims import ClaimTable
 from claimcast.incremental.labels import LabelTable
 from claimcast.incremental.panel import PanelTable
 from claimcast.operators.changes import attach_masters, check_unique_keys, latest_changes
+from claimcast.operators.channels import KEPT, consolidate
 from claimcast.operators.sheet import type_sheet
 from claimcast.sources.schemas import CLAIMS, COST
 from claimcast.sources.sinks import write_table
-from claimcast.sources.tables import read_masters, read_sheet, read_table, table_path
+from claimcast.sources.tables import read_channels, read_masters, read_sheet, read_table, table_path
 from claimcast.sources.workspace import output_folder
 
 
@@ -25,6 +26,20 @@ def claim_sheet_ingest(
     return write_table(typed, table_path(output_folder(spark, output_dir), "claims"))
 
 
+def channel_consolidation_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Unite both sales channels in one table, setting aside unnumbered and conflicting records."""
+    folder = output_folder(spark, output_dir)
+    records = consolidate(*read_channels(spark, data_dir, CLAIMS.names))
+    write_table(records.where(records.status != KEPT), table_path(folder, "set_aside_claims"))
+    write_table(
+        records.where(records.status == KEPT).select(*CLAIMS.names), table_path(folder, "claims")
+    )
+    shown = ["claim_id", "vehicle_id", "model_variant", "claim_date", COST]
+    return records.select(*shown, "claims_rows", "sheet_rows", "status")
+
+
 def merged_table_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

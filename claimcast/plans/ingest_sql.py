@@ -1,6 +1,7 @@
 """What the ingest jobs return, in DuckDB SQL."""
 
 from claimcast.plans.terms_sql import (
+    CHANNEL_RECORDS,
     COST,
     DISTINCT_CLAIMS,
     LATEST_CHANGES,
@@ -45,3 +46,9 @@ SELECT claim_id, a.vehicle_id, b.label AS label_before, a.label AS label_after,
 FROM {labelled(DISTINCT_CLAIMS)} b JOIN {labelled(_AFTER_CHANGES)} a USING (claim_id)
 WHERE a.label <> b.label
 """
+
+CONSOLIDATED_RECORDS = f"""
+SELECT claim_id::TEXT AS claim_id, vehicle_id::TEXT AS vehicle_id, model_variant, claim_date,
+       total_claim_cost_inr, claims_rows, sheet_rows, status
+FROM {CHANNEL_RECORDS}
+"""

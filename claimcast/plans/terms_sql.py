@@ -88,6 +88,21 @@ TYPED_SHEET = f"""(
         {", ".join(f"{valid_number(name)} AS {name}" for name in MEASURE_COLUMNS)})
     FROM claim_sheet)"""
 
+BOTH_CHANNELS = f"""(
+    SELECT * REPLACE ({", ".join(f"{finite(name)} AS {name}" for name in MEASURE_COLUMNS)}),
+           false AS in_sheet
+    FROM claims
+    UNION ALL SELECT *, true FROM {TYPED_SHEET})"""
+
+CHANNEL_RECORDS = f"""(
+    SELECT *, CASE WHEN claim_id IS NULL THEN 'no_id'
+                   WHEN count(*) OVER (PARTITION BY claim_id) > 1 THEN 'conflict'
+                   ELSE 'kept' END AS status
+    FROM (
+        SELECT * EXCLUDE (in_sheet), count(*) FILTER (NOT in_sheet) AS claims_rows,
+               count(*) FILTER (in_sheet) AS sheet_rows
+        FROM {BOTH_CHANNELS} GROUP BY ALL))"""
+
 TYPED_SCORES = f"(SELECT * REPLACE ({valid_number('risk_score')} AS risk_score) FROM past_scores)"
 
 DATED_FORECASTS = f"""(
