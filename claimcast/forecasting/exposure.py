@@ -1,48 +1,64 @@
 """Claims against the fleet's time under warranty: first-claim survival and the cost still to come.
 
-A vehicle's age is the number of calendar months since the month in which its warranty began. It
-is observed from age 0 until its warranty ends or the claims do, whichever is first. Claims are
+A vehicle's age is the number of calendar months since the month in which its warranty began. It is
+observed in those months of its warranty that the claim records cover: from ``observed_from``, by
+default the month of the first claim, to the month of the last. A month without records is unknown,
+not free of claims. For the same reason the claims must be those of all sales channels. They are
 summed per vehicle and month before they meet the vehicle master, and everything after that is
 counted per age, so the calendar bounds every join key and every window.
 """
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcast.functions.dates import month_start, months_apart
-from claimcast.functions.numbers import finite_sum
+from claimcast.functions.numbers import finite, finite_sum
 from claimcast.sources.schemas import COST
 from claimcast.sources.workspace import materialize
 
 
-def _warranties(vehicles: DataFrame, claims: DataFrame) -> DataFrame:
-    """The warranties that have begun, each with its ``last_age`` and the ``seen_age`` so far."""
+def _warranties(
+    vehicles: DataFrame, claims: DataFrame, observed_from: datetime.date | None
+) -> DataFrame:
+    """The warranties that are observed from ``entry_age`` to ``seen_age``, of ``last_age``."""
     start = "warranty_start_date"
+    claimed_in = month_start("claim_date")
+    first, last = claims.agg(F.min(claimed_in), F.max(claimed_in)).first()
+    opening, closing = (F.lit(month).cast("date") for month in (observed_from or first, last))
     return (
         vehicles.where(F.isnotnull("model_variant") & (F.col("warranty_end_date") >= F.col(start)))
-        .withColumn("cut_off", claims.agg(F.max("claim_date")).scalar())
+        .where(months_apart(start, closing) >= 0)
         .withColumn("last_age", months_apart(start, "warranty_end_date"))
-        .withColumn("cut_off_age", months_apart(start, "cut_off"))
-        .where("cut_off_age >= 0")
-        .withColumn("seen_age", F.least("last_age", "cut_off_age"))
-        .select("vehicle_id", "model_variant", start, "last_age", "seen_age")
+        .withColumn("entry_age", F.greatest(months_apart(start, opening), F.lit(0)))
+        .withColumn("seen_age", F.least("last_age", months_apart(start, closing)))
+        .where("entry_age <= seen_age")
+        .select("vehicle_id", "model_variant", start, "entry_age", "seen_age", "last_age")
     )
 
 
 def _with_claim_ages(warranties: DataFrame, vehicle_months: DataFrame) -> DataFrame:
-    """Every warranty with its claim months; ``age`` is null unless the month is under warranty."""
+    """Every warranty with its claim months; ``age`` is null unless the month is an observed one."""
     age = months_apart("warranty_start_date", "month")
     joined = warranties.join(vehicle_months, "vehicle_id", "left")
-    return joined.withColumn("age", F.when(age.between(0, F.col("seen_age")), age))
+    return joined.withColumn("age", F.when(age.between(F.col("entry_age"), F.col("seen_age")), age))
+
 
+def survival_curves(
+    claims: DataFrame, vehicles: DataFrame, observed_from: datetime.date | None = None
+) -> DataFrame:
+    """Each variant's Kaplan-Meier estimate of the share of vehicles without a claim, by age.
 
-def survival_curves(claims: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Each variant's Kaplan-Meier estimate of the share of vehicles without a claim, by age."""
+    Only vehicles observed from age 0 count, since an older one may have had its first claim
+    unrecorded.
+    """
+    followed = _warranties(vehicles, claims, observed_from).where("entry_age = 0")
     claim_months = claims.select("vehicle_id", month_start("claim_date").alias("month"))
     exits = (
-        _with_claim_ages(_warranties(vehicles, claims), claim_months.dropna().distinct())
+        _with_claim_ages(followed, claim_months.dropna().distinct())
         .groupBy("vehicle_id", "model_variant", "seen_age")
         .agg(F.min("age").alias("first_age"))
         .groupBy("model_variant", F.coalesce("first_age", "seen_age").alias("age_months"))
@@ -60,26 +76,21 @@ def survival_curves(claims: DataFrame, vehicles: DataFrame) -> DataFrame:
     )
 
 
-def estimate_reserve(claims: DataFrame, vehicles: DataFrame) -> DataFrame:
+def estimate_reserve(
+    claims: DataFrame, vehicles: DataFrame, observed_from: datetime.date | None = None
+) -> DataFrame:
     """What each variant's running warranties will still cost.
 
-    A vehicle-month to come costs what the variant's vehicles have cost at that age. An age that
-    none has reached yet is priced at the variant's mean over all ages.
+    A vehicle-month to come costs what the variant's vehicles have cost at that age. An age at which
+    none was observed is priced at the variant's mean over all ages.
     """
-    warranties = _warranties(vehicles, claims)
-    cohorts = materialize(
-        warranties.groupBy("model_variant", "seen_age", "last_age").agg(F.count("*").alias("n"))
-    )
-    oldest = F.max("seen_age").over(Window.partitionBy("model_variant"))
-    fleet = (
-        cohorts.withColumn("oldest", oldest)
-        .groupBy("model_variant")
-        .agg(
-            F.expr("sum(IF(last_age > seen_age, n, 0)) AS open_warranties"),
-            F.expr("sum(n * (seen_age + 1)) AS observed_months"),
-            F.expr("sum(n * (last_age - seen_age)) AS remaining_months"),
-            F.expr("sum(n * greatest(last_age - oldest, 0)) AS unpriced_months"),
-        )
+    warranties = _warranties(vehicles, claims, observed_from)
+    by_ages = warranties.groupBy("model_variant", "entry_age", "seen_age", "last_age")
+    cohorts = materialize(by_ages.agg(F.count("*").alias("n")))
+    fleet = cohorts.groupBy("model_variant").agg(
+        F.expr("sum(IF(last_age > seen_age, n, 0)) AS open_warranties"),
+        F.expr("sum(n * (seen_age - entry_age + 1)) AS observed_months"),
+        F.expr("sum(n * (last_age - seen_age)) AS remaining_months"),
     )
     priced = _price_known_ages(cohorts, _cost_by_age(claims, warranties))
     return fleet.join(priced, "model_variant").selectExpr(
@@ -93,10 +104,12 @@ def estimate_reserve(claims: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 def _cost_by_age(claims: DataFrame, warranties: DataFrame) -> DataFrame:
+    """A claim that is listed with several amounts counts once, with the highest."""
     vehicle_months = (
         claims.dropna(subset=["vehicle_id", "claim_date"])
-        .select("claim_id", "vehicle_id", month_start("claim_date").alias("month"), COST)
-        .distinct()
+        .groupBy("claim_id", "vehicle_id", "claim_date")
+        .agg(F.max(finite(COST)).alias(COST))
+        .withColumn("month", month_start("claim_date"))
         .groupBy("vehicle_id", "month")
         .agg(finite_sum(COST).alias("cost"))
     )
@@ -109,15 +122,23 @@ def _price_known_ages(cohorts: DataFrame, costs: DataFrame) -> DataFrame:
 
     Both counts are running sums over the ages at which a cohort enters or leaves them.
     """
-    steps = "stack(3, 0, n, 0L, seen_age + 1, -n, n, last_age + 1, 0L, -n) AS (age, seen, to_come)"
+    changes = "entry_age, n, 0L, seen_age + 1, -n, n, last_age + 1, 0L, -n"
+    steps = f"stack(3, {changes}) AS (age, seen, to_come)"
     by_age = Window.partitionBy("model_variant").orderBy("age")
-    scale = F.try_divide(F.sum("to_come").over(by_age), F.sum("seen").over(by_age))
+    seen, to_come = F.sum("seen").over(by_age), F.sum("to_come").over(by_age)
+    unpriced = F.when(seen == 0, to_come * (F.lead("age").over(by_age) - F.col("age")))
     return (
         cohorts.selectExpr("model_variant", steps)
         .unionByName(costs, allowMissingColumns=True)
         .groupBy("model_variant", "age")
         .agg(*(F.sum(name).alias(name) for name in ("seen", "to_come", "cost")))
-        .withColumn("expected", F.col("cost") * scale)
+        .withColumns(
+            {"expected": F.col("cost") * F.try_divide(to_come, seen), "unpriced": unpriced}
+        )
         .groupBy("model_variant")
-        .agg(finite_sum("cost").alias("observed_cost"), finite_sum("expected").alias("priced_cost"))
+        .agg(
+            finite_sum("cost").alias("observed_cost"),
+            finite_sum("expected").alias("priced_cost"),
+            finite_sum("unpriced").alias("unpriced_months"),
+        )
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimcast.forecasting import ensemble, exposure
@@ -10,9 +12,10 @@ from claimcast.forecasting.demand import forecast_demand
 from claimcast.forecasting.fleet import forecast_from_fleet
 from claimcast.forecasting.panel import as_series, monthly_panel
 from claimcast.forecasting.stationarity import check_stationarity
-from claimcast.forecasting.trend import forecast_trend
+from claimcast.forecasting.trend import decompose, forecast_trend
+from claimcast.operators.channels import fleet_claims
 from claimcast.sources.sinks import write_table
-from claimcast.sources.tables import read_table
+from claimcast.sources.tables import read_channels, read_table
 from claimcast.sources.workspace import materialize, output_folder
 
 
@@ -38,6 +41,11 @@ def trend_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_trend(_series(spark, data_dir), ["model_variant"])
 
 
+def cost_trend_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each variant's past and forecast monthly cost into its trend and its yearly pattern."""
+    return decompose(materialize(_series(spark, data_dir)), ["model_variant"])
+
+
 def autoregressive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each variant's cost with the seasonal ARIMA model that suits it best."""
     return forecast_autoregressive(_series(spark, data_dir), ["model_variant"])
@@ -81,13 +89,17 @@ def component_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_demand(read_table(spark, data_dir, "claims"))
 
 
-def first_claim_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_claim_survival(
+    spark: SparkSession, data_dir: str, observed_from: datetime.date | None = None
+) -> DataFrame:
     """Show, by variant and month of warranty, the share of vehicles that have not yet claimed."""
-    claims = read_table(spark, data_dir, "claims")
-    return exposure.survival_curves(claims, read_table(spark, data_dir, "vehicles"))
+    claims = fleet_claims(*read_channels(spark, data_dir))
+    return exposure.survival_curves(claims, read_table(spark, data_dir, "vehicles"), observed_from)
 
 
-def warranty_reserve_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def warranty_reserve_estimate(
+    spark: SparkSession, data_dir: str, observed_from: datetime.date | None = None
+) -> DataFrame:
     """Estimate what each variant's running warranties will cost until the last of them ends."""
-    claims = read_table(spark, data_dir, "claims")
-    return exposure.estimate_reserve(claims, read_table(spark, data_dir, "vehicles"))
+    claims = fleet_claims(*read_channels(spark, data_dir))
+    return exposure.estimate_reserve(claims, read_table(spark, data_dir, "vehicles"), observed_from)

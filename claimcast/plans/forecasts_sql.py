@@ -1,29 +1,33 @@
 """What the forecasting jobs with an exactly defined result return."""
 
-from claimcast.plans.terms_sql import COST, DISTINCT_CLAIMS, panel
+from claimcast.plans.terms_sql import BOTH_CHANNELS, panel
 
 MONTHLY_COST_PANEL = f"SELECT * FROM {panel('claims')}"
 
-# One row for every month of every warranty that has begun, with the cost claimed in it.
+# One row for every observed or coming month of every warranty that has begun, with its claims.
 _WARRANTY_MONTHS = f"""(
-    WITH months AS (
+    WITH filed AS (
+        SELECT claim_id, vehicle_id, claim_date, max(total_claim_cost_inr) AS amount
+        FROM {BOTH_CHANNELS} WHERE vehicle_id NOTNULL AND claim_date NOTNULL GROUP BY ALL),
+    months AS (
         SELECT vehicle_id, model_variant, warranty_start_date AS started,
                unnest(generate_series(0, date_diff('month', started, warranty_end_date))) AS age,
-               date_diff('month', started, (SELECT max(claim_date) FROM claims)) AS cut_off_age
+               date_diff('month', started, (SELECT min(claim_date) FROM filed)) AS opening_age,
+               date_diff('month', started, (SELECT max(claim_date) FROM filed)) AS cut_off_age
         FROM vehicles
         WHERE model_variant IS NOT NULL AND warranty_end_date >= warranty_start_date)
-    SELECT m.vehicle_id, m.model_variant, age, age <= cut_off_age AS seen,
-           count(claim_id) AS claim_count, coalesce(sum({COST}), 0) AS cost
-    FROM months m LEFT JOIN {DISTINCT_CLAIMS} c
+    SELECT m.vehicle_id, m.model_variant, age, opening_age, age <= cut_off_age AS seen,
+           count(claim_date) AS claim_count, coalesce(sum(amount), 0) AS cost
+    FROM months m LEFT JOIN filed c
       ON c.vehicle_id = m.vehicle_id AND date_diff('month', started, claim_date) = age
-    WHERE cut_off_age >= 0
+    WHERE cut_off_age >= 0 AND age >= opening_age
     GROUP BY ALL)"""
 
 FIRST_CLAIM_SURVIVAL = f"""
 WITH spans AS (
     SELECT model_variant, min(age) FILTER (claim_count > 0) AS first_age,
            CAST(coalesce(first_age, max(age)) AS INTEGER) AS exit_age
-    FROM {_WARRANTY_MONTHS} WHERE seen GROUP BY vehicle_id, model_variant),
+    FROM {_WARRANTY_MONTHS} WHERE seen AND opening_age <= 0 GROUP BY vehicle_id, model_variant),
 ages AS (
     SELECT model_variant, age_months, count(*) AS at_risk,
            count(*) FILTER (first_age = age_months) AS first_claims,

@@ -3,6 +3,7 @@
 import datetime
 import math
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
@@ -17,6 +18,13 @@ from tests.support import run_sql, write_tables
 PATTERN = np.array([0, 30, 80, 20, -40, -90, -60, 10, 120, 40, -50, -60.0])
 NOISE = np.random.default_rng(4).normal(size=400)
 MONTHS = np.arange(72)
+WAVE = 100 * np.sin(np.arange(12) * np.pi / 6)
+KNOTS = (12, 25, 36)
+
+
+def bent_line(knot):
+    return 1000 + 20.0 * MONTHS - 45 * np.maximum(MONTHS - knot, 0)
+
 
 SERIES = {
     "one month": np.array([70.0]),
@@ -31,6 +39,8 @@ SERIES = {
     "noisy": 900 + 3 * MONTHS + np.resize(PATTERN, 72) + 25 * NOISE[:72],
     "noisy doubled": 2 * (900 + 3 * MONTHS + np.resize(PATTERN, 72) + 25 * NOISE[:72]),
     "two spikes": np.array([1e9, *[0.0] * 35, 3.0]),
+    **{f"young {n}": 1000 + np.resize(np.roll(WAVE, n), 18 + n % 6) for n in range(12)},
+    **{f"bent at {knot}": bent_line(knot)[:48] + np.resize(PATTERN, 48) for knot in KNOTS},
 }
 
 
@@ -117,6 +127,42 @@ def test_the_trend_is_the_discounted_least_squares_fit(paths):
     np.testing.assert_allclose(paths["noisy", "trend"][0], design[72:] @ fit)
 
 
+@pytest.fixture(scope="module")
+def parts(spark, series_dir):
+    """By variant, the columns cost, trend, yearly and remainder."""
+    months = defaultdict(list)
+    for row in sorted(forecasts.cost_trend_decomposition(spark, series_dir).collect()):
+        months[row.model_variant].append(row[2:])
+    return {variant: np.array(rows, float).T for variant, rows in months.items()}
+
+
+def test_the_parts_add_up_to_the_costs_and_to_the_forecast(parts, paths):
+    for variant, costs in SERIES.items():
+        cost, trend, yearly, remainder = parts[variant]
+        close = partial(np.testing.assert_allclose, atol=1e-9 * np.abs(costs).max())
+        close(cost, [*costs, *[math.nan] * 12])
+        close(trend + yearly + remainder, cost)
+        close((trend + yearly)[-12:], paths[variant, "trend"][0])
+        close(yearly[12:], yearly[:-12])
+        close(yearly[:12].sum(), 0)
+        if len(costs) < 4 or np.ptp(costs) == 0:
+            close(trend[:-12], costs)
+
+
+@pytest.mark.parametrize("knot", KNOTS)
+def test_a_bent_line_is_told_from_its_pattern_and_continued(parts, knot):
+    _, trend, yearly, _ = parts[f"bent at {knot}"]
+    np.testing.assert_allclose(trend, bent_line(knot)[:60], atol=1e-6)
+    np.testing.assert_allclose(yearly[:12], PATTERN, atol=1e-6)
+
+
+def test_a_young_series_gets_a_shrunk_yearly_pattern(parts):
+    for shift in range(12):
+        yearly = parts[f"young {shift}"][2][:12]
+        assert np.corrcoef(yearly, np.roll(WAVE, shift))[0, 1] > 0.95
+        assert np.ptp(WAVE) / 2 < np.ptp(yearly) < np.ptp(WAVE)
+
+
 def test_bands_hold_about_their_share_of_unseen_months(spark):
     maker = np.random.default_rng(9)
     truths = 900 + 3 * MONTHS + np.resize(PATTERN, 72) + 30 * maker.normal(size=(40, 72))
@@ -192,7 +238,7 @@ def test_stationarity_is_undefined_for_short_and_perfectly_regular_series(spark,
     assert {row[0]: row.n_months for row in rows} == {k: len(v) for k, v in SERIES.items()}
     tested = {row[0] for row in rows if row[2:] != (None,) * 3}
     # Four years allow ten lags, one too few to fit a yearly pattern perfectly.
-    assert tested == {"noisy", "noisy doubled", "line and season"}
+    assert tested == {"noisy", "noisy doubled", "line and season", *(f"bent at {n}" for n in KNOTS)}
 
 
 def test_backtests_hold_out_the_last_months(spark, series_dir):
