@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimcast.functions.scores import rates
+from claimcast.operators.channels import KEPT, consolidate
 from claimcast.operators.lookups import look_up
 from claimcast.reporting import forecasts
 from claimcast.reporting.inputs import read_fleet_runs
+from claimcast.reporting.targets import quarterly_targets
 from claimcast.risk import metrics
 from claimcast.risk.outcomes import band_outcomes, label_scores, usable_scores
-from claimcast.sources.tables import read_table
-from claimcast.sources.workspace import materialize
+from claimcast.risk.outreach import OUTREACH_DAYS, prevention_rates, triage_cases
+from claimcast.sources.schemas import CLAIMS
+from claimcast.sources.sinks import write_table
+from claimcast.sources.tables import read_channels, read_table
+from claimcast.sources.workspace import materialize, output_folder
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +28,12 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_scores(_scores(spark, data_dir), claims)
 
 
+def _cases(spark: SparkSession, data_dir: str, outreach_days: int) -> DataFrame:
+    contacts = read_table(spark, data_dir, "outreach_contacts")
+    claims = read_table(spark, data_dir, "claims", row_ids=True)
+    return triage_cases(_scores(spark, data_dir), contacts, claims, outreach_days)
+
+
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each scoring run's confusion matrix against the claims that followed, with its rates."""
     headline = rates("accuracy", "precision", "recall", "f1")
@@ -63,6 +74,31 @@ def risk_band_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return band_outcomes(_scores(spark, data_dir), claims, ["run_id"])
 
 
+def triage_prevention_rate(
+    spark: SparkSession, data_dir: str, outreach_days: int = OUTREACH_DAYS
+) -> DataFrame:
+    """Compare the claims of each run's high-risk vehicles that dealers reached with the others'."""
+    return prevention_rates(_cases(spark, data_dir, outreach_days), "run_id")
+
+
+def quarterly_kpi_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    outreach_days: int = OUTREACH_DAYS,
+) -> DataFrame:
+    """Track cost, service, precision, forecast error and prevention by quarter, year on year."""
+    records = consolidate(*read_channels(spark, data_dir, CLAIMS.names))
+    report = quarterly_targets(
+        records.where(records.status == KEPT),
+        read_table(spark, data_dir, "vehicles"),
+        _labelled(spark, data_dir),
+        read_table(spark, data_dir, "past_forecasts"),
+        _cases(spark, data_dir, outreach_days),
+    )
+    return write_table(report, f"{output_folder(spark, output_dir)}/quarterly_targets")
+
+
 def forecast_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score stored forecasts against booked costs: RMSE, MAE and MAPE per run and variant."""
     return forecasts.errors_by_variant(read_table(spark, data_dir, "past_forecasts"))

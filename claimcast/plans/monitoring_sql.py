@@ -1,6 +1,7 @@
 """What the monitoring jobs return, in DuckDB SQL."""
 
 from claimcast.plans.terms_sql import (
+    CHANNEL_RECORDS,
     COST,
     DATED_FORECASTS,
     DISTINCT_CLAIMS,
@@ -9,6 +10,7 @@ from claimcast.plans.terms_sql import (
     band,
     errors,
     panel,
+    valid_date,
     valid_number,
 )
 
@@ -18,7 +20,7 @@ _LATER_CLAIMS = f"""
       AND c.claim_date > s.scored_at AND c.claim_date < s.scored_at + INTERVAL 91 DAY"""
 
 _LABELLED = f"""(
-    SELECT run_id, risk_score, EXISTS (SELECT 1 {_LATER_CLAIMS}) AS positive,
+    SELECT run_id, scored_at, risk_score, EXISTS (SELECT 1 {_LATER_CLAIMS}) AS positive,
            (SELECT sum({COST}) {_LATER_CLAIMS}) AS later_cost
     FROM {TYPED_SCORES} s
     WHERE vehicle_id IS NOT NULL AND scored_at IS NOT NULL AND risk_score IS NOT NULL)"""
@@ -160,3 +162,75 @@ FROM (
     FROM {_FLEET_FORECASTS} LEFT JOIN {panel("claims")} USING (model_variant, month)
     WHERE month <= (SELECT max(claim_date) FROM claims))
 """
+
+_CASES = f"""(
+    SELECT run_id, scored_at, EXISTS (SELECT 1 {_LATER_CLAIMS}) AS claimed,
+           (SELECT sum({COST}) {_LATER_CLAIMS}) AS later_cost,
+           CASE WHEN EXISTS (SELECT 1 {_LATER_CLAIMS} AND c.claim_date <= s.ends) THEN 'early'
+                WHEN EXISTS (
+                    SELECT 1 FROM outreach_contacts o
+                    WHERE o.run_id = s.run_id AND o.vehicle_id = s.vehicle_id
+                      AND o.contacted_at BETWEEN s.scored_at AND s.ends
+                      AND lower(trim(o.action, ' ')) IS DISTINCT FROM 'no_answer') THEN 'reached'
+                ELSE 'unreached' END AS side
+    FROM (
+        SELECT run_id, vehicle_id, min(scored_at) AS scored_at,
+               min(scored_at) + INTERVAL 14 DAY AS ends
+        FROM {TYPED_SCORES}
+        WHERE vehicle_id IS NOT NULL AND scored_at IS NOT NULL AND risk_score > 0.7
+        GROUP BY ALL) s)"""
+
+
+def _prevention(key: str) -> str:
+    sides = (
+        f"""count(*) FILTER (side = '{side}') AS {side}_vehicles,
+            count(*) FILTER (side = '{side}' AND claimed) AS {side}_claimed,
+            {side}_claimed / nullif({side}_vehicles, 0) AS {side}_rate,
+            coalesce(sum(later_cost) FILTER (side = '{side}'), 0) AS {side}_cost"""
+        for side in ("reached", "unreached")
+    )
+    return f"""
+SELECT {key}, count(*) FILTER (side = 'early') AS early_claimants, {", ".join(sides)},
+       1 - reached_rate / nullif(unreached_rate, 0) AS prevention_rate
+FROM {_CASES} GROUP BY 1
+"""
+
+
+def _quarter(time: str) -> str:
+    return f"CAST(date_trunc('quarter', {time}) AS DATE) AS quarter"
+
+
+PREVENTION_BY_RUN = _prevention("run_id")
+
+QUARTERLY_TARGETS = f"""
+WITH quarters AS (
+    SELECT {_quarter("claim_date")}, coalesce(sum(total_claim_cost_inr), 0) AS cost,
+           count(service_capacity_score) AS rated, avg(service_capacity_score) AS service
+    FROM {CHANNEL_RECORDS} WHERE status = 'kept' AND claim_date IS NOT NULL GROUP BY 1),
+points AS (
+    SELECT {_quarter(valid_date("forecast_date"))},
+           abs((booked_cost - {valid_number("forecasted_cost")}) / nullif(booked_cost, 0)) * 100
+               AS miss
+    FROM past_forecasts WHERE model_variant IS NOT NULL AND isfinite(booked_cost)),
+figures AS (
+    SELECT 'cost_per_vehicle' AS kpi, quarter, count(vehicle_id) AS basis,
+           cost / nullif(basis, 0) AS value
+    FROM quarters LEFT JOIN vehicles ON quarter BETWEEN warranty_start_date AND warranty_end_date
+    GROUP BY quarter, cost
+    UNION ALL SELECT 'service_score', quarter, rated, service FROM quarters
+    UNION ALL SELECT 'precision', {_quarter("scored_at")}, count(*), avg(positive::INT)
+              FROM {_LABELLED} WHERE risk_score >= 0.5 GROUP BY 2
+    UNION ALL SELECT 'mape', quarter, count(*), avg(miss) FROM points WHERE miss <= 500 GROUP BY 2
+    UNION ALL SELECT 'prevention_rate', quarter, reached_vehicles, prevention_rate
+              FROM ({_prevention(_quarter("scored_at"))})),
+report AS (
+    SELECT quarter, kpi, coalesce(basis, 0) AS basis, value
+    FROM (
+        SELECT quarter, unnest(
+            ['cost_per_vehicle', 'service_score', 'precision', 'mape', 'prevention_rate']) AS kpi
+        FROM quarters)
+    LEFT JOIN figures USING (quarter, kpi))
+SELECT now.*, past.value AS year_earlier, now.value - past.value AS change
+FROM report now
+LEFT JOIN report past ON past.kpi = now.kpi AND past.quarter = now.quarter - INTERVAL 1 YEAR
+"""

@@ -107,14 +107,17 @@ def project_by_variant(past_forecasts: DataFrame) -> DataFrame:
     )
 
 
+def forecast_points(past_forecasts: DataFrame) -> DataFrame:
+    """Add ``booked`` and ``forecast`` as numbers. A row can be scored if it has both."""
+    booked = F.when(F.isnotnull("model_variant"), finite("booked_cost"))
+    return past_forecasts.withColumns(
+        {"booked": booked, "forecast": parse_number("forecasted_cost")}
+    )
+
+
 def _errors_per_series(past_forecasts: DataFrame) -> DataFrame:
     """Errors of every run and variant, also of those without a single usable point."""
-    points = past_forecasts.select(
-        "run_id",
-        "model_variant",
-        F.when(F.isnotnull("model_variant"), finite("booked_cost")).alias("booked"),
-        parse_number("forecasted_cost").alias("forecast"),
-    )
+    points = forecast_points(past_forecasts)
     return points.groupBy("run_id", "model_variant").agg(
         F.count(F.expr("booked - forecast")).alias("points"),
         F.count(percent_error("booked", "forecast")).alias("mape_points"),

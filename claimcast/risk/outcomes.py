@@ -32,6 +32,15 @@ def label_scores(
     scores: DataFrame, claims: DataFrame, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Add ``label``: 1 if the vehicle claimed strictly after ``scored_at``, within the horizon."""
+    followed = with_next_claim(scores, claims, horizon_days)
+    label = F.isnotnull("next_claim_date").cast("int")
+    return followed.withColumn("label", label).drop("next_claim_date")
+
+
+def with_next_claim(
+    scores: DataFrame, claims: DataFrame, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
+    """Add ``next_claim_date``: the first claim after ``scored_at``, if within the horizon."""
     dated = _in_scored_period(claims, scores, horizon_days)
     time_line = with_row_ids(scores).unionByName(
         with_row_ids(dated, keep=["vehicle_id", "claim_date"]), allowMissingColumns=True
@@ -44,8 +53,8 @@ def label_scores(
         .with_columns(next_claim_date=running_min("claim_date"))
         .rows()
         .where("scored_at IS NOT NULL")
-        .withColumn("label", claimed.cast("int"))
-        .drop("claim_date", "next_claim_date", ROW_ID)
+        .withColumn("next_claim_date", F.when(claimed, F.col("next_claim_date")))
+        .drop("claim_date", ROW_ID)
     )
 
 
@@ -55,7 +64,7 @@ def band_outcomes(
     """Per group and risk band: how many scored rows went on to claim, and at what cost."""
     banded = with_row_ids(scores, keep=[*by, "vehicle_id", "scored_at", "risk_score"])
     return (
-        _with_claims_in_horizon(banded, claims, horizon_days)
+        with_claims_in_horizon(banded, claims, horizon_days)
         .groupBy(*by, risk_band("risk_score").alias("band"))
         .agg(
             F.expr("sum(copies) AS scored"),
@@ -77,7 +86,9 @@ def _in_scored_period(claims: DataFrame, scores: DataFrame, horizon_days: int) -
     return claims.where("vehicle_id IS NOT NULL").where(in_period)
 
 
-def _with_claims_in_horizon(scores: DataFrame, claims: DataFrame, horizon_days: int) -> DataFrame:
+def with_claims_in_horizon(
+    scores: DataFrame, claims: DataFrame, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
     """Each distinct score row with its ``copies``, and the ``claims`` and ``cost`` they all saw.
 
     Time is cut into periods as long as the horizon. A score's horizon is then the rest of its own
