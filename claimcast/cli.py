@@ -7,7 +7,9 @@ import datetime
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +19,14 @@ from claimcast.functions.dates import HORIZON_DAYS
 from claimcast.plans import runs
 from claimcast.plans.catalog import JOBS, Job, purpose
 from claimcast.reporting.text import render_run
+from claimcast.risk.boosting import Settings
+from claimcast.risk.outreach import OUTREACH_DAYS
 from claimcast.session import build_session
 from claimcast.sources import files, run_outputs
 from claimcast.sources.errors import InputError
 from claimcast.sources.workspace import output_folder
 
+SUMMARY = "Warranty claim risk, cost forecasts and reports on Spark."
 SHOWN_ROWS = 20
 
 _ALIASES = {runs.full_batch_run: ["run"], runs.analysis_report_job: ["report"]}
@@ -54,20 +59,41 @@ _OPTIONS = {
         "metavar": "N",
         "help": "predict another claim within this many whole days (default: %(default)s)",
     },
+    "scoring_time": {
+        "type": datetime.datetime.fromisoformat,
+        "default": datetime.datetime.combine(datetime.date.today(), datetime.time()),
+        "metavar": "TIME",
+        "help": "score the fleet as it was known at this time (default: the start of today)",
+    },
+    "outreach_days": {
+        "type": positive_integer,
+        "default": OUTREACH_DAYS,
+        "metavar": "N",
+        "help": "how long dealers try to reach a scored vehicle (default: %(default)s)",
+    },
+    "observed_from": {
+        "type": datetime.date.fromisoformat,
+        "metavar": "YYYY-MM-DD",
+        "help": "the month from which the claim records are complete (default: the first claim's)",
+    },
     "model_dir": {
         "metavar": "FOLDER",
         "help": "a saved model to score with (default: fit one on the claim history)",
     },
 }
 
+# A job that trains gets these options, which change its ``settings`` or all points of its ``grid``.
+_TRAINING_OPTIONS = {
+    "max_fit_rows": "grow the trees on a stratified sample of N rows at most (default: all rows)",
+    "numeric_bins": "cut each number into N bins at most (default: %(default)s)",
+}
 
-def build_parser() -> argparse.ArgumentParser:
+
+def build_parser(jobs: Mapping[str, Job] = JOBS, summary: str = SUMMARY) -> argparse.ArgumentParser:
     """The parser, with every job's help taken from its docstring."""
-    parser = argparse.ArgumentParser(
-        prog="claimcast", description="Warranty claim risk, cost forecasts and reports on Spark."
-    )
+    parser = argparse.ArgumentParser(prog="claimcast", description=summary)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(
             name,
             aliases=_ALIASES.get(job, []),
@@ -86,15 +112,20 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--result", metavar="FOLDER", help="a new table for the whole result")
         command.add_argument("--master", help="the Spark master; leave out under spark-submit")
         for parameter in _options_of(job):
-            command.add_argument(f"--{parameter.replace('_', '-')}", **_OPTIONS[parameter])
+            command.add_argument(_flag(parameter), **_OPTIONS[parameter])
+        for setting, text in _TRAINING_OPTIONS.items() if _model_shapes(job) else ():
+            value = {"type": positive_integer, "default": getattr(Settings, setting)}
+            command.add_argument(_flag(setting), **value, metavar="N", help=text)
         if job is runs.analysis_report_job:
             command.add_argument("--run-id", type=int, help="the run to print (default: the last)")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS, summary: str = SUMMARY
+) -> int:
     """Run one job. Returns 1, after a one-line message, if its input is not fit for it."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs, summary).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("claimcast").setLevel(logging.INFO)
     try:
@@ -105,6 +136,24 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def job_options(arguments: argparse.Namespace) -> dict[str, object]:
+    """The keyword arguments that a parsed command gives to its job, but for the output folder."""
+    options = {name: getattr(arguments, name) for name in _options_of(arguments.job)}
+    for name, shape in _model_shapes(arguments.job).items():
+        change = partial(replace, **{key: getattr(arguments, key) for key in _TRAINING_OPTIONS})
+        options[name] = tuple(map(change, shape)) if name == "grid" else change(shape)
+    return options
+
+
+def _flag(parameter: str) -> str:
+    return f"--{parameter.replace('_', '-')}"
+
+
+def _model_shapes(job: Job) -> dict[str, object]:
+    parameters = inspect.signature(job).parameters
+    return {name: parameters[name].default for name in ("settings", "grid") if name in parameters}
+
+
 def _options_of(job: Job) -> list[str]:
     return [name for name in inspect.signature(job).parameters if name in _OPTIONS]
 
@@ -117,7 +166,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = arguments.job
     if arguments.result and files.exists(spark, arguments.result):
         raise InputError(f"{arguments.result} exists already; name a new folder for the result")
-    options = {name: getattr(arguments, name) for name in _options_of(job)}
+    options = job_options(arguments)
     if _writes(job):
         options["output_dir"] = output_folder(spark, arguments.output)
     result = job(spark, arguments.input, **options)

@@ -3,14 +3,17 @@
 import datetime
 
 import pytest
+from pyspark.sql import Row
 
-from claimcast.forecasting import outlook
 from claimcast.operators.features import DERIVED_COLUMNS, TARGET
 from claimcast.plans import features, quality, reports, runs
+from claimcast.reporting.documents import variant_metrics
+from claimcast.reporting.inputs import read_stored_runs
 from claimcast.risk.preprocessing import ClaimPreprocessorModel
+from claimcast.sources.run_outputs import write_metrics
 from claimcast.sources.schemas import CLAIMS
 from claimcast.sources.tables import read_table
-from tests.support import assert_same_rows, csv_rows, json_rows
+from tests.support import assert_same_rows, csv_rows, json_document, settings
 
 
 def test_passed_and_failed_rows_together_are_the_input(spark, awkward_dir, tmp_path):
@@ -59,19 +62,24 @@ def test_forecasts_start_from_the_run_date(spark, awkward_dir, tmp_path, day, fi
     assert (dates[0], len(dates)) == (datetime.date(2030, first, 1), months)
     assert len(csv_rows(tmp_path / "cost_forecast.csv")) == len(forecast)
 
-    (document,) = json_rows(tmp_path / "metrics.json")
-    figures = document["cost_forecasting"]
+    figures = json_document(tmp_path / "metrics.json")["cost_forecasting"]
     assert figures["by_variant"].keys() == {row.model_variant for row in forecast}
     errors = [entry["backtest"]["mae"] for entry in figures["by_variant"].values()]
     known = [error for error in errors if error is not None]
     assert figures["mae"] == pytest.approx(sum(known) / len(known))
 
 
-def test_variants_too_many_for_one_document_are_still_written(
-    spark, awkward_dir, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(outlook, "MAX_VARIANTS_PER_DOCUMENT", 3)
-    forecast = runs.cost_forecast_job(spark, awkward_dir, str(tmp_path))
-    (document,) = json_rows(tmp_path / "metrics.json")
-    assert list(document["cost_forecasting"]) == ["rmse", "mae", "mape"]
-    assert 12 * len(json_rows(tmp_path / "variant_metrics.json")) == forecast.count()
+@pytest.mark.parametrize("count", [0, 1, 10_001])
+def test_the_metrics_document_lists_every_variant_however_many(spark, tmp_path, count):
+    variants = spark.range(count).selectExpr(
+        """concat('"v', id, '\\n') AS model_variant""",
+        "struct(double(NULL) AS adf_stat) AS stationarity",
+        "struct(double(id) AS mae) AS backtest",
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_metrics(spark, str(tmp_path), {"cost_forecasting": Row(mae=2.5)}, variants)
+    assert len(json_document(tmp_path / "metrics.json")["cost_forecasting"]["by_variant"]) == count
+    read_back = variant_metrics(read_stored_runs(spark, str(tmp_path)).metrics).collect()
+    assert {
+        row.model_variant: row.mae for row in read_back
+    } == {f'"v{n}\n': n for n in range(count)}

@@ -10,9 +10,10 @@ from claimcast import cli
 from claimcast.plans import labelling_sql, reports, runs
 from claimcast.plans.catalog import JOBS
 from claimcast.plans.terms_sql import TYPED_SHEET
+from claimcast.reporting import documents
 from claimcast.sources import run_outputs
 from claimcast.sources.errors import IncompleteRunError
-from tests.support import SMALL_GRID, csv_rows, json_rows, run_sql, write_tables
+from tests.support import SMALL_GRID, csv_rows, json_document, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +32,7 @@ def assert_describes(summary, data_dir, folder):
     assert abs(sum(summary[3:7]) - summary.input_rows / 5) <= 1
     assert len(csv_rows(folder / run_outputs.SCORES)) == summary.vehicles_scored
     assert len(csv_rows(folder / run_outputs.FORECAST)) == summary.forecast_rows
-    (document,) = json_rows(folder / run_outputs.METRICS)
+    document = json_document(folder / run_outputs.METRICS)
     claim_figures = document["claim_prediction"]
     assert claim_figures["confusion_matrix"] == [[summary.tn, summary.fp], [summary.fn, summary.tp]]
     assert len(claim_figures["best_params"]) == 4
@@ -50,10 +51,15 @@ def test_the_fully_tuned_model_ranks_every_vehicle_on_its_latest_claim(spark, sa
     latest = run_sql(labelling_sql.LATEST_CLAIMS, sample_dir).sort_by("vehicle_id").to_pylist()
     expected = [(row["vehicle_id"], row["model_variant"]) for row in latest]
     assert sorted(row[:2] for row in ranks) == expected
-    figures = json_rows(tmp_path / run_outputs.METRICS)[0]["claim_prediction"]
+    figures = json_document(tmp_path / run_outputs.METRICS)["claim_prediction"]
     assert 0.7 < figures["auc_roc"] < 0.95 and 0.7 < figures["cv_best_auc"] < 0.95
 
 
+def test_the_fully_tuned_run_learns_from_the_raw_sheet(spark, sample_dir):
+    summary = runs.full_batch_run(spark, sample_dir).first()
+    assert min(summary.auc_roc, summary.cv_best_auc) >= 0.6
+
+
 def test_an_empty_sheet_gives_empty_outputs(spark, empty_dir, tmp_path):
     summary = runs.full_batch_run(spark, empty_dir, str(tmp_path)).first()
     assert_describes(summary, empty_dir, tmp_path)
@@ -101,6 +107,21 @@ def test_the_report_shows_what_it_can_of_broken_files(spark, tmp_path, capsys):
     assert lines.count("Nothing to show.") == 4
 
 
+@pytest.mark.parametrize("name", ["past_scores.parquet", run_outputs.SCORES])
+def test_an_input_with_one_broken_part_is_named_and_not_reported_on(spark, tmp_path, name):
+    tables = {table: [{"run_id": 1}] for table in ("past_forecasts", "past_importances")}
+    tables["model_runs"] = [{"run_id": 1, "metrics_json": "{}"}]
+    folder = write_tables(tmp_path, past_scores=[{"run_id": 1, "risk_score": "0.9"}] * 2, **tables)
+    if name == run_outputs.SCORES:
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "part-0").write_text("run_id,risk_score\n1,0.9\n1,0.9\n")
+    assert runs.analysis_report_job(spark, folder).first()[1:3] == ([], 2)
+    # The junk is made up for this test.
+    (tmp_path / name / "part-9").write_bytes(b"\xff\x00 junk\n1")
+    (headline,) = runs.analysis_report_job(spark, folder).collect()
+    assert headline.missing_inputs == ["scores"] and set(headline[2:]) == {None}
+
+
 def test_scores_alone_and_without_ids_count_a_vehicle_per_row(spark, tmp_path, capsys):
     (tmp_path / run_outputs.SCORES).write_text("risk_score\n0.9\n0.9\n0.1\n")
     assert cli.main(["report", "--input", str(tmp_path)]) == 1
@@ -120,6 +141,23 @@ def test_the_last_of_repeated_keys_in_a_document_counts(spark, tmp_path):
     assert variants == [(1, "a", None, None, None, 2.0, None)]
 
 
+def test_only_one_object_with_at_most_bare_nans_is_readable(spark, tmp_path):
+    # The malformed documents are made up for this test.
+    texts = ['{"a": Infinity}', '{"a": 1, "a": -Infinity}', '{"a": -NaN}', "{}]", "{}, {}", "{} {}"]
+    stored = [{"run_id": n, "metrics_json": text} for n, text in enumerate(texts)]
+    figures = reports.stored_metrics_report(spark, write_tables(tmp_path, model_runs=stored))
+    assert [row.readable for row in figures.collect()] == [False] * len(texts)
+
+
+def test_well_formed_documents_never_reach_python(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "without_repeated_keys", lambda text: 1 / 0)
+    document = r"""{"cost_forecasting": {"by_variant": {"\" NaN\\": {"backtest":
+        {"rmse":NaN, "mae": 2, "mape": 1e999}}}}}"""
+    folder = write_tables(tmp_path, model_runs=[{"run_id": 1, "metrics_json": document}])
+    variants = reports.stored_variant_metrics(spark, folder).collect()
+    assert variants == [(1, '" NaN\\', None, None, None, 2.0, None)]
+
+
 def test_scoring_from_a_saved_model_needs_nothing_but_the_sheet(finished, small_dir, tmp_path):
     folder, _ = finished
     shutil.copy(f"{small_dir}/claim_sheet.parquet", tmp_path)
@@ -150,3 +188,13 @@ def test_every_job_is_a_command():
         assert parser.parse_args([name, "--input", "in", *output]).job is job
     dated = parser.parse_args(["run", "--input", "i", "--output", "o", "--run-date", "2030-01-02"])
     assert dated.run_date == datetime.date(2030, 1, 2)
+
+
+def test_training_options_reach_every_model_and_are_off_by_default():
+    def options(*words):
+        arguments = cli.build_parser().parse_args([*words, "--input", "i", "--output", "o"])
+        return cli.job_options(arguments)
+
+    assert [point.max_fit_rows for point in options("run")["grid"]] == [None] * 16
+    assert [p.max_fit_rows for p in options("run", "--max-fit-rows", "9")["grid"]] == [9] * 16
+    assert options("saved_model_scoring", "--numeric-bins", "256")["settings"].numeric_bins == 256
