@@ -4,9 +4,10 @@
    Its smallest line hash is selected as a fingerprint. Two copies of a run that counts share their
    windows, so they are certain to share fingerprints.
 2. Positions are joined to the fingerprints that occur more than once.
-3. Each match is extended in both directions, to the ends of the windows that selected it, and is
-   compared with the first place of the same extension. A common line can begin many different
-   passages; grouping by extension tells them apart without pairing its positions.
+3. Each match is extended both ways: back to the start of each window that selected it, and forward
+   to its end and line by line beyond. An extension is compared with its own first place. A common
+   line can begin many different passages; grouping by extension tells them apart without pairing
+   its positions.
 4. The later extensions of a document overlap into its longest repeated runs, which are deleted.
 
 Only hashes are shuffled until the last step. Counts and first places are partial aggregates and the
@@ -50,7 +51,7 @@ def drop_repeated_lines(
     positions = materialize(_winnow(lines, min_lines, min_words))
     repeated = materialize(positions.groupBy("fingerprint").count().where("count > 1"))
     matches = look_up(positions, repeated, ["fingerprint"], "left_semi", row_id="doc")
-    runs = materialize(_extend(matches))
+    runs = materialize(_extend(matches, min_lines))
     release(lines, positions, repeated)
 
     places = runs.groupBy("hashes").agg(F.min("place").alias("first"), F.count("*").alias("count"))
@@ -98,15 +99,21 @@ def _winnow(lines: DataFrame, min_lines: int, min_words: int) -> DataFrame:
             transform(windows, (own, i) -> struct(
                 lines[i].hash AS fingerprint,
                 {origin} AS origin,
-                slice(lines, {origin} + 1, {2 * min_lines - 1}) AS around,
+                slice(lines, {origin} + 1, {2 * min_lines}) AS around,
                 filter(slice(windows, {origin} + 1, {min_lines}), w -> w.selected = i) AS windows)),
             position -> size(position.windows) > 0)"""
     return lines.withColumn("windows", F.expr(windows)).select("doc", F.inline(F.expr(positions)))
 
 
-def _extend(matches: DataFrame) -> DataFrame:
-    """A row per extension of a match: its line ``hashes``, its ``place`` and its ``last_line``."""
-    extensions = "transform(windows, w -> slice(around, w.start - origin + 1, w.length))"
+def _extend(matches: DataFrame, min_lines: int) -> DataFrame:
+    """A row per extension of a match: its line ``hashes``, its ``place`` and its ``last_line``.
+
+    Extensions end where they are sure to overlap the next one, so that they chain along any longer
+    run.
+    """
+    lengths = f"sequence(w.length, least({max(min_lines, 2)}, size(around) - w.start + origin))"
+    of_window = f"transform({lengths}, length -> slice(around, w.start - origin + 1, length))"
+    extensions = f"flatten(transform(windows, w -> {of_window}))"
     return matches.select("doc", F.explode(F.expr(extensions)).alias("run")).selectExpr(
         "run.hash AS hashes",
         "struct(doc, run[0].number AS line) AS place",
