@@ -61,7 +61,7 @@ def map_texts(
 def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Recut batches sorted by integer ``keys`` so that none splits a group; add the group bounds."""
+    """Recut batches sorted by integer ``keys`` so that none splits a group; add its bounds."""
     unfinished: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         rows = pa.concat_batches([*unfinished, batch]) if unfinished else batch

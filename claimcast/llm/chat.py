@@ -2,8 +2,8 @@
 
 A turn reads ``<|im_start|>role<|im_sep|>text<|im_end|>`` and a line break. A conversation is
 rendered whole and encoded once, so its tokens are those that the model will see. The span of each
-text is then found among the token spans by binary search. The three markers are tokens of their own,
-so no token lies partly inside a text.
+text is then found among the token spans by binary search. The three markers are tokens of their
+own, so no token lies partly inside a text.
 
 Inside roles and texts, ``<|`` gains a backslash between its characters, as does ``<\\|`` and so on.
 No content can therefore pose as a marker, and the original can always be read back.
@@ -94,9 +94,9 @@ class ChatFormatter:
         0, unless it exceeds ``part_chars``. Then it is cut between turns and spread over tasks; its
         parts, in ascending order, join up to exactly the text, tokens and mask of the whole.
 
-        Turns are ordered by number, null last, and then by role and text. Repeated rows are repeated
-        turns. A null role or text is empty, rows with a null id form one conversation, and other
-        columns are not read.
+        Turns are ordered by number, null last, and then by role and text. Repeated rows are
+        repeated turns. A null role or text is empty, rows with a null id form one conversation, and
+        other columns are not read.
         """
         schema = StructType.fromDDL(_FORMATTED)
 
@@ -111,9 +111,9 @@ class ChatFormatter:
         """Read the output of :meth:`format` back, into a row of sizes and digests per conversation.
 
         ``turns_sha256`` covers each turn's role and text, with a line break after both, as parsed
-        from the formatted text. ``loss_chars`` and ``loss_sha256`` cover the unescaped text that the
-        tokens under the mask decode to. A digest cannot be computed in pieces, so the parts of a
-        conversation stream through one task, which holds one batch at a time.
+        from the formatted text. ``loss_chars`` and ``loss_sha256`` cover the unescaped text that
+        the tokens under the mask decode to. A digest cannot be computed in pieces, so the parts of
+        a conversation stream through one task, which holds one batch at a time.
         """
         schema = StructType.fromDDL(_AUDITED)
 

@@ -15,8 +15,9 @@ def forward_backward(
     """Each position's label probabilities, and how often each transition is expected in all.
 
     ``scores`` has a row of label scores per position, and ``bounds`` cuts the rows into sequences.
-    ``transitions[a, b]`` scores label ``b`` right after ``a``. The sequences advance in step, longest
-    first, so a step is one matrix product. Probabilities are rescaled at each, and never underflow.
+    ``transitions[a, b]`` scores label ``b`` right after ``a``. The sequences advance in step,
+    longest first, so a step is one matrix product. Probabilities are rescaled at each, and never
+    underflow.
     """
     lengths = np.diff(bounds)
     ranks = np.argsort(np.argsort(-lengths, kind="stable"))
@@ -24,7 +25,9 @@ def forward_backward(
     edges = bounds_of(np.bincount(steps))
     places = edges[steps] + np.repeat(ranks, lengths)
     rows = [slice(start, stop) for start, stop in pairwise(edges.tolist())]
-    moves = [(slice(old.start, old.start + new.stop - new.start), new) for old, new in pairwise(rows)]
+    moves = [
+        (slice(old.start, old.start + new.stop - new.start), new) for old, new in pairwise(rows)
+    ]
 
     emitted = np.empty(scores.shape)
     emitted[places] = np.exp(scores - scores.max(axis=1, keepdims=True))

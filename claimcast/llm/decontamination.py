@@ -1,12 +1,12 @@
 """Find benchmark items in training documents, by SimHash over windows of each item's size.
 
 For every item size, a window of that size starts at every word of a document. Its SimHash is looked
-up among those of the items, and each item within the Hamming radius is verified by the exact weighted
-Jaccard similarity of the two bags of shingles. A shingle weighs as much as its words are long, so
-function words count for little.
+up among those of the items, and each item within the Hamming radius is verified by the exact
+weighted Jaccard similarity of the two bags of shingles. A shingle weighs as much as its words are
+long, so function words count for little.
 
-Most windows need no fingerprint: where too little of the weight belongs to shingles that any item of
-that size has, verification is bound to fail. Passing over these changes no result.
+Most windows need no fingerprint: where too little of the weight belongs to shingles that any item
+of that size has, verification is bound to fail. Passing over these changes no result.
 
 The benchmark goes to the documents, in blocks of bounded size. The texts are never shuffled.
 """
@@ -31,7 +31,8 @@ from claimcast.llm.simhash import HammingIndex, fingerprints
 from claimcast.llm.words import Words
 from claimcast.sources.workspace import materialize, release
 
-# The benchmark text that is collected, indexed and broadcast at once. Each block is one corpus pass.
+# The benchmark text that is collected, indexed and broadcast at once. Each block is one corpus
+# pass.
 BLOCK_CHARS = 8_000_000
 MAX_WORD_WEIGHT = 12
 
@@ -44,7 +45,8 @@ class Matching:
     """When a window counts as an item.
 
     A copy that differs only in case, spacing or punctuation has the item's own fingerprint and is
-    always found. Edits move the fingerprint: by about 10 bits at a similarity of 0.8, and 12 at 0.7.
+    always found. Edits move the fingerprint: by about 10 bits at a similarity of 0.8, and 12 at
+    0.7.
     """
 
     shingle_words: int = 3
@@ -67,12 +69,12 @@ def mark_contaminated(
     """All rows and columns of ``docs``, with ``contaminated`` and ``matches`` added or replaced.
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. A match is an ``item_id`` with its most
-    similar window, the first on a tie: ``first_char`` from 0, ``n_chars`` and ``similarity``. A text
-    shorter than an item is compared whole.
+    similar window, the first on a tie: ``first_char`` from 0, ``n_chars`` and ``similarity``. A
+    text shorter than an item is compared whole.
 
-    Null and empty texts, and those with fewer words than a shingle, match nothing on either side; an
-    empty benchmark marks nothing. Repeated items match once, repeated documents each get the same
-    result, and null ids are carried like any other.
+    Null and empty texts, and those with fewer words than a shingle, match nothing on either side;
+    an empty benchmark marks nothing. Repeated items match once, repeated documents each get the
+    same result, and null ids are carried like any other.
     """
     by_doc = _find(keyed_texts(docs, id_column, text_column), benchmark, matching, block_chars)
     marks = {"contaminated": F.isnotnull("matches"), "matches": F.coalesce("matches", F.array())}
@@ -113,8 +115,8 @@ class Shingled:
 
     def bag(self, start: int, stop: int) -> Counter:
         """The total weight of each shingle in a window."""
-        bag = Counter()
-        for shingle, weight in zip(self.hashes[start:stop].tolist(), self.weights[start:stop].tolist()):
+        bag, own = Counter(), slice(start, stop)
+        for shingle, weight in zip(self.hashes[own].tolist(), self.weights[own].tolist()):
             bag[shingle] += weight
         return bag
 
@@ -143,7 +145,8 @@ class _ItemIndex:
         owners, best = docs.owners(starts).tolist(), {}
         for window, item in self._hamming.search(prints, sizes):
             start, stop, key = starts[window], stops[window], (owners[window], item)
-            seen, wanted = docs.bag(start, stop), self._items.bag(*self._items.bounds[item : item + 2])
+            seen = docs.bag(start, stop)
+            wanted = self._items.bag(*self._items.bounds[item : item + 2])
             common = (seen & wanted).total()
             similarity = common / (seen.total() + wanted.total() - common)
             if similarity >= self._matching.min_similarity and similarity > best.get(key, [0])[-1]:
@@ -154,8 +157,8 @@ class _ItemIndex:
     def _windows(self, docs: Shingled) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, stop and item size of every window that verification could accept.
 
-        A *hit* is a shingle that some item of a size has. Hits lie on one line, size after size, so a
-        running sum gives the most weight that any window can share with an item.
+        A *hit* is a shingle that some item of a size has. Hits lie on one line, size after size, so
+        a running sum gives the most weight that any window can share with an item.
         """
         share, stride = self._matching.min_similarity, len(docs.hashes) + len(self._lightest)
         places = np.flatnonzero(self._may_be_known[docs.hashes >> 64 - _FILTER_BITS])
@@ -182,7 +185,9 @@ class _ItemIndex:
         return starts[possible], stops[possible], sizes[possible]
 
 
-def _find(texts: DataFrame, benchmark: DataFrame, matching: Matching, block_chars: int) -> DataFrame:
+def _find(
+    texts: DataFrame, benchmark: DataFrame, matching: Matching, block_chars: int
+) -> DataFrame:
     """The stored ``matches`` of each ``doc`` that has any."""
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").where("text != ''").distinct()
     blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_chars)
@@ -206,7 +211,9 @@ def _scan(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     return found
 
 
-def _match_batches(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _match_batches(
+    shared: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     index = cloudpickle.loads(shared.value)
     places = [(name, pa.int64()) for name in ("item_id", "first_char", "n_chars")]
     match_type = pa.struct([*places, ("similarity", pa.float64())])

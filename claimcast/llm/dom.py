@@ -42,11 +42,11 @@ _IMPLIED_ENDS = {
 
 # Words by which classes, ids and ARIA roles announce that an element is not the article.
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer gdpr
-    header masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup
-    promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner
+    breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog
+    footer gdpr header masthead menu menubar modal nav navbar navigation newsletter notice pager
+    pagination popup promo related replies reply share sharing sidebar signup social sponsor
+    sponsored subscribe toolbar topbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # Classes such as "has-sidebar" or "tag-social" describe an element's setting, not the element.
@@ -60,8 +60,8 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 class Node:
     """An element, or with the tag ``TEXT`` a block of text.
 
-    ``label`` is the tag with the first class or the id, and ``landmarks`` says which of main, article
-    and h1 the subtree holds. Characters are counted over the subtree.
+    ``label`` is the tag with the first class or the id, and ``landmarks`` says which of main,
+    article and h1 the subtree holds. Characters are counted over the subtree.
     """
 
     tag: str

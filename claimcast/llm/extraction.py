@@ -40,7 +40,9 @@ def induce_wrappers(
         return pa.table({"host": examples["host"][:1], "wrapper": wrapper})
 
     url = named(url_column)
-    hosted = pages.select(host_of(url).alias("host"), url.alias("url"), named(html_column).alias("html"))
+    hosted = pages.select(
+        host_of(url).alias("host"), url.alias("url"), named(html_column).alias("html")
+    )
     examples = sample_groups(hosted.where("host != ''"), "host", F.xxhash64("url"), example_pages)
     wrappers = examples.groupBy("host").applyInArrow(induce, "host string, wrapper string")
     return materialize(wrappers.dropna())
@@ -55,12 +57,14 @@ def extract_main_text(
 ) -> DataFrame:
     """All rows and columns of ``pages``, with the article in ``text_column``, added or replaced.
 
-    The whole html is read. Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-    and reader comments are left out, and the remaining blocks are joined by line breaks. ``wrappers``
-    default to those of :func:`induce_wrappers`. Pages meet them by a size-checked or salted lookup.
+    The whole html is read. Menus, headers, footers, sidebars, notices, adverts, forms, scripts,
+    styles and reader comments are left out, and the remaining blocks are joined by line breaks.
+    ``wrappers`` default to those of :func:`induce_wrappers`. Pages meet them by a size-checked or
+    salted lookup.
 
-    A null or empty html gives an empty text. A page with a null URL, or alone on its host, is read by
-    its own structure. Repeated rows each get the same text, and copies never make an article template.
+    A null or empty html gives an empty text. A page with a null URL, or alone on its host, is read
+    by its own structure. Repeated rows each get the same text, and copies never make an article
+    template.
     """
 
     def extract(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

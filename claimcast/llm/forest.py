@@ -1,10 +1,10 @@
 """A MinHash LSH forest (Bawa, Condie and Ganesan, 2005), searched until a target recall.
 
-In each tree a set's label is a string of MinHash digits, and the sets sorted by label are the leaves
-of a prefix trie. Two sets of Jaccard similarity ``s`` share a prefix of ``k`` digits with probability
-``s ** k``. The search starts from whole labels and shortens the prefix by one digit, in one tree after
-the other. Each such move is a *step*. A set stops at the first step by which even the least similar
-partner that it could have is met with the target probability.
+In each tree a set's label is a string of MinHash digits, and the sets sorted by label are the
+leaves of a prefix trie. Two sets of Jaccard similarity ``s`` share a prefix of ``k`` digits with
+probability ``s ** k``. The search starts from whole labels and shortens the prefix by one digit, in
+one tree after the other. Each such move is a *step*. A set stops at the first step by which even
+the least similar partner that it could have is met with the target probability.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ _LARGE_SET = 32
 class Forest:
     """The shape of the forest, and how far its search has to go.
 
-    A pair at ``threshold`` is met with probability ``recall``, and a closer one far more surely: with
-    these defaults a pair at 0.9 is missed once in a billion.
+    A pair at ``threshold`` is met with probability ``recall``, and a closer one far more surely:
+    with these defaults a pair at 0.9 is missed once in a billion.
     """
 
     threshold: float = 0.8
@@ -53,7 +53,8 @@ class Forest:
     def steps_by_size(self) -> np.ndarray:
         """Where a set of each size stops; the last entry holds for all larger ones.
 
-        The similarities of small sets are coarse fractions, so their partners lie above the threshold.
+        The similarities of small sets are coarse fractions, so their partners lie above the
+        threshold.
         """
         steps = [0]
         for size in range(1, _LARGE_SET):
@@ -125,7 +126,7 @@ class Leaves:
     signatures: np.ndarray
 
     def may_link(self, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
-        """Whether a pair is its cell's to compare, and is close enough in size to reach a threshold."""
+        """Whether a pair is its cell's to compare, and close enough in size for the threshold."""
         sizes = self.sizes[left], self.sizes[right]
         balanced = np.minimum(*sizes) / np.maximum(*sizes) >= threshold
         return balanced & (self.sides[left] == -self.sides[right])

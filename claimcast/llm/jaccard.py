@@ -1,6 +1,7 @@
 """Join documents by the Jaccard similarity of their word shingles, through an LSH forest.
 
-1. One pass turns each text into a digest of its shingle set and a signature. Equal sets go on as one.
+1. One pass turns each text into a digest of its shingle set and a signature. Equal sets go on as
+   one.
 2. Each tree is cut at the shortest prefix that the search reaches, and subtrees with a single leaf
    drop out. A large subtree is dealt into blocks, and each pair of blocks is a cell of its own.
 3. The cells are walked on signatures alone, to learn which texts each of them needs.
@@ -51,13 +52,14 @@ def jaccard_join(
 ) -> DataFrame:
     """For each row its integer id, ``class_id``, ``n_links`` and ``kept``.
 
-    Two rows are linked if their shingle sets reach the forest's threshold. ``n_links`` counts a row's
-    direct links, copies included. ``class_id`` is the smallest id that links lead to, and the row
-    with that id is ``kept``.
+    Two rows are linked if their shingle sets reach the forest's threshold. ``n_links`` counts a
+    row's direct links, copies included. ``class_id`` is the smallest id that links lead to, and the
+    row with that id is ``kept``.
 
     Words are runs of letters and digits, in any case; a text with fewer than ``shingle_words`` is
     one shingle. Rows with a null id, and null, empty or wordless texts, link with nothing. Repeated
-    rows are copies of each other, rows that share an id share a class, and other columns are not read.
+    rows are copies of each other, rows that share an id share a class, and other columns are not
+    read.
     """
     texts = keyed_texts(docs, id_column, text_column)
     classes = _classify(texts, shingle_words, forest, block_documents)
@@ -72,7 +74,7 @@ def drop_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     forest: Forest = Forest(),
 ) -> DataFrame:
-    """The rows that :func:`jaccard_join` keeps, with all their columns: exactly one of each class."""
+    """The rows that :func:`jaccard_join` keeps, with all their columns: one of each class."""
     texts = keyed_texts(docs, id_column, text_column)
     classes = _classify(texts, shingle_words, forest, BLOCK_DOCUMENTS)
     kept_rows = F.count_if(F.col("id") == F.col("class_id")).alias("kept_rows")
@@ -112,7 +114,9 @@ def _plant(originals: DataFrame, forest: Forest) -> DataFrame:
     """A narrow row per set and ``tree``, with a hash of the prefix that names its ``subtree``."""
     label_bytes = forest.depth * DIGIT.itemsize
     subtrees = [
-        F.xxhash64(F.lit(tree), F.substring("signature", tree * label_bytes + 1, n * DIGIT.itemsize))
+        F.xxhash64(
+            F.lit(tree), F.substring("signature", tree * label_bytes + 1, n * DIGIT.itemsize)
+        )
         for tree, n in enumerate(forest.shortest_prefixes())
     ]
     in_each_tree = F.posexplode(F.array(*subtrees)).alias("tree", "subtree")
@@ -173,7 +177,8 @@ def _verify(forest: Forest, shingle_words: int, batches: Batches) -> Batches:
         leaves = _leaves(cell, [len(cell)])
         for left, right in forest.first_meetings(leaves, steps):
             common = overlaps[left, right]
-            linked = common / (leaves.sizes[left] + leaves.sizes[right] - common) >= forest.threshold
+            union = leaves.sizes[left] + leaves.sizes[right] - common
+            linked = common / union >= forest.threshold
             tally.add(left[linked], right[linked])
         return tally
 

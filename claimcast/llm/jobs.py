@@ -49,8 +49,8 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every document with the licenses that it names or quotes.
 
-    The ``base`` columns and the two word positions cover the names of the MIT, Apache and GNU licenses
-    alone. ``labels`` covers all templates, and ``score`` is the best similarity, or 0.
+    The ``base`` columns and the two word positions cover the names of the MIT, Apache and GNU
+    licenses alone. ``labels`` covers all templates, and ``score`` is the best similarity, or 0.
     """
     scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
     base = F.filter("spans", lambda span: span["template"] < len(BASE_PHRASES))
@@ -109,7 +109,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     found = fit_language_model(docs.where(~held_out)).predict("text").alias("found")
     predicted = docs.select("doc_id", held_out.alias("held_out"), found)
-    return predicted.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+    return predicted.select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ A word is described by its character n-grams, its prefixes and suffixes, and its
 of each language's commonest words. Learned transitions make a word follow its neighbours unless its
 own evidence says otherwise, so a text may switch languages anywhere.
 
-The lexicon is counted over all labelled documents. The weights are fitted on a bounded sample of them:
-only documents have labels, so passages of different languages are spliced into sequences in which
-every word's language is known. Prediction is a column expression and shuffles nothing.
+The lexicon is counted over all labelled documents. The weights are fitted on a bounded sample of
+them: only documents have labels, so passages of different languages are spliced into sequences in
+which every word's language is known. Prediction is a column expression and shuffles nothing.
 """
 
 from __future__ import annotations
@@ -83,7 +83,7 @@ class LanguageModel:
         return map_texts(text, predict_slices, returns, _SLICE_BUDGET // len(self.languages))
 
     def segments(self, text: Column | str) -> Column:
-        """A text's runs of words of one ``lang``, from character ``start``, counted from 0, to ``end``."""
+        """A text's runs of words of one ``lang``, as character offsets ``start`` and ``end``."""
 
         def segment_slices(slices: TextSlices) -> Iterator[pa.Array]:
             return map(self._runs, slices)
@@ -103,13 +103,17 @@ class LanguageModel:
         shares[lengths > 0] = np.add.reduceat(chances, words.bounds[:-1][lengths > 0])
         lettered = [any(map(str.isalpha, text)) for text in texts]
         names = np.where(lettered, np.array(self.languages)[shares.argmax(axis=1)], UNDETERMINED)
-        scores = np.minimum(shares.max(axis=1) / np.maximum(lengths, 1), 1) * (names != UNDETERMINED)
+        scores = np.minimum(shares.max(axis=1) / np.maximum(lengths, 1), 1)
+        scores[names == UNDETERMINED] = 0
         return pa.StructArray.from_arrays([names, scores], ["lang", "score"])
 
     def _runs(self, texts: Sequence[str]) -> pa.Array:
         words, chances = self._label(texts)
-        labels, owners = chances.argmax(axis=1), np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-        edges = np.flatnonzero(np.diff(owners * len(self.languages) + labels, prepend=-1, append=-1))
+        labels = chances.argmax(axis=1)
+        owners = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+        edges = np.flatnonzero(
+            np.diff(owners * len(self.languages) + labels, prepend=-1, append=-1)
+        )
         firsts, lasts = edges[:-1], edges[1:] - 1
         origins = words.origins[owners[firsts]]
         names = np.array(self.languages)[labels[firsts]]
@@ -138,7 +142,9 @@ def fit_language_model(
     passages = _sample_passages(rows, sample_documents, sample_passages) or {UNDETERMINED: [""]}
     languages = tuple(sorted(passages))
     lexicon = _count_lexicon(rows, languages)
-    return LanguageModel(languages, lexicon, *_train([passages[name] for name in languages], lexicon))
+    return LanguageModel(
+        languages, lexicon, *_train([passages[name] for name in languages], lexicon)
+    )
 
 
 def keep_identified(
@@ -148,9 +154,11 @@ def keep_identified(
     min_score: float = MIN_SCORE,
     languages: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, whose text reaches ``min_score`` in one of ``languages`` (default: any)."""
+    """The rows, unchanged, whose text reaches ``min_score`` in one of ``languages``, or in any."""
     wanted = [name for name in languages or model.languages if name != UNDETERMINED]
-    judged = docs.select(F.struct("*").alias("row"), model.predict(named(text_column)).alias("found"))
+    judged = docs.select(
+        F.struct("*").alias("row"), model.predict(named(text_column)).alias("found")
+    )
     accepted = F.col("found.lang").isin(wanted) & (F.col("found.score") >= min_score)
     return judged.where(accepted).select("row.*")
 
@@ -222,7 +230,8 @@ def _count_lexicon(rows: DataFrame, languages: Sequence[str]) -> Lexicon:
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     commonest = counts.withColumn("rank", rank).where(F.col("rank") <= LEXICON_WORDS)
     listed = [row for row in commonest.collect() if row.lang in languages]
-    # The hash zero is always listed, with the tag of an unknown word, so every search finds an entry.
+    # The hash zero is always listed, with the tag of an unknown word, so every search finds an
+    # entry.
     hashes = np.array([0, *(row.word for row in listed)], np.int64).view(np.uint64)
     words, places = np.unique(hashes, return_inverse=True)
     rates = np.zeros((len(words), len(languages)))
@@ -264,7 +273,11 @@ def _train(passages: Sequence[Sequence[str]], lexicon: Lexicon) -> list[np.ndarr
 
 
 def _gradients(
-    words: Words, spliced: np.ndarray, lexicon: Lexicon, weights: np.ndarray, transitions: np.ndarray
+    words: Words,
+    spliced: np.ndarray,
+    lexicon: Lexicon,
+    weights: np.ndarray,
+    transitions: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Observed minus expected counts, of the features and of the transitions."""
     truth = np.eye(len(transitions))[np.repeat(spliced, np.diff(words.bounds))]

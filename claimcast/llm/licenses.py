@@ -51,15 +51,16 @@ def scan_licenses(
     A span has a ``first_word`` and ``last_word``, counted from 0, its ``template`` (an index into
     ``templates``), that template's ``label``, and a ``similarity``: the words aligned in order, in
     runs of ``gram_words`` or more, as a share of the longer of span and template. A fuzzy template
-    needs ``min_similarity`` and survives edits of up to ``max_drift`` words each. Any other template
-    is reported at every place where all its words stand in a row. Spans may overlap.
+    needs ``min_similarity`` and survives edits of up to ``max_drift`` words each. Any other
+    template is reported at every place where all its words stand in a row. Spans may overlap.
 
     A null or empty text has no words and no spans. Repeated rows each get the same result, a null
     id is returned as it is, and other columns are not read.
     """
     positions, sizes = _template_positions(docs.sparkSession, templates, gram_words)
     grams = _rolling_grams(keyed_texts(docs, id_column, text_column), sizes)
-    # Each text begins with an empty word, which stands for the row whether or not anything is found.
+    # Each text begins with an empty word, which stands for the row whether or not anything is
+    # found.
     stands_for_row = (F.col("word") < 0) & (F.col("size") == sizes[0])
     hits = materialize(
         grams.join(F.broadcast(positions), "hash", "left")
@@ -151,7 +152,7 @@ def _verify(bands: DataFrame, max_drift: int, min_similarity: float) -> DataFram
 
 
 def _align(votes: list[list[int]], size: int, max_drift: int) -> tuple[int, int, int]:
-    """The words in a band's best chain of runs that ascend on both sides, its first and its last."""
+    """A band's best chain of runs that ascend on both sides: its words, its first and its last."""
     by_diagonal = sorted((word - offset, word) for word, offset in votes)
     runs = []
     for _, members in groupby(enumerate(by_diagonal), lambda e: (e[1][0], e[1][1] - e[0])):

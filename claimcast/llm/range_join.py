@@ -1,11 +1,11 @@
 """Link embeddings by cosine with an exact metric range join.
 
-On unit vectors, a cosine of at least ``c`` is a distance of at most ``r = sqrt(2 - 2c)``. Every vector
-is at home with its nearest pivot. If ``x``, at home with ``p``, links to ``y``, at home with ``q``,
-the triangle inequality gives ``d(x, q) <= d(y, q) + r <= d(y, p) + r <= d(x, p) + 2r``, and the same for
-``y``. Both also lie within ``r`` of the plane between the pivots. So a vector is copied to the boundary
-of its cell with another only if it meets these bounds. Each cell and each boundary then joins on its
-own, and no link is lost or found twice.
+On unit vectors, a cosine of at least ``c`` is a distance of at most ``r = sqrt(2 - 2c)``. Every
+vector is at home with its nearest pivot. If ``x``, at home with ``p``, links to ``y``, at home with
+``q``, the triangle inequality gives ``d(x, q) <= d(y, q) + r <= d(y, p) + r <= d(x, p) + 2r``, and
+the same for ``y``. Both also lie within ``r`` of the plane between the pivots. So a vector is
+copied to the boundary of its cell with another only if it meets these bounds. Each cell and each
+boundary then joins on its own, and no link is lost or found twice.
 
 A crowded cell is dealt into blocks, so that a task holds two blocks at most. The bounds prune well
 where embeddings form clusters. On vectors spread evenly over many dimensions no exact method can
@@ -54,8 +54,8 @@ def cosine_range_join(
     """For each row its integer id, ``n_links``, ``component_id`` and ``kept``.
 
     Two rows are linked if their cosine, in double precision, is ``min_cosine`` or more. ``n_links``
-    counts a row's direct links, copies included. ``component_id`` is the smallest id that links lead
-    to, and the row with that id is ``kept``.
+    counts a row's direct links, copies included. ``component_id`` is the smallest id that links
+    lead to, and the row with that id is ``kept``.
 
     A row with a null id links with nothing, nor does a vector that is null, empty or zero or has a
     null or non-finite component. Vectors of different lengths never link. Repeated rows are copies
@@ -133,17 +133,23 @@ def _replicate(pivots: Broadcast, blocks: Broadcast, radius: float, batches: Bat
         draws = (mix(rows["original"].to_numpy().view(np.uint64)) >> 1).view(np.int64)
         own_blocks = firsts[homes] + draws % counts[homes]
         points = _unit(_matrix(rows))
-        senders, cells = np.nonzero(in_reach(points, homes, _pivots_of(pivots.value, dimension), radius))
+        senders, cells = np.nonzero(
+            in_reach(points, homes, _pivots_of(pivots.value, dimension), radius)
+        )
         senders, others = np.repeat(senders, counts[cells]), ranges(firsts[cells], counts[cells])
         for start in range(0, len(senders), BLOCK_ROWS):
             some = slice(start, start + BLOCK_ROWS)
             pair = own_blocks[senders[some]], others[some]
             copies = rows.drop_columns("home").take(senders[some])
-            yield _with_columns(copies, block=pair[0], low=np.minimum(*pair), high=np.maximum(*pair))
+            yield _with_columns(
+                copies, block=pair[0], low=np.minimum(*pair), high=np.maximum(*pair)
+            )
 
 
-def in_reach(points: np.ndarray, homes: np.ndarray, pivots: np.ndarray, radius: float) -> np.ndarray:
-    """For unit vectors and each pivot, whether that pivot's cell can hold a vector within ``radius``."""
+def in_reach(
+    points: np.ndarray, homes: np.ndarray, pivots: np.ndarray, radius: float
+) -> np.ndarray:
+    """For unit vectors and each pivot, whether its cell can hold a vector within ``radius``."""
     squares = _squared_distances(points, pivots)
     to_home = squares[np.arange(len(points)), homes, None]
     by_triangle = np.sqrt(squares) - np.sqrt(to_home) <= 2 * radius

@@ -14,8 +14,8 @@ def sample_groups(rows: DataFrame, key: str, draw: Column, size: int) -> DataFra
     """Up to ``size`` rows per value of ``key``, chosen by the hash ``draw`` and ranked by it.
 
     Crowded groups are thinned where they lie, to a few times ``size`` rows, so that no task is sent
-    much of one. They are those with over one in ``MAX_THINNED_GROUPS`` of the rows, which bounds the
-    broadcast of their sizes. The rank, from 1, is the added column ``pick``.
+    much of one. They are those with over one in ``MAX_THINNED_GROUPS`` of the rows, which bounds
+    the broadcast of their sizes. The rank, from 1, is the added column ``pick``.
     """
     expected = OVERSAMPLING * size
     crowded = F.col("count") > max(expected, rows.count() / MAX_THINNED_GROUPS)

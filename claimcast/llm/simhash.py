@@ -21,7 +21,8 @@ def fingerprints(
     Running sums make the cost independent of how long the windows are and how much they overlap.
     """
     places = len(hashes) + 1
-    covered = np.cumsum(np.bincount(starts, None, places) - np.bincount(stops, None, places))[:-1] > 0
+    opened = np.bincount(starts, minlength=places) - np.bincount(stops, minlength=places)
+    covered = opened.cumsum()[:-1] > 0
     hashes, weights, rank = hashes[covered], weights[covered], bounds_of(covered)
     starts, stops, prints = rank[starts], rank[stops], np.zeros(len(starts), np.uint64)
     for bit in range(BITS):
@@ -33,8 +34,8 @@ def fingerprints(
 class HammingIndex:
     """Fingerprints in groups, sorted by each of their blocks (Norouzi, Punjani and Fleet, 2012).
 
-    Two fingerprints within ``radius`` bits differ in at most ``radius // BLOCKS`` bits of some block.
-    Probing every block with all such changes is therefore certain to find them.
+    Two fingerprints within ``radius`` bits differ in at most ``radius // BLOCKS`` bits of some
+    block. Probing every block with all such changes is therefore certain to find them.
     """
 
     def __init__(self, prints: np.ndarray, groups: np.ndarray, radius: int):
@@ -42,12 +43,14 @@ class HammingIndex:
         keys = _block_keys(prints, groups).ravel()
         order = np.argsort(keys)
         self._keys, self._owners = keys[order], order // BLOCKS
-        self._flips = np.flatnonzero(np.bitwise_count(np.arange(1 << _BLOCK_BITS)) <= radius // BLOCKS)
+        self._flips = np.flatnonzero(
+            np.bitwise_count(np.arange(1 << _BLOCK_BITS)) <= radius // BLOCKS
+        )
         self._occupied = np.zeros(BLOCKS << _BLOCK_BITS, bool)
         self._occupied[keys % len(self._occupied)] = True
 
     def search(self, prints: np.ndarray, groups: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Each pair of a query's position and that of a fingerprint in its group and radius, once."""
+        """The positions of each query and each fingerprint of its group within the radius, once."""
         at_once = max(1, _PROBES_AT_ONCE // (BLOCKS * len(self._flips)))
         for start in range(0, len(prints), at_once):
             some = slice(start, start + at_once)

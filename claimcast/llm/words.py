@@ -31,7 +31,8 @@ class Words:
     """The words of several texts. A word's hash depends on its lower-cased characters alone.
 
     ``codes`` holds the code points of all texts, with zero for whatever lies between words. Text
-    ``i`` begins there at ``origins[i]``, and owns the words from ``bounds[i]`` to ``bounds[i + 1]``.
+    ``i`` begins there at ``origins[i]``, and owns the words from ``bounds[i]`` to
+    ``bounds[i + 1]``.
     """
 
     codes: np.ndarray

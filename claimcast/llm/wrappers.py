@@ -1,9 +1,9 @@
 """Induce a site's wrapper from a few of its pages, and read the article of any page through it.
 
 Pages are aligned by simple tree matching (Yang, 1991): two nodes match if their labels and their
-parents do, and children are paired in order so that as many nodes as possible match. Text that is the
-same at an aligned place on most pages is the site's template. The other places are slots, and the one
-that carries most of the varying text is the article.
+parents do, and children are paired in order so that as many nodes as possible match. Text that is
+the same at an aligned place on most pages is the site's template. The other places are slots, and
+the one that carries most of the varying text is the article.
 """
 
 from __future__ import annotations
@@ -79,12 +79,13 @@ def extract_article(html: str, wrapper: Place) -> str:
 
 
 def match_trees(node: Node, place: Place) -> tuple[int, Alignment]:
-    """The best top-down alignment, and its score: one per matched node, and one more for equal text."""
+    """The best top-down alignment. It scores one per matched node, and one more for equal text."""
     if node.label != place.label:
         return 0, []
     if node.tag == TEXT:
         return 1 + (_checksum(node.text) in place.texts), [(node, place)]
-    # Entry j is the best for the children so far and the first j places, as a linked list of matches.
+    # Entry j is the best for the children so far and the first j places, as a linked list of
+    # matches.
     best: list[tuple[int, tuple | None]] = [(0, None)] * (len(place.children) + 1)
     for child in node.children if place.children else ():
         row = [best[0]]
@@ -110,7 +111,7 @@ def _read(html: str) -> Node:
 
 
 def _drop_furniture(node: Node, page_chars: int) -> None:
-    """Remove lists of links and what the markup itself calls furniture, unless it wraps the article.
+    """Remove lists of links and what the markup calls furniture, unless it wraps the article.
 
     Adverts, comments and teasers vary from page to page, so alignment alone would keep them.
     """
@@ -186,7 +187,7 @@ def _varying_chars(page: Node, places: dict[Node, Place]) -> dict[Node, int]:
 
 
 def _main_slots(node: Node, weights: dict[Node, float]) -> list[Node]:
-    """Descend while one container holds the bulk of the weight, taking its title and its like along."""
+    """Descend while one container holds most of the weight, taking its title and its like along."""
     children = [child for child in node.children if weights[child]]
     if node.tag == "article" or not children:
         return [node]
@@ -212,7 +213,7 @@ def _main_slots(node: Node, weights: dict[Node, float]) -> list[Node]:
 
 
 def _is_marked(node: Node, share: float) -> bool:
-    """Whether the markup puts the article here. Teasers are articles too, but small and untitled."""
+    """Whether the markup puts the article here. Teasers are small articles without a title."""
     is_article = "article" in node.landmarks and ("h1" in node.landmarks or share >= 1 / 4)
     return is_article or "main" in node.landmarks
 
