@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -37,15 +38,20 @@ _MODULES = (
     streams,
 )
 
-# A job is a public function that one of these modules defines itself.
-JOBS: dict[str, Job] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member)
-    and member.__module__ == module.__name__
-    and not name.startswith("_")
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define themselves."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(*_MODULES)
 
 
 def purpose(job: Job) -> str:
