@@ -17,6 +17,8 @@ from dataclasses import dataclass, field
 from claimcast.llm.dom import HEADINGS, PROSE, TEXT, Node, parse
 
 CONSTANT_SHARE = 0.6
+# What it takes to be template inside the main slot: in general, and for its first or last block.
+ARTICLE_CONSTANT_SHARE, ARTICLE_CONSTANT_PAGES, EDGE_CONSTANT_PAGES = 0.9, 5, 3
 # Pages with this much text in common show one article twice, and would make it look constant.
 COPY_SHARE = 0.8
 # Matching is quadratic, so larger pages do not serve as examples. They are still extracted whole.
@@ -49,12 +51,12 @@ def induce_wrapper(pages: Iterable[str]) -> str | None:
     if len(examples) < 2:
         return None
     root = Place("body")
-    alignments = [_merge(page, root, dict(match_trees(page, root)[1])) for page in examples]
-    quorum = max(2, CONSTANT_SHARE * len(examples))
-    _keep_common(root, quorum)
-    for page, places in zip(examples, alignments):
+    aligned = [(page, _merge(page, root, dict(match_trees(page, root)[1]))) for page in examples]
+    _keep_common(root, quorum=max(2, CONSTANT_SHARE * len(examples)))
+    for page, places in aligned:
         for node, chars in _varying_chars(page, places).items():
             places[node].varying += chars / len(examples)
+    _spare_coincidences([[own[node] for node in _slot_blocks(page, own)] for page, own in aligned])
     return json.dumps(_to_lists(root), separators=(",", ":"))
 
 
@@ -67,15 +69,8 @@ def extract_article(html: str, wrapper: Place) -> str:
     """The text blocks of a page's main slot that are not template, joined by line breaks."""
     page = _read(html)
     places = dict(match_trees(page, wrapper)[1])
-    varying = _varying_chars(page, places)
-    if not varying[page]:
-        # The examples were mostly versions of this very article.
-        varying = _varying_chars(page, {})
-    # What a slot holds across the site counts too, so a short article beats a long neighbour.
-    usual = {node: place.varying for node, place in places.items() if varying[node]}
-    weights = {node: chars + usual.get(node, 0) for node, chars in varying.items()}
-    blocks = (node for slot in _main_slots(page, weights) for node in slot.walk())
-    return "\n".join(node.text for node in blocks if node.tag == TEXT and varying[node])
+    blocks = _slot_blocks(page, places)
+    return "\n".join(node.text for node in blocks if not _is_template(node, places))
 
 
 def match_trees(node: Node, place: Place) -> tuple[int, Alignment]:
@@ -173,19 +168,42 @@ def _keep_common(place: Place, quorum: float) -> None:
         _keep_common(child, quorum)
 
 
+def _spare_coincidences(articles: list[list[Place]]) -> None:
+    """Demand more of constants among the blocks of articles, which can share a text by chance."""
+    for place in {place for blocks in articles for place in blocks}:
+        at_edge = all(place in blocks[:1] + blocks[-1:] for blocks in articles)
+        least = EDGE_CONSTANT_PAGES if at_edge else ARTICLE_CONSTANT_PAGES
+        _keep_common(place, max(least, ARTICLE_CONSTANT_SHARE * len(articles)))
+
+
 def _varying_chars(page: Node, places: dict[Node, Place]) -> dict[Node, int]:
     """For every node, the characters below it that are not template. Links count as one."""
     varying = {}
     for node in reversed(list(page.walk())):
         if node.tag != TEXT:
             varying[node] = sum(varying[child] for child in node.children)
-        elif node in places and _checksum(node.text) in places[node].constants:
+        elif _is_template(node, places):
             varying[node] = 0
         else:
             varying[node] = max(node.chars - node.link_chars, 1)
     return varying
 
 
+def _is_template(block: Node, places: dict[Node, Place]) -> bool:
+    return block in places and _checksum(block.text) in places[block].constants
+
+
+def _slot_blocks(page: Node, places: dict[Node, Place]) -> list[Node]:
+    """The text blocks of the main slots.
+
+    What a slot holds across the site counts too, so a short article beats a long neighbour.
+    """
+    varying = _varying_chars(page, places)
+    usual = {node: place.varying for node, place in places.items() if varying[node]}
+    weights = {node: chars + usual.get(node, 0) for node, chars in varying.items()}
+    return [node for slot in _main_slots(page, weights) for node in slot.walk() if node.tag == TEXT]
+
+
 def _main_slots(node: Node, weights: dict[Node, float]) -> list[Node]:
     """Descend while one container holds most of the weight, taking its title and its like along."""
     children = [child for child in node.children if weights[child]]

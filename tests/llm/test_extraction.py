@@ -62,6 +62,15 @@ def test_only_alignment_can_tell_unmarked_template_from_content():
     assert "Tell a friend." in read_alone(page)
 
 
+def test_a_paragraph_that_a_few_articles_share_is_content():
+    pages = [
+        f"<div>Own site</div><div><h1>Title {n}</h1><p>Both say so.<p>{'own' * n}" for n in (8, 9)
+    ]
+    wrapper = load_wrapper(induce_wrapper(pages))
+    assert extract_article(pages[0], wrapper) == f"Title 8\nBoth say so.\n{'own' * 8}"
+    assert extract_article("<div>Own site</div>", wrapper) == ""
+
+
 def test_copies_of_an_article_do_not_make_it_template():
     (page, text), *others = site("opaque", 3)
     wrapper = induce_wrapper([page] * 10 + [other for other, _ in others])
@@ -117,11 +126,12 @@ def test_no_pages_give_no_texts(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
 
 
-def test_every_sample_page_gives_the_blocks_of_its_article(spark, large_dir):
-    expected = {}
-    for page in stored_rows(large_dir, "pages"):
+@pytest.mark.parametrize("folder", ["small_dir", "sample_dir", "large_dir"])
+def test_every_sample_page_gives_the_blocks_of_its_article(spark, request, folder):
+    data_dir, expected = request.getfixturevalue(folder), {}
+    for page in stored_rows(data_dir, "pages"):
         article = re.search("<article>(.*?)</article>", page["html"], re.DOTALL)[1]
         blocks = (" ".join(html.unescape(block).split()) for block in re.split("<.*?>", article))
         text = "\n".join(filter(None, blocks))
         expected[page["page_id"]] = (page["url"], text, len(text))
-    assert {row[0]: row[1:] for row in page_main_texts(spark, large_dir).collect()} == expected
+    assert {row[0]: row[1:] for row in page_main_texts(spark, data_dir).collect()} == expected
