@@ -2,8 +2,8 @@
 
     spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_TABLE
 
-Each stage is a function of a session, the documents that its predecessor kept, and the input folder.
-All but the last return the columns that they were given.
+Each stage is a function of a session, the documents that its predecessor kept, and the input
+folder. All but the last return the columns that they were given.
 """
 
 from __future__ import annotations
@@ -22,14 +22,14 @@ from claimcast.llm.language import fit_language_model, keep_identified
 from claimcast.llm.lines import drop_repeated_lines
 from claimcast.llm.tables import read_corpus_table, vocabulary_path
 from claimcast.session import build_session
-from claimcast.sources.workspace import materialize, release
+from claimcast.sources.workspace import materialize, release, scratch
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents of which one learned language makes up half the words or more.
 
-    The model learns from the rows that have a ``lang``, and judges all rows by their text alone. Null
-    texts and those without a letter go, and so do all if no row has a label to learn from.
+    The model learns from the rows that have a ``lang``, and judges all rows by their text alone.
+    Null texts and those without a letter go, and so do all if no row has a label to learn from.
     """
     return keep_identified(docs, fit_language_model(docs))
 
@@ -84,12 +84,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``.
 
-    Each result is written as Parquet to the shared folder and read back, so a lost executor costs part
-    of one stage. It is freed as soon as the next one is written.
+    Each result is written as Parquet to the shared folder and read back, so a lost executor costs
+    part of one stage. It is freed as soon as the next one is written.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        result = materialize(stage(spark, docs, sf_dir))
+        with scratch() as working_tables:
+            result = materialize(stage(spark, docs, sf_dir))
+            working_tables.remove(result)
         release(docs)
         docs = result
     return docs
