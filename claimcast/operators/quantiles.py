@@ -8,7 +8,7 @@ count per gap before the shuffle. Running counts then lead to the exact value at
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,24 +17,44 @@ from claimcast.functions.columns import named
 from claimcast.functions.numbers import finite
 from claimcast.operators.lookups import look_up
 from claimcast.operators.ordering import OrderedGroups, running_sum
-from claimcast.session import shuffle_partitions
 from claimcast.sources.workspace import materialize
 
 # The sketch errs by at most one step of its grid; brackets reach two steps to either side.
 SKETCH_STEPS = 1000
 BRACKET_STEPS = 2
+SKETCH_LANES = 256
 
 
-def sketch_grid(value: str, steps: int, accuracy: int) -> Column:
-    """Aggregate: approximate quantiles 0, 1/steps, ... 1, each within 1/accuracy in rank."""
-    shares = ", ".join(f"{step / steps}D" for step in range(steps + 1))
-    return F.expr(f"percentile_approx({value}, array({shares}), {accuracy})")
+def sketch_quantiles(
+    values: DataFrame, by: Sequence[str], shares: Iterable[float], accuracy: int
+) -> DataFrame:
+    """Each group's ``total`` rows, ``present`` values, and as ``grid`` the quantiles of ``value``.
+
+    They err by at most 1/accuracy in rank. The sketches of all input splits merge in a tree: first
+    in lanes, each of which is then summed up by evenly spaced points, and then from those points.
+    """
+
+    def listed(numbers: Iterable[float]) -> str:
+        return f"from_json('{list(numbers)}', 'array<double>')"
+
+    points = listed((step + 0.5) / accuracy for step in range(accuracy))
+    lanes = values.withColumn("lane", F.spark_partition_id() % SKETCH_LANES).groupBy(*by, "lane")
+    sketches = lanes.agg(
+        F.count("*").alias("total"),
+        F.count("value").alias("present"),
+        F.expr(f"percentile_approx(value, {points}, {2 * accuracy}) AS points"),
+    )
+    counts = (f"sum(IF(place > 0, 0, {name})) AS {name}" for name in ("total", "present"))
+    return (
+        sketches.select(*by, "total", "present", F.posexplode_outer("points").alias("place", "at"))
+        .groupBy(*by)
+        .agg(*map(F.expr, counts), F.expr(f"percentile(at, {listed(shares)}, present) AS grid"))
+    )
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """Let tasks read several splits each, so that more data makes no more sketches to merge."""
-    spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+def even_shares(steps: int) -> list[float]:
+    """0, 1/steps, ... 1."""
+    return [step / steps for step in range(steps + 1)]
 
 
 def stack_columns(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -114,9 +134,7 @@ def values_at_ranks(values: DataFrame, by: Sequence[str], ranks: Mapping[str, st
 
 def _brackets(values: DataFrame, by: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
     """Per group, the counts and a ``low`` and a ``high`` value around each rank."""
-    counts = F.count("*").alias("total"), F.count("value").alias("present")
-    grid = sketch_grid("value", SKETCH_STEPS, SKETCH_STEPS).alias("grid")
-    sketches = for_sketching(values).groupBy(*by).agg(*counts, grid)
+    sketches = sketch_quantiles(values, by, even_shares(SKETCH_STEPS), SKETCH_STEPS)
     ends = []
     for name, rank in ranks.items():
         step = f"int(({rank}) / present * {SKETCH_STEPS})"

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.functions.dates import month_start
-from claimcast.functions.numbers import finite
-from claimcast.operators.quantiles import for_sketching
+from claimcast.operators.quantiles import sketch_quantiles, stack_columns
 
 # Quantiles err by at most 1/2000 in rank; vehicle counts have a standard error of 0.8%.
 QUANTILE_ACCURACY = 2000
@@ -18,21 +17,14 @@ HLL_LOG_REGISTERS = 14
 
 def estimate_clip_bounds(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: its finite values' count and estimated 1%, 50% and 99% quantiles."""
-    summaries = []
-    for name in columns:
-        value = finite(name)
-        summaries.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count(value).alias("finite_rows"),
-                F.percentile_approx(value, [0.01, 0.5, 0.99], QUANTILE_ACCURACY).alias("at"),
-            )
-        )
-    return (
-        for_sketching(rows)
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
-        .selectExpr("column_name", "finite_rows", "at[0] AS p01", "at[1] AS p50", "at[2] AS p99")
+    # An empty cell of each column gives it a row even if the table has none.
+    blanks = rows.sparkSession.range(len(columns)).selectExpr("int(id)", "double(NULL)")
+    cells = stack_columns(rows, columns).union(blanks)
+    sketches = sketch_quantiles(cells, ["column_index"], [0.01, 0.5, 0.99], QUANTILE_ACCURACY)
+    return sketches.orderBy("column_index").select(
+        F.get(F.lit(list(columns)), "column_index").alias("column_name"),
+        F.col("present").alias("finite_rows"),
+        *(F.get("grid", place).alias(name) for place, name in enumerate(("p01", "p50", "p99"))),
     )
 
 
