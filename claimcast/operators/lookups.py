@@ -50,6 +50,11 @@ def look_up(
     return salted_join(with_row_ids(rows), table, keys, how).drop(ROW_ID)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table as the side of a one-to-one join, which has no crowded key to salt."""
+    return F.broadcast(table) if _is_small(table) else table
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
