@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.functions.columns import named
-from claimcast.operators.lookups import look_up
+from claimcast.operators.lookups import broadcast_if_small
 
 DOC_TYPE = "struct<id: bigint, content: bigint>"
 
@@ -30,7 +30,7 @@ def with_findings(
     Inside the struct no column of the caller's can clash with one of the operator's.
     """
     packed = docs.select(_key(id_column, text_column), F.struct("*").alias("row"))
-    return look_up(packed, findings, ["doc"], row_id="doc")
+    return packed.join(broadcast_if_small(findings), "doc", "left")
 
 
 def unpack(packed: DataFrame, columns: Mapping[str, Column] | None = None) -> DataFrame:

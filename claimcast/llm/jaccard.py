@@ -28,7 +28,7 @@ from claimcast.llm.documents import DOC_TYPE, keyed_texts, unpack, with_findings
 from claimcast.llm.forest import DIGIT, Forest, Leaves
 from claimcast.llm.links import TALLY_SCHEMA, LinkTally, link_classes, originals_of, tally_batches
 from claimcast.llm.words import Words
-from claimcast.operators.lookups import look_up
+from claimcast.operators.lookups import broadcast_if_small, look_up
 from claimcast.sources.workspace import materialize, release
 
 SHINGLE_WORDS = 5
@@ -102,7 +102,7 @@ def _classify(texts: DataFrame, shingle_words: int, forest: Forest, block_size:
     wanted = materialize(_by_cell(cells).mapInArrow(partial(_candidates, forest), cells.schema))
 
     needed = materialize(wanted.select("doc").distinct())
-    fetched = look_up(texts, needed, ["doc"], "left_semi", row_id="doc").dropDuplicates(["doc"])
+    fetched = texts.join(broadcast_if_small(needed), "doc", "left_semi").dropDuplicates(["doc"])
     verify = partial(_verify, forest, shingle_words)
     tallies = _by_cell(wanted.join(fetched, "doc")).mapInArrow(verify, TALLY_SCHEMA)
     classes = link_classes(members.select("doc", "id", "digest"), originals, tallies)
