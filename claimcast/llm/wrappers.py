@@ -9,6 +9,7 @@ the one that carries most of the varying text is the article.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterable
@@ -25,6 +26,16 @@ COPY_SHARE = 0.8
 MAX_EXAMPLE_NODES = 1500
 MENU_LINK_SHARE = 0.7
 
+# Captions by which a box that its markup does not name says that it is not the article.
+_FURNITURE_CAPTION = re.compile(
+    r"""[\d\s]* (?: (?:reader\ )?comments? | replies | kommentare | commentaires | comentarios
+        | advertisement | sponsored | anzeige | publicité | publicidad
+        | related\ (?:articles|links|posts|stories) ) [\d\s():]*""",
+    re.IGNORECASE | re.VERBOSE,
+)
+# Labels that say nothing about what an element is for.
+_BARE_LABELS = "div", "td", "tr"
+
 
 @dataclass(eq=False)
 class Place:
@@ -79,8 +90,7 @@ def match_trees(node: Node, place: Place) -> tuple[int, Alignment]:
         return 0, []
     if node.tag == TEXT:
         return 1 + (_checksum(node.text) in place.texts), [(node, place)]
-    # Entry j is the best for the children so far and the first j places, as a linked list of
-    # matches.
+    # Entry j is the best chain of matches among the children so far and the first j places.
     best: list[tuple[int, tuple | None]] = [(0, None)] * (len(place.children) + 1)
     for child in node.children if place.children else ():
         row = [best[0]]
@@ -113,7 +123,7 @@ def _drop_furniture(node: Node, page_chars: int) -> None:
     kept = []
     for child in node.children:
         if child.tag != TEXT:
-            if child.furniture and not _wraps_article(child, page_chars):
+            if (child.furniture or _is_captioned(child)) and not _wraps_article(child, page_chars):
                 continue
             _drop_furniture(child, page_chars)
         if child.chars and not _is_menu(child):
@@ -123,6 +133,13 @@ def _drop_furniture(node: Node, page_chars: int) -> None:
     node.link_chars = sum(child.link_chars for child in kept)
 
 
+def _is_captioned(node: Node) -> bool:
+    caption = node.children[0] if len(node.children) > 1 and not node.landmarks else None
+    while caption and len(caption.children) == 1:
+        caption = caption.children[0]
+    return bool(caption and _FURNITURE_CAPTION.fullmatch(caption.text))
+
+
 def _wraps_article(node: Node, page_chars: int) -> bool:
     has_bulk = "article" in node.landmarks or node.chars - node.link_chars > page_chars / 2
     return "main" in node.landmarks or ("h1" in node.landmarks and has_bulk)
@@ -215,19 +232,29 @@ def _main_slots(node: Node, weights: dict[Node, float]) -> list[Node]:
     # A title with a fair share of the text is the article, even beside a longer thread of comments.
     headed = [child for child in titled if _has_body(child) and weights[child] >= total / 4]
     best = max(marked or headed or children, key=weights.get)
+    before = children[: children.index(best)]
+    title = ([c for c in before if c in titled] or [c for c in before if c.tag in HEADINGS])[-1:]
     if not marked and not headed:
-        among_prose = any(child.tag in PROSE and child.tag != "h1" for child in children)
-        plain = best.tag in PROSE or best.tag == TEXT or not _has_body(best)
-        if among_prose or plain or weights[best] < total / 2:
+        among_prose = any(child.tag in PROSE and child not in title for child in children)
+        if among_prose or not _has_body(best) or weights[best] < total / 2:
             return [node]
-    alike = [child for child in marked or children if child.label == best.label]
-    if len(alike) > 1 and not (titled == [best] and (marked or best.label in ("div", "td", "tr"))):
+    alike = [child for child in marked or children if _continues(child, best)]
+    if len(alike) > 1 and not (titled == [best] and (marked or best.label in _BARE_LABELS)):
         slots = children[children.index(alike[0]) : children.index(alike[-1]) + 1]
     else:
         slots = _main_slots(best, weights)
-    if any("h1" in slot.landmarks for slot in slots):
-        return slots
-    return [child for child in titled if children.index(child) < children.index(best)][-1:] + slots
+    has_title = any("h1" in slot.landmarks or slot in title for slot in slots)
+    return slots if has_title else title + slots
+
+
+def _continues(node: Node, best: Node) -> bool:
+    """Whether a sibling is another part of the same text. Bare ones must hold like content."""
+
+    def main_kind(parent: Node) -> str:
+        return max(parent.children, key=lambda child: child.chars).label
+
+    same_label = node.label == best.label
+    return same_label and (node.label not in _BARE_LABELS or main_kind(node) == main_kind(best))
 
 
 def _is_marked(node: Node, share: float) -> bool:

@@ -27,6 +27,9 @@ LAYOUTS = {
         <div class=e><div class=r><h1>{title}</h1></div><div class=t>{first}{rest}
         <p>Tell a friend.</p></div><div class=z>{ad}</div></div>
         <div class=u>Made by hand since 1999.</div>""",
+    "bare": """<div><div><ul>{links}</ul></div><div>{ad}</div><div><h2>{title}</h2>
+        <div>{first}{rest}</div><div><h3>2 comments</h3>{comment}</div><div>{ad}</div></div>
+        <div>Written in our spare time.</div></div>""",
     "table": """<table><tr><td>Welcome to our pages<tr><td><ul>{links}</ul><td><h1>{title}</h1>
         {first}{rest}<td>{ad}<tr><td>Write to the editor.</table>""",
 }
