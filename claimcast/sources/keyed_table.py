@@ -68,10 +68,14 @@ class KeyedTable:
         """Make ``rows`` the whole table."""
         self._write_snapshot(rows, [], self.version + 1)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, more_follow: bool = False
+    ) -> None:
         """Insert or replace ``rows``, which hold each key once.
 
-        A stream passes its batch id as ``version``, so that a replayed batch is skipped.
+        A stream passes its batch id as ``version``, so that a replayed batch is skipped. A writer
+        that does not read in between says that ``more_follow`` and calls :meth:`compact` at its
+        end, so that many large upserts share one rewrite.
         """
         current = self.version
         if version is None:
@@ -79,11 +83,16 @@ class KeyedTable:
         if version <= current:
             return
         write_table(rows.select(*self.schema.names), self._folder("upserts", version))
-        newer, count = self._upserts(), len(self._live_versions()[1])
-        if count > UPSERTS_PER_SNAPSHOT or newer.count() > UPSERTED_ROWS_PER_SNAPSHOT:
+        if not more_follow or self._has_many_upserts():
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the upserts into a new snapshot if they are too many or too large for readers."""
+        newer = self._upserts()
+        if self._has_many_upserts() or newer.count() > UPSERTED_ROWS_PER_SNAPSHOT:
             listed = self._listing()
             touched = self._touched(listed, newer)
-            self._write_snapshot(self._merged(touched, newer), {*listed} - {*touched}, version)
+            self._write_snapshot(self._merged(touched, newer), {*listed} - {*touched}, self.version)
 
     def live_paths(self) -> list[str]:
         """What the current version reads. The owner may delete others once nothing reads them."""
@@ -94,6 +103,9 @@ class KeyedTable:
             *(f"{self.path}/{entry.file}" for entry in self._listing()),
         ]
 
+    def _has_many_upserts(self) -> bool:
+        return len(self._live_versions()[1]) > UPSERTS_PER_SNAPSHOT
+
     def _merged(self, listed: Sequence[Row], newer: DataFrame) -> DataFrame:
         older = self._scan([f"{self.path}/{entry.file}" for entry in listed], "rows")
         replaced = newer.select(*self.key)

@@ -59,13 +59,14 @@ def merge_into_table(
             # A replayed batch is already stored, but must still run for its state to be saved.
             batch.write.format("noop").mode("overwrite").save()
         elif revise is None:
-            table.upsert(batch, batch_id)
+            table.upsert(batch, batch_id, more_follow=True)
         else:
             # Staged, the batch can be read many times, and with adaptive execution switched on.
             with scratch():
                 table.upsert(revise(materialize(batch, spark)), batch_id)
 
     _drain(stream.writeStream.outputMode("update").foreachBatch(merge), table.path)
+    table.compact()
     return table.read()
 
 
