@@ -66,7 +66,10 @@ class ByteTokenizer:
         return cls(spark.sparkContext.broadcast(pieces), pattern)
 
     def encode(self, text: Column | str) -> Column:
-        """The token ids of a whole text, however long; none for a null or empty one."""
+        """The token ids of a whole text, however long; none for a null or empty one.
+
+        Each row is encoded on its own: repeated rows get equal ids, and an empty table stays empty.
+        """
 
         def encode_texts(slices: TextSlices) -> Iterator[pa.Array]:
             return map(_Encoder(self.pieces.value, self.pattern).encode, slices)

@@ -64,7 +64,7 @@ def extract_main_text(
 
     A null or empty html gives an empty text. A page with a null URL, or alone on its host, is read
     by its own structure. Repeated rows each get the same text, and copies never make an article
-    template.
+    template. An empty table gives an empty result.
     """
 
     def extract(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -59,7 +59,7 @@ def jaccard_join(
     Words are runs of letters and digits, in any case; a text with fewer than ``shingle_words`` is
     one shingle. Rows with a null id, and null, empty or wordless texts, link with nothing. Repeated
     rows are copies of each other, rows that share an id share a class, and other columns are not
-    read.
+    read. Texts of any length are read whole, and an empty table gives an empty result.
     """
     texts = keyed_texts(docs, id_column, text_column)
     classes = _classify(texts, shingle_words, forest, block_documents)

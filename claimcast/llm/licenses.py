@@ -55,7 +55,8 @@ def scan_licenses(
     template is reported at every place where all its words stand in a row. Spans may overlap.
 
     A null or empty text has no words and no spans. Repeated rows each get the same result, a null
-    id is returned as it is, and other columns are not read.
+    id is returned as it is, and other columns are not read. Texts of any length are read whole, and
+    an empty table gives an empty result.
     """
     positions, sizes = _template_positions(docs.sparkSession, templates, gram_words)
     grams = _rolling_grams(keyed_texts(docs, id_column, text_column), sizes)

@@ -43,7 +43,8 @@ def drop_repeated_lines(
 
     ``removed_lines`` is added, or replaces a column of that name. Null and empty texts stay as they
     are, and a text that was all repeats becomes empty. Repeated rows are one document and get the
-    same text; different texts under one id are ordered by their hash.
+    same text; different texts under one id are ordered by their hash. Texts of any length are read
+    whole, and an empty table gives an empty result.
     """
     if min(min_lines, min_words) < 1:
         raise ValueError("a run needs at least one line and one word")

@@ -83,7 +83,8 @@ def judge_urls(
 
     A URL that no rule fits is blocked if it is an alias of a blocked one, the least of which is
     ``blocked_alias``, and else allowed. So is a null or malformed URL, whose host and path are
-    empty. Repeated rows each get their result, and other columns are not read.
+    empty. Repeated rows each get their result, and other columns are not read. URLs of any length
+    are read whole. No rows give no result, and no rules allow everything.
     """
     pages = rows.select(named(id_column).alias("id"), named(url_column).alias("url"))
     aliases = materialize(aliases.select("source", "target"))
