@@ -3,7 +3,8 @@
     spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_TABLE
 
 Each stage is a function of a session, the documents that its predecessor kept, and the input
-folder. All but the last return the columns that they were given.
+folder. All but the last return the columns that they were given. Extra columns pass through them,
+whatever their names. Texts of any length are read whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
