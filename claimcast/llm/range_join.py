@@ -29,10 +29,11 @@ from claimcast.functions.columns import named
 from claimcast.llm.batches import each_group, ranges
 from claimcast.llm.links import TALLY_SCHEMA, LinkTally, link_classes, originals_of, tally_batches
 from claimcast.llm.words import mix
+from claimcast.session import shuffle_partitions
 from claimcast.sources.workspace import materialize, release
 
 MIN_COSINE = 0.9
-BLOCK_ROWS = 8192
+MIN_BLOCK_ROWS, BLOCK_ROWS = 512, 8192
 # Bounds what is collected and broadcast: the components of all pivots together.
 MAX_PIVOT_VALUES = 1 << 22
 
@@ -59,14 +60,17 @@ def cosine_range_join(
 
     A row with a null id links with nothing, nor does a vector that is null, empty or zero or has a
     null or non-finite component. Vectors of different lengths never link. Repeated rows are copies
-    of each other, rows that share an id share a component, and other columns are not read.
+    of each other, rows that share an id share a component, and other columns are not read. An empty
+    table gives an empty result.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("a cosine lies between -1 and 1")
-    context = embeddings.sparkSession.sparkContext
+    spark, context = embeddings.sparkSession, embeddings.sparkSession.sparkContext
     members = _with_digests(embeddings, id_column, vector_column)
     originals = originals_of(members, "vector")
-    pivots = context.broadcast(_choose_pivots(originals, block_rows))
+    rows, longest = originals.agg(F.count("*"), F.max(F.size("vector"))).first()
+    block_rows = min(block_rows, _rows_to_fill_tasks(rows, shuffle_partitions(spark)))
+    pivots = context.broadcast(_choose_pivots(originals, rows, longest, block_rows))
 
     vectors = originals.select("original", "id", "copies", "vector")
     fields = f"{vectors.schema.toDDL()}, dimension bigint"
@@ -96,9 +100,15 @@ def _with_digests(embeddings: DataFrame, id_column: str, vector_column: str) ->
     return embeddings.select(*columns).withColumn("digest", F.when(usable, digest))
 
 
-def _choose_pivots(originals: DataFrame, block_rows: int) -> dict[int, np.ndarray]:
+def _rows_to_fill_tasks(rows: int, tasks: int) -> int:
+    """The block size at which there are a few pairs of blocks for every task."""
+    return max(MIN_BLOCK_ROWS, math.ceil(rows / math.sqrt(4 * tasks)))
+
+
+def _choose_pivots(
+    originals: DataFrame, rows: int, longest: int | None, block_rows: int
+) -> dict[int, np.ndarray]:
     """Unit vectors by dimension, drawn so that a usual cell fills most of a block."""
-    rows, longest = originals.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not rows:
         return {}
     wanted = math.ceil(min(1.5 * rows / block_rows, MAX_PIVOT_VALUES / longest))
