@@ -10,6 +10,7 @@ import pytest
 
 from claimcast.forecasting import arma, ensemble
 from claimcast.forecasting.stationarity import dickey_fuller, p_value
+from claimcast.forecasting.trend import forecast_trend
 from claimcast.plans import forecasts, forecasts_sql, runs
 from claimcast.sources.schemas import COST
 from claimcast.sources.tables import local_frame
@@ -163,6 +164,13 @@ def test_a_young_series_gets_a_shrunk_yearly_pattern(parts):
         assert np.ptp(WAVE) / 2 < np.ptp(yearly) < np.ptp(WAVE)
 
 
+def test_a_stray_claim_centuries_ago_leaves_the_trend_sound(spark):
+    rows = [(0, month(0).date(), [5.0, *[0.0] * 3000, *SERIES["noisy"]])]
+    series = local_frame(spark, rows, "n int, last_month date, costs array<double>")
+    for row in forecast_trend(series, ["n"]).collect():
+        assert 0 < row.lower_ci_95 < row.forecasted_cost < row.upper_ci_95 < 2500
+
+
 def test_bands_hold_about_their_share_of_unseen_months(spark):
     maker = np.random.default_rng(9)
     truths = 900 + 3 * MONTHS + np.resize(PATTERN, 72) + 30 * maker.normal(size=(40, 72))
