@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, groupby
@@ -28,6 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from claimcast.llm.batches import bounds_of
 from claimcast.operators.ordering import OrderedGroups, running_sum
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
@@ -38,6 +40,7 @@ _FORMATTED = """conv_id bigint, part bigint, formatted string, token_ids array<i
 _AUDITED = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint,
     loss_sha256 string, formatted_chars bigint, n_tokens bigint, loss_tokens bigint"""
 _TURN = re.compile("(.*?)".join(map(re.escape, (START, SEPARATOR, END))), re.DOTALL)
+_PER_TOKEN = "token_ids", "loss_mask"
 _ROWS_PER_BATCH = 64
 
 
@@ -51,7 +54,7 @@ def unescape(text: str) -> str:
     return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
 
-def render(turns: Iterable[tuple[str, str]]) -> tuple[str, np.ndarray]:
+def render(turns: Iterable[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
     """Roles and texts in the template, and where each text starts and ends there."""
     pieces, spans, length = [], [], 0
     for role, text in turns:
@@ -59,7 +62,7 @@ def render(turns: Iterable[tuple[str, str]]) -> tuple[str, np.ndarray]:
         spans.append((length + len(header), length + len(header) + len(body)))
         pieces.append(f"{header}{body}{END}\n")
         length += len(pieces[-1])
-    return "".join(pieces), np.array(spans)
+    return "".join(pieces), spans
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
@@ -96,7 +99,7 @@ class ChatFormatter:
 
         Turns are ordered by number, null last, and then by role and text. Repeated rows are
         repeated turns. A null role or text is empty, rows with a null id form one conversation, and
-        other columns are not read.
+        other columns are not read. No text is ever cut, and an empty table gives an empty result.
         """
         schema = StructType.fromDDL(_FORMATTED)
 
@@ -134,14 +137,14 @@ class ChatFormatter:
     def _encode(self, tokenizer: Tokenizer, turns: list[dict]) -> dict:
         formatted, spans = render((turn["role"], turn["text"]) for turn in turns)
         encoding = tokenizer.encode(formatted, add_special_tokens=False)
-        token_starts, token_ends = np.array(encoding.offsets).T
-        firsts = np.searchsorted(token_ends, spans[:, 0], "right").tolist()
-        stops = np.searchsorted(token_starts, spans[:, 1], "left").tolist()
-        mask, located = np.zeros(len(token_starts), bool), []
-        for turn, first, stop in zip(turns, firsts, stops):
+        tokens, offsets = range(len(encoding)), encoding.token_to_chars
+        ids, mask, located = np.array(encoding.ids, np.int32), np.zeros(len(tokens), bool), []
+        for turn, (start, end) in zip(turns, spans):
+            first = bisect_right(tokens, start, key=lambda token: offsets(token)[1])
+            stop = bisect_left(tokens, end, first, key=lambda token: offsets(token)[0])
             mask[first : stop + self.train_on_end] = turn["role"] in self.trained_roles
             located.append((turn["role"], first, stop - first))
-        return dict(formatted=formatted, token_ids=encoding.ids, loss_mask=mask, turns=located)
+        return dict(formatted=formatted, token_ids=ids, loss_mask=mask, turns=located)
 
 
 def _gather_parts(turns: DataFrame, part_chars: int) -> DataFrame:
@@ -167,8 +170,9 @@ def _audit(tokenizer: Tokenizer, parts: Iterable[dict]) -> dict:
         for role, text in read_turns(part["formatted"]):
             of_turns.update(f"{role}\n{text}\n".encode())
             sizes["n_turns"] += 1
-        for first, stop in np.flatnonzero(np.diff([0, *part["loss_mask"], 0])).reshape(-1, 2):
-            ids = part["token_ids"][first:stop]
+        edges = np.flatnonzero(np.diff(part["loss_mask"], prepend=False, append=False))
+        for first, stop in edges.reshape(-1, 2):
+            ids = part["token_ids"][first:stop].tolist()
             learned = unescape(tokenizer.decode(ids, skip_special_tokens=False))
             of_loss.update(learned.encode())
             sizes["loss_chars"] += len(learned)
@@ -179,12 +183,21 @@ def _audit(tokenizer: Tokenizer, parts: Iterable[dict]) -> dict:
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows as dicts. Values per token stay arrays, here and in :func:`_batches`."""
     for batch in batches:
-        for position in range(len(batch)):
-            yield from batch.slice(position, 1).to_pylist()
+        for cells in zip(*batch.columns):
+            yield {
+                name: np.asarray(cell.values) if name in _PER_TOKEN else cell.as_py()
+                for name, cell in zip(batch.schema.names, cells)
+            }
 
 
 def _batches(rows: Iterable[dict], schema: StructType) -> Iterator[pa.RecordBatch]:
-    arrow_schema = to_arrow_schema(schema)
-    singles = (pa.RecordBatch.from_pylist([row], arrow_schema) for row in rows)
-    return map(pa.concat_batches, batched(singles, _ROWS_PER_BATCH))
+    def column(cells: list, field: pa.Field) -> pa.Array:
+        if field.name in _PER_TOKEN:
+            return pa.ListArray.from_arrays(bounds_of(list(map(len, cells))), np.concatenate(cells))
+        return pa.array(cells, field.type)
+
+    fields = to_arrow_schema(schema)
+    for some in batched(rows, _ROWS_PER_BATCH):
+        yield pa.record_batch({f.name: column([row[f.name] for row in some], f) for f in fields})
