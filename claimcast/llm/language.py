@@ -28,11 +28,13 @@ from claimcast.llm.crf import forward_backward
 from claimcast.llm.sampling import sample_groups
 from claimcast.llm.words import BASE, LETTERS, Words
 from claimcast.sources.errors import InputError
+from claimcast.sources.workspace import staged
 
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 500
 SAMPLE_PASSAGES = 3000
-LEXICON_WORDS = 1000
+# A word is listed if it is one in this many of a language, which also bounds how many are.
+LEXICON_RARITY = 5000
 MAX_LANGUAGES = 256
 MIN_SCORE = 0.5
 
@@ -73,7 +75,8 @@ class LanguageModel:
         """A whole text's main language ``lang``, and as ``score`` its expected share of the words.
 
         A tie goes to the first language by name. A null text, or one without a letter, is ``und``
-        with score 0, as is every text if there was nothing to learn from.
+        with score 0, as is every text if there was nothing to learn from. Each row is judged on its
+        own and at any length: repeated rows get equal results, and an empty table stays empty.
         """
 
         def predict_slices(slices: TextSlices) -> Iterator[pa.Array]:
@@ -133,7 +136,8 @@ def fit_language_model(
 
     The weights see at most ``sample_passages`` passages of up to 160 characters per language, drawn
     from all over ``sample_documents`` of its documents. Draws are hashes of the text, so the model
-    does not depend on how the rows are partitioned, and a repeated passage is drawn once.
+    does not depend on how the rows are partitioned, and a repeated text is drawn once. An empty
+    table gives a model that knows no language.
     """
     columns = named(label_column).cast("string").alias("lang"), named(text_column).alias("text")
     rows = labelled.select(*columns).where("lang IS NOT NULL")
@@ -214,7 +218,7 @@ def _slots(values: np.ndarray, kind: int) -> np.ndarray:
 
 
 def _sample_passages(rows: DataFrame, documents: int, passages: int) -> dict[str, list[str]]:
-    drawn = sample_groups(rows, "lang", F.xxhash64("text"), documents)
+    drawn = sample_groups(rows, "lang", F.xxhash64("text"), documents, distinct=True)
     cut = F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("passage")))
     ranked = drawn.select("lang", cut).distinct().withColumn("rank", rank)
@@ -226,18 +230,17 @@ def _sample_passages(rows: DataFrame, documents: int, passages: int) -> dict[str
 
 def _count_lexicon(rows: DataFrame, languages: Sequence[str]) -> Lexicon:
     partial_counts = rows.mapInArrow(_count_words, "lang string, word bigint, count bigint")
-    counts = partial_counts.groupBy("lang", "word").agg(F.sum("count").alias("count"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    commonest = counts.withColumn("rank", rank).where(F.col("rank") <= LEXICON_WORDS)
-    listed = [row for row in commonest.collect() if row.lang in languages]
+    with staged(partial_counts.groupBy("lang", "word").agg(F.sum("count").alias("n"))) as counts:
+        totals = F.broadcast(counts.groupBy("lang").agg(F.sum("n").alias("total")))
+        common = counts.join(totals, "lang").where(f"n * {LEXICON_RARITY} >= total")
+        listed = [row for row in common.collect() if row.lang in languages]
     # The hash zero is always listed, with the tag of an unknown word, so every search finds an
     # entry.
     hashes = np.array([0, *(row.word for row in listed)], np.int64).view(np.uint64)
     words, places = np.unique(hashes, return_inverse=True)
     rates = np.zeros((len(words), len(languages)))
     for place, row in zip(places[1:], listed):
-        rates[place, languages.index(row.lang)] = row["count"]
-    rates /= np.maximum(rates.sum(axis=0), 1)
+        rates[place, languages.index(row.lang)] = row.n / row.total
     quarters = np.ceil(4 * rates.max(axis=1) / np.maximum(rates.sum(axis=1), np.finfo(float).tiny))
     return Lexicon(words, (4 * rates.argmax(axis=1) + quarters).astype(np.uint64))
 

@@ -10,21 +10,22 @@ OVERSAMPLING = 8
 _DRAWS = 1 << 52
 
 
-def sample_groups(rows: DataFrame, key: str, draw: Column, size: int) -> DataFrame:
+def sample_groups(
+    rows: DataFrame, key: str, draw: Column, size: int, distinct: bool = False
+) -> DataFrame:
     """Up to ``size`` rows per value of ``key``, chosen by the hash ``draw`` and ranked by it.
 
     Crowded groups are thinned where they lie, to a few times ``size`` rows, so that no task is sent
     much of one. They are those with over one in ``MAX_THINNED_GROUPS`` of the rows, which bounds
-    the broadcast of their sizes. The rank, from 1, is the added column ``pick``.
+    the broadcast of their sizes. The rank, from 1, is the added column ``pick``. With ``distinct``,
+    equal rows take one place.
     """
     expected = OVERSAMPLING * size
     crowded = F.col("count") > max(expected, rows.count() / MAX_THINNED_GROUPS)
     sizes = rows.groupBy(key).count().where(crowded)
     chance = F.pmod(draw, F.lit(_DRAWS)) / _DRAWS
-    return (
-        rows.join(F.broadcast(sizes), key, "left")
-        .where(F.isnull("count") | (chance * F.col("count") < expected))
-        .drop("count")
-        .withColumn("pick", F.row_number().over(Window.partitionBy(key).orderBy(chance)))
-        .where(F.col("pick") <= size)
-    )
+    sized = rows.join(F.broadcast(sizes), key, "left")
+    thinned = sized.where(F.isnull("count") | (chance * F.col("count") < expected)).drop("count")
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(chance))
+    ranked = (thinned.distinct() if distinct else thinned).withColumn("pick", rank)
+    return ranked.where(F.col("pick") <= size)
