@@ -8,25 +8,26 @@ long, so function words count for little.
 Most windows need no fingerprint: where too little of the weight belongs to shingles that any item
 of that size has, verification is bound to fail. Passing over these changes no result.
 
-The benchmark goes to the documents, in blocks of bounded size. The texts are never shuffled.
+The benchmark goes to the documents, so they are scanned once and not shuffled. One that is too
+large for a broadcast goes in blocks; each further block costs a scan, and their matches one join.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from claimcast.llm.batches import bounds_of, equal_pairs, ranges, row_slices, text_slices
-from claimcast.llm.documents import DOC_TYPE, keyed_texts, unpack, with_findings
+from claimcast.llm.batches import bounds_of, equal_pairs, map_texts, ranges, text_slices
+from claimcast.llm.documents import keyed_texts, unpack, with_findings
 from claimcast.llm.simhash import HammingIndex, fingerprints
 from claimcast.llm.words import Words
 from claimcast.sources.workspace import materialize, release
@@ -36,7 +37,8 @@ from claimcast.sources.workspace import materialize, release
 BLOCK_CHARS = 8_000_000
 MAX_WORD_WEIGHT = 12
 
-_MATCH = "item_id bigint, first_char bigint, n_chars bigint, similarity double"
+_PLACE = [(name, pa.int64()) for name in ("item_id", "first_char", "n_chars")]
+_MATCHES = pa.list_(pa.struct([*_PLACE, ("similarity", pa.float64())]))
 _FILTER_BITS = 22
 
 
@@ -74,11 +76,11 @@ def mark_contaminated(
 
     Null and empty texts, and those with fewer words than a shingle, match nothing on either side;
     an empty benchmark marks nothing. Repeated items match once, repeated documents each get the
-    same result, and null ids are carried like any other.
+    same result, and null ids are carried like any other. Texts of any length are read whole, and an
+    empty table gives an empty result.
     """
-    by_doc = _find(keyed_texts(docs, id_column, text_column), benchmark, matching, block_chars)
-    marks = {"contaminated": F.isnotnull("matches"), "matches": F.coalesce("matches", F.array())}
-    return unpack(with_findings(docs, by_doc, id_column, text_column), marks)
+    matched = _with_matches(docs, benchmark, id_column, text_column, matching, block_chars)
+    return unpack(matched, {"contaminated": F.size("matches") > 0, "matches": F.col("matches")})
 
 
 def drop_contaminated(
@@ -89,8 +91,8 @@ def drop_contaminated(
     matching: Matching = Matching(),
 ) -> DataFrame:
     """The rows in which :func:`mark_contaminated` finds nothing, with their columns unchanged."""
-    by_doc = _find(keyed_texts(docs, id_column, text_column), benchmark, matching, BLOCK_CHARS)
-    return unpack(with_findings(docs, by_doc, id_column, text_column).where("matches IS NULL"))
+    matched = _with_matches(docs, benchmark, id_column, text_column, matching, BLOCK_CHARS)
+    return unpack(matched.where(F.size("matches") == 0))
 
 
 class Shingled:
@@ -137,8 +139,8 @@ class _ItemIndex:
         self._may_be_known = np.zeros(1 << _FILTER_BITS, bool)
         self._may_be_known[self._known >> 64 - _FILTER_BITS] = True
 
-    def matches(self, texts: Sequence[str]) -> list[tuple[int, tuple]]:
-        """The position of a text and its best match, for each item that it holds."""
+    def matches(self, texts: Sequence[str]) -> pa.Array:
+        """For each text, the best match of each item that it holds."""
         docs = Shingled(texts, self._matching.shingle_words)
         starts, stops, sizes = self._windows(docs)
         prints = fingerprints(docs.hashes, docs.weights, starts, stops)
@@ -152,7 +154,10 @@ class _ItemIndex:
             if similarity >= self._matching.min_similarity and similarity > best.get(key, [0])[-1]:
                 first = docs.first_chars[start]
                 best[key] = self._ids[item], first, docs.end_chars[stop - 1] - first, similarity
-        return [(owner, match) for (owner, _), match in best.items()]
+        by_text: list[list[tuple]] = [[] for _ in texts]
+        for (owner, _), match in best.items():
+            by_text[owner].append(match)
+        return pa.array(by_text, _MATCHES)
 
     def _windows(self, docs: Shingled) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, stop and item size of every window that verification could accept.
@@ -185,39 +190,41 @@ class _ItemIndex:
         return starts[possible], stops[possible], sizes[possible]
 
 
-def _find(
-    texts: DataFrame, benchmark: DataFrame, matching: Matching, block_chars: int
+def _with_matches(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    id_column: str,
+    text_column: str,
+    matching: Matching,
+    block_chars: int,
 ) -> DataFrame:
-    """The stored ``matches`` of each ``doc`` that has any."""
+    """Each of the caller's rows as the struct ``row``, with its sorted ``matches``."""
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").where("text != ''").distinct()
-    blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_chars)
-    in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = [_scan(texts, items.where(in_block == block), matching) for block in range(blocks)]
-    matches = F.sort_array(F.collect_set("match")).alias("matches")
-    by_doc = materialize(reduce(DataFrame.union, found).groupBy("doc").agg(matches))
-    release(*found)
+    count = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_chars)
+    in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    first, *others = (items.where(in_block == block) for block in range(count))
+    if others:
+        findings = _scan(keyed_texts(docs, id_column, text_column), others, matching)
+        packed = with_findings(docs, findings, id_column, text_column)
+        known = F.coalesce("found", F.array())
+    else:
+        packed, known = docs.select(F.struct("*").alias("row")), F.array()
+    own = _matches(F.col("row")[text_column], first, matching)
+    return packed.select("row", F.sort_array(F.array_union(own, known)).alias("matches"))
+
+
+def _scan(texts: DataFrame, blocks: Sequence[DataFrame], matching: Matching) -> DataFrame:
+    """What is ``found`` in each ``doc``, stored. A task holds one block at a time."""
+    matches = (F.explode(_matches(F.col("text"), block, matching)).alias("m") for block in blocks)
+    stored = [materialize(texts.select("doc", match)) for match in matches]
+    found = F.collect_set("m").alias("found")
+    by_doc = materialize(reduce(DataFrame.union, stored).groupBy("doc").agg(found))
+    release(*stored)
     return by_doc
 
 
-def _scan(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    block = items.toArrow()
-    wording = [text for some in text_slices(block["text"].combine_chunks()) for text in some]
-    index = _ItemIndex(block["item_id"].to_pylist(), wording, matching)
-    # Pickled like a task, so that executors need no installed copy of the class.
-    shared = texts.sparkSession.sparkContext.broadcast(cloudpickle.dumps(index))
-    schema = f"doc {DOC_TYPE}, match struct<{_MATCH}>"
-    found = materialize(texts.mapInArrow(partial(_match_batches, shared), schema))
-    shared.destroy()
-    return found
-
-
-def _match_batches(
-    shared: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    index = cloudpickle.loads(shared.value)
-    places = [(name, pa.int64()) for name in ("item_id", "first_char", "n_chars")]
-    match_type = pa.struct([*places, ("similarity", pa.float64())])
-    for rows, texts in row_slices(batches):
-        if found := index.matches(texts):
-            owners, matches = zip(*found)
-            yield rows.take(list(owners)).append_column("match", pa.array(matches, match_type))
+def _matches(text: Column, block: DataFrame, matching: Matching) -> Column:
+    items = block.toArrow()
+    wording = [item for some in text_slices(items["text"].combine_chunks()) for item in some]
+    index = _ItemIndex(items["item_id"].to_pylist(), wording, matching)
+    return map_texts(text, partial(map, index.matches), from_arrow_type(_MATCHES).simpleString())
