@@ -8,15 +8,28 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays take some tens of bytes per character, so texts are handled this much at a time.
 SLICE_BYTES = 1 << 19
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 TextSlices = Iterator[list[str]]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches small, unless the session has a limit of its own. No result depends on it.
+
+    Long texts fill Spark's default of 64 MiB, and a task holds several copies of a batch outside
+    the executor's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> TextSlices:
     """Whole texts in order, about ``max_bytes`` of them at a time.
 

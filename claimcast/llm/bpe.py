@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from claimcast.llm.batches import TextSlices, bounds_of, map_texts
+from claimcast.llm.batches import TextSlices, bound_batches, bounds_of, map_texts
 from claimcast.sources.errors import InputError
 
 # How texts are cut into pre-tokens for the public GPT-2 style vocabularies.
@@ -62,6 +62,7 @@ class ByteTokenizer:
             raise InputError(f"the ranks of {path} must count from 0 and stay under {MAX_PIECES}")
         if not {bytes([byte]) for byte in range(256)} <= set(by_rank.values()):
             raise InputError(f"{path} lacks a piece for some single bytes")
+        bound_batches(spark)
         pieces = [by_rank[rank] for rank in range(len(by_rank))]
         return cls(spark.sparkContext.broadcast(pieces), pattern)
 

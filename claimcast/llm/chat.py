@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from claimcast.llm.batches import bounds_of
+from claimcast.llm.batches import bound_batches, bounds_of
 from claimcast.operators.ordering import OrderedGroups, running_sum
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
@@ -87,6 +87,7 @@ class ChatFormatter:
         # These steps would cut or pad a conversation, or trim the blanks off the token spans.
         unwanted = dict.fromkeys(("truncation", "padding", "post_processor"))
         definition = json.dumps(json.loads(Path(path).read_bytes()) | unwanted)
+        bound_batches(spark)
         return cls(spark.sparkContext.broadcast(definition), **options)
 
     def format(self, turns: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:

@@ -26,7 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from claimcast.llm.batches import bounds_of, equal_pairs, map_texts, ranges, text_slices
+from claimcast.llm.batches import (
+    bound_batches,
+    bounds_of,
+    equal_pairs,
+    map_texts,
+    ranges,
+    text_slices,
+)
 from claimcast.llm.documents import keyed_texts, unpack, with_findings
 from claimcast.llm.simhash import HammingIndex, fingerprints
 from claimcast.llm.words import Words
@@ -199,6 +206,7 @@ def _with_matches(
     block_chars: int,
 ) -> DataFrame:
     """Each of the caller's rows as the struct ``row``, with its sorted ``matches``."""
+    bound_batches(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").where("text != ''").distinct()
     count = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_chars)
     in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))

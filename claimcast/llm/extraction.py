@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.functions.columns import named
-from claimcast.llm.batches import text_slices
+from claimcast.llm.batches import bound_batches, text_slices
 from claimcast.llm.documents import unpack
 from claimcast.llm.sampling import sample_groups
 from claimcast.llm.urls import host_of
@@ -74,6 +74,7 @@ def extract_main_text(
             for some in text_slices(htmls):
                 yield pa.array(list(map(extract_article, some, trees)), pa.string())
 
+    bound_batches(pages.sparkSession)
     if wrappers is None:
         wrappers = induce_wrappers(pages, url_column, html_column)
     url = named(url_column)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.llm.batches import row_slices, text_slices, whole_groups
+from claimcast.llm.batches import bound_batches, row_slices, text_slices, whole_groups
 from claimcast.llm.documents import DOC_TYPE, keyed_texts, unpack, with_findings
 from claimcast.llm.forest import DIGIT, Forest, Leaves
 from claimcast.llm.links import TALLY_SCHEMA, LinkTally, link_classes, originals_of, tally_batches
@@ -89,6 +89,7 @@ def drop_near_duplicates(
 
 
 def _classify(texts: DataFrame, shingle_words: int, forest: Forest, block_size: int) -> DataFrame:
+    bound_batches(texts.sparkSession)
     signed = materialize(texts.mapInArrow(partial(_sign, forest, shingle_words), _SIGNED))
     members = signed.withColumn("id", F.col("doc.id"))
     originals = originals_of(members, "doc", "size", "signature")

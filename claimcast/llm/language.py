@@ -23,7 +23,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcast.functions.columns import named
-from claimcast.llm.batches import TextSlices, bounds_of, map_texts, ranges, row_slices
+from claimcast.llm.batches import (
+    TextSlices,
+    bound_batches,
+    bounds_of,
+    map_texts,
+    ranges,
+    row_slices,
+)
 from claimcast.llm.crf import forward_backward
 from claimcast.llm.sampling import sample_groups
 from claimcast.llm.words import BASE, LETTERS, Words
@@ -44,8 +51,8 @@ _PASSAGE = r"(?s)\S.{0,159}(?=\s|\z)|\S{1,160}"
 _STEPS, _SEQUENCES_PER_STEP, _PASSAGES_PER_SEQUENCE = 150, 32, 3
 _WEIGHT_RATE, _TRANSITION_RATE = 0.05, 0.2
 # Text per slice times languages. Long slices let many texts share the steps of the longest.
-_SLICE_BUDGET = 8 << 20
-_COUNTED_SLICES = 32
+_SLICE_BUDGET = 4 << 20
+_COUNTED_SLICES = 16
 
 
 @dataclass(frozen=True)
@@ -139,6 +146,7 @@ def fit_language_model(
     does not depend on how the rows are partitioned, and a repeated text is drawn once. An empty
     table gives a model that knows no language.
     """
+    bound_batches(labelled.sparkSession)
     columns = named(label_column).cast("string").alias("lang"), named(text_column).alias("text")
     rows = labelled.select(*columns).where("lang IS NOT NULL")
     if rows.select("lang").distinct().count() > MAX_LANGUAGES:
