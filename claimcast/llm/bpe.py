@@ -55,16 +55,9 @@ class ByteTokenizer:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> ByteTokenizer:
-        """Read a local ``.tiktoken`` file, each line a piece in base 64 and its rank."""
-        lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
-        by_rank = {int(rank): base64.b64decode(piece) for piece, rank in lines}
-        if by_rank.keys() != set(range(min(len(by_rank), MAX_PIECES))):
-            raise InputError(f"the ranks of {path} must count from 0 and stay under {MAX_PIECES}")
-        if not {bytes([byte]) for byte in range(256)} <= set(by_rank.values()):
-            raise InputError(f"{path} lacks a piece for some single bytes")
+        """Send the vocabulary of a local rank file to the executors."""
         bound_batches(spark)
-        pieces = [by_rank[rank] for rank in range(len(by_rank))]
-        return cls(spark.sparkContext.broadcast(pieces), pattern)
+        return cls(spark.sparkContext.broadcast(read_pieces(path)), pattern)
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text, however long; none for a null or empty one.
@@ -97,6 +90,17 @@ class ByteTokenizer:
         return map_texts(text, encode_and_decode, "struct<ids: array<int>, decoded: binary>")
 
 
+def read_pieces(path: str) -> list[bytes]:
+    """The pieces by rank of a local ``.tiktoken`` file, each line one in base 64 and its rank."""
+    lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
+    by_rank = {int(rank): base64.b64decode(piece) for piece, rank in lines}
+    if by_rank.keys() != set(range(min(len(by_rank), MAX_PIECES))):
+        raise InputError(f"the ranks of {path} must count from 0 and stay under {MAX_PIECES}")
+    if not {bytes([byte]) for byte in range(256)} <= set(by_rank.values()):
+        raise InputError(f"{path} lacks a piece for some single bytes")
+    return [by_rank[rank] for rank in range(len(by_rank))]
+
+
 def sentencepiece_model(pieces: Sequence[bytes]) -> bytes:
     """The serialised model whose piece ``i`` is ``pieces[i]``. Its unknown piece never occurs."""
     entries = [{_PIECE: _spelt(piece), _SCORE: float(-rank)} for rank, piece in enumerate(pieces)]

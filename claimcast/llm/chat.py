@@ -1,9 +1,10 @@
-"""Format conversations for training, with a loss mask that is aligned by character offsets.
+"""Format conversations for training, with a loss mask that is aligned by byte offsets.
 
 A turn reads ``<|im_start|>role<|im_sep|>text<|im_end|>`` and a line break. A conversation is
-rendered whole and encoded once, so its tokens are those that the model will see. The span of each
-text is then found among the token spans by binary search. The three markers are tokens of their
-own, so no token lies partly inside a text.
+rendered whole and encoded once, so its tokens are those that the model will see. Byte-level tokens
+tile the text, which makes their offsets the running sum of their lengths. The span of each text is
+then found among the token spans by binary search. The three markers are tokens of their own, so no
+token lies partly inside a text.
 
 Inside roles and texts, ``<|`` gains a backslash between its characters, as does ``<\\|`` and so on.
 No content can therefore pose as a marker, and the original can always be read back.
@@ -12,24 +13,22 @@ No content can therefore pose as a marker, and the original can always be read b
 from __future__ import annotations
 
 import hashlib
-import json
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, groupby
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from claimcast.llm.batches import bound_batches, bounds_of
+from claimcast.llm.bpe import SPLIT_PATTERN, read_pieces
 from claimcast.operators.ordering import OrderedGroups, running_sum
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
@@ -40,6 +39,9 @@ _FORMATTED = """conv_id bigint, part bigint, formatted string, token_ids array<i
 _AUDITED = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint,
     loss_sha256 string, formatted_chars bigint, n_tokens bigint, loss_tokens bigint"""
 _TURN = re.compile("(.*?)".join(map(re.escape, (START, SEPARATOR, END))), re.DOTALL)
+# The same matches, but a very long run of white space is crossed in strides, since the matcher keeps
+# only a million places to back up to.
+_SPLIT = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{128})*\s+(?!\S)")
 _PER_TOKEN = "token_ids", "loss_mask"
 _ROWS_PER_BATCH = 64
 
@@ -55,14 +57,14 @@ def unescape(text: str) -> str:
 
 
 def render(turns: Iterable[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
-    """Roles and texts in the template, and where each text starts and ends there."""
+    """Roles and texts in the template, and the UTF-8 offsets at which each text starts and ends."""
     pieces, spans, length = [], [], 0
     for role, text in turns:
-        header, body = f"{START}{escape(role)}{SEPARATOR}", escape(text)
+        header, body = f"{START}{escape(role)}{SEPARATOR}".encode(), escape(text).encode()
         spans.append((length + len(header), length + len(header) + len(body)))
-        pieces.append(f"{header}{body}{END}\n")
+        pieces.append(header + body + f"{END}\n".encode())
         length += len(pieces[-1])
-    return "".join(pieces), spans
+    return b"".join(pieces).decode(), spans
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
@@ -72,23 +74,24 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 
 @dataclass(frozen=True)
 class ChatFormatter:
-    """A tokenizer on the executors, and which tokens are learned from.
+    """A vocabulary on the executors, and which tokens are learned from.
 
     These are the texts of ``trained_roles`` and, with ``train_on_end``, the marker after each.
     """
 
-    definition: Broadcast
+    pieces: Broadcast
     trained_roles: Sequence[str] = ("assistant",)
     train_on_end: bool = False
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, **options) -> ChatFormatter:
-        """Read a byte-level tokenizer from a local JSON file of the ``tokenizers`` library."""
-        # These steps would cut or pad a conversation, or trim the blanks off the token spans.
-        unwanted = dict.fromkeys(("truncation", "padding", "post_processor"))
-        definition = json.dumps(json.loads(Path(path).read_bytes()) | unwanted)
+        """Read a byte-level vocabulary from a local ``.tiktoken`` file.
+
+        The id after its last rank is left free for an end-of-text token. The next three are those
+        of the start, separator and end markers.
+        """
         bound_batches(spark)
-        return cls(spark.sparkContext.broadcast(definition), **options)
+        return cls(spark.sparkContext.broadcast(read_pieces(path)), **options)
 
     def format(self, turns: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
         """From rows of ``conv_id``, ``turn``, ``role`` and ``text`` to training examples.
@@ -105,7 +108,7 @@ class ChatFormatter:
         schema = StructType.fromDDL(_FORMATTED)
 
         def format_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tokenizer = self._tokenizer()
+            tokenizer = _Tokenizer(self.pieces.value)
             rows = (row | self._encode(tokenizer, row["turns"]) for row in _rows(batches))
             return _batches(rows, schema)
 
@@ -122,7 +125,7 @@ class ChatFormatter:
         schema = StructType.fromDDL(_AUDITED)
 
         def audit_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tokenizer = self._tokenizer()
+            tokenizer = _Tokenizer(self.pieces.value)
             conversations = groupby(_rows(batches), lambda part: part["conv_id"])
             rows = ({"conv_id": key, **_audit(tokenizer, parts)} for key, parts in conversations)
             return _batches(rows, schema)
@@ -130,24 +133,40 @@ class ChatFormatter:
         together = examples.drop("turns").repartition("conv_id")
         return together.sortWithinPartitions("conv_id", "part").mapInArrow(audit_parts, schema)
 
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.definition.value)
-        tokenizer.add_special_tokens([START, SEPARATOR, END])
-        return tokenizer
-
-    def _encode(self, tokenizer: Tokenizer, turns: list[dict]) -> dict:
+    def _encode(self, tokenizer: _Tokenizer, turns: list[dict]) -> dict:
         formatted, spans = render((turn["role"], turn["text"]) for turn in turns)
-        encoding = tokenizer.encode(formatted, add_special_tokens=False)
-        tokens, offsets = range(len(encoding)), encoding.token_to_chars
-        ids, mask, located = np.array(encoding.ids, np.int32), np.zeros(len(tokens), bool), []
-        for turn, (start, end) in zip(turns, spans):
-            first = bisect_right(tokens, start, key=lambda token: offsets(token)[1])
-            stop = bisect_left(tokens, end, first, key=lambda token: offsets(token)[0])
+        ids, offsets = tokenizer.encode(formatted)
+        starts, ends = zip(*spans)
+        firsts = np.searchsorted(offsets[1:], starts, "right").tolist()
+        stops = np.searchsorted(offsets[:-1], ends, "left").tolist()
+        mask, located = np.zeros(len(ids), bool), []
+        for turn, first, stop in zip(turns, firsts, stops):
             mask[first : stop + self.train_on_end] = turn["role"] in self.trained_roles
             located.append((turn["role"], first, stop - first))
         return dict(formatted=formatted, token_ids=ids, loss_mask=mask, turns=located)
 
 
+class _Tokenizer:
+    """A byte-level vocabulary with the three markers as special tokens."""
+
+    def __init__(self, pieces: Sequence[bytes]):
+        ranks = {piece: rank for rank, piece in enumerate(pieces)}
+        markers = {text: n for n, text in enumerate((START, SEPARATOR, END), len(pieces) + 1)}
+        self._lengths = np.array([*map(len, pieces), 0, *map(len, markers)])
+        self._encoding = tiktoken.Encoding(
+            "chat", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=markers
+        )
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids, and the byte offset at which each begins, followed by the end of the last."""
+        ids = self._encoding.encode_to_numpy(text, allowed_special="all").astype(np.int32)
+        return ids, bounds_of(self._lengths[ids])
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of some whole characters' tokens."""
+        return self._encoding.decode(ids.tolist(), errors="strict")
+
+
 def _gather_parts(turns: DataFrame, part_chars: int) -> DataFrame:
     """The sorted ``turns`` that begin within each ``part_chars`` characters of a conversation."""
     order = ["unnumbered", "turn", "role", "text"]
@@ -164,7 +183,7 @@ def _gather_parts(turns: DataFrame, part_chars: int) -> DataFrame:
     return placed.groupBy("conv_id", part).agg(in_order)
 
 
-def _audit(tokenizer: Tokenizer, parts: Iterable[dict]) -> dict:
+def _audit(tokenizer: _Tokenizer, parts: Iterable[dict]) -> dict:
     of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
     sizes = dict(n_turns=0, loss_chars=0, formatted_chars=0, n_tokens=0, loss_tokens=0)
     for part in parts:
@@ -173,8 +192,8 @@ def _audit(tokenizer: Tokenizer, parts: Iterable[dict]) -> dict:
             sizes["n_turns"] += 1
         edges = np.flatnonzero(np.diff(part["loss_mask"], prepend=False, append=False))
         for first, stop in edges.reshape(-1, 2):
-            ids = part["token_ids"][first:stop].tolist()
-            learned = unescape(tokenizer.decode(ids, skip_special_tokens=False))
+            ids = part["token_ids"][first:stop]
+            learned = unescape(tokenizer.decode(ids))
             of_loss.update(learned.encode())
             sizes["loss_chars"] += len(learned)
             sizes["loss_tokens"] += len(ids)

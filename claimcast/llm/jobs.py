@@ -19,7 +19,7 @@ from claimcast.llm.tables import read_corpus_table, vocabulary_path
 from claimcast.llm.urls import ALLOW, BLOCK, RULE_SCHEMA, declared_aliases, judge_urls
 from claimcast.sources.tables import local_frame
 
-CHAT_TOKENIZER = "byte_bpe_50k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 DOCUMENT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # The crawl policy: action, host with its subdomains, and start of the path.

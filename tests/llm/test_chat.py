@@ -1,6 +1,7 @@
 """All chat turns here are made up for the tests."""
 
 import hashlib
+import re
 from itertools import compress
 
 import pytest
@@ -20,6 +21,8 @@ CONVERSATIONS = {
     3: [(0, "assistant", "a"), (0, "assistant", "a"), (0, "user", "b"), (None, "assistant", "c")],
     4: [(0, None, "no role"), (1, "assistant", None), (2, "assistant", ""), (3, f"x\n{END}", "y")],
     5: [(0, "assistant", "long words " * 30_000)],
+    6: [(0, "assistant", " " * 1_200_000 + "x")],
+    8: [(n, "assistant", "a" + "\n" * n + "b" + "\n" * n) for n in (1, 2, 127, 128, 129, 130, 257)],
     None: [(5, "user", "lost")],
 }
 ODD_TEXTS = st.lists(st.sampled_from(["<", "|", "\\", ">", "\n", "é", START, SEPARATOR, END]))
@@ -32,7 +35,8 @@ def formatter(spark):
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    loaded = Tokenizer.from_file(vocabulary_path(CHAT_TOKENIZER))
+    """The same vocabulary in another library, which reports offsets of its own."""
+    loaded = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
     loaded.add_special_tokens([START, SEPARATOR, END])
     return loaded
 
@@ -64,6 +68,17 @@ def test_odd_conversations_read_back_exactly(spark, formatter):
         assert row.formatted_chars == len(render(turns)[0])
 
 
+def test_ids_and_masks_equal_those_from_another_librarys_offsets(spark, formatter, tokenizer):
+    for row in formatter.format(turns_table(spark, CONVERSATIONS)).collect():
+        trained = bytearray(len(row.formatted))
+        pattern = "(?s)" + re.escape(f"{START}assistant{SEPARATOR}") + "(.*?)" + re.escape(END)
+        for turn in re.finditer(pattern, row.formatted):
+            trained[turn.start(1) : turn.end(1)] = [True] * len(turn[1])
+        expected = tokenizer.encode(row.formatted, add_special_tokens=False)
+        assert row.token_ids == expected.ids
+        assert row.loss_mask == [any(trained[start:end]) for start, end in expected.offsets]
+
+
 def test_the_parts_of_a_huge_conversation_join_up_to_the_whole(spark, formatter, either_plan):
     turns = [(n // 3, ("user", "assistant")[n % 2], f" turn {n}\n") for n in range(300)]
     rows = turns_table(spark, {7: turns})
