@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -58,7 +59,7 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass(eq=False)
 class Node:
-    """An element, or with the tag ``TEXT`` a block of text.
+    """An element, or with the tag ``TEXT`` a block of text and its ``checksum``.
 
     ``label`` is the tag with the first class or the id, and ``landmarks`` says which of main,
     article and h1 the subtree holds. Characters are counted over the subtree.
@@ -68,6 +69,7 @@ class Node:
     label: str
     children: list = field(default_factory=list)
     text: str = ""
+    checksum: int = 0
     furniture: bool = False
     landmarks: frozenset[str] = frozenset()
     chars: int = 0
@@ -174,7 +176,7 @@ def _lay_out(element: Node, in_link: bool) -> Node:
     def end_block() -> None:
         if text := " ".join("".join(pieces).split()):
             sizes = dict(chars=len(text), link_chars=len(" ".join(" ".join(linked).split())))
-            element.children.append(Node(TEXT, TEXT, text=text, **sizes))
+            element.children.append(Node(TEXT, TEXT, [], text, zlib.crc32(text.encode()), **sizes))
         del pieces[:], linked[:]
 
     def flow(parts: list, in_link: bool) -> None:

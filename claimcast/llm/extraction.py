@@ -1,51 +1,69 @@
-"""Extract the main text of web pages with a wrapper induced for each host."""
+"""Extract the main text of web pages with a wrapper induced for each host from all its pages.
+
+1. Every page is reduced to an outline, a small fraction of its size. Equal outlines go on as one.
+2. A host's outlines are dealt into cohorts, so a large host makes many small groups, not a big one.
+3. Each cohort is aligned and proposes a wrapper. The host takes the template that the most pages
+   stand behind, which outvotes whatever the pages of one cohort have in common by chance.
+4. Every page is read through its host's wrapper.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from claimcast.functions.columns import named
-from claimcast.llm.batches import bound_batches, text_slices
+from claimcast.llm.batches import TextSlices, bound_batches, map_texts, text_slices
 from claimcast.llm.documents import unpack
-from claimcast.llm.sampling import sample_groups
 from claimcast.llm.urls import host_of
-from claimcast.llm.wrappers import extract_article, induce_wrapper, load_wrapper
+from claimcast.llm.wrappers import extract_article, load_wrapper, outline_of, propose_wrapper
 from claimcast.operators.lookups import look_up
-from claimcast.sources.workspace import materialize
+from claimcast.sources.workspace import materialize, release
+
+COHORT_PAGES = 24
 
-EXAMPLE_PAGES = 12
+_PROPOSAL = pa.struct([("wrapper", pa.string()), ("template", pa.string()), ("pages", pa.int64())])
 
 
 def induce_wrappers(
     pages: DataFrame,
     url_column: str = "url",
     html_column: str = "html",
-    example_pages: int = EXAMPLE_PAGES,
+    cohort_pages: int = COHORT_PAGES,
 ) -> DataFrame:
     """A stored ``host`` and ``wrapper`` for each host with two different pages or more.
 
-    A wrapper is induced from up to ``example_pages`` pages, drawn by a hash of their URL, so a task
-    holds no more of a large host than of a small one. The table can be kept for later crawls.
+    Pages are aligned in cohorts of about ``cohort_pages``, dealt by a hash of their content, so the
+    result does not depend on how the rows are partitioned. Of templates with equally many pages the
+    shorter one wins. The table can be kept for later crawls.
     """
 
-    def induce(examples: pa.Table) -> pa.Table:
-        htmls = chain.from_iterable(text_slices(examples.sort_by("pick")["html"].combine_chunks()))
-        wrapper = pa.array([induce_wrapper(htmls)], pa.string())
-        return pa.table({"host": examples["host"][:1], "wrapper": wrapper})
+    def outline(slices: TextSlices) -> Iterator[pa.Array]:
+        return (pa.array(list(map(outline_of, htmls)), pa.string()) for htmls in slices)
 
-    url = named(url_column)
-    hosted = pages.select(
-        host_of(url).alias("host"), url.alias("url"), named(html_column).alias("html")
-    )
-    examples = sample_groups(hosted.where("host != ''"), "host", F.xxhash64("url"), example_pages)
-    wrappers = examples.groupBy("host").applyInArrow(induce, "host string, wrapper string")
-    return materialize(wrappers.dropna())
+    def propose(cohorts: pa.Array) -> pa.Array:
+        return pa.array([propose_wrapper(cohort.as_py()) for cohort in cohorts], _PROPOSAL)
+
+    bound_batches(pages.sparkSession)
+    host = host_of(named(url_column))
+    outlined = map_texts(named(html_column), outline, "string").alias("outline")
+    hosted = pages.where(host != "").select(host.alias("host"), outlined)
+    outlines = materialize(hosted.dropna().distinct())
+    sizes = materialize(outlines.groupBy("host").count().where("count > 1"))
+
+    cohort = F.pmod(F.xxhash64("outline"), F.ceil(F.col("count") / cohort_pages))
+    dealt = look_up(outlines, sizes, ["host"], "inner", row_id="outline").groupBy("host", cohort)
+    cohorts = dealt.agg(F.collect_list("outline").alias("outlines"))
+    proposal = F.arrow_udf(propose, from_arrow_type(_PROPOSAL)).asNondeterministic()("outlines")
+    proposals = cohorts.select("host", proposal.alias("proposal")).select("host", "proposal.*")
+    wrappers = materialize(_elect(proposals.dropna()))
+    release(outlines, sizes)
+    return wrappers
 
 
 def extract_main_text(
@@ -81,3 +99,11 @@ def extract_main_text(
     packed = pages.select(host_of(url).alias("host"), url.alias("url"), F.struct("*").alias("row"))
     text = F.arrow_udf(extract, "string")(F.col("row")[html_column], "wrapper")
     return unpack(look_up(packed, wrappers, ["host"], row_id="url"), {text_column: text})
+
+
+def _elect(proposals: DataFrame) -> DataFrame:
+    """Of each host's best supported template, the ``wrapper`` from the largest cohort."""
+    largest = F.max(F.struct("pages", "wrapper"))["wrapper"].alias("wrapper")
+    templates = proposals.groupBy("host", "template").agg(F.sum("pages").alias("votes"), largest)
+    best = F.max(F.struct("votes", -F.length("template"), "wrapper"))
+    return templates.groupBy("host").agg(best["wrapper"].alias("wrapper"))

@@ -1,4 +1,4 @@
-"""Induce a site's wrapper from a few of its pages, and read the article of any page through it.
+"""Induce a site's wrapper from its pages, and read the article of any page through it.
 
 Pages are aligned by simple tree matching (Yang, 1991): two nodes match if their labels and their
 parents do, and children are paired in order so that as many nodes as possible match. Text that is
@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import json
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from claimcast.llm.dom import HEADINGS, PROSE, TEXT, Node, parse
 
@@ -53,12 +53,38 @@ class Place:
     varying: float = 0.0
 
 
+class Proposal(NamedTuple):
+    """A ``wrapper`` as JSON, and the number of different ``pages`` that it rests on.
+
+    Its ``template`` is the wrapper without weights, so pages of one layout agree on it.
+    """
+
+    wrapper: str
+    template: str
+    pages: int
+
+
 Alignment = list[tuple[Node, Place]]
 
 
+def outline_of(html: str) -> str | None:
+    """All that alignment needs of a page, as JSON: its tree, with checksums in place of texts."""
+    page = _read(html)
+    if sum(1 for _ in page.walk()) > MAX_EXAMPLE_NODES:
+        return None
+    return _json(_to_outline(page))
+
+
 def induce_wrapper(pages: Iterable[str]) -> str | None:
     """The wrapper of some pages of one site, as JSON; none without two different pages."""
-    examples = _distinct_examples(map(_read, pages))
+    proposal = propose_wrapper(filter(None, map(outline_of, pages)))
+    return proposal and proposal.wrapper
+
+
+def propose_wrapper(outlines: Iterable[str]) -> Proposal | None:
+    """Align outlines, the smallest first so that no page meets a tree much larger than itself."""
+    in_order = sorted(sorted(outlines), key=len)
+    examples = _distinct_examples(_from_outline(*json.loads(outline)) for outline in in_order)
     if len(examples) < 2:
         return None
     root = Place("body")
@@ -68,7 +94,8 @@ def induce_wrapper(pages: Iterable[str]) -> str | None:
         for node, chars in _varying_chars(page, places).items():
             places[node].varying += chars / len(examples)
     _spare_coincidences([[own[node] for node in _slot_blocks(page, own)] for page, own in aligned])
-    return json.dumps(_to_lists(root), separators=(",", ":"))
+    stored = _to_lists(root)
+    return Proposal(_json(stored), _json(_without_weights(stored)), len(examples))
 
 
 def load_wrapper(wrapper: str | None) -> Place:
@@ -89,7 +116,7 @@ def match_trees(node: Node, place: Place) -> tuple[int, Alignment]:
     if node.label != place.label:
         return 0, []
     if node.tag == TEXT:
-        return 1 + (_checksum(node.text) in place.texts), [(node, place)]
+        return 1 + (node.checksum in place.texts), [(node, place)]
     # Entry j is the best chain of matches among the children so far and the first j places.
     best: list[tuple[int, tuple | None]] = [(0, None)] * (len(place.children) + 1)
     for child in node.children if place.children else ():
@@ -151,13 +178,12 @@ def _is_menu(node: Node) -> bool:
 
 
 def _distinct_examples(pages: Iterable[Node]) -> list[Node]:
-    examples: list[tuple[Node, set[str]]] = []
+    examples: list[tuple[Node, dict[int, int]]] = []
     for page in pages:
-        nodes = list(page.walk())
-        texts = {node.text for node in nodes}
-        common = max((sum(map(len, texts & seen)) for _, seen in examples), default=0)
-        if len(nodes) <= MAX_EXAMPLE_NODES and common < COPY_SHARE * sum(map(len, texts)):
-            examples.append((page, texts))
+        chars = {node.checksum: node.chars for node in page.walk() if node.tag == TEXT}
+        shared = (sum(map(chars.get, chars.keys() & seen)) for _, seen in examples)
+        if max(shared, default=0) < COPY_SHARE * sum(chars.values()):
+            examples.append((page, chars))
     return [page for page, _ in examples]
 
 
@@ -166,7 +192,7 @@ def _merge(node: Node, place: Place, places: dict[Node, Place]) -> dict[Node, Pl
     places[node] = place
     place.pages += 1
     if node.tag == TEXT:
-        place.texts[_checksum(node.text)] += 1
+        place.texts[node.checksum] += 1
     position = 0
     for child in node.children:
         if child in places:
@@ -207,7 +233,7 @@ def _varying_chars(page: Node, places: dict[Node, Place]) -> dict[Node, int]:
 
 
 def _is_template(block: Node, places: dict[Node, Place]) -> bool:
-    return block in places and _checksum(block.text) in places[block].constants
+    return block in places and block.checksum in places[block].constants
 
 
 def _slot_blocks(page: Node, places: dict[Node, Place]) -> list[Node]:
@@ -267,8 +293,34 @@ def _has_body(node: Node) -> bool:
     return sum(below.tag == TEXT for below in node.walk()) > 1
 
 
-def _checksum(text: str) -> int:
-    return zlib.crc32(text.encode())
+def _json(tree: list) -> str:
+    return json.dumps(tree, separators=(",", ":"))
+
+
+def _to_outline(node: Node) -> list:
+    if node.tag == TEXT:
+        return [node.chars, node.link_chars, node.checksum]
+    below = list(map(_to_outline, node.children))
+    return [node.chars, node.link_chars, 0, node.tag, node.label, sorted(node.landmarks), below]
+
+
+def _from_outline(
+    chars: int,
+    link_chars: int,
+    checksum: int,
+    tag: str = TEXT,
+    label: str = TEXT,
+    landmarks: Iterable[str] = (),
+    children: Iterable[list] = (),
+) -> Node:
+    below = [_from_outline(*child) for child in children]
+    sizes = dict(chars=chars, link_chars=link_chars)
+    return Node(tag, label, below, checksum=checksum, landmarks=frozenset(landmarks), **sizes)
+
+
+def _without_weights(stored: list) -> list:
+    label, _, constants, children = stored
+    return [label, constants, list(map(_without_weights, children))]
 
 
 def _to_lists(place: Place) -> list:

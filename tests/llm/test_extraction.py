@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from claimcast.llm.extraction import extract_main_text
+from claimcast.llm.extraction import extract_main_text, induce_wrappers
 from claimcast.llm.jobs import page_main_texts
 from claimcast.llm.wrappers import extract_article, induce_wrapper, load_wrapper
 from tests.llm.support import prose, stored_rows, table
@@ -125,6 +125,26 @@ def test_odd_rows_and_clashing_columns(spark, either_plan):
     assert {(row.host, row.wrapper, row.row) for row in found} == {("own", "own", 2)}
 
 
+def test_a_few_pages_among_thousands_of_copies_still_show_the_template(spark, either_plan):
+    copied, *others = site("opaque", 6)
+    cases = [copied] * 2000 + others
+    rows = [(f"https://mirror.test/{n}", page) for n, (page, _) in enumerate(cases)]
+    found = extract_main_text(table(spark, rows, "url string, html string")).select("url", "text")
+    assert dict(found.collect()) == {url: text for (url, _), (_, text) in zip(rows, cases)}
+
+
+def test_a_host_outvotes_the_cohorts_in_which_a_line_only_looks_constant(spark):
+    rows = [
+        (f"https://big.test/{n}", page.replace("Made by hand since", "Made" + f" {n}" * (n % 5 > 1)))
+        for n, (page, _) in enumerate(site("opaque", 600))
+    ]
+    pages = table(spark, rows, "url string, html string")
+    ((_, wrapper),) = induce_wrappers(pages, cohort_pages=12).collect()
+    assert extract_article("<div class=u>Made 1999.</div>", load_wrapper(wrapper)) == "Made 1999."
+    assert extract_article("<div class=w>We store what you click.", load_wrapper(wrapper)) == ""
+    assert induce_wrappers(pages.repartition(7), cohort_pages=12).first().wrapper == wrapper
+
+
 def test_no_pages_give_no_texts(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
 
