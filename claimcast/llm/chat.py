@@ -29,15 +29,18 @@ from pyspark.sql.types import StructType
 
 from claimcast.llm.batches import bound_batches, bounds_of
 from claimcast.llm.bpe import SPLIT_PATTERN, read_pieces
-from claimcast.operators.ordering import OrderedGroups, running_sum
+from claimcast.operators.ordering import OrderedGroups, group_total, running_sum
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 PART_CHARS = 1 << 19
 
-_FORMATTED = """conv_id bigint, part bigint, formatted string, token_ids array<int>,
+_FORMATTED = """conv_id bigint, part bigint, whole boolean, formatted string, token_ids array<int>,
     loss_mask array<boolean>, turns array<struct<role: string, first_token: int, n_tokens: int>>"""
 _AUDITED = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint,
     loss_sha256 string, formatted_chars bigint, n_tokens bigint, loss_tokens bigint"""
+_READ_BACK = f"{_AUDITED}, part bigint, whole boolean, transcript binary, learned binary"
+_DIGESTED = {"turns_sha256": "transcript", "loss_sha256": "learned"}
+_SIZES = "n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens"
 _TURN = re.compile("(.*?)".join(map(re.escape, (START, SEPARATOR, END))), re.DOTALL)
 # The same matches, but a very long run of white space is crossed in strides, since the matcher keeps
 # only a million places to back up to.
@@ -98,8 +101,9 @@ class ChatFormatter:
 
         Returns ``conv_id``, ``part``, the ``formatted`` text, its ``token_ids``, a ``loss_mask`` as
         long as those, and the token span of each of its ``turns``. A conversation is one row, part
-        0, unless it exceeds ``part_chars``. Then it is cut between turns and spread over tasks; its
-        parts, in ascending order, join up to exactly the text, tokens and mask of the whole.
+        0 and marked ``whole``, unless it exceeds ``part_chars``. Then it is cut between turns and
+        spread over tasks; its parts, in ascending order, join up to exactly the text, tokens and
+        mask of the whole.
 
         Turns are ordered by number, null last, and then by role and text. Repeated rows are
         repeated turns. A null role or text is empty, rows with a null id form one conversation, and
@@ -119,19 +123,17 @@ class ChatFormatter:
 
         ``turns_sha256`` covers each turn's role and text, with a line break after both, as parsed
         from the formatted text. ``loss_chars`` and ``loss_sha256`` cover the unescaped text that
-        the tokens under the mask decode to. A digest cannot be computed in pieces, so the parts of
-        a conversation stream through one task, which holds one batch at a time.
+        the tokens under the mask decode to. Examples are read where they lie, and of a whole one
+        only the digests move. A digest cannot be computed in pieces, so the texts of a conversation
+        in parts stream through one task, which holds one batch at a time.
         """
-        schema = StructType.fromDDL(_AUDITED)
+        schema = StructType.fromDDL(_READ_BACK)
 
-        def audit_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokenizer = _Tokenizer(self.pieces.value)
-            conversations = groupby(_rows(batches), lambda part: part["conv_id"])
-            rows = ({"conv_id": key, **_audit(tokenizer, parts)} for key, parts in conversations)
-            return _batches(rows, schema)
+            return _batches((_read_back(tokenizer, part) for part in _rows(batches)), schema)
 
-        together = examples.drop("turns").repartition("conv_id")
-        return together.sortWithinPartitions("conv_id", "part").mapInArrow(audit_parts, schema)
+        return _join_parts(examples.drop("turns").mapInArrow(read_parts, schema))
 
     def _encode(self, tokenizer: _Tokenizer, turns: list[dict]) -> dict:
         formatted, spans = render((turn["role"], turn["text"]) for turn in turns)
@@ -177,29 +179,56 @@ def _gather_parts(turns: DataFrame, part_chars: int) -> DataFrame:
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
     chars = F.length("role") + F.length("text") + len(START + SEPARATOR + END)
-    placed = OrderedGroups.of(plain, ["conv_id"], order).with_columns(end=running_sum(chars)).rows()
+    conversations = OrderedGroups.of(plain, ["conv_id"], order)
+    placed = conversations.with_columns(end=running_sum(chars), total=group_total(chars)).rows()
     part = F.floor((F.col("end") - chars) / part_chars).alias("part")
+    whole = (F.sum(chars) == F.max("total")).alias("whole")
     in_order = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
-    return placed.groupBy("conv_id", part).agg(in_order)
+    return placed.groupBy("conv_id", part).agg(whole, in_order)
+
+
+def _read_back(tokenizer: _Tokenizer, part: dict) -> dict:
+    """A part's sizes, with its digests if it is whole and else with the bytes that they cover."""
+    turns, ids, mask = read_turns(part["formatted"]), part["token_ids"], part["loss_mask"]
+    runs = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
+    learned = "".join(unescape(tokenizer.decode(ids[first:stop])) for first, stop in runs)
+    row = part | dict(
+        n_turns=len(turns),
+        loss_chars=len(learned),
+        formatted_chars=len(part["formatted"]),
+        n_tokens=len(ids),
+        loss_tokens=np.count_nonzero(mask),
+        transcript="".join(f"{role}\n{text}\n" for role, text in turns).encode(),
+        learned=learned.encode(),
+    )
+    if not part["whole"]:
+        return row | dict.fromkeys(_DIGESTED)
+    digests = {name: hashlib.sha256(row[text]).hexdigest() for name, text in _DIGESTED.items()}
+    return row | digests | dict.fromkeys(_DIGESTED.values())
+
+
+def _join_parts(parts: DataFrame) -> DataFrame:
+    """One row per conversation from what :func:`_read_back` made of its parts."""
+    schema = StructType.fromDDL(_AUDITED)
+
+    def join_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversations = groupby(_rows(batches), lambda part: part["conv_id"])
+        return _batches(({"conv_id": key, **_total(own)} for key, own in conversations), schema)
+
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return in_order.mapInArrow(join_conversations, schema)
 
 
-def _audit(tokenizer: _Tokenizer, parts: Iterable[dict]) -> dict:
-    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-    sizes = dict(n_turns=0, loss_chars=0, formatted_chars=0, n_tokens=0, loss_tokens=0)
+def _total(parts: Iterable[dict]) -> dict:
+    sizes, digests = dict.fromkeys(_SIZES, 0), {name: hashlib.sha256() for name in _DIGESTED}
     for part in parts:
-        for role, text in read_turns(part["formatted"]):
-            of_turns.update(f"{role}\n{text}\n".encode())
-            sizes["n_turns"] += 1
-        edges = np.flatnonzero(np.diff(part["loss_mask"], prepend=False, append=False))
-        for first, stop in edges.reshape(-1, 2):
-            ids = part["token_ids"][first:stop]
-            learned = unescape(tokenizer.decode(ids))
-            of_loss.update(learned.encode())
-            sizes["loss_chars"] += len(learned)
-            sizes["loss_tokens"] += len(ids)
-        sizes["formatted_chars"] += len(part["formatted"])
-        sizes["n_tokens"] += len(part["token_ids"])
-    return dict(sizes, turns_sha256=of_turns.hexdigest(), loss_sha256=of_loss.hexdigest())
+        if part["whole"]:
+            return part
+        for name in sizes:
+            sizes[name] += part[name]
+        for name, text in _DIGESTED.items():
+            digests[name].update(part[text])
+    return sizes | {name: digest.hexdigest() for name, digest in digests.items()}
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

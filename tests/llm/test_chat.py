@@ -86,6 +86,7 @@ def test_the_parts_of_a_huge_conversation_join_up_to_the_whole(spark, formatter,
     cut = formatter.format(rows, part_chars=1000)
     parts = sorted(cut.collect())
     assert len(parts) > 10
+    assert whole.whole and not any(part.whole for part in parts)
     assert "".join(part.formatted for part in parts) == whole.formatted
     for column in ("token_ids", "loss_mask"):
         assert [value for part in parts for value in part[column]] == whole[column]
