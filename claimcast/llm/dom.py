@@ -7,7 +7,9 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from functools import lru_cache
+from html import unescape
+from itertools import batched
 
 TEXT = "#text"
 # Deeper elements become siblings, as in browsers. Their text is all kept.
@@ -29,6 +31,7 @@ _UNSEEN = frozenset(
 _WITHOUT_CONTENT = frozenset(
     "area base body col embed head html img input link meta param source track wbr".split()
 )
+_PARAGRAPH, _PARAGRAPH_OR_HEADING = frozenset({"p"}), HEADINGS | {"p"}
 _FORMATTING = frozenset("b em font i small span strong u".split())
 # The open elements that a start tag closes, and the containers at which the search for them ends.
 _IMPLIED_ENDS = {
@@ -56,8 +59,23 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_MARKUP = re.compile(
+    rf"""<(?:
+        (iframe|noframes|script|style|textarea|title)(?=[\s/>]){_ATTRIBUTES}(?<!/)>
+            .*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)          # an unseen element whose content is no markup
+        | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)  # a tag
+        | !--(?:-?>|.*?(?:--!?>|\Z))                  # a comment
+        | [!?/][^>]*+>?                               # a declaration, or what passes for a comment
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING_ATTRIBUTE = re.compile("class|id|role|style|hidden")
+_SELF_CLOSING = "/", " /", '"/', "'/"
+
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Node:
     """An element, or with the tag ``TEXT`` a block of text and its ``checksum``.
 
@@ -91,24 +109,30 @@ def parse(html: str) -> Node:
     ends a block. Missing, stray and misnested tags are tolerated.
     """
     reader = _Reader()
-    reader.feed(_ENDLESS_REFERENCE.sub("�", html))
-    reader.close()
+    first, *rest = _MARKUP.split(_ENDLESS_REFERENCE.sub("�", html))
+    reader.add_text(first)
+    for _, slash, tag, attributes, text in batched(rest, _MARKUP.groups + 1):
+        if tag and not slash:
+            reader.start(tag.lower(), attributes)
+        if slash or (attributes and attributes[-2:] in _SELF_CLOSING):
+            reader.end(tag.lower())
+        if text:
+            reader.add_text(text)
     return _lay_out(reader.root, in_link=False)
 
 
-class _Reader(HTMLParser):
+class _Reader:
     """Builds the tree of all elements, with raw strings for text."""
 
     def __init__(self):
-        super().__init__()
         self.root = Node("body", "body")
         self._open, self._flattened = [self.root], Counter()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         if tag in _WITHOUT_CONTENT:
             return
         if tag in _BLOCKS:
-            self._close(HEADINGS | {"p"} if tag in PROSE else {"p"}, _BLOCKS)
+            self._close(_PARAGRAPH_OR_HEADING if tag in PROSE else _PARAGRAPH, _BLOCKS)
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         if tag in ("br", "hr"):
@@ -116,24 +140,27 @@ class _Reader(HTMLParser):
             return
         if len(self._open) > MAX_DEPTH:
             self._flattened[self._open.pop().tag] += 1
-        attributes = {name: value or "" for name, value in attrs}
-        node = self._element(tag, attributes)
-        if tag not in _UNSEEN and not _is_hidden(attributes):
+        if tag == "header" or (attributes and _TELLING_ATTRIBUTE.search(attributes.lower())):
+            found = _ATTRIBUTE.findall(attributes)
+            named = {name.lower(): unescape("".join(value)) for name, *value in found}
+            node, hidden = self._element(tag, named), _is_hidden(named)
+        else:
+            node, hidden = Node(tag, tag), False
+            node.furniture, node.landmarks = _by_tag_alone(tag)
+        if tag not in _UNSEEN and not hidden:
             self._open[-1].children.append(node)
         self._open.append(node)
 
-    def handle_endtag(self, tag: str) -> None:
-        if self._open[-1].tag != tag and self._flattened[tag]:
+    def end(self, tag: str) -> None:
+        if self._open[-1].tag == tag and len(self._open) > 1:
+            self._open.pop()
+        elif self._flattened[tag]:
             self._flattened[tag] -= 1
         elif not self._close({tag}, _BLOCKS if tag in _FORMATTING else ()) and tag == "p":
             self._open[-1].children.append(Node(tag, tag))
 
-    def handle_data(self, data: str) -> None:
-        self._open[-1].children.append(data)
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """``<![...`` is a comment in HTML, whereas the base class rejects most of them."""
-        return self.parse_bogus_comment(i, report)
+    def add_text(self, text: str) -> None:
+        self._open[-1].children.append(unescape(text))
 
     def _close(self, tags: set[str], limits: set[str]) -> bool:
         for depth in range(len(self._open) - 1, 0, -1):
@@ -162,6 +189,11 @@ class _Reader(HTMLParser):
         return any(node.tag in tags or node.landmarks.intersection(tags) for node in self._open)
 
 
+@lru_cache
+def _by_tag_alone(tag: str) -> tuple[bool, frozenset[str]]:
+    return tag in _FURNITURE_TAGS, _LANDMARKS & {tag}
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     by_style = "style" in attributes and _HIDING_STYLE.search(attributes["style"])
     return bool(by_style) or "hidden" in attributes
@@ -170,34 +202,44 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 def _lay_out(element: Node, in_link: bool) -> Node:
     """Replace a block element's inline content by the text blocks that it forms."""
     content, element.children = element.children, []
-    pieces: list[str] = []
-    linked: list[str] = []
-
-    def end_block() -> None:
-        if text := " ".join("".join(pieces).split()):
-            sizes = dict(chars=len(text), link_chars=len(" ".join(" ".join(linked).split())))
-            element.children.append(Node(TEXT, TEXT, [], text, zlib.crc32(text.encode()), **sizes))
-        del pieces[:], linked[:]
-
-    def flow(parts: list, in_link: bool) -> None:
-        for part in parts:
-            if isinstance(part, str):
-                pieces.append(part)
-                if in_link:
-                    linked.append(part)
-            elif part.tag in _BLOCKS:
-                end_block()
-                if _lay_out(part, in_link).chars:
-                    element.children.append(part)
-            elif not part.furniture:
-                element.links += part.tag == "a"
-                flow(part.children, in_link or part.tag == "a")
-
-    flow(content, in_link)
-    end_block()
+    pieces, linked = [], []
+    _flow(element, content, in_link, pieces, linked)
+    _end_block(element, pieces, linked)
     for child in element.children:
-        element.landmarks |= child.landmarks
+        if child.landmarks:
+            element.landmarks |= child.landmarks
         element.chars += child.chars
         element.link_chars += child.link_chars
         element.links += child.links
     return element
+
+
+def _flow(element: Node, parts: list, in_link: bool, pieces: list[str], linked: list[str]) -> None:
+    """Gather the ``pieces`` of the current text block, and those of them that are ``linked``."""
+    for part in parts:
+        if isinstance(part, str):
+            pieces.append(part)
+            if in_link:
+                linked.append(part)
+        elif part.tag in _BLOCKS:
+            _end_block(element, pieces, linked)
+            if part.children and _lay_out(part, in_link).chars:
+                element.children.append(part)
+        elif not part.furniture:
+            element.links += part.tag == "a"
+            _flow(element, part.children, in_link or part.tag == "a", pieces, linked)
+
+
+def _end_block(element: Node, pieces: list[str], linked: list[str]) -> None:
+    if not pieces:
+        return
+    if text := _squeezed("".join(pieces)):
+        block = Node(TEXT, TEXT, [], text, zlib.crc32(text.encode()))
+        block.chars, block.link_chars = len(text), len(linked and _squeezed(" ".join(linked)))
+        element.children.append(block)
+    del pieces[:], linked[:]
+
+
+def _squeezed(text: str) -> str:
+    """With one blank between words. Most texts have that already, and need not be split."""
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())

@@ -37,7 +37,7 @@ _FURNITURE_CAPTION = re.compile(
 _BARE_LABELS = "div", "td", "tr"
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Place:
     """A node of a wrapper.
 
@@ -115,25 +115,40 @@ def match_trees(node: Node, place: Place) -> tuple[int, Alignment]:
     """The best top-down alignment. It scores one per matched node, and one more for equal text."""
     if node.label != place.label:
         return 0, []
+    score, chain = _match(node, place)
+    alignment, waiting = [(node, place)], [chain]
+    while waiting:
+        if link := waiting.pop():
+            alignment.append(link[:2])
+            waiting += link[2:]
+    return score, alignment
+
+
+def _match(node: Node, place: Place) -> tuple[int, tuple | None]:
+    """The score of two nodes with one label, and the chain of their children's matches.
+
+    A link of the chain holds a child, its place, the chain below them and the links before.
+    """
     if node.tag == TEXT:
-        return 1 + (node.checksum in place.texts), [(node, place)]
+        return 1 + (node.checksum in place.texts), None
+    if len(node.children) == len(place.children) == 1:
+        child, other = node.children[0], place.children[0]
+        if child.label == other.label == TEXT:
+            return 2 + (child.checksum in other.texts), (child, other, None, None)
     # Entry j is the best chain of matches among the children so far and the first j places.
     best: list[tuple[int, tuple | None]] = [(0, None)] * (len(place.children) + 1)
     for child in node.children if place.children else ():
-        row = [best[0]]
-        for j, other in enumerate(place.children):
-            entry = row[j] if row[j][0] > best[j + 1][0] else best[j + 1]
+        row = [entry := best[0]]
+        for other, without_both, without_child in zip(place.children, best, best[1:]):
+            if without_child[0] >= entry[0]:
+                entry = without_child
             if child.label == other.label:
-                score, pairs = match_trees(child, other)
-                if best[j][0] + score > entry[0]:
-                    entry = best[j][0] + score, (pairs, best[j][1])
+                score, below = _match(child, other)
+                if without_both[0] + score > entry[0]:
+                    entry = without_both[0] + score, (child, other, below, without_both[1])
             row.append(entry)
         best = row
-    (score, chain), alignment = best[-1], [(node, place)]
-    while chain:
-        pairs, chain = chain
-        alignment += pairs
-    return score + 1, alignment
+    return best[-1][0] + 1, best[-1][1]
 
 
 def _read(html: str) -> Node:

@@ -89,6 +89,11 @@ def test_copies_of_an_article_do_not_make_it_template():
         ("<article><ul><li>a<li>b</ul><p hidden>c<p><a href=x>d</a><p>e<p>e", "a\nb\nd\ne\ne"),
         ("<article><h2 id=related>a</h2><pre><span class=comment># b</span></pre>", "a\n# b"),
         ("just text < 3", "just text < 3"),
+        ("<P title='a>b' data-x=\"<p>\">c<DIV CLASS=AD>d</DIV><SCRIPT>e</Script >", "c"),
+        ("<p>a<svg/>b<script src='x'/>c <a href=/x/>d</a>", "abc d"),
+        ("<p>a<!-->b<!-- <p>never closed", "ab"),
+        ("<p>a<script>never <p>closed", "a"),
+        ("<p>a" + "<b title=' " * 100_000, "a"),
         ("<![odd]>a&#" + "9" * 5000 + ";", "a\ufffd"),
         ("<article>" + "<div>" * 5000 + "deep" + "</div>" * 5000 + "after", "deep\nafter"),
         ("<nav>a</nav><footer>b</footer>", ""),
