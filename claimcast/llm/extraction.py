@@ -96,9 +96,10 @@ def extract_main_text(
     if wrappers is None:
         wrappers = induce_wrappers(pages, url_column, html_column)
     url = named(url_column)
-    packed = pages.select(host_of(url).alias("host"), url.alias("url"), F.struct("*").alias("row"))
+    page = F.xxhash64(url, named(html_column)).alias("page")
+    packed = pages.select(host_of(url).alias("host"), page, F.struct("*").alias("row"))
     text = F.arrow_udf(extract, "string")(F.col("row")[html_column], "wrapper")
-    return unpack(look_up(packed, wrappers, ["host"], row_id="url"), {text_column: text})
+    return unpack(look_up(packed, wrappers, ["host"], row_id="page"), {text_column: text})
 
 
 def _elect(proposals: DataFrame) -> DataFrame:

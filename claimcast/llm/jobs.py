@@ -104,7 +104,10 @@ def token_round_trips(
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every document's language, holding a quarter out of training to measure accuracy."""
+    """Predict every document's language, holding a quarter out of training to measure accuracy.
+
+    A row with a null id is predicted too, but not learned from, and its ``held_out`` is null.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     found = fit_language_model(docs.where(~held_out)).predict("text").alias("found")
