@@ -10,6 +10,9 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
 from itertools import batched
+from typing import TypeVar
+
+Tree = TypeVar("Tree")
 
 TEXT = "#text"
 # Deeper elements become siblings, as in browsers. Their text is all kept.
@@ -94,12 +97,13 @@ class Node:
     link_chars: int = 0
     links: int = 0
 
-    def walk(self) -> Iterator[Node]:
-        """This node and all below it, in page order."""
-        waiting = [self]
-        while waiting:
-            yield (node := waiting.pop())
-            waiting += reversed(node.children)
+
+def walk(tree: Tree) -> Iterator[Tree]:
+    """A node of any kind that has ``children``, and all below it, in page order."""
+    waiting = [tree]
+    while waiting:
+        yield (node := waiting.pop())
+        waiting += reversed(node.children)
 
 
 def parse(html: str) -> Node:

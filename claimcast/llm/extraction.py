@@ -53,7 +53,7 @@ def induce_wrappers(
     host = host_of(named(url_column))
     outlined = map_texts(named(html_column), outline, "string").alias("outline")
     hosted = pages.where(host != "").select(host.alias("host"), outlined)
-    outlines = materialize(hosted.dropna().distinct())
+    outlines = materialize(hosted.distinct())
     sizes = materialize(outlines.groupBy("host").count().where("count > 1"))
 
     cohort = F.pmod(F.xxhash64("outline"), F.ceil(F.col("count") / cohort_pages))

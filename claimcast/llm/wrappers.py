@@ -1,9 +1,8 @@
 """Induce a site's wrapper from its pages, and read the article of any page through it.
 
-Pages are aligned by simple tree matching (Yang, 1991): two nodes match if their labels and their
-parents do, and children are paired in order so that as many nodes as possible match. Text that is
-the same at an aligned place on most pages is the site's template. The other places are slots, and
-the one that carries most of the varying text is the article.
+Pages of any size are aligned by simple tree matching. Text that is the same at an aligned place on
+most pages is the site's template. The other places are slots, and the one that carries most of the
+varying text is the article.
 """
 
 from __future__ import annotations
@@ -12,18 +11,16 @@ import json
 import re
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from claimcast.llm.dom import HEADINGS, PROSE, TEXT, Node, parse
+from claimcast.llm.dom import HEADINGS, PROSE, TEXT, Node, parse, walk
+from claimcast.llm.tree_matching import Place, match_trees
 
 CONSTANT_SHARE = 0.6
 # What it takes to be template inside the main slot: in general, and for its first or last block.
 ARTICLE_CONSTANT_SHARE, ARTICLE_CONSTANT_PAGES, EDGE_CONSTANT_PAGES = 0.9, 5, 3
 # Pages with this much text in common show one article twice, and would make it look constant.
 COPY_SHARE = 0.8
-# Matching is quadratic, so larger pages do not serve as examples. They are still extracted whole.
-MAX_EXAMPLE_NODES = 1500
 MENU_LINK_SHARE = 0.7
 
 # Captions by which a box that its markup does not name says that it is not the article.
@@ -37,22 +34,6 @@ _FURNITURE_CAPTION = re.compile(
 _BARE_LABELS = "div", "td", "tr"
 
 
-@dataclass(eq=False, slots=True)
-class Place:
-    """A node of a wrapper.
-
-    It counts the example ``pages`` that had it and the checksums of their ``texts``, of which the
-    ``constants`` are template. ``varying`` is the mean number of other characters below it.
-    """
-
-    label: str
-    children: list[Place] = field(default_factory=list)
-    texts: Counter = field(default_factory=Counter)
-    constants: frozenset[int] = frozenset()
-    pages: int = 0
-    varying: float = 0.0
-
-
 class Proposal(NamedTuple):
     """A ``wrapper`` as JSON, and the number of different ``pages`` that it rests on.
 
@@ -64,20 +45,14 @@ class Proposal(NamedTuple):
     pages: int
 
 
-Alignment = list[tuple[Node, Place]]
-
-
-def outline_of(html: str) -> str | None:
+def outline_of(html: str) -> str:
     """All that alignment needs of a page, as JSON: its tree, with checksums in place of texts."""
-    page = _read(html)
-    if sum(1 for _ in page.walk()) > MAX_EXAMPLE_NODES:
-        return None
-    return _json(_to_outline(page))
+    return _json(_to_outline(_read(html)))
 
 
 def induce_wrapper(pages: Iterable[str]) -> str | None:
     """The wrapper of some pages of one site, as JSON; none without two different pages."""
-    proposal = propose_wrapper(filter(None, map(outline_of, pages)))
+    proposal = propose_wrapper(map(outline_of, pages))
     return proposal and proposal.wrapper
 
 
@@ -88,7 +63,7 @@ def propose_wrapper(outlines: Iterable[str]) -> Proposal | None:
     if len(examples) < 2:
         return None
     root = Place("body")
-    aligned = [(page, _merge(page, root, dict(match_trees(page, root)[1]))) for page in examples]
+    aligned = [(page, _merge(page, root, match_trees(page, root))) for page in examples]
     _keep_common(root, quorum=max(2, CONSTANT_SHARE * len(examples)))
     for page, places in aligned:
         for node, chars in _varying_chars(page, places).items():
@@ -106,51 +81,11 @@ def load_wrapper(wrapper: str | None) -> Place:
 def extract_article(html: str, wrapper: Place) -> str:
     """The text blocks of a page's main slot that are not template, joined by line breaks."""
     page = _read(html)
-    places = dict(match_trees(page, wrapper)[1])
+    places = match_trees(page, wrapper)
     blocks = _slot_blocks(page, places)
     return "\n".join(node.text for node in blocks if not _is_template(node, places))
 
 
-def match_trees(node: Node, place: Place) -> tuple[int, Alignment]:
-    """The best top-down alignment. It scores one per matched node, and one more for equal text."""
-    if node.label != place.label:
-        return 0, []
-    score, chain = _match(node, place)
-    alignment, waiting = [(node, place)], [chain]
-    while waiting:
-        if link := waiting.pop():
-            alignment.append(link[:2])
-            waiting += link[2:]
-    return score, alignment
-
-
-def _match(node: Node, place: Place) -> tuple[int, tuple | None]:
-    """The score of two nodes with one label, and the chain of their children's matches.
-
-    A link of the chain holds a child, its place, the chain below them and the links before.
-    """
-    if node.tag == TEXT:
-        return 1 + (node.checksum in place.texts), None
-    if len(node.children) == len(place.children) == 1:
-        child, other = node.children[0], place.children[0]
-        if child.label == other.label == TEXT:
-            return 2 + (child.checksum in other.texts), (child, other, None, None)
-    # Entry j is the best chain of matches among the children so far and the first j places.
-    best: list[tuple[int, tuple | None]] = [(0, None)] * (len(place.children) + 1)
-    for child in node.children if place.children else ():
-        row = [entry := best[0]]
-        for other, without_both, without_child in zip(place.children, best, best[1:]):
-            if without_child[0] >= entry[0]:
-                entry = without_child
-            if child.label == other.label:
-                score, below = _match(child, other)
-                if without_both[0] + score > entry[0]:
-                    entry = without_both[0] + score, (child, other, below, without_both[1])
-            row.append(entry)
-        best = row
-    return best[-1][0] + 1, best[-1][1]
-
-
 def _read(html: str) -> Node:
     page = parse(html)
     _drop_furniture(page, page.chars)
@@ -195,7 +130,7 @@ def _is_menu(node: Node) -> bool:
 def _distinct_examples(pages: Iterable[Node]) -> list[Node]:
     examples: list[tuple[Node, dict[int, int]]] = []
     for page in pages:
-        chars = {node.checksum: node.chars for node in page.walk() if node.tag == TEXT}
+        chars = {node.checksum: node.chars for node in walk(page) if node.tag == TEXT}
         shared = (sum(map(chars.get, chars.keys() & seen)) for _, seen in examples)
         if max(shared, default=0) < COPY_SHARE * sum(chars.values()):
             examples.append((page, chars))
@@ -237,7 +172,7 @@ def _spare_coincidences(articles: list[list[Place]]) -> None:
 def _varying_chars(page: Node, places: dict[Node, Place]) -> dict[Node, int]:
     """For every node, the characters below it that are not template. Links count as one."""
     varying = {}
-    for node in reversed(list(page.walk())):
+    for node in reversed(list(walk(page))):
         if node.tag != TEXT:
             varying[node] = sum(varying[child] for child in node.children)
         elif _is_template(node, places):
@@ -259,7 +194,7 @@ def _slot_blocks(page: Node, places: dict[Node, Place]) -> list[Node]:
     varying = _varying_chars(page, places)
     usual = {node: place.varying for node, place in places.items() if varying[node]}
     weights = {node: chars + usual.get(node, 0) for node, chars in varying.items()}
-    return [node for slot in _main_slots(page, weights) for node in slot.walk() if node.tag == TEXT]
+    return [node for slot in _main_slots(page, weights) for node in walk(slot) if node.tag == TEXT]
 
 
 def _main_slots(node: Node, weights: dict[Node, float]) -> list[Node]:
@@ -305,7 +240,7 @@ def _is_marked(node: Node, share: float) -> bool:
 
 
 def _has_body(node: Node) -> bool:
-    return sum(below.tag == TEXT for below in node.walk()) > 1
+    return sum(below.tag == TEXT for below in walk(node)) > 1
 
 
 def _json(tree: list) -> str:

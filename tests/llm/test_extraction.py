@@ -60,6 +60,21 @@ def test_a_wrapper_reads_pages_that_it_has_not_seen(layout):
         assert extract_article(page, wrapper) == text
 
 
+@pytest.mark.parametrize("block", ["<p>{}</p>", "<div>{}</div>", "<div><p>{}</p></div>"])
+def test_a_site_of_very_large_pages_gets_its_wrapper_too(block):
+    source, cases = random.Random(2), []
+    for count in (2500, 1500, 3000, 2000, 1800, 4000):
+        title, intro, *blocks = (prose(source, 5) for _ in range(count))
+        rest = "".join(map(block.format, blocks))
+        parts = dict(title=title, first=f"<p>{intro}</p>", rest=rest, ad=prose(source, 8))
+        page = LAYOUTS["opaque"].format(links=LINKS, **parts)
+        cases.append((page, "\n".join([title, intro, *blocks])))
+    wrapper = load_wrapper(induce_wrapper(page for page, _ in cases[:-1]))
+    for page, text in cases[-2:]:
+        assert "Tell a friend." in read_alone(page)
+        assert extract_article(page, wrapper) == text
+
+
 def test_only_alignment_can_tell_unmarked_template_from_content():
     ((page, _),) = site("opaque", 1)
     assert "Tell a friend." in read_alone(page)
