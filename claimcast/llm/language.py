@@ -2,7 +2,8 @@
 
 A word is described by its character n-grams, its prefixes and suffixes, and its entry in a lexicon
 of each language's commonest words. Learned transitions make a word follow its neighbours unless its
-own evidence says otherwise, so a text may switch languages anywhere.
+own evidence says otherwise, so a text may switch languages anywhere. A word counts only as far as
+its letters occurred in training, so that a foreign script does not pass for a learned language.
 
 The lexicon is counted over all labelled documents. The weights are fitted on a bounded sample of
 them: only documents have labels, so passages of different languages are spliced into sequences in
@@ -12,8 +13,9 @@ which every word's language is known. Prediction is a column expression and shuf
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched, starmap
 
 import numpy as np
@@ -23,14 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcast.functions.columns import named
-from claimcast.llm.batches import (
-    TextSlices,
-    bound_batches,
-    bounds_of,
-    map_texts,
-    ranges,
-    row_slices,
-)
+from claimcast.llm.batches import bound_batches, bounds_of, map_texts, ranges, row_slices
 from claimcast.llm.crf import forward_backward
 from claimcast.llm.sampling import sample_groups
 from claimcast.llm.words import BASE, LETTERS, Words
@@ -71,9 +66,10 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted CRF. Its size depends on the number of languages alone."""
+    """A fitted CRF. Its size depends on the languages and their ``alphabet`` alone."""
 
     languages: tuple[str, ...]
+    alphabet: np.ndarray
     lexicon: Lexicon
     weights: np.ndarray
     transitions: np.ndarray
@@ -82,29 +78,48 @@ class LanguageModel:
         """A whole text's main language ``lang``, and as ``score`` its expected share of the words.
 
         A tie goes to the first language by name. A null text, or one without a letter, is ``und``
-        with score 0, as is every text if there was nothing to learn from. Each row is judged on its
-        own and at any length: repeated rows get equal results, and an empty table stays empty.
+        with score 0, as is every text if there was nothing to learn from. A text in a foreign script
+        gets the first language, with score 0. Each row is judged on its own and at any length:
+        repeated rows get equal results, and an empty table stays empty.
         """
+        return self._apply(text, self._main_languages, "struct<lang: string, score: double>")
 
-        def predict_slices(slices: TextSlices) -> Iterator[pa.Array]:
-            return map(self._main_languages, slices)
+    def coverage(self, text: Column | str, languages: Sequence[str]) -> Column:
+        """The expected share of a text's words that are rightly labelled with one of ``languages``.
 
-        returns = "struct<lang: string, score: double>"
-        return map_texts(text, predict_slices, returns, _SLICE_BUDGET // len(self.languages))
+        It stays high however often a text switches among them, and is 0 for a text without words.
+        """
+        wanted = np.isin(self.languages, list(languages))
+        return self._apply(text, partial(self._coverage, wanted), "double")
 
     def segments(self, text: Column | str) -> Column:
-        """A text's runs of words of one ``lang``, as character offsets ``start`` and ``end``."""
-
-        def segment_slices(slices: TextSlices) -> Iterator[pa.Array]:
-            return map(self._runs, slices)
+        """A text's runs of words of one ``lang``, as character offsets ``start`` and ``end``.
 
+        Words in a foreign script are ``und``.
+        """
         returns = "array<struct<lang: string, start: bigint, end: bigint>>"
-        return map_texts(text, segment_slices, returns, _SLICE_BUDGET // len(self.languages))
+        return self._apply(text, self._runs, returns)
+
+    def _apply(
+        self, text: Column | str, function: Callable[[Sequence[str]], pa.Array], returns: str
+    ) -> Column:
+        slice_bytes = _SLICE_BUDGET // len(self.languages)
+        return map_texts(text, partial(map, function), returns, slice_bytes)
 
     def _label(self, texts: Sequence[str]) -> tuple[Words, np.ndarray]:
+        """The words, and the chance of each language for each, less its share of foreign letters."""
         words = Words.of(texts, LETTERS)
-        scores = _Features(words, self.lexicon).scores(self.weights)
-        return words, forward_backward(scores, self.transitions, words.bounds)[0]
+        features = _Features(words, self.lexicon)
+        chances, _ = forward_backward(features.scores(self.weights), self.transitions, words.bounds)
+        chances *= features.share_of_letters(self.alphabet)[:, None]
+        return words, chances
+
+    def _coverage(self, wanted: np.ndarray, texts: Sequence[str]) -> pa.Array:
+        words, chances = self._label(texts)
+        right = chances.max(axis=1) * wanted[chances.argmax(axis=1)]
+        lengths = np.diff(words.bounds)
+        totals = np.bincount(np.repeat(np.arange(len(texts)), lengths), right, len(texts))
+        return pa.array(totals / np.maximum(lengths, 1))
 
     def _main_languages(self, texts: Sequence[str]) -> pa.Array:
         words, chances = self._label(texts)
@@ -119,16 +134,14 @@ class LanguageModel:
 
     def _runs(self, texts: Sequence[str]) -> pa.Array:
         words, chances = self._label(texts)
-        labels = chances.argmax(axis=1)
+        names = np.array([*self.languages, UNDETERMINED])
+        labels = np.where(chances.any(axis=1), chances.argmax(axis=1), len(self.languages))
         owners = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-        edges = np.flatnonzero(
-            np.diff(owners * len(self.languages) + labels, prepend=-1, append=-1)
-        )
+        edges = np.flatnonzero(np.diff(owners * len(names) + labels, prepend=-1, append=-1))
         firsts, lasts = edges[:-1], edges[1:] - 1
         origins = words.origins[owners[firsts]]
-        names = np.array(self.languages)[labels[firsts]]
-        columns = [names, words.starts[firsts] - origins, words.ends[lasts] - origins]
-        runs = pa.StructArray.from_arrays(columns, ["lang", "start", "end"])
+        spans = words.starts[firsts] - origins, words.ends[lasts] - origins
+        runs = pa.StructArray.from_arrays([names[labels[firsts]], *spans], ["lang", "start", "end"])
         return pa.ListArray.from_arrays(np.searchsorted(firsts, words.bounds), runs)
 
 
@@ -154,9 +167,9 @@ def fit_language_model(
     passages = _sample_passages(rows, sample_documents, sample_passages) or {UNDETERMINED: [""]}
     languages = tuple(sorted(passages))
     lexicon = _count_lexicon(rows, languages)
-    return LanguageModel(
-        languages, lexicon, *_train([passages[name] for name in languages], lexicon)
-    )
+    examples = [passages[name] for name in languages]
+    codes = np.concatenate([np.unique(Words.of(own, LETTERS).codes) for own in examples])
+    return LanguageModel(languages, np.setdiff1d(codes, 0), lexicon, *_train(examples, lexicon))
 
 
 def keep_identified(
@@ -165,13 +178,21 @@ def keep_identified(
     text_column: str = "text",
     min_score: float = MIN_SCORE,
     languages: Sequence[str] | None = None,
+    mixed: bool = False,
 ) -> DataFrame:
-    """The rows, unchanged, whose text reaches ``min_score`` in one of ``languages``, or in any."""
+    """The rows, unchanged, whose text reaches ``min_score`` in one of ``languages``, or in any.
+
+    With ``mixed`` these languages count together, so a text may switch among them. Null texts go,
+    and so do those without a letter or mostly in a foreign script.
+    """
     wanted = [name for name in languages or model.languages if name != UNDETERMINED]
-    judged = docs.select(
-        F.struct("*").alias("row"), model.predict(named(text_column)).alias("found")
-    )
-    accepted = F.col("found.lang").isin(wanted) & (F.col("found.score") >= min_score)
+    if mixed:
+        found = model.coverage(named(text_column), wanted)
+        accepted = (F.col("found") > 0) & (F.col("found") >= min_score)
+    else:
+        found = model.predict(named(text_column))
+        accepted = F.col("found.lang").isin(wanted) & (F.col("found.score") >= min_score)
+    judged = docs.select(F.struct("*").alias("row"), found.alias("found"))
     return judged.where(accepted).select("row.*")
 
 
@@ -187,7 +208,7 @@ class _Features:
         self._lengths = ends - starts + 1
         places = ranges(starts - 1, self._lengths)
         first, second, third = (words.codes[places + i].astype(np.uint64) for i in range(3))
-        pair = first << 21 | second
+        self._letters, pair = first, first << 21 | second
         grams = [first, pair, pair << 21 | third * (second > 0)]
         of_words = [*_affixes(words.codes, starts, ends), *lexicon.features(hashes)]
         slots = [_slots(values, kind) for kind, values in enumerate(grams + of_words)]
@@ -200,6 +221,12 @@ class _Features:
         totals = np.add.reduceat(of_grams, bounds_of(self._lengths)[:-1]) + of_words
         return totals.take(self._distinct, axis=0)
 
+    def share_of_letters(self, alphabet: np.ndarray) -> np.ndarray:
+        """For every word of the slice, the share of its letters that are among these code points."""
+        known = np.isin(self._letters, alphabet)
+        counts = np.add.reduceat(known, bounds_of(self._lengths)[:-1], dtype=np.int64)
+        return (counts / (self._lengths - 1)).take(self._distinct)
+
     def gradient(self, residuals: np.ndarray) -> np.ndarray:
         """The sum of the words' ``residuals`` in each slot that they use."""
         slots, columns = np.concatenate(self._of_grams + self._of_words), []

@@ -1,4 +1,4 @@
-"""The three languages here are made up for the tests."""
+"""The languages here are made up for the tests."""
 
 import itertools
 import random
@@ -16,6 +16,7 @@ LABELLED = "text string, lang string"
 LANGUAGES = {
     "a": "ka ki to na mi".split(), "b": "sch ung ei ör na".split(), "c": "до ны ка ть".split()
 }
+FOREIGN = "κα λο μη νυ".split()
 
 
 def speak(source, lang, count):
@@ -86,6 +87,29 @@ def test_the_filter_keeps_rows_as_they_are(spark, model):
     assert keep_identified(table(spark, []), model).collect() == []
 
 
+def test_wanted_languages_can_count_together(spark, model):
+    source = random.Random(4)
+    texts = [" ".join(speak(source, lang, 20) for lang in langs) for langs in ("abc", "acc", "c")]
+    docs = table(spark, enumerate([*texts, None, "", "42", prose(source, 200, FOREIGN)]))
+
+    def kept(**options):
+        return sorted(row.doc_id for row in keep_identified(docs, model, **options).collect())
+
+    assert kept() == [1, 2]
+    assert kept(mixed=True) == [0, 1, 2]
+    assert kept(mixed=True, languages=["a", "b"]) == [0]
+
+
+def test_a_foreign_script_counts_for_no_learned_language(spark, model):
+    source = random.Random(5)
+    known, foreign = speak(source, "b", 10), prose(source, 30, FOREIGN)
+    text = f"{known} {foreign}"
+    alone, among = apply(spark, model.predict("text"), [foreign, text])
+    assert alone == ("a", 0) and among == ("b", pytest.approx(0.25, abs=0.01))
+    (runs,) = apply(spark, model.segments("text"), [text])
+    assert [(lang, text[a:b]) for lang, a, b in runs] == [("b", known), ("und", foreign)]
+
+
 def test_the_model_does_not_depend_on_the_order_of_the_rows(spark, examples, model):
     again = fit_language_model(table(spark, examples[::-1], LABELLED).coalesce(1))
     assert again.languages == model.languages == ("a", "b", "c")
