@@ -27,12 +27,13 @@ from claimcast.sources.workspace import materialize, release, scratch
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents of which one learned language makes up half the words or more.
+    """Keep the documents of which learned languages, in any mix, make up half the words or more.
 
     The model learns from the rows that have a ``lang``, and judges all rows by their text alone.
-    Null texts and those without a letter go, and so do all if no row has a label to learn from.
+    Null texts go, as do those without a letter or in a script that no label covers. All go if no
+    row has a label to learn from.
     """
-    return keep_identified(docs, fit_language_model(docs))
+    return keep_identified(docs, fit_language_model(docs), mixed=True)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
