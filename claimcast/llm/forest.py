@@ -116,7 +116,8 @@ class Forest:
 class Leaves:
     """Sets in cells. A cell lies in one subtree, and holds one block of it or a pair of blocks.
 
-    ``sides`` is 0 in a cell of one block, and else -1 or 1 by block.
+    ``sides`` is 0 in a cell of one block, and else -1 or 1 by block. Sets with the same number in
+    ``cliques`` are known to be linked, and are not compared.
     """
 
     cells: np.ndarray
@@ -124,12 +125,15 @@ class Leaves:
     sides: np.ndarray
     sizes: np.ndarray
     signatures: np.ndarray
+    cliques: np.ndarray | None = None
 
     def may_link(self, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
         """Whether a pair is its cell's to compare, and close enough in size for the threshold."""
         sizes = self.sizes[left], self.sizes[right]
-        balanced = np.minimum(*sizes) / np.maximum(*sizes) >= threshold
-        return balanced & (self.sides[left] == -self.sides[right])
+        open_pairs = np.minimum(*sizes) / np.maximum(*sizes) >= threshold
+        if self.cliques is not None:
+            open_pairs &= self.cliques[left] != self.cliques[right]
+        return open_pairs & (self.sides[left] == -self.sides[right])
 
 
 def _prefix_hashes(labels: np.ndarray) -> np.ndarray:

@@ -4,11 +4,13 @@
    one.
 2. Each tree is cut at the shortest prefix that the search reaches, and subtrees with a single leaf
    drop out. A large subtree is dealt into blocks, and each pair of blocks is a cell of its own.
-3. The cells are walked on signatures alone, to learn which texts each of them needs.
-4. They are walked again with those texts, and every candidate is verified on whole shingle sets.
+3. Within large subtrees, close copies of one text are verified against it and form a clique. Their
+   links are counted, and their blocks need not meet each other.
+4. The cells are walked on signatures alone, to learn which texts each of them needs.
+5. They are walked again with those texts, and every candidate is verified on whole shingle sets.
 
-No cell is capped. A group of near copies is compared in full, since every link counts, but in
-bounded cells all over the cluster and without its pairs ever becoming rows.
+No cell is capped. Copies that are too far apart for a clique are compared in full, since every link
+counts, but in bounded cells all over the cluster and without their pairs ever becoming rows.
 """
 
 from __future__ import annotations
@@ -20,14 +22,15 @@ from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.llm.batches import bound_batches, row_slices, text_slices, whole_groups
+from claimcast.llm.batches import bound_batches, row_slices, whole_groups
+from claimcast.llm.cliques import find_cliques
 from claimcast.llm.documents import DOC_TYPE, keyed_texts, unpack, with_findings
 from claimcast.llm.forest import DIGIT, Forest, Leaves
 from claimcast.llm.links import TALLY_SCHEMA, LinkTally, link_classes, originals_of, tally_batches
-from claimcast.llm.words import Words
+from claimcast.llm.words import Words, as_sets, shingle_sets
 from claimcast.operators.lookups import broadcast_if_small, look_up
 from claimcast.sources.workspace import materialize, release
 
@@ -95,19 +98,28 @@ def _classify(texts: DataFrame, shingle_words: int, forest: Forest, block_size:
     originals = originals_of(members, "doc", "size", "signature")
 
     leaves = _plant(originals, forest)
-    blocks = F.ceil(F.greatest(F.count("*") / block_size, F.sum("size") / BLOCK_SHINGLES))
-    subtrees = leaves.groupBy("subtree").agg(F.count("*").alias("leaves"), blocks.alias("blocks"))
-    shared = materialize(subtrees.where("leaves > 1").drop("leaves"))
-    placed = look_up(leaves.drop("size"), shared, ["subtree"], "inner", row_id="original")
-    cells = _deal_cells(placed.join(originals.drop("digest"), "original"))
+    shared = materialize(_loads(leaves, "subtree").where("leaves > 1"))
+    large = shared.where(_blocks(F.col("leaves"), F.col("shingles"), block_size) > 1)
+    crowded = materialize(look_up(leaves, large, ["subtree"], "inner", row_id="original"))
+    cliques = find_cliques(crowded, originals, texts, shingle_words, forest.threshold)
+    membership = broadcast_if_small(cliques.select("original", "clique"))
+    layout = materialize(_lay_out(shared, crowded.join(membership, "original"), block_size))
+    release(shared, crowded)
+
+    placed = look_up(leaves.drop("size"), layout, ["subtree"], "inner", row_id="original")
+    sets = originals.drop("digest").join(membership, "original", "left")
+    # A set outside the cliques gets a negative number of its own.
+    sets = sets.withColumn("clique", F.coalesce("clique", -1 - F.col("original")))
+    cells = _deal_cells(placed.join(sets, "original"))
     wanted = materialize(_by_cell(cells).mapInArrow(partial(_candidates, forest), cells.schema))
 
     needed = materialize(wanted.select("doc").distinct())
     fetched = texts.join(broadcast_if_small(needed), "doc", "left_semi").dropDuplicates(["doc"])
     verify = partial(_verify, forest, shingle_words)
     tallies = _by_cell(wanted.join(fetched, "doc")).mapInArrow(verify, TALLY_SCHEMA)
+    tallies = tallies.unionByName(cliques.drop("clique"))
     classes = link_classes(members.select("doc", "id", "digest"), originals, tallies)
-    release(signed, originals, shared, wanted, needed)
+    release(signed, originals, cliques, layout, wanted, needed)
     return classes
 
 
@@ -124,14 +136,40 @@ def _plant(originals: DataFrame, forest: Forest) -> DataFrame:
     return originals.select("original", "size", in_each_tree)
 
 
+def _loads(leaves: DataFrame, *keys: str) -> DataFrame:
+    return leaves.groupBy(*keys).agg(F.count("*").alias("leaves"), F.sum("size").alias("shingles"))
+
+
+def _blocks(leaves: Column, shingles: Column, block_size: int) -> Column:
+    return F.ceil(F.greatest(leaves / block_size, shingles / BLOCK_SHINGLES))
+
+
+def _lay_out(subtrees: DataFrame, in_cliques: DataFrame, block_size: int) -> DataFrame:
+    """Each subtree's ``main`` clique, its ``settled`` blocks, and ``open`` ones for the rest."""
+    largest = F.max(F.struct("leaves", "shingles", "clique")).alias("main")
+    mains = _loads(in_cliques, "subtree", "clique").groupBy("subtree").agg(largest)
+    leaves, shingles = F.zeroifnull("main.leaves"), F.zeroifnull("main.shingles")
+    return subtrees.join(mains, "subtree", "left").select(
+        "subtree",
+        F.col("main.clique").alias("main"),
+        _blocks(leaves, shingles, block_size).alias("settled"),
+        _blocks(F.col("leaves") - leaves, F.col("shingles") - shingles, block_size).alias("open"),
+    )
+
+
 def _deal_cells(leaves: DataFrame) -> DataFrame:
-    """Copy each leaf to the cells in which its block meets each block of its subtree."""
-    block, other = F.pmod(F.xxhash64("doc"), F.col("blocks")), F.col("other")
+    """Copy each leaf to the cells of its block. Open blocks meet all; settled ones only those."""
+    draw, opened, settled = F.xxhash64("doc"), F.col("open"), F.col("settled")
+    in_main, block, other = F.col("clique") == F.col("main"), F.col("block"), F.col("other")
+    own = F.when(in_main, opened + F.pmod(draw, settled)).otherwise(F.pmod(draw, opened))
+    partners = F.when(in_main, opened).otherwise(opened + settled)
     cell = {"low": F.least(block, other), "high": F.greatest(block, other)}
     return (
-        leaves.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        leaves.where(partners > 0)
+        .withColumn("block", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({**cell, "side": F.signum(block - other).cast("int")})
-        .drop("other", "blocks")
+        .drop("block", "other", "main", "open", "settled")
     )
 
 
@@ -142,7 +180,7 @@ def _by_cell(rows: DataFrame) -> DataFrame:
 def _sign(forest: Forest, shingle_words: int, batches: Batches) -> Batches:
     for rows, texts in row_slices(batches):
         shingles, bounds = Words.of(texts).shingles(shingle_words)
-        sets = _as_sets(shingles, bounds)
+        sets = as_sets(shingles, bounds)
         labels = iter(forest.signatures(shingles, bounds[:-1][np.diff(bounds) > 0]))
         digests = [hashlib.sha256(own).digest()[:16] if len(own) else None for own in sets]
         signatures = [next(labels).tobytes() if len(own) else None for own in sets]
@@ -169,10 +207,6 @@ def _candidates(forest: Forest, batches: Batches) -> Batches:
 def _verify(forest: Forest, shingle_words: int, batches: Batches) -> Batches:
     steps = forest.steps_by_size()
 
-    def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-        for some in text_slices(texts):
-            yield from _as_sets(*Words.of(some).shingles(shingle_words))
-
     def tally_cell(cell: pa.RecordBatch, sets: Iterator[np.ndarray]) -> LinkTally:
         overlaps, tally = _overlaps(list(islice(sets, len(cell)))), LinkTally(cell)
         leaves = _leaves(cell, [len(cell)])
@@ -184,19 +218,15 @@ def _verify(forest: Forest, shingle_words: int, batches: Batches) -> Batches:
         return tally
 
     for rows, bounds in whole_groups(batches, _CELL):
-        sets = shingle_sets(rows["text"])
+        sets = shingle_sets(rows["text"], shingle_words)
         yield from tally_batches(tally_cell(rows[a:b], sets) for a, b in pairwise(bounds.tolist()))
 
 
 def _leaves(rows: pa.RecordBatch, cell_sizes: Sequence[int]) -> Leaves:
     cells = np.repeat(np.arange(len(cell_sizes)), cell_sizes)
     signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), DIGIT).astype(np.uint16)
-    return Leaves(cells, *(rows[name].to_numpy() for name in ("tree", "side", "size")), signatures)
-
-
-def _as_sets(shingles: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-    ordered = (np.sort(shingles[start:stop]) for start, stop in pairwise(bounds.tolist()))
-    return [np.concatenate((own[:1], own[1:][own[1:] != own[:-1]])) for own in ordered]
+    columns = (rows[name].to_numpy() for name in ("tree", "side", "size"))
+    return Leaves(cells, *columns, signatures, rows["clique"].to_numpy())
 
 
 def _overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
-from claimcast.llm.batches import bounds_of, ranges
+from claimcast.llm.batches import bounds_of, ranges, text_slices
 
 # The increment and the two multipliers of the SplitMix64 generator.
 BASE = 0x9E3779B97F4A7C15
@@ -75,6 +77,18 @@ class Words:
         return mix(rolled[ranges(firsts[:-1], counts)]), bounds_of(counts)
 
 
+def as_sets(shingles: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """The distinct shingles of each text, in ascending order."""
+    ordered = (np.sort(shingles[start:stop]) for start, stop in pairwise(bounds.tolist()))
+    return [np.concatenate((own[:1], own[1:][own[1:] != own[:-1]])) for own in ordered]
+
+
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """:func:`as_sets` for a column of texts, worked out a slice at a time."""
+    for some in text_slices(texts):
+        yield from as_sets(*Words.of(some).shingles(size))
+
+
 def _hash_words(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Polynomials in ``BASE`` modulo 2**64, each shifted as if its word began the slice."""
     powers = np.full(len(codes), BASE, np.uint64)
