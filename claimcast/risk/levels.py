@@ -7,6 +7,7 @@ applied by joins.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,10 @@ UNKNOWN_LEVEL = -2
 MAX_BROADCAST_BYTES = 4 * 2**20
 LOOKUP_ROW_BYTES = 64
 
+# Spark generates one Java method for consecutive joins, and the JVM only interprets a long method.
+# A projection with a lambda ends that method, so the slots are gathered after every few joins.
+JOINS_PER_STEP = 6
+
 
 def level_feature_name(column_name: Column, level: Column) -> Column:
     """The name of the feature that a level sets."""
@@ -84,19 +89,21 @@ class LevelEncoder:
         column_name = F.col("column_name")
         shared = F.broadcast(self._lookup(~column_name.isin(self._large)))
         matched = unmatched = with_row_ids(rows) if self._large else rows
-        for index, name in enumerate(self.columns):
-            key = F.concat(F.lit(f"{name}="), self._filled(name))
-            level, slot = f"_level_{index}", f"_slot_{index}"
-            if name in self._large:
-                lookup = self._lookup(column_name == name).toDF(level, slot)
-                keyed, keys = matched.withColumn(level, key), unmatched.select(key.alias(level))
-                matched = salted_join(keyed, lookup, [level], same_keys=keys)
-            else:
-                matched = matched.join(shared.toDF(level, slot), key == F.col(level), "left")
-            matched = matched.drop(level)
-        slots = ", ".join(f"coalesce(_slot_{i}, {UNKNOWN_LEVEL})" for i in range(len(self.columns)))
-        own_columns = (f"`{name}`" for name in rows.columns)
-        return matched.selectExpr(*own_columns, f"array({slots})::array<int> AS {LEVEL_SLOTS}")
+        matched = matched.withColumn(LEVEL_SLOTS, F.expr("array()::array<int>"))
+        for step in batched(self.columns, JOINS_PER_STEP):
+            level, slots = "_level", [f"_slot_{index}" for index in range(len(step))]
+            for name, slot in zip(step, slots):
+                key = F.concat(F.lit(f"{name}="), self._filled(name))
+                if name in self._large:
+                    lookup = self._lookup(column_name == name).toDF(level, slot)
+                    keyed, keys = matched.withColumn(level, key), unmatched.select(key.alias(level))
+                    matched = salted_join(keyed, lookup, [level], same_keys=keys)
+                else:
+                    matched = matched.join(shared.toDF(level, slot), key == F.col(level), "left")
+                matched = matched.drop(level)
+            found = F.transform(F.array(*slots), lambda own: F.coalesce(own, F.lit(UNKNOWN_LEVEL)))
+            matched = matched.withColumn(LEVEL_SLOTS, F.concat(LEVEL_SLOTS, found)).drop(*slots)
+        return matched.select(*map(named, rows.columns), LEVEL_SLOTS)
 
     def with_feature_names(self, rows: DataFrame) -> DataFrame:
         """Add the ``active_features`` by name, and the count of ``unseen_cells``."""
