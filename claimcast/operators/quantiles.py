@@ -4,19 +4,25 @@ Spark's ``percentile`` keeps every distinct value of a group in one aggregation
 first pass sketches each group and brackets the wanted ranks. In a second pass only the values
 inside a bracket, about half a percent each, keep their identity; all others collapse into one
 count per gap before the shuffle. Running counts then lead to the exact value at each rank.
+
+Whole columns need no sketch: counting their values by the leading bits brackets the ranks exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcast.functions.columns import named
 from claimcast.functions.numbers import finite
 from claimcast.operators.lookups import look_up
 from claimcast.operators.ordering import OrderedGroups, running_sum
+from claimcast.operators.value_counts import count_cells
 from claimcast.sources.workspace import materialize
 
 # The sketch errs by at most one step of its grid; brackets reach two steps to either side.
@@ -24,6 +30,9 @@ SKETCH_STEPS = 1000
 BRACKET_STEPS = 2
 SKETCH_LANES = 256
 
+# A double's sign, its exponent and seven more bits, so a cell spans under a percent of its values.
+LEADING_BITS = 19
+
 
 def sketch_quantiles(
     values: DataFrame, by: Sequence[str], shares: Iterable[float], accuracy: int
@@ -116,6 +125,55 @@ def values_at_ranks(values: DataFrame, by: Sequence[str], ranks: Mapping[str, st
         .groupBy(*by, "total", "present", "cell", "is_value")
         .agg(F.count("*").alias("cell_rows"))
     )
+    return _pick_ranks(cells, by, ranks)
+
+
+def column_values_at_ranks(
+    rows: DataFrame, columns: Sequence[str], ranks: Mapping[str, str]
+) -> DataFrame:
+    """:func:`values_at_ranks` of the finite values of each column, by ``column_index``."""
+    numbers = (named(name).cast("double").alias(f"_{n}") for n, name in enumerate(columns))
+    values = rows.select(list(numbers) or F.lit(None).cast("double"))
+    column, present = Window.partitionBy("column_index"), F.expr("IF(isnan(cell), 0, cell_rows)")
+    counts = {
+        "total": F.sum("cell_rows").over(column),
+        "present": F.sum(present).over(column),
+        "rows_so_far": F.sum("cell_rows").over(column.orderBy("cell")),
+    }
+    wanted = " OR ".join(map(_holds_rank, ranks.values()))
+    brackets = materialize(
+        count_cells(values, partial(_leading_cells, {}))
+        .withColumns(counts)
+        .groupBy("column_index", "total", "present")
+        .agg(F.expr(f"collect_list(IF({wanted}, cell, NULL)) AS wanted"))
+    )
+    opened = dict(brackets.select("column_index", "wanted").collect())
+    cells = (
+        count_cells(values, partial(_leading_cells, opened))
+        .where("NOT isnan(cell)")
+        .join(F.broadcast(brackets.drop("wanted")), "column_index")
+        .withColumn("is_value", F.lit(True))
+    )
+    return _pick_ranks(cells, ["column_index"], ranks)
+
+
+def _leading_cells(opened: Mapping[int, Sequence[float]], chunk: pa.Table) -> Iterator[np.ndarray]:
+    """Values cut to their leading bits, which keeps their order. ``opened`` cells are not cut."""
+    mask = np.int64(-1 << 64 - LEADING_BITS)
+    for index, column in enumerate(chunk.columns):
+        values = column.to_numpy()
+        cells = (values.view(np.int64) & mask).view(np.float64)
+        np.copyto(cells, values, where=np.isin(cells, opened.get(index, [])))
+        cells[~np.isfinite(values)] = np.nan
+        yield cells
+
+
+def _holds_rank(rank: str) -> str:
+    return f"{rank} BETWEEN rows_so_far - cell_rows AND rows_so_far - 1"
+
+
+def _pick_ranks(cells: DataFrame, by: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+    """Each group's ``cell`` at the named ranks, by running counts of the ``cell_rows``."""
     counted = (
         OrderedGroups.of(materialize(cells), by, ["cell", "is_value"])
         .with_columns(rows_so_far=running_sum("cell_rows"))
@@ -123,10 +181,7 @@ def values_at_ranks(values: DataFrame, by: Sequence[str], ranks: Mapping[str, st
     )
     checked = "IF(is_value, cell, raise_error('a rank fell outside its bracket'))"
     picks = [
-        F.expr(
-            f"max(IF({rank} BETWEEN rows_so_far - cell_rows AND rows_so_far - 1, {checked}, NULL))"
-            f" AS {name}"
-        )
+        F.expr(f"max(IF({_holds_rank(rank)}, {checked}, NULL)) AS {name}")
         for name, rank in ranks.items()
     ]
     return counted.groupBy(*by, "total", "present").agg(*picks)

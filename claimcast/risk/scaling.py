@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimcast.functions.columns import named
 from claimcast.functions.numbers import finite
-from claimcast.operators.quantiles import interpolate, stack_columns, values_at_ranks
+from claimcast.operators.quantiles import column_values_at_ranks, interpolate
 from claimcast.sources.tables import local_frame
 
 CLIP_QUANTILES = (0.01, 0.99)
@@ -91,7 +91,7 @@ def _fills_and_bounds(
             in_run = f"{rank} >= {half} AND {rank} < {half} + {missing}"
             filled[name] = F.expr(f"IF({in_run}, fill_value, {name})")
     return (
-        values_at_ranks(stack_columns(rows, features), ["column_index"], ranks)
+        column_values_at_ranks(rows, features, ranks)
         .withColumn("fill_value", interpolate("median_floor", "median_ceil", median))
         .withColumns(filled)
         .select(
